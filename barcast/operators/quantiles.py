@@ -1,0 +1,114 @@
+"""Exact interpolated quantiles of many columns, for groups of any size.
+
+Spark's exact `percentile` gathers a group's distinct values in one task, so it serves only groups
+that were counted and found small. For a large group, a sketch with a guaranteed rank error first
+brackets each quantile; only the values inside the brackets are then told apart and ranked.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barcast import config
+from barcast.functions.numeric import double_literal, finite_or_null, quoted
+from barcast.operators.joins import join_lookup
+from barcast.operators.selection import melt
+from barcast.operators.series import Series
+from barcast.sources.workspace import materialize
+
+_BRACKET_ACCURACY = 1000
+
+
+def approximate_quantiles(
+    df: DataFrame,
+    cols: Sequence[str],
+    probabilities: Sequence[float],
+    by: Sequence[str] = (),
+    accuracy: int = 5000,
+) -> DataFrame:
+    """`by`, `pos`, `n_values` and `quantiles`, each off by at most 1 / `accuracy` in rank."""
+    return _per_column(df, cols, by, f"percentile_approx({{}}, {_array(probabilities)}, {accuracy})")
+
+
+def exact_quantiles(
+    df: DataFrame, cols: Sequence[str], probabilities: Sequence[float], by: Sequence[str] = ()
+) -> DataFrame:
+    """`by`, `pos`, `n_values` and `quantiles` of each column's finite values.
+
+    Quantile p lies at position p * (n - 1) of the sorted values, interpolated linearly.
+    """
+    percentile = f"percentile({{}}, {_array(probabilities)})"
+    sizes = df.groupBy(*by).agg(F.count("*").alias("_rows"))
+    large = sizes.where(F.col("_rows") > config.group_rows(df.sparkSession)).drop("_rows")
+    if large.isEmpty():
+        return _per_column(df, cols, by, percentile)
+    if not by:
+        return _bracketed_quantiles(df, cols, probabilities, by)
+
+    large = materialize(large)
+    rows = df.withColumn("_row", F.xxhash64(*df.columns))
+    small_rows = join_lookup(rows, large, by, "_row", "left_anti")
+    large_rows = join_lookup(rows, large, by, "_row", "left_semi")
+    return _per_column(small_rows, cols, by, percentile).unionByName(
+        _bracketed_quantiles(large_rows.drop("_row"), cols, probabilities, by)
+    )
+
+
+def _array(values: Sequence[float]) -> str:
+    return f"array({', '.join(map(double_literal, values))})"
+
+
+def _per_column(df: DataFrame, cols: Sequence[str], by: Sequence[str], template: str) -> DataFrame:
+    """Apply an aggregate, given as SQL with `{}` for the column, to every column in one pass."""
+    finite = df.select(*by, *(finite_or_null(name).alias(name) for name in cols))
+    results = ", ".join(
+        f"struct({pos} AS pos, count({quoted(name)}) AS n_values, "
+        f"{template.format(f'double({quoted(name)})')} AS quantiles)"
+        for pos, name in enumerate(cols, start=1)
+    )
+    grouped = finite.groupBy(*by).agg(F.expr(f"array({results})").alias("_columns"))
+    return grouped.select(*by, F.inline("_columns"))
+
+
+def _bracketed_quantiles(
+    df: DataFrame, cols: Sequence[str], probabilities: Sequence[float], by: Sequence[str]
+) -> DataFrame:
+    group = [*by, "pos"]
+    margin = 3 / _BRACKET_ACCURACY
+    ends = [end for p in sorted(probabilities) for end in (max(p - margin, 0), min(p + margin, 1))]
+    brackets = materialize(approximate_quantiles(df, cols, ends, by, _BRACKET_ACCURACY))
+
+    cells = melt(df.withColumn("_row", F.xxhash64(*df.columns)), cols, keep=[*by, "_row"])
+    cells = join_lookup(cells, brackets, group, "_row")
+    # With few values, the neighbours used for interpolation may lie outside the margin.
+    is_sparse = F.col("value").isNull() | (F.col("n_values") < 2 * _BRACKET_ACCURACY)
+    value = F.when(is_sparse, F.col("value")).otherwise(_snap(len(probabilities)))
+    histogram = materialize(
+        cells.groupBy(*group, "n_values", value.alias("value")).agg(F.count("*").alias("_copies"))
+    )
+    ranked = Series(histogram, ["value"], group).running_sum(
+        "_through", F.when(F.col("value").isNotNull(), F.col("_copies"))
+    )
+    quantiles = F.array(*map(_interpolated, probabilities))
+    return ranked.groupBy(*group, "n_values").agg(quantiles.alias("quantiles"))
+
+
+def _snap(n_brackets: int) -> Column:
+    """Move a value outside the brackets to a bracket's end. Ranks inside them do not change."""
+    value, ends = F.col("value"), F.col("quantiles")
+    within = (
+        F.when(value <= ends[2 * index + 1], F.greatest(value, ends[2 * index]))
+        for index in range(n_brackets)
+    )
+    return F.coalesce(*within, ends[2 * n_brackets - 1])
+
+
+def _interpolated(probability: float) -> Column:
+    """The quantile of a histogram whose rows carry the count `_through` their value."""
+    position = (F.col("n_values") - 1) * probability
+    below, above = (
+        F.min(F.when(F.col("_through") > index, F.col("value")))
+        for index in (F.floor(position), F.ceil(position))
+    )
+    return below + (above - below) * (position - F.floor(position))

@@ -1,0 +1,140 @@
+"""Streams that turn raw files, ticks and bars into the tables that training reads."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from barcast.columns import PRICES
+from barcast.incremental.file_loads import LEDGER, FileLoads
+from barcast.incremental.lagged_table import LaggedTable
+from barcast.incremental.store import Store, Table, Write, upsert
+from barcast.operators.selection import melt, name_at
+from barcast.operators.ticks import finish_bars, merge_partial_bars, partial_bars, usable_ticks
+from barcast.runtime import run_together
+from barcast.sources.tables import SCHEMAS
+from barcast.streaming.feeds import BATCHES, catch_up, read_feed, replay
+
+LATENESS = "10 minutes"
+
+_TICK = "struct<ts: timestamp_ntz, tick_id: bigint, price: double>"
+PARTIAL_BARS = Table(
+    "bars",
+    f"symbol string, date timestamp_ntz, first_tick {_TICK}, last_tick {_TICK}, "
+    "high double, low double, volume bigint, n_ticks bigint",
+    merge_partial_bars,
+)
+LATE_TICKS = Table("late_ticks", SCHEMAS["ticks"])
+RANGES = Table(
+    "ranges",
+    "symbol string, column_name string, n_values bigint, n_missing bigint, "
+    "min_value double, max_value double, mean double",
+    upsert(["symbol", "column_name"]),
+)
+
+
+class LiveBars(Store):
+    """Bars that are readable from their first tick on, and the ticks that came too late."""
+
+    tables = (PARTIAL_BARS, LATE_TICKS)
+
+    def bars(self) -> DataFrame:
+        return finish_bars(self.read(PARTIAL_BARS))
+
+    def update(self, load: DataFrame, write: Write) -> None:
+        is_late = F.expr(f"received_at > ts + INTERVAL {LATENESS}")
+        run_together(
+            self.spark,
+            lambda: write(PARTIAL_BARS, partial_bars(load.where(~is_late))),
+            lambda: write(LATE_TICKS, load.where(is_late)),
+        )
+
+
+class RunningRanges(Store):
+    """The newest statistics of each symbol and price column."""
+
+    tables = (RANGES,)
+
+    def update(self, load: DataFrame, write: Write) -> None:
+        write(RANGES, load)
+
+
+def follow_bar_files(spark: SparkSession, landing: str, output: str) -> FileLoads:
+    """Load the CSV files whose lines have landed. A file's lines must land together."""
+    store = FileLoads(spark, output)
+    catch_up(read_feed(spark, landing, "bar_lines"), store)
+    return store
+
+
+def follow_ticks(spark: SparkSession, landing: str, output: str) -> LiveBars:
+    """Add the ticks that have landed, in order of arrival, to their bars.
+
+    Repeats carry their first arrival time, so the watermark that expires seen ids follows that
+    clock. A wrong trade time far in the future then cannot make other ticks look late.
+    """
+    arrival = "timestamp_micros((received_at - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND)"
+    distinct_ticks = (
+        usable_ticks(read_feed(spark, landing, "ticks"))
+        .withColumn("arrival", F.expr(arrival))
+        .withWatermark("arrival", LATENESS)
+        .dropDuplicates(["tick_id", "arrival"])
+    )
+    store = LiveBars(spark, output)
+    catch_up(distinct_ticks, store)
+    return store
+
+
+def follow_lagged_rows(spark: SparkSession, landing: str, output: str) -> LaggedTable:
+    """Revise the lagged table for the bars that have landed, in any order."""
+    store = LaggedTable(spark, output)
+    catch_up(read_feed(spark, landing, "bars").select("bar_id", "symbol", "date", *PRICES), store)
+    return store
+
+
+def follow_ranges(spark: SparkSession, landing: str, output: str) -> RunningRanges:
+    """Widen each symbol's ranges by the bars that have landed, in any order."""
+    statistics = (
+        melt(read_feed(spark, landing, "bars"), PRICES, keep=["symbol"])
+        .groupBy("symbol", "pos")
+        .agg(
+            F.count("value").alias("n_values"),
+            F.expr("count_if(value IS NULL) AS n_missing"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean"),
+        )
+        .withColumn("column_name", name_at(PRICES))
+    )
+    store = RunningRanges(spark, output)
+    catch_up(statistics, store, output_mode="update")
+    return store
+
+
+def stream_ingest_bar_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Load CSV files of bars as they land, each once, and return the ledger of loads."""
+    whole_files = {"bar_lines": F.hash("file_name")}
+    return replay(spark, data_dir, whole_files, follow_bar_files, output, batches).read(LEDGER)
+
+
+def stream_ticks_to_bars(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Build five-minute bars from a tick feed, setting aside ticks over ten minutes late."""
+    arrival = {"ticks": F.col("received_at")}
+    return replay(spark, data_dir, arrival, follow_ticks, output, batches).bars()
+
+
+def stream_lagged_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Keep the lagged table current from a feed of bars, for which no bar is too late."""
+    arrival = {"bars": F.col("bar_id")}
+    return replay(spark, data_dir, arrival, follow_lagged_rows, output, batches).pairs()
+
+
+def stream_running_ranges(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Keep each symbol's price ranges and means current over every delivered bar."""
+    arrival = {"bars": F.col("bar_id")}
+    return replay(spark, data_dir, arrival, follow_ranges, output, batches).read(RANGES)
