@@ -19,8 +19,7 @@ from barcast.plans import (
     splitting,
     training,
 )
-from barcast.streaming import accuracy, advancing
-from barcast.streaming import ingestion as live_ingestion
+from barcast.streaming import accuracy, advancing, intake
 
 MODULES = (
     ingestion,
@@ -35,7 +34,7 @@ MODULES = (
     scoring,
     evaluation,
     monitoring,
-    live_ingestion,
+    intake,
     advancing,
     accuracy,
 )

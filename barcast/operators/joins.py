@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast import config
 
 SALT = "_salt"
 
-# At most this many keys are salted. Any other key then holds at most this fraction's inverse of
-# the rows, and the list is small enough to broadcast.
+# Only this many of the largest keys are salted, which keeps their list small enough to broadcast.
+# Any other key holds less than a hundred-thousandth of the rows, and is joined without salt.
 _MAX_HOT_KEYS = 2**17
 
 
@@ -52,12 +52,14 @@ def salt_hot_keys(
         .where(F.col("_rows") > config.group_rows(spark))
         .orderBy(F.desc("_rows"), key)
         .limit(_MAX_HOT_KEYS)
-        .select(key, F.ceil(F.col("_rows") / config.segment_rows(spark)).alias("_salts"))
+        .select(key, F.ceil(F.col("_rows") / config.segment_rows(spark)))
+        .toDF("_hot_key", "_salts")
     )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(hot_keys, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return counted.withColumn(SALT, salt).drop(*hot_keys.columns)
+
     n_salts = F.coalesce("_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(spread_by), n_salts)
     every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), n_salts - 1))
-    return (
-        rows.join(hot_keys, key, "left").withColumn(SALT, one_salt).drop("_salts"),
-        lookup.join(hot_keys, key, "left").withColumn(SALT, every_salt).drop("_salts"),
-    )
+    return salted(rows, F.pmod(F.xxhash64(spread_by), n_salts)), salted(lookup, every_salt)

@@ -12,7 +12,7 @@ from barcast.operators import splits
 from barcast.operators.bars import current_bars, price_pairs, priced_bars
 from barcast.operators.joins import join_lookup
 from barcast.operators.scaling import Scaler, fit_minmax, group_ranges, minmax_scale, scale_within
-from barcast.operators.vectors import scaling_pipeline, unpack_vector
+from barcast.operators.vectors import features_and_label, scaling_pipeline, unpack_vector
 from barcast.plans.inputs import read_bars, read_pairs
 from barcast.runtime import run_together
 from barcast.sources.csv import write_csv
@@ -98,6 +98,8 @@ def scale_with_ml_stages(
 ) -> DataFrame:
     """Scale the pairs with standard Spark ML stages, and save those as `stages` for reuse."""
     pairs = materialize(read_pairs(spark, data_dir))
+    if pairs.isEmpty():
+        return features_and_label(pairs, TARGET, BAR_KEY)
     stages = scaling_pipeline(PRICE_LAGS, TARGET).fit(pairs)
     stages.write().overwrite().save(Workspace(spark, output).path("stages"))
     return stages.transform(pairs).select(
