@@ -20,27 +20,26 @@ def double_literal(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
-def _finite(sql: str) -> str:
+def finite_test(sql: str) -> str:
+    """SQL text that is true for a finite number, false for NaN or infinity, and null for null."""
     return f"abs(double({sql})) < double('inf')"
 
 
 def all_finite(*names: str) -> Column:
     """True when every named column is finite, otherwise false."""
-    tests = " AND ".join(_finite(quoted(name)) for name in names) or "true"
+    tests = " AND ".join(finite_test(quoted(name)) for name in names) or "true"
     return F.expr(f"coalesce({tests}, false)")
 
 
 def finite_or_null(name: str) -> Column:
     """The column's value where it is finite, otherwise null."""
-    return F.expr(f"if({_finite(quoted(name))}, {quoted(name)}, NULL)")
+    return F.expr(f"if({finite_test(quoted(name))}, {quoted(name)}, NULL)")
 
 
 def is_finite_array(name: str, width: int) -> Column:
     """True when the array has exactly `width` elements and all are finite, otherwise false."""
-    array = quoted(name)
-    return F.expr(
-        f"coalesce(array_size({array}) = {width} AND forall({array}, x -> {_finite('x')}), false)"
-    )
+    each = f"forall({quoted(name)}, x -> {finite_test('x')})"
+    return F.expr(f"coalesce(array_size({quoted(name)}) = {width} AND {each}, false)")
 
 
 def double_array(names: Iterable[str]) -> Column:

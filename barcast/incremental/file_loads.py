@@ -32,9 +32,9 @@ class FileLoads(Store):
             known = self.read_unmerged(LEDGER).select("file_name")
             load = join_lookup(load, known, ["file_name"], "line_id", "left_anti")
         with cached(bar_lines.parse_bar_lines(load)) as parsed:
+            write(BARS, bar_lines.accepted_bars(parsed))
             run_together(
                 self.spark,
-                lambda: write(BARS, bar_lines.accepted_bars(parsed)),
                 lambda: write(QUARANTINE, bar_lines.rejected_lines(parsed)),
                 lambda: write(LEDGER, bar_lines.file_ledger(parsed)),
             )

@@ -31,7 +31,9 @@ BARS = Table(
     upsert([*_DAY_KEY, "date"], "bar_id"),
 )
 DAYS = Table(
-    "days", "symbol string, day date, first_date timestamp_ntz, last_date timestamp_ntz", _merge_days
+    "days",
+    "symbol string, day date, first_date timestamp_ntz, last_date timestamp_ntz",
+    _merge_days,
 )
 PAIRS = Table(
     "pairs",
@@ -78,7 +80,7 @@ class LaggedTable(Store):
         bars = near_load(self.read_unmerged(BARS).unionByName(arrived))
         needed = bars.where("affected OR precedes AND date = last_date")
         keys = [*BAR_KEY, "affected"]
-        new = supervised_frame(needed, TARGET, PRICES, ["date"], ["symbol"], "bar_id", keys)
+        new = supervised_frame(needed, TARGET, PRICES, ["date"], ["symbol"], keys, version="bar_id")
         old = near_load(self.read(PAIRS).where("change_kind != 'delete'"))
         return _differences(old.where("affected"), new.where("affected"))
 

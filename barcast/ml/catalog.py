@@ -120,14 +120,12 @@ class Catalog:
         ranges = read_table(spark, path, RANGES) if with_ranges else None
         return cls(read_table(spark, path, LAYERS), ranges)
 
-    def write(self, path: str) -> "Catalog":
-        """Replace the models at `path` and return them as read back."""
-        return Catalog(
-            *run_together(
-                self.layers.sparkSession,
-                lambda: write_table(self.layers, table_path(path, LAYERS)),
-                lambda: write_table(self.ranges, table_path(path, RANGES)),
-            )
+    def write(self, path: str) -> None:
+        """Replace the models at `path`."""
+        run_together(
+            self.layers.sparkSession,
+            lambda: write_table(self.layers, table_path(path, LAYERS)),
+            lambda: write_table(self.ranges, table_path(path, RANGES)),
         )
 
     @property

@@ -1,8 +1,9 @@
 """Continuing stored networks with a few exact, full-batch Adam steps."""
 
-import math
 from collections.abc import Mapping
 from dataclasses import replace
+from operator import add
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -29,30 +30,40 @@ def fine_tune(
         return {}, []
     networks = {name: models[name].network for name in n_rows}
     optimizers = {name: Adam.fresh(network) for name, network in networks.items()}
-    best, lowest, losses = {}, dict.fromkeys(networks, math.inf), []
+    best, lowest, losses = {}, {}, []
 
     with Shards(own, n_rows, STANDARD.workers) as shards:
         for step in range(steps + 1):
-            for name, totals in shards.reduce(networks, _gradient_sums, np.add).items():
-                (n_train, train_error, n_val, val_error), gradient = totals[:4].tolist(), totals[4:]
-                val_loss = val_error / n_val if n_val else None
-                loss = {"loss": train_error / n_train, "val_loss": val_loss}
-                losses.append({"model_name": name, "step": step, **loss})
+            for name, sums in shards.reduce(networks, _sum_shard, _Sums.merge).items():
+                network, loss = networks[name], sums.train_error / sums.n_train
+                val_loss = sums.val_error / sums.n_val if sums.n_val else None
+                losses.append(dict(model_name=name, step=step, loss=loss, val_loss=val_loss))
                 if step == 0 or val_loss is None or val_loss < lowest[name]:
-                    best[name], lowest[name] = replace(models[name], network=networks[name]), val_loss
-                parameters = networks[name].parameters.copy()
-                optimizers[name].step(parameters, gradient / n_train, rate)
-                networks[name] = networks[name].with_parameters(parameters)
+                    best[name], lowest[name] = replace(models[name], network=network), val_loss
+                networks[name] = network.with_parameters(network.parameters.copy())
+                optimizers[name].step(networks[name].parameters, sums.gradient / sums.n_train, rate)
     return best, losses
 
 
-def _gradient_sums(network: Network, shard: Shard) -> np.ndarray:
-    """Count and squared error of the training rows, then of the validation rows, then the gradient."""
+class _Sums(NamedTuple):
+    """Row counts, summed squared errors, and the gradient of the summed training error."""
+
+    n_train: int
+    train_error: float
+    n_val: int
+    val_error: float
+    gradient: np.ndarray
+
+    def merge(self, other: "_Sums") -> "_Sums":
+        return _Sums(*map(add, self, other))
+
+
+def _sum_shard(network: Network, shard: Shard) -> _Sums:
     slopes = network.with_parameters(np.empty_like(network.parameters))
-    gradient, squared_error = np.zeros_like(network.parameters), 0.0
+    gradient, train_error = np.zeros_like(network.parameters), 0.0
     for start in range(0, len(shard.train), BLOCK_ROWS):
         block = shard.train[start : start + BLOCK_ROWS]
-        squared_error += len(block) * network.backpropagate(block[:, 1:], block[:, 0], slopes)
+        train_error += len(block) * network.backpropagate(block[:, 1:], block[:, 0], slopes)
         gradient += len(block) * slopes.parameters
-    validation = error_sums(network, shard.val)[:2]
-    return np.concatenate([[len(shard.train), squared_error], validation, gradient])
+    _, val_error, _ = error_sums(network, shard.val).tolist()
+    return _Sums(len(shard.train), train_error, len(shard.val), val_error, gradient)

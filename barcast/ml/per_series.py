@@ -20,7 +20,6 @@ from barcast.ml.epochs import Run, Settings, train_epochs, train_in_task
 from barcast.ml.shards import Shard, Shards, as_examples
 from barcast.operators.joins import join_lookup
 from barcast.operators.scaling import group_ranges, scale_within
-from barcast.operators.selection import name_at
 from barcast.runtime import ship_package
 from barcast.sources.tables import SCHEMAS, table_path
 from barcast.sources.workspace import materialize, write_table
@@ -85,11 +84,11 @@ def _best_layers(name: str, run: Run) -> pa.Table:
 
 def _range_rows(ranges: DataFrame, series: str, columns: Sequence[str]) -> DataFrame:
     """`group_ranges` as rows of the table `scaler_ranges`."""
-    ends = ranges.select(F.col(series).alias("model_name"), F.posexplode(F.arrays_zip("lows", "highs")))
-    return ends.withColumn("place", F.col("pos") + 1).select(
-        "model_name",
+    ends = ranges.select(series, F.posexplode(F.arrays_zip("lows", "highs")).alias("pos", "ends"))
+    return ends.select(
+        F.col(series).alias("model_name"),
         "pos",
-        name_at(columns, "place").alias("feature"),
-        F.col("col.lows").alias("min_value"),
-        F.col("col.highs").alias("max_value"),
+        F.get(F.lit(list(columns)), "pos").alias("feature"),
+        F.col("ends.lows").alias("min_value"),
+        F.col("ends.highs").alias("max_value"),
     )

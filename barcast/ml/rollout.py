@@ -39,7 +39,8 @@ def forecast_ahead(current_bars: DataFrame, model: Forecaster, steps: int) -> Da
 
     @F.arrow_udf("array<double>")
     def path_ahead(prices: pa.Array, closes: pa.Array) -> pa.Array:
-        path = roll_forward(shared.value, as_matrix(prices, len(PRICES)), as_matrix(closes, _HISTORY))
+        latest, history = as_matrix(prices, len(PRICES)), as_matrix(closes, _HISTORY)
+        path = roll_forward(shared.value, latest, history)
         return as_arrays(np.column_stack([next(path) for _ in range(steps)]))
 
     return (

@@ -24,6 +24,8 @@ _MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 1024, 65_536
 # Beyond this many tasks, each takes several shards and sends back one merged result.
 _MANY_TASKS, _MAX_SHARDS_PER_TASK = 4096, 64
 
+_BLOCKS = "model_name string, shard long, width long, train binary, val binary"
+
 
 class Shard(NamedTuple):
     """Training and validation rows as matrices whose first column is the label."""
@@ -41,7 +43,9 @@ class Shard(NamedTuple):
         return cls(number, values[is_training], values[~is_training])
 
 
-def as_examples(df: DataFrame, model_name: Column, keys: Sequence[str], values: Column):
+def as_examples(
+    df: DataFrame, model_name: Column, keys: Sequence[str], values: Column
+) -> DataFrame:
     """The training and validation rows of `df`. `values` holds the label, then the inputs."""
     return df.where(F.col("split").isin(TRAIN, VAL)).select(
         model_name.alias("model_name"),
@@ -72,19 +76,14 @@ class Shards:
         def per_model(values: Sequence[int]) -> Column:
             return F.map_from_arrays(F.lit(list(n_rows)), F.lit(values))[F.col("model_name")]
 
-        first_shards = [0, *accumulate(counts)][:-1]
-        shard = per_model(first_shards) + F.pmod("example_id", per_model(counts))
+        shards_before = per_model([0, *accumulate(counts)][:-1])
         self._blocks = (
             examples.where(F.col("model_name").isin(*n_rows))
-            .withColumns(
-                {
-                    "shard": F.pmod("example_id", per_model(counts)),
-                    "task": (shard % self.n_tasks).cast("int"),
-                }
-            )
+            .withColumn("shard", F.pmod("example_id", per_model(counts)))
+            .withColumn("task", ((shards_before + F.col("shard")) % self.n_tasks).cast("int"))
             .repartitionById(self.n_tasks, "task")
             .groupBy("task", "model_name", "shard")
-            .applyInArrow(_pack, "model_name string, shard long, width long, train binary, val binary")
+            .applyInArrow(_pack, _BLOCKS)
         )
 
     def __enter__(self) -> "Shards":
@@ -119,7 +118,8 @@ def _pack(key: tuple[pa.Scalar, ...], examples: pa.Table) -> pa.Table:
     _, model_name, number = (part.as_py() for part in key)
     shard = Shard.of(examples)
     block = {"model_name": model_name, "shard": number, "width": shard.train.shape[1]}
-    return pa.Table.from_pylist([block | {"train": shard.train.tobytes(), "val": shard.val.tobytes()}])
+    block |= {"train": shard.train.tobytes(), "val": shard.val.tobytes()}
+    return pa.Table.from_pylist([block])
 
 
 def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[str, Shard]]:

@@ -87,7 +87,7 @@ def _history_table(run: Run) -> pa.Table:
 def best_epoch(
     history: DataFrame, monitor: str = "val_rmse", by: Sequence[str] = (), keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Per run: `n_epochs`, the earliest `best_epoch` with the lowest finite `monitor`, and `keep`."""
+    """Per run: `n_epochs`, the first `best_epoch` with the least finite `monitor`, and `keep`."""
     score = finite_or_null(monitor)
     candidate = F.struct(score.alias("_score"), F.col("epoch").alias("best_epoch"), *keep)
     return (

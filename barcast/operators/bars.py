@@ -26,7 +26,7 @@ def current_bars(bars: DataFrame, version: str = "bar_id") -> DataFrame:
 
 def time_pairs(bars: DataFrame, cols: Sequence[str] = PRICES, version: str = "bar_id") -> DataFrame:
     """Each current bar's close beside `cols` of its symbol's previous bar, where all are finite."""
-    return supervised_frame(dated(bars), TARGET, cols, ["date"], ["symbol"], version)
+    return supervised_frame(dated(bars), TARGET, cols, ["date"], ["symbol"], version=version)
 
 
 def priced_bars(bars: DataFrame, version: str = "bar_id") -> DataFrame:
@@ -34,14 +34,14 @@ def priced_bars(bars: DataFrame, version: str = "bar_id") -> DataFrame:
     return current_bars(bars, version).where(all_finite(TARGET))
 
 
-def price_pairs(priced: DataFrame, version: str = "bar_id") -> DataFrame:
+def price_pairs(bars: DataFrame, version: str = "bar_id") -> DataFrame:
     """Each of the `priced_bars` beside the prices of its symbol's next cheaper bar.
 
     The next lower close is nearly the close itself, so scores on these pairs say nothing about
     forecasting. They exist to reproduce and audit results that were made that way.
     """
-    keys = [*BAR_KEY, version]
-    return supervised_frame(priced, TARGET, PRICES, [TARGET, version], ["symbol"], keys=keys)
+    priced, order, keys = priced_bars(bars, version), [TARGET, version], [*BAR_KEY, version]
+    return supervised_frame(priced, TARGET, PRICES, order, ["symbol"], keys, like=bars)
 
 
 def bar_gaps(bars: DataFrame) -> DataFrame:

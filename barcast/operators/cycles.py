@@ -7,7 +7,8 @@ of an unbroken run.
 """
 
 import math
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,9 @@ _OUTER_TAP, _INNER_TAP = 0.0962, 0.5769
 _NOISE = 1e-10
 
 
-def with_trendline(series: Series, rows: DataFrame, price: str, position: str, name: str):
+def with_trendline(
+    series: Series, rows: DataFrame, price: str, position: str, name: str
+) -> DataFrame:
     """Add the trend line of `price`: NaN on a series' first `WARM_UP` rows.
 
     `rows` derives from `series.rows`, and `position` numbers them from 1 over `series.window`.
@@ -75,13 +78,16 @@ def dominant_cycle(prices: np.ndarray) -> np.ndarray:
     """The length in whole bars of the dominant cycle, as measured at each bar."""
     smooth = np.pad(_smooth(prices), (6, 0), mode="edge")
     shifted = _OUTER_TAP * (smooth[6:] - smooth[:-6]) + _INNER_TAP * (smooth[4:-2] - smooth[2:-4])
-    floors = np.square(prices * _NOISE)
+    periods = _track_period(memoryview(shifted), memoryview(np.square(prices * _NOISE)))
+    return (np.fromiter(periods, float, len(prices)) + 0.5).astype(int)
 
-    detrended, signal = [0.0] * 6, [0j] * 6
+
+def _track_period(shifted: Iterable[float], noise_floors: Iterable[float]) -> Iterator[float]:
+    """Follow how far the price's phasor turns per bar, and yield the bars of a full turn."""
+    detrended, signal = deque([0.0] * 7, maxlen=7), deque([0j] * 7, maxlen=7)
     phasor = turn = 0j
     period = settled = float(SHORTEST_CYCLE)
-    lengths = []
-    for value, floor in zip(shifted.tolist(), floors.tolist(), strict=True):
+    for value, floor in zip(shifted, noise_floors, strict=True):
         gain = 0.075 * period + 0.54
         detrended.append(gain * value)
         signal.append(complex(detrended[-4], gain * _quarter_turn(detrended)))
@@ -98,11 +104,10 @@ def dominant_cycle(prices: np.ndarray) -> np.ndarray:
         lowest, highest = max(0.67 * period, SHORTEST_CYCLE), min(1.5 * period, LONGEST_CYCLE)
         period = 0.2 * min(max(measured, lowest), highest) + 0.8 * period
         settled = 0.33 * period + 0.67 * settled
-        lengths.append(settled)
-    return (np.array(lengths) + 0.5).astype(int)
+        yield settled
 
 
-def _quarter_turn[T: (float, complex)](values: list[T]) -> T:
+def _quarter_turn[T: (float, complex)](values: deque[T]) -> T:
     """The Hilbert transform of a sequence, centred three values before its end."""
     return _OUTER_TAP * (values[-1] - values[-7]) + _INNER_TAP * (values[-3] - values[-5])
 

@@ -3,7 +3,7 @@
 Any set of them is computed in one shuffle. Each is null until its series has enough candles.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import zip_longest
@@ -35,11 +35,11 @@ _FLAT = 1e-9
 class Formulas:
     """How to compute a family of indicators, in the order of the fields.
 
-    `windowed` columns may look back over the series. `stages` are recurrences over them, and
-    `finished` columns combine both within one row.
+    `prepared` columns are added group by group, and may look back over the series. `stages` are
+    recurrences over them, and `finished` columns combine both within one row.
     """
 
-    windowed: Mapping[str, Column] = field(default_factory=dict)
+    prepared: Sequence[Mapping[str, Column]] = ()
     stages: Sequence[Mapping[str, Step]] = ()
     finished: Mapping[str, Column] = field(default_factory=dict)
 
@@ -66,23 +66,31 @@ def with_indicators(
     )
     formulas = [family.formulas(series.window) for family in families]
     rows = series.rows.withColumn(POSITION, F.row_number().over(series.window))
-    rows = rows.withColumns(reduce(or_, (each.windowed for each in formulas)))
-    stages = zip_longest(*(each.stages for each in formulas), fillvalue={})
-    rows = solve_recurrences(series, rows, *(reduce(or_, stage) for stage in stages))
+    for columns in _side_by_side(each.prepared for each in formulas):
+        rows = rows.withColumns(columns)
+    # The recent values have served their purpose, and need not travel through Python.
+    rows = rows.drop(*(name for name in rows.columns if name.startswith(("_close", "_typical"))))
+    rows = solve_recurrences(series, rows, *_side_by_side(each.stages for each in formulas))
     if TRENDLINE in families:
         rows = cycles.with_trendline(series, rows, "close", POSITION, "_trend")
     rows = series.finish(rows).withColumns(reduce(or_, (each.finished for each in formulas)))
     return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
 
+def _side_by_side[T](families: Iterable[Sequence[Mapping[str, T]]]) -> list[Mapping[str, T]]:
+    """Merge the families' first groups of formulas, then their second groups, and so on."""
+    return [reduce(or_, groups) for groups in zip_longest(*families, fillvalue={})]
+
+
 def seeded_average(value: Column, count: Column, period: int, weight: float) -> Step:
     """The plain mean of the first `period` values, which then moves `weight` toward each new one.
 
     `count` numbers the values from 1. Before the mean is complete, the result is its running part.
     """
+    is_seeded = count > period
     return Step(
-        decay=F.when(count > period, 1 - weight).otherwise(1.0),
-        inflow=F.when(count > period, value * weight).when(count > 0, value / period).otherwise(0.0),
+        decay=F.when(is_seeded, 1 - weight).otherwise(1.0),
+        inflow=F.when(is_seeded, value * weight).when(count > 0, value / period).otherwise(0.0),
     )
 
 
@@ -103,38 +111,44 @@ def _typical_price() -> Column:
     return F.expr("(high + low + close) / 3")
 
 
-def _moving_averages(window: WindowSpec) -> Formulas:
-    columns = {
-        f"sma{period}": _from_candle(period, F.avg("close").over(_last(window, period)))
-        for period in SMA_PERIODS
-    }
-    columns["_deviation"] = F.stddev_pop("close").over(_last(window, BAND_PERIOD))
-    for back in range(max(TRIMA_PERIODS)):
-        columns[f"_close{back}"] = F.lag("close", back).over(window)
+def _recent(window: WindowSpec, value: Column, name: str, count: int) -> list[dict[str, Column]]:
+    """The columns `<name>0`, `<name>1`, ... of the last values, from one window frame for all."""
+    each = {f"{name}{n}": F.expr(f"try_element_at({name}s, {-1 - n})") for n in range(count)}
+    return [{f"{name}s": F.collect_list(value).over(_last(window, count))}, each]
 
-    finished = {}
-    for period in TRIMA_PERIODS:
-        weights = triangular_weights(period)
-        total = " + ".join(f"{weight} * _close{back}" for back, weight in enumerate(weights))
-        finished[f"trima{period}"] = F.expr(f"({total}) / {sum(weights)}")
-    middle, reach = F.col(f"sma{BAND_PERIOD}"), BAND_DEVIATIONS * F.col("_deviation")
-    bands = {"upperband": middle + reach, "middleband": middle, "lowerband": middle - reach}
-    return Formulas(columns, finished={**finished, **bands, "typprice": _typical_price()})
+
+def _weighted_close(weights: Sequence[int]) -> Column:
+    total = " + ".join(f"{weight} * _close{back}" for back, weight in enumerate(weights))
+    return F.expr(f"({total}) / {sum(weights)}")
+
+
+def _moving_averages(window: WindowSpec) -> Formulas:
+    averages = {f"sma{n}": _weighted_close([1] * n) for n in SMA_PERIODS}
+    averages |= {f"trima{n}": _weighted_close(triangular_weights(n)) for n in TRIMA_PERIODS}
+    squares = " + ".join(f"pow(_close{n} - sma{BAND_PERIOD}, 2)" for n in range(BAND_PERIOD))
+    reach = {"_reach": F.expr(f"{BAND_DEVIATIONS} * sqrt(({squares}) / {BAND_PERIOD})")}
+    middle = F.col(f"sma{BAND_PERIOD}")
+    return Formulas(
+        [*_recent(window, F.col("close"), "_close", max(SMA_PERIODS)), averages, reach],
+        finished={
+            "upperband": middle + F.col("_reach"),
+            "middleband": middle,
+            "lowerband": middle - F.col("_reach"),
+            "typprice": _typical_price(),
+        },
+    )
 
 
 def _oscillators(window: WindowSpec) -> Formulas:
     """Rate of change, and Lambert's commodity channel index."""
     period = OSCILLATOR_PERIOD
-    recent = {f"_typical{n}": F.lag(_typical_price(), n).over(window) for n in range(period)}
-    mean = reduce(add, map(F.col, recent)) / period
-    mean_distance = reduce(add, (F.abs(F.col(name) - mean) for name in recent)) / period
-    excess = _typical_price() - mean
-    index = F.try_divide(excess, CCI_SCALE * mean_distance)
+    listed, recent = _recent(window, _typical_price(), "_typical", period)
     change = 100 * (F.try_divide("close", F.lag("close", period).over(window)) - 1)
-    return Formulas(
-        {f"roc{period}": change, **recent},
-        finished={f"cci{period}": F.when(F.abs(excess) <= _FLAT, 0.0).otherwise(index)},
-    )
+    mean = {"_typical_mean": reduce(add, map(F.col, recent)) / period}
+    distances = [F.col(name) - F.col("_typical_mean") for name in recent]
+    index = F.try_divide(distances[0], CCI_SCALE * reduce(add, map(F.abs, distances)) / period)
+    channel = {f"cci{period}": F.when(F.abs(distances[0]) <= _FLAT, 0.0).otherwise(index)}
+    return Formulas([{f"roc{period}": change, **listed}, recent, mean, channel])
 
 
 def _exponential_averages(window: WindowSpec) -> Formulas:
@@ -164,7 +178,7 @@ def _adaptive_averages(window: WindowSpec) -> Formulas:
             .otherwise(0.0),
         )
         finished[name] = _from_candle(period + 1, F.col(name))
-    return Formulas(windowed, [steps], finished)
+    return Formulas([windowed], [steps], finished)
 
 
 def _trend_strength(window: WindowSpec) -> Formulas:
@@ -179,11 +193,12 @@ def _trend_strength(window: WindowSpec) -> Formulas:
         return F.when((own > other) & (own > 0), own).otherwise(0.0)
 
     imbalance = F.coalesce(100 * F.try_divide(F.abs(plus - minus), plus + minus), F.lit(0.0))
+    changes = {
+        "_up": F.col("high") - F.lag("high").over(window),
+        "_down": F.lag("low").over(window) - F.col("low"),
+    }
     return Formulas(
-        {
-            "_up": F.col("high") - F.lag("high").over(window),
-            "_down": F.lag("low").over(window) - F.col("low"),
-        },
+        [changes],
         [
             {"_plus": smoothed(move(up, down), 1), "_minus": smoothed(move(down, up), 1)},
             {name: smoothed(imbalance, period)},

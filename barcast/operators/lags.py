@@ -1,4 +1,4 @@
-"""Pairing each row with the rows before it."""
+"""Pairing each row with the rows before it in its series. `options` are those of `Series`."""
 
 from collections.abc import Sequence
 
@@ -17,19 +17,17 @@ def lag_columns(
     by: Sequence[str] = (),
     n: int = 1,
     prefix: str = LAG_PREFIX,
-    version: str | None = None,
+    **options,
 ) -> DataFrame:
-    """Add each column's value from `n` rows earlier in the series.
-
-    Missing values are passed on as they are. With `version`, repeated keys are settled first.
-    """
+    """Add each column's value from `n` rows earlier. Missing values are passed on as they are."""
     if n < 1:
         raise ValueError("a lag reaches at least one row back")
-    series = Series(df, order_by, by, version=version, lookback=n)
-    values = F.expr(f"struct({', '.join(map(quoted, cols))})")
-    paired = series.with_columns({"_earlier": F.lag(values, n).over(series.window)})
-    lags = (f"_earlier.{quoted(name)} AS {quoted(prefix + name)}" for name in cols)
-    return paired.selectExpr("* EXCEPT (_earlier)", *lags)
+    # As one struct, the values are copied in one piece through the shuffle, sort and window.
+    packed = df.withColumn("_values", F.expr(f"struct({', '.join(map(quoted, cols))})"))
+    series = Series(packed, order_by, by, lookback=n, **options)
+    paired = series.with_columns({"_values": F.lag("_values", n).over(series.window)})
+    lags = (f"_values.{quoted(name)} AS {quoted(prefix + name)}" for name in cols)
+    return paired.selectExpr("* EXCEPT (_values)", *lags)
 
 
 def lag_by_value(
@@ -57,10 +55,10 @@ def lag_history(
     depth: int,
     order_by: Sequence[str],
     by: Sequence[str] = (),
-    version: str | None = None,
+    **options,
 ) -> DataFrame:
     """Add the `depth` previous values of one column."""
-    series = Series(df, order_by, by, version=version, lookback=depth)
+    series = Series(df, order_by, by, lookback=depth, **options)
     names = enumerate(history_names(col, depth), start=1)
     return series.with_columns({name: F.lag(col, back).over(series.window) for back, name in names})
 
@@ -71,8 +69,8 @@ def supervised_frame(
     cols: Sequence[str],
     order_by: Sequence[str],
     by: Sequence[str] = (),
-    version: str | None = None,
     keys: Sequence[str] | None = None,
+    **options,
 ) -> DataFrame:
     """Pair each row's `target` with the previous row's `cols`, keeping only finite pairs.
 
@@ -81,5 +79,5 @@ def supervised_frame(
     """
     values = [target, *lagged(cols)]
     keys = [*by, *order_by] if keys is None else keys
-    pairs = lag_columns(df, cols, order_by, by, version=version)
+    pairs = lag_columns(df, cols, order_by, by, **options)
     return pairs.selectExpr(*map(quoted, [*keys, *values])).where(all_finite(*values))

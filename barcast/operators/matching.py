@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY
 from barcast.functions.numeric import all_finite
+from barcast.functions.times import epoch_micros
 from barcast.operators.bars import dated, priced_bars
 from barcast.operators.revisions import latest
 from barcast.operators.series import Series
@@ -31,22 +32,24 @@ def first_bar_within(forecasts: DataFrame, bars: DataFrame, seconds: int) -> Dat
     blocks of that length: the range is then the end of one block plus the start of the next, and
     each part is a running minimum (van Herk, 1992).
     """
-    block_micros = seconds * 1_000_000
-
-    def both_ways(rows: DataFrame, time: str, is_forecast: bool, payload: str) -> DataFrame:
-        micros = f"(({time} - TIMESTAMP_NTZ '0001-01-01') div INTERVAL 1 MICROSECOND)"
-        return rows.withColumn("direction", F.explode(F.lit([-1, 1]))).selectExpr(
-            *BAR_KEY,
-            "direction",
-            f"{micros} div {block_micros} + int({is_forecast} AND direction = 1) AS block",
-            f"direction * ({micros} % {block_micros}) AS offset",
-            f"{is_forecast} AS is_forecast",
-            f"{'forecast_id' if is_forecast else 'bar_id'} AS id",
-            f"{payload} AS delivery",
+    deliveries = bars.selectExpr(
+        *BAR_KEY, "received_at AS time", "bar_id AS id", "struct(bar_id, close) AS delivery"
+    )
+    probes = forecasts.selectExpr(*BAR_KEY, "issued_at AS time", "forecast_id AS id")
+    length, direction = seconds * 1_000_000, F.col("direction")
+    is_forecast, into_block = F.col("delivery").isNull(), F.pmod(epoch_micros("time"), length)
+    # Each block is swept both ways. A forecast looks back from one block after its issue.
+    shift = F.when(is_forecast & (direction == 1), length).otherwise(0)
+    sweep = (
+        deliveries.unionByName(probes, allowMissingColumns=True)
+        .withColumn("direction", F.explode(F.lit([-1, 1])))
+        .withColumns(
+            {
+                "block": epoch_micros("time") - into_block + shift,
+                "offset": direction * into_block,
+                "is_forecast": is_forecast,
+            }
         )
-
-    sweep = both_ways(bars, "received_at", False, "struct(bar_id, close)").unionByName(
-        both_ways(forecasts, "issued_at", True, "NULL")
     )
     blocks = Series(sweep, ["offset", "is_forecast", "id"], [*BAR_KEY, "block", "direction"])
     return (

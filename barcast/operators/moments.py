@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from barcast.functions.numeric import all_finite, double_array
+from barcast.functions.numeric import double_array
 from barcast.operators.reduction import as_matrix, tree_reduce
 
 
@@ -22,6 +22,8 @@ class Moments:
 
     @classmethod
     def of(cls, rows: np.ndarray) -> "Moments":
+        """The summary of the rows whose values are all finite."""
+        rows = rows[np.isfinite(rows).all(axis=1)]
         mean = rows.sum(axis=0) / max(len(rows), 1)
         deviations = rows - mean
         low, high = rows.min(axis=0, initial=np.inf), rows.max(axis=0, initial=-np.inf)
@@ -50,7 +52,7 @@ class Moments:
 def column_moments(df: DataFrame, cols: Sequence[str]) -> Moments:
     """Summarize the rows where all of `cols` are finite, with one matrix product per batch."""
     spark, width = df.sparkSession, len(cols)
-    rows = df.where(all_finite(*cols)).select(double_array(cols).alias("values"))
+    rows = df.select(double_array(cols).alias("values"))
     moments = tree_reduce(
         rows,
         lambda batch: [Moments.of(as_matrix(batch["values"], width))],

@@ -1,20 +1,25 @@
 """Exact interpolated quantiles of many columns, for groups of any size.
 
-Spark's exact `percentile` gathers a group's distinct values in one task, so it serves only groups
-that were counted and found small. For a large group, a sketch with a guaranteed rank error first
-brackets each quantile; only the values inside the brackets are then told apart and ranked.
+Sorting, like Spark's exact `percentile`, gathers a group's values in one task, so both serve only
+groups that were counted and found small. For a large group, a sketch with a guaranteed rank error
+first brackets each quantile; only the values inside the brackets are then told apart and ranked.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.functions.numeric import double_literal, finite_or_null, quoted
+from barcast.functions.numeric import double_array, double_literal, finite_or_null, quoted
 from barcast.operators.joins import join_lookup
+from barcast.operators.reduction import as_arrays, as_matrix
 from barcast.operators.selection import melt
 from barcast.operators.series import Series
+from barcast.runtime import ship_package
 from barcast.sources.workspace import materialize
 
 _BRACKET_ACCURACY = 1000
@@ -28,7 +33,8 @@ def approximate_quantiles(
     accuracy: int = 5000,
 ) -> DataFrame:
     """`by`, `pos`, `n_values` and `quantiles`, each off by at most 1 / `accuracy` in rank."""
-    return _per_column(df, cols, by, f"percentile_approx({{}}, {_array(probabilities)}, {accuracy})")
+    sketch = f"percentile_approx({{}}, {_array(probabilities)}, {accuracy})"
+    return _per_column(df, cols, by, sketch)
 
 
 def exact_quantiles(
@@ -38,23 +44,59 @@ def exact_quantiles(
 
     Quantile p lies at position p * (n - 1) of the sorted values, interpolated linearly.
     """
-    percentile = f"percentile({{}}, {_array(probabilities)})"
-    sizes = df.groupBy(*by).agg(F.count("*").alias("_rows"))
-    large = sizes.where(F.col("_rows") > config.group_rows(df.sparkSession)).drop("_rows")
-    if large.isEmpty():
-        return _per_column(df, cols, by, percentile)
+    limit = config.group_rows(df.sparkSession)
     if not by:
-        return _bracketed_quantiles(df, cols, probabilities, by)
+        if df.count() > limit:
+            return _bracketed_quantiles(df, cols, probabilities, by)
+        return _per_column(df, cols, by, f"percentile({{}}, {_array(probabilities)})")
 
+    large = df.groupBy(*by).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
+    if large.isEmpty():
+        return _sorted_quantiles(df, cols, probabilities, by)
     large = materialize(large)
-    rows = df.withColumn("_row", F.xxhash64(*df.columns))
-    small_rows = join_lookup(rows, large, by, "_row", "left_anti")
-    large_rows = join_lookup(rows, large, by, "_row", "left_semi")
-    return _per_column(small_rows, cols, by, percentile).unionByName(
-        _bracketed_quantiles(large_rows.drop("_row"), cols, probabilities, by)
+    small_rows = _join_groups(df, large, by, "left_anti")
+    large_rows = _join_groups(df, large, by, "left_semi")
+    return _sorted_quantiles(small_rows, cols, probabilities, by).unionByName(
+        _bracketed_quantiles(large_rows, cols, probabilities, by)
     )
 
 
+def _join_groups(df: DataFrame, per_group: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+    rows = df.withColumn("_row", F.xxhash64(*df.columns))
+    return join_lookup(rows, per_group, by, "_row", how).drop("_row")
+
+
+def _sorted_quantiles(
+    df: DataFrame, cols: Sequence[str], probabilities: Sequence[float], by: Sequence[str]
+) -> DataFrame:
+    """Sort each group's columns within one task, which suits groups that are known to be small."""
+    ship_package(df.sparkSession)
+
+    def of_group(rows: pa.Table) -> pa.Table:
+        values = as_matrix(rows["_values"], len(cols)).T
+        is_finite = np.isfinite(values)
+        ordered, counts = np.sort(np.where(is_finite, values, np.nan)), is_finite.sum(axis=1)
+        positions = np.outer(counts - 1, probabilities).clip(min=0)
+        below, above = (
+            np.take_along_axis(ordered, whole(positions).astype(int), axis=1)
+            for whole in (np.floor, np.ceil)
+        )
+        quantiles = as_arrays(below + (above - below) * (positions % 1))
+        return pa.table(
+            {
+                **{name: pa.repeat(rows[name][0], len(cols)) for name in by},
+                "pos": np.arange(1, len(cols) + 1, dtype=np.int32),
+                "n_values": counts,
+                "quantiles": pc.if_else(counts > 0, quantiles, None),
+            }
+        )
+
+    packed = df.select(*by, double_array(cols).alias("_values"))
+    keys = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in packed.dtypes[:-1])
+    schema = f"{keys}, pos int, n_values bigint, quantiles array<double>"
+    return packed.groupBy(*by).applyInArrow(of_group, schema)
+
+
 def _array(values: Sequence[float]) -> str:
     return f"array({', '.join(map(double_literal, values))})"
 
@@ -77,10 +119,17 @@ def _bracketed_quantiles(
     group = [*by, "pos"]
     margin = 3 / _BRACKET_ACCURACY
     ends = [end for p in sorted(probabilities) for end in (max(p - margin, 0), min(p + margin, 1))]
-    brackets = materialize(approximate_quantiles(df, cols, ends, by, _BRACKET_ACCURACY))
-
-    cells = melt(df.withColumn("_row", F.xxhash64(*df.columns)), cols, keep=[*by, "_row"])
-    cells = join_lookup(cells, brackets, group, "_row")
+    brackets = approximate_quantiles(df, cols, ends, by, _BRACKET_ACCURACY)
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "n_values", "quantiles")))
+    per_group = materialize(brackets.groupBy(*by).agg(in_order.alias("_brackets")))
+
+    if by:
+        rows = _join_groups(df, per_group, by, "inner")
+    else:
+        rows = df.withColumn("_brackets", per_group.scalar())
+    cells = melt(rows, cols, keep=[*by, "_brackets"]).withColumns(
+        {name: F.element_at("_brackets", F.col("pos"))[name] for name in ("n_values", "quantiles")}
+    )
     # With few values, the neighbours used for interpolation may lie outside the margin.
     is_sparse = F.col("value").isNull() | (F.col("n_values") < 2 * _BRACKET_ACCURACY)
     value = F.when(is_sparse, F.col("value")).otherwise(_snap(len(probabilities)))

@@ -18,7 +18,7 @@ from barcast.operators.segments import BORROWED, SEGMENT
 from barcast.operators.series import Series
 from barcast.runtime import ship_package
 
-_OPENS = "_opens_piece"
+_OPENS, _CLOSES = "_opens_piece", "_closes_piece"
 
 
 class Step(NamedTuple):
@@ -35,7 +35,8 @@ def solve_recurrences(series: Series, rows: DataFrame, *stages: Mapping[str, Ste
     use the results of the stages before it.
     """
     rows = rows.withColumn(_OPENS, F.lag(BORROWED, 1, True).over(series.window))
-    cut_rows = rows.where(series.segments.is_cut & ~F.col(BORROWED))
+    cut_rows = rows.withColumn(_CLOSES, F.lead(BORROWED, 1, True).over(series.window))
+    cut_rows = cut_rows.where(series.segments.is_cut & ~F.col(BORROWED))
     for steps in stages:
         if series.segments.cuts:
             carried = _values_at_cuts(series, cut_rows, steps)
@@ -48,18 +49,19 @@ def solve_recurrences(series: Series, rows: DataFrame, *stages: Mapping[str, Ste
 
 def _values_at_cuts(series: Series, rows: DataFrame, steps: Mapping[str, Step]) -> DataFrame:
     """For each piece of a cut series, `_carried_<name>`: the value just before its first row."""
+    # The share of the value before a piece that is still present is a recurrence as well.
+    kept = {
+        f"_kept_{name}": Step(step.decay, F.when(F.col(_OPENS), step.decay).otherwise(0.0))
+        for name, step in steps.items()
+    }
+    from_zero = {f"_gained_{name}": step for name, step in steps.items()}
     order = [*series.piece, *series.order_by]
-    decays = {f"_kept_{name}": step.decay for name, step in steps.items()}
-    from_zero = _scan(rows.withColumns(decays), order, steps, keep=[*order, *decays])
-    pieces = from_zero.groupBy(*series.piece).agg(
-        F.max_by(F.struct(*steps), F.struct(*series.order_by)).alias("_end"),
-        *(F.product(name).alias(name) for name in decays),
-    )
+    pieces = _scan(rows, order, kept | from_zero, keep=[*series.piece, _CLOSES]).where(_CLOSES)
     along = Window.partitionBy(*series.by).orderBy(SEGMENT)
     ends = _scan(
         pieces.withColumn(_OPENS, F.row_number().over(along) == 1),
         [*series.by, SEGMENT],
-        {name: Step(F.col(f"_kept_{name}"), F.col("_end")[name]) for name in steps},
+        {name: Step(F.col(f"_kept_{name}"), F.col(f"_gained_{name}")) for name in steps},
     )
     carried = (F.lag(name).over(along).alias(f"_carried_{name}") for name in steps)
     return ends.select(*series.piece, *carried)

@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.columns import SCALED_PREFIX
-from barcast.functions.numeric import double_literal, finite_or_null, quoted
+from barcast.columns import SCALED_PREFIX, scaled
+from barcast.functions.numeric import double_literal, finite_test, quoted, range_width
 from barcast.operators.joins import join_lookup
 
 
@@ -33,13 +33,13 @@ Scaler = tuple[Range, ...]
 
 def group_ranges(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group, the arrays `lows` and `highs` of each column's finite extremes."""
-    finite = df.select(*by, *(finite_or_null(name).alias(name) for name in cols))
+    finite = [f"if({finite_test(name)}, {name}, NULL)" for name in map(quoted, cols)]
 
-    def extremes(function: str):
-        each = ", ".join(f"{function}({quoted(name)})" for name in cols)
+    def extremes(function: str) -> Column:
+        each = ", ".join(f"{function}({value})" for value in finite)
         return F.expr(f"CAST(array({each}) AS array<double>)")
 
-    return finite.groupBy(*by).agg(extremes("min").alias("lows"), extremes("max").alias("highs"))
+    return df.groupBy(*by).agg(extremes("min").alias("lows"), extremes("max").alias("highs"))
 
 
 def fit_minmax(df: DataFrame, cols: Sequence[str]) -> Scaler:
@@ -82,14 +82,37 @@ def scale_within(
     df: DataFrame, ranges: DataFrame, cols: Sequence[str], by: Sequence[str], spread_by: str
 ) -> DataFrame:
     """Add each column scaled by its group's `group_ranges`; null where it is not finite."""
+    width = "if(highs[i] = lows[i], 1, highs[i] - lows[i])"
+    formula = f"if({finite_test('x')}, (x - lows[i]) / {width}, NULL)"
+    values = f"transform(array({', '.join(map(quoted, cols))}), (x, i) -> {formula})"
+    rows = join_lookup(df, ranges, by, spread_by)
+    return _with_elements(rows, values, scaled(cols)).drop("lows", "highs")
 
-    def formula(index: int, name: str) -> str:
-        x, low, high = quoted(name), f"lows[{index}]", f"highs[{index}]"
-        width = f"if({high} = {low}, 1, {high} - {low})"
-        return f"if(abs({x}) < double('inf'), ({x} - {low}) / {width}, NULL)"
 
-    added = (
-        f"{formula(index, name)} AS {quoted(SCALED_PREFIX + name)}"
-        for index, name in enumerate(cols)
-    )
-    return join_lookup(df, ranges, by, spread_by).selectExpr("* EXCEPT (lows, highs)", *added)
+def unscale_by_model(
+    df: DataFrame, ranges: DataFrame, col: str, features: Sequence[str], spread_by: str
+) -> DataFrame:
+    """Replace a scaled array by the columns `features` in original units; null where not finite.
+
+    The array is in the `pos` order of the `ranges` that have the row's `model_name`. Rows without
+    such ranges are left out.
+    """
+    width = range_width(F.col("min_value"), F.col("max_value")).alias("width")
+    entries = F.collect_list(F.struct("feature", F.struct("pos", "min_value", width)))
+    by_feature = ranges.groupBy("model_name").agg(F.map_from_entries(entries).alias("_ranges"))
+    in_order = F.transform(F.lit(list(features)), lambda name: F.col("_ranges")[name])
+    rows = join_lookup(df, by_feature.withColumn("_ranges", in_order), ["model_name"], spread_by)
+    value = f"{quoted(col)}[own.pos]"
+    formula = f"if({finite_test(value)}, {value} * own.width + own.min_value, NULL)"
+    values = f"transform(_ranges, own -> {formula})"
+    return _with_elements(rows, values, features).drop(col, "_ranges")
+
+
+def _with_elements(df: DataFrame, array: str, names: Sequence[str]) -> DataFrame:
+    """Add an array's elements as columns.
+
+    The same formula written out for each of dozens of columns would give one generated method that
+    is too long for the JVM to compile.
+    """
+    elements = (f"get(_elements, {index}) AS {quoted(name)}" for index, name in enumerate(names))
+    return df.withColumn("_elements", F.expr(array)).selectExpr("* EXCEPT (_elements)", *elements)

@@ -9,6 +9,8 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from barcast import config
+from barcast.functions.numeric import quoted
+from barcast.operators.selection import with_column_once
 
 SEGMENT = "_segment"
 BORROWED = "_borrowed"
@@ -23,7 +27,7 @@ BORROWED = "_borrowed"
 # Segments grow beyond their configured size rather than exceed this number. That bounds the
 # sample, the constants in the plan, and every table with one row per segment.
 MAX_SEGMENTS = 2**17
-_SAMPLES_PER_SEGMENT = 32
+_SAMPLES_PER_SEGMENT = 50
 
 # A table that is a single series has no other source of parallelism, so it is cut sooner.
 _SINGLE_SERIES_SEGMENTS = 16
@@ -39,10 +43,11 @@ _JSON_OPTIONS = {
 
 
 class Cut(NamedTuple):
-    """The first key of a segment. Keys are JSON text that only Spark reads and compares."""
+    """The first key of a segment. Keys are JSON text that only Spark reads and orders."""
 
     series_hash: int
     key: str
+    sampled_before: str
     overlap_from: str | None = None
 
 
@@ -74,30 +79,39 @@ class Segments:
         return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(self.key_type), _JSON_OPTIONS)
 
     @property
-    def series_hash(self) -> Column:
-        return F.xxhash64(F.lit(0), *self.by)
+    def _series_hash(self) -> str:
+        return f"xxhash64({', '.join(['0', *map(quoted, self.by)])})"
 
     @property
     def is_cut(self) -> Column:
         """Whether a row's series has more than one segment."""
-        return self.series_hash.isin(sorted({cut.series_hash for cut in self.cuts}))
+        hashes = ", ".join(f"{value}L" for value in sorted({cut.series_hash for cut in self.cuts}))
+        return F.expr(f"{self._series_hash} IN ({hashes})" if hashes else "false")
 
-    @property
-    def number(self) -> Column:
-        """A row's segment: the number of cuts at or before its key, found by binary search."""
-        if not self.cuts:
-            return F.lit(0)
-        starts, key = self.key_array([cut.key for cut in self.cuts]), self.key
+    def holds(self, segment: int) -> Column:
+        """Whether a row of a cut series lies in this segment."""
+        bounds = ["null", *(cut.key for cut in self.cuts), "null"][segment : segment + 2]
+        start, end = self.key_array(bounds)[0], self.key_array(bounds)[1]
+        return (start.isNull() | (start <= self.key)) & (end.isNull() | (self.key < end))
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(starts, passed + step - 1) <= key, passed + step).otherwise(passed)
+    def place(self, df: DataFrame) -> DataFrame:
+        """Add `SEGMENT`: the number of cuts at or before a row's key, or -1 in a short series.
 
-        steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-        return F.when(self.is_cut, F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(-1)
+        It is a binary search with one projection per level, which Spark compiles into one loop.
+        """
+        if not self.cuts:
+            return df.withColumn(SEGMENT, F.lit(0))
+        starts, node = [cut.key for cut in self.cuts], F.col(SEGMENT)
+        rows = df.withColumns({"_sought": self.key, SEGMENT: F.when(self.is_cut, 0)})
+        for level in reversed(range(len(starts).bit_length())):
+            pivot = F.get(self.key_array(starts[2**level - 1 :: 2 ** (level + 1)]), node)
+            is_passed = (pivot <= F.col("_sought")).eqNullSafe(True)
+            rows = rows.withColumn(SEGMENT, 2 * node + is_passed.cast("int"))
+        return with_column_once(rows.drop("_sought"), SEGMENT, F.coalesce(node, F.lit(-1)))
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add `SEGMENT`, and repeat the rows of each overlap in the next segment as `BORROWED`."""
-        placed = df.withColumn(SEGMENT, self.number)
+        placed = self.place(df)
         if not self.cuts or self.cuts[0].overlap_from is None:
             return placed.withColumn(BORROWED, F.lit(False))
         overlaps = self.key_array([cut.overlap_from for cut in self.cuts])
@@ -107,20 +121,42 @@ class Segments:
             SEGMENT, F.col(SEGMENT) + F.col(BORROWED).cast("int")
         )
 
-    def overlapping(self, rows: DataFrame, lookback: int) -> "Segments":
+    def cut_by_sample(self, keys: DataFrame) -> "Segments":
+        """Cut at evenly spaced keys of a sample, whose size `MAX_SEGMENTS` bounds."""
+        spacing = max(2, min(_SAMPLES_PER_SEGMENT, self.size))
+        neighbours = (
+            keys.sample(min(spacing / self.size, 1.0), seed=0)
+            .repartition(1)
+            .sortWithinPartitions(*keys.columns)
+            .where(F.monotonically_increasing_id() % spacing >= spacing - 2)
+            .select(F.expr(self._series_hash), self.key_text)
+            .collect()
+        )
+        pairs = zip(neighbours[::2], neighbours[1::2], strict=False)
+        drawn = [Cut(series, key, before) for (_, before), (series, key) in pairs]
+        per_series = Counter(cut.series_hash for cut in drawn)
+        in_long_series = [cut for cut in drawn if per_series[cut.series_hash] > 1]
+        cuts = tuple(next(same) for _, same in groupby(in_long_series, attrgetter("key")))
+        return replace(self, cuts=cuts, crowded=len(cuts) < len(in_long_series))
+
+    def overlapping(self, rows: DataFrame, lookback: int, were_sampled: bool) -> "Segments":
         """Let each segment borrow at least the `lookback` rows before its cut.
 
         The overlap is counted back on a thinned set of keys, which can only widen it. A cut with
-        too few keys before it is given up, so an overlap never spans two cuts.
+        too few keys before it is given up, so an overlap never spans two cuts. If the keys of
+        `rows` `were_sampled` for the cuts, the sample already knows a row before each cut.
         """
         if not self.cuts or not lookback:
             return self
+        if were_sampled and lookback == 1 and all(c.sampled_before != c.key for c in self.cuts):
+            cuts = (cut._replace(overlap_from=cut.sampled_before) for cut in self.cuts)
+            return replace(self, cuts=tuple(cuts))
+
         stride = max(1, int(self.size * _OVERLAP_SHARE / lookback))
         is_mark = F.pmod(F.xxhash64(self.key), F.lit(stride)) == 0
         backwards = Window.partitionBy(SEGMENT).orderBy(*map(F.desc, self.key_type.names))
         overlap_from = dict(
-            rows.where(self.is_cut & is_mark)
-            .withColumn(SEGMENT, self.number)
+            self.place(rows.where(self.is_cut & is_mark))
             .withColumn("_back", F.row_number().over(backwards))
             .where(F.col("_back") == lookback)
             .select(SEGMENT, self.key_text)
@@ -142,18 +178,4 @@ def plan_segments(df: DataFrame, order_by: Sequence[str], by: Sequence[str] = ()
     if not by:
         size = min(size, max(n_rows // _SINGLE_SERIES_SEGMENTS, _SMALLEST_SEGMENT))
     whole = Segments(tuple(by), keys.schema, max(size, math.ceil(n_rows / MAX_SEGMENTS)))
-    if n_rows <= 2 * whole.size:
-        return whole
-
-    spacing = min(_SAMPLES_PER_SEGMENT, whole.size)
-    sample = keys.sample(spacing / whole.size, seed=0)
-    evenly_spaced = (
-        sample.repartition(1)
-        .sortWithinPartitions(*keys.columns)
-        .where(F.monotonically_increasing_id() % spacing == spacing - 1)
-    )
-    drawn = [Cut(*row) for row in evenly_spaced.select(whole.series_hash, whole.key_text).collect()]
-    per_series = Counter(cut.series_hash for cut in drawn)
-    in_long_series = [cut for cut in drawn if per_series[cut.series_hash] > 1]
-    cuts = tuple(dict.fromkeys(in_long_series))
-    return replace(whole, cuts=cuts, crowded=len(cuts) < len(in_long_series))
+    return whole if n_rows <= 2 * whole.size else whole.cut_by_sample(keys)

@@ -19,7 +19,7 @@ class Series:
 
     Args:
         df: The rows. Their key columns are read up to three times to plan the cuts, so anything
-            that is costly to compute should be materialized first.
+            that is costly to compute should be materialized first, or be given a `like`.
         order_by: Columns that are unique within a series, unless `version` is given.
         by: The series key; empty for a table that is one series.
         version: Of rows with the same key, keep the one that is highest in this column. That
@@ -27,6 +27,7 @@ class Series:
         keep: A condition that rows must meet, tested after `version` has been settled.
         lookback: How many preceding rows expressions over `window` may see. `row_number` over
             `window` is exact up to this number, and larger than it for all later rows.
+        like: A table with about the same keys that is cheaper to read, to draw the cuts from.
     """
 
     def __init__(
@@ -38,6 +39,7 @@ class Series:
         version: str | None = None,
         keep: Column | None = None,
         lookback: int = 0,
+        like: DataFrame | None = None,
     ):
         def settle(rows: DataFrame, *within: str) -> DataFrame:
             rows = latest(rows, [*within, *order_by], version) if version else rows
@@ -45,7 +47,8 @@ class Series:
 
         self.by, self.order_by = tuple(by), tuple(order_by)
         self._settled = settle(df, *by)
-        self.segments = plan_segments(df, order_by, by).overlapping(self._settled, lookback)
+        planned = plan_segments(df if like is None else like, order_by, by)
+        self.segments = planned.overlapping(self._settled, lookback, like is None and keep is None)
         self.piece = (SEGMENT, *by) if self.segments.cuts else self.by
         self.window = Window.partitionBy(*self.piece).orderBy(*order_by)
         if self.segments.crowded or not (version and self.piece):
@@ -125,8 +128,7 @@ class Series:
         series = Window.partitionBy(*self.by)
         earlier = series.orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
         totals = (
-            self._settled.where(self.segments.is_cut)
-            .withColumn(SEGMENT, self.segments.number)
+            self.segments.place(self._settled.where(self.segments.is_cut))
             .groupBy(*self.piece)
             .agg(total.alias("_total"))
             .select(

@@ -75,8 +75,7 @@ def split_in_order(
 
 def _keys_at_ends(df: DataFrame, segments: Segments, rule: Rule) -> list[str]:
     """The keys of the rows that `rule` names. Only the segments that hold them are sorted."""
-    placed = df.select(*segments.key_type.names, segments.number.alias(SEGMENT))
-    sizes = sorted(placed.groupBy(SEGMENT).count().collect())
+    sizes = sorted(segments.place(df).groupBy(SEGMENT).count().collect())
     rows_before = [0, *accumulate(size for _, size in sizes)]
 
     def locate(row_no: int) -> tuple[int, int]:
@@ -86,7 +85,7 @@ def _keys_at_ends(df: DataFrame, segments: Segments, rule: Rule) -> list[str]:
     wanted = [locate(row_no) for row_no in rule(rows_before[-1])]
     in_segment = Window.partitionBy(SEGMENT).orderBy(*segments.key_type.names)
     found = (
-        placed.where(F.col(SEGMENT).isin([segment for segment, _ in wanted]))
+        segments.place(df.where(reduce(or_, (segments.holds(segment) for segment, _ in wanted))))
         .withColumn("_place", F.row_number().over(in_segment))
         .where(reduce(or_, (F.expr(f"{SEGMENT} = {s} AND _place = {p}") for s, p in wanted)))
         .select(SEGMENT, "_place", segments.key_text)

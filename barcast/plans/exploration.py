@@ -1,5 +1,6 @@
 """Jobs that give a first look at the bars."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +13,7 @@ from barcast.operators.correlation import passes_screen, target_correlation
 from barcast.plans.inputs import read_bars
 from barcast.runtime import run_together
 from barcast.sources.tables import read_table, table_path
-from barcast.sources.workspace import Workspace
+from barcast.sources.workspace import Workspace, materialize
 
 CHARTED = ("close", "open", "high", "low", "sma5", "ema5", "adx5", "roc5", "cci5")
 
@@ -33,7 +34,7 @@ def explore_bars_report(spark: SparkSession, data_dir: str, output: str | None =
         ).withColumn("selected", passes_screen()),
         "statistics": lambda: profiling.describe(bars, MEASURES),
         "charts": lambda: _chart_data(bars),
-        "preview": lambda: _preview(bars, by=[]),
+        "preview": lambda: _table_preview(bars),
         "profile": lambda: profiling.column_profile(bars),
         "shape": lambda: profiling.table_shape(bars),
     }
@@ -55,7 +56,7 @@ def first_and_last_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_and_drop_incomplete(
-    spark: SparkSession, data_dir: str, drop: tuple[str, ...] = DROPPED, keep: tuple[str, ...] = KEPT
+    spark: SparkSession, data_dir: str, drop: Sequence[str] = DROPPED, keep: Sequence[str] = KEPT
 ) -> DataFrame:
     """Narrow the bars to some columns, and remove the rows with null or NaN among them."""
     remaining = selection.drop_columns(read_table(spark, data_dir, "bars"), drop)
@@ -80,7 +81,7 @@ def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each measure of each symbol's current bars, with exact quartiles."""
-    bars = current_bars(read_bars(spark, data_dir, MEASURES))
+    bars = materialize(current_bars(read_bars(spark, data_dir, MEASURES)))
     return profiling.describe(bars, MEASURES, by=["symbol"])
 
 
@@ -100,5 +101,13 @@ def _preview(bars: DataFrame, by: list[str]) -> DataFrame:
     return first.unionByName(last)
 
 
+def _table_preview(bars: DataFrame) -> DataFrame:
+    """Rank the ids alone, so that only the files that hold the ten rows are read in full."""
+    ids = [row.bar_id for row in _preview(bars.select("bar_id"), by=[]).collect()]
+    return _preview(bars.where(F.col("bar_id").isin(ids)), by=[])
+
+
 def _chart_data(bars: DataFrame) -> DataFrame:
-    return profiling.series_overview(dated(bars), CHARTED, ["date"], by=["symbol"], version="bar_id")
+    return profiling.series_overview(
+        dated(bars), CHARTED, ["date"], by=["symbol"], version="bar_id"
+    )

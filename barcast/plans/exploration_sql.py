@@ -9,7 +9,8 @@ from barcast.sources.tables import SCHEMAS
 LAG_SCREEN = pooled_screen(MEASURE_PAIRS, MEASURE_LAGS)
 
 SERIES_ENDS = """
-    SELECT symbol, side, (row_number() OVER (PARTITION BY symbol, side ORDER BY bar_id))::INT AS place,
+    SELECT symbol, side,
+        (row_number() OVER (PARTITION BY symbol, side ORDER BY bar_id))::INT AS place,
         bar_id, date, close, high, low, open, volume
     FROM (
         SELECT *, 'head' AS side FROM bars
@@ -41,8 +42,8 @@ _FIELDS = [field.split() for field in SCHEMAS["bars"].split(", ")]
 COLUMN_PROFILE = "UNION ALL".join(_profile(pos, *field) for pos, field in enumerate(_FIELDS, 1))
 
 _STATISTICS = """
-    count(value) AS n_values, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value,
-    quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
+    count(value) AS n_values, avg(value) AS mean, stddev_samp(value) AS std,
+    min(value) AS min_value, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
     quantile_cont(value, 0.75) AS q75, max(value) AS max_value
 """
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, MEASURE_LAGS, MEASURES, TARGET, TIME_ORDER, doubles
+from barcast.functions.times import period_start
 from barcast.incremental import file_loads
 from barcast.ml.catalog import Catalog, Forecaster, load_model
 from barcast.ml.epochs import STANDARD, Settings
@@ -51,7 +52,7 @@ def forecast_from_files(
     loads = file_loads.FileLoads(spark, workspace.path("loads"))
 
     def export_pairs() -> None:
-        pairs = price_pairs(priced_bars(loads.read(file_loads.BARS), "line_id"), "line_id")
+        pairs = price_pairs(loads.read(file_loads.BARS), "line_id")
         write_csv(pairs.drop("line_id"), workspace.path("pairs"))
 
     def split_export() -> None:
@@ -62,9 +63,10 @@ def forecast_from_files(
     def evaluate() -> None:
         stored = read_split(spark, workspace.path(SPLITS), splits.TEST)
         rows = features_and_label(stored, "label", [*BAR_KEY, "split"])
+        catalog = Catalog.read(spark, workspace.path(MODEL))
         scores, best, sizes, n_bars = run_together(
             spark,
-            lambda: evaluate_holdout(rows, Catalog.read(spark, workspace.path(MODEL)), "date").first(),
+            lambda: evaluate_holdout(rows, catalog, "date").first(),
             lambda: workspace.read(HISTORY).where("is_best").first(),
             lambda: stored_split_sizes(workspace),
             lambda: priced_bars(loads.read(file_loads.BARS), "line_id").count(),
@@ -131,7 +133,7 @@ def walk_forward_backtest(
     `scores` sets each quarter's errors beside those of the previous close.
     """
     workspace = Workspace(spark, output)
-    quarter = F.trunc(F.to_date("date"), "quarter")
+    quarter = period_start("date", "quarter")
 
     def store_pairs() -> None:
         workspace.write("pairs", read_pairs(spark, data_dir).withColumn("quarter_start", quarter))
@@ -148,8 +150,9 @@ def walk_forward_backtest(
             scaler = fit_minmax(history, PAIR_VALUES)
             rows = splits.validation_holdout(history, TIME_ORDER)
             run = train_on_pairs(folder, rows, scaler, settings, resumable=False)
-            ahead = predict(pairs.where(F.col("quarter_start") == start), Forecaster(run.best, scaler))
-            counted = ahead.withColumn("n_history", F.lit(n_history).cast("bigint"))
+            ahead = pairs.where(F.col("quarter_start") == start)
+            predicted = predict(ahead, Forecaster(run.best, scaler))
+            counted = predicted.withColumn("n_history", F.lit(n_history).cast("bigint"))
             folder.write("forecasts", counted.select(*nothing.columns))
 
         folder.stage("forecast", train_and_forecast)

@@ -103,7 +103,8 @@ def _smoothed(rows: str, values: list[str], first_row: int) -> str:
 _MOVES = f"""(
     SELECT *, if(up > down AND up > 0, up, 0) AS plus, if(down > up AND down > 0, down, 0) AS minus
     FROM (
-        SELECT symbol, date, n, high - lag(high) OVER series AS up, lag(low) OVER series - low AS down
+        SELECT symbol, date, n,
+            high - lag(high) OVER series AS up, lag(low) OVER series - low AS down
         FROM {_CANDLES} {_SERIES}
     )
 )"""

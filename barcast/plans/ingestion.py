@@ -3,14 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.columns import BAR_KEY
+from barcast.columns import BAR_KEY, MEASURES
+from barcast.functions.times import period_start, utc_clock
 from barcast.incremental import current_bars, file_loads
 from barcast.operators import bar_lines
 from barcast.operators.bars import with_faults
 from barcast.operators.ticks import finish_bars, partial_bars, usable_ticks
 from barcast.runtime import run_together
-from barcast.sources.tables import read_table
-from barcast.sources.workspace import Workspace
+from barcast.sources.csv import read_csv
+from barcast.sources.tables import SchemaError, read_table, table_path
+from barcast.sources.workspace import Workspace, write_table
+
+
+def import_csv_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn well-formed CSV files into a table `bars`, so that `output` can be any job's input.
+
+    Here `data_dir` is a CSV file or a folder of them, with `date` and all the measures. Without a
+    `symbol` column, each file is a series of its own name. Later lines supersede earlier ones.
+    """
+    rows = read_csv(spark, data_dir)
+    types = {name.lower(): data_type for name, data_type in rows.dtypes}
+    if missing := [name for name in ("date", *MEASURES) if name not in types]:
+        raise SchemaError(f"{data_dir} lacks the columns {missing}")
+    file_stem = F.regexp_replace("_metadata.file_name", r"(?i)\.csv(\.\w+)?$", "")
+    bars = rows.select(
+        F.monotonically_increasing_id().alias("bar_id"),
+        (F.col("symbol").cast("string") if "symbol" in types else file_stem).alias("symbol"),
+        utc_clock(F.col("date").cast("timestamp")).alias("date"),
+        *(F.expr(f"double({name}) AS {name}") for name in MEASURES),
+        F.expr("volume" if "volume" in types else "NULL").cast("bigint").alias("volume"),
+        utc_clock(F.col("_metadata.file_modification_time")).alias("received_at"),
+    )
+    return write_table(bars, table_path(Workspace(spark, output).root.path, "bars"))
 
 
 def ingest_bar_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,7 +79,7 @@ def upsert_bar_revisions(
 
     Keeps the tables `bars` and `undated`, and returns the first.
     """
-    month = F.trunc(F.to_date("received_at"), "month")
+    month = period_start("received_at", "month")
     deliveries = read_table(spark, data_dir, "bars").withColumn("month", month)
     loads = Workspace(spark).write("loads", deliveries, partition_by=["month"])
     store = current_bars.CurrentBars(spark, Workspace(spark, output).root.path)

@@ -34,7 +34,8 @@ def lag_single_series(spark: SparkSession, data_dir: str) -> DataFrame:
     # Where a row is stored tells repeated rows apart, so that even their runs can be cut.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     events = read_table(spark, data_dir, "events", ["event_id", "ts", "value"])
-    series = Series(events.withColumn("place", place), ["ts", "event_id", "value", "place"], lookback=1)
+    placed = events.withColumn("place", place)
+    series = Series(placed, ["ts", "event_id", "value", "place"], lookback=1)
     lags = {f"lag_{name}": F.lag(name).over(series.window) for name in ("ts", "value")}
     return series.numbered(lags).select("row_no", *events.columns, *lags)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barcast.columns import PRICE_LAGS, PRICES, TARGET
 from barcast.functions import metrics
 from barcast.functions.numeric import range_width
+from barcast.functions.times import period_start
 from barcast.operators.bars import current_bars
 from barcast.operators.joins import join_lookup
 from barcast.operators.matching import match_outcomes
@@ -62,7 +63,7 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaler_range_drift(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Show, month by month, how far prices have left the ranges that each network was fitted on."""
     bars = current_bars(read_bars(spark, data_dir, PRICES))
-    monthly = bars.withColumn("month_start", F.trunc(F.to_date("date"), "month"))
+    monthly = bars.withColumn("month_start", period_start("date", "month"))
     cells = melt(monthly, PRICES, keep=["month_start", "bar_id"]).where("value IS NOT NULL")
     ranges = read_table(spark, models or data_dir, "scaler_ranges").where("pos > 0")
     watched = ranges.withColumn(

@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, MEASURES, PRICE_LAGS, PRICES, TARGET, TIME_ORDER, scaled
-from barcast.functions.numeric import double_array, finite_or_null, range_width
+from barcast.functions.numeric import double_array
 from barcast.operators import splits
-from barcast.operators.bars import current_bars, price_pairs, priced_bars
-from barcast.operators.joins import join_lookup
-from barcast.operators.scaling import Scaler, fit_minmax, group_ranges, minmax_scale, scale_within
+from barcast.operators.bars import current_bars, price_pairs
+from barcast.operators.scaling import (
+    Scaler,
+    fit_minmax,
+    group_ranges,
+    minmax_scale,
+    scale_within,
+    unscale_by_model,
+)
 from barcast.operators.vectors import features_and_label, scaling_pipeline, unpack_vector
 from barcast.plans.inputs import read_bars, read_pairs
 from barcast.runtime import run_together
@@ -73,7 +79,7 @@ def prepare_features_price_order(
     CSV folder `pairs`, the ML vectors `splits`, and their sizes in `summary`.
     """
     workspace, names = Workspace(spark, output), scaled(PAIR_VALUES)
-    pairs = materialize(price_pairs(priced_bars(read_bars(spark, data_dir, PRICES))))
+    pairs = materialize(price_pairs(read_bars(spark, data_dir, PRICES)))
     rows, scaler, _ = run_together(
         spark,
         lambda: splits.ordered_split(pairs, [TARGET, "bar_id"]),
@@ -120,7 +126,7 @@ def fit_and_store_ranges(
 
 def scale_each_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scale every measure within its own symbol, and store each symbol's `ranges`."""
-    bars = current_bars(read_bars(spark, data_dir, MEASURES))
+    bars = materialize(current_bars(read_bars(spark, data_dir, MEASURES)))
     fitted = group_ranges(bars, MEASURES, ["symbol"]).withColumn("columns", F.lit(list(MEASURES)))
     ranges = Workspace(spark, output).write("ranges", fitted).drop("columns")
     rows = scale_within(bars, ranges, MEASURES, ["symbol"], spread_by="date")
@@ -129,22 +135,10 @@ def scale_each_series(spark: SparkSession, data_dir: str, output: str | None = N
 
 def unscale_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn stored labels and feature arrays back into named prices, by their network's ranges."""
-    width = range_width(F.col("min_value"), F.col("max_value"))
-    ranges = read_table(spark, data_dir, "scaler_ranges").withColumn("width", width)
-    by_feature = ranges.groupBy("model_name").agg(
-        *(
-            F.expr(f"max(if(feature = '{name}', struct(pos, min_value, width), NULL)) AS {name}")
-            for name in PAIR_VALUES
-        )
-    )
     rows = (
         read_table(spark, data_dir, "scaled_rows")
         .where(F.array_size("features") == len(PRICE_LAGS))
         .selectExpr("row_id", "model_name", "concat(array(label), features) AS stored")
     )
-    prices = (f"stored[{n}.pos] * {n}.width + {n}.min_value AS {n}" for n in PAIR_VALUES)
-    return (
-        join_lookup(rows, by_feature, ["model_name"], "row_id")
-        .selectExpr("row_id", "model_name", *prices)
-        .select("row_id", "model_name", *(finite_or_null(name).alias(name) for name in PAIR_VALUES))
-    )
+    ranges = read_table(spark, data_dir, "scaler_ranges")
+    return unscale_by_model(rows, ranges, "stored", PAIR_VALUES, spread_by="row_id")

@@ -6,7 +6,9 @@ from barcast.plans.splitting_sql import numbered
 
 _VALUES = ["close", *PRICE_LAGS]
 _TWO_WAY = "if(row_no <= 4 * n_rows // 5, 'train', 'test') AS split"
-_OR_HALF = "coalesce(({0} - min({0}) OVER ()) / nullif(max({0}) OVER () - min({0}) OVER (), 0), 0.5)"
+_OR_HALF = """
+    coalesce(({0} - min({0}) OVER ()) / nullif(max({0}) OVER () - min({0}) OVER (), 0), 0.5)
+"""
 
 _PRICED = f"(SELECT * FROM {CURRENT_BARS} WHERE isfinite(close))"
 

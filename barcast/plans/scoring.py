@@ -92,4 +92,5 @@ def store_and_reload_networks(
 ) -> DataFrame:
     """Save the networks with their scalers as `models`, load them back, and list every unit."""
     path = Workspace(spark, output).path("models")
-    return Catalog.read(spark, data_dir).write(path).units()
+    Catalog.read(spark, data_dir).write(path)
+    return Catalog.read(spark, path).units()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, MEASURE_LAGS, MEASURES, TARGET, lagged
 from barcast.functions import metrics
+from barcast.functions.times import period_start
 from barcast.operators.bars import dated, priced_bars
 from barcast.operators.correlation import (
     THRESHOLD,
@@ -42,7 +43,9 @@ def keep_screened_lags(
     return select_correlated(pairs, TARGET, MEASURE_LAGS, threshold)
 
 
-def screen_event_lags(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def screen_event_lags(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
+) -> DataFrame:
     """Turn an event log into price bars, and screen their lags against close."""
     cols = ("open", "high", "low", "close", "volume")
     bars = materialize(event_bars(read_table(spark, data_dir, "events")))
@@ -60,10 +63,13 @@ def sampled_lag_screen(
 ) -> DataFrame:
     """Screen the lags on a repeatable sample of the pairs, for a quick first list of features."""
     pairs = read_pairs(spark, data_dir, MEASURES)
-    is_drawn = random_draw(BAR_KEY, seed) < fraction
-    return target_correlation(pairs.where(is_drawn), TARGET, MEASURE_LAGS).select(
+    drawn = F.when(random_draw(BAR_KEY, seed) < fraction, F.struct(TARGET, *MEASURE_LAGS))
+    # The other pairs stay as nulls, which take no room but can still be counted.
+    thinned = materialize(pairs.select(drawn.alias("pair")))
+    sample = thinned.where("pair IS NOT NULL").select("pair.*")
+    return target_correlation(sample, TARGET, MEASURE_LAGS).select(
         "feature",
-        pairs.select(F.count("*")).scalar().alias("n_rows"),
+        thinned.select(F.count("*")).scalar().alias("n_rows"),
         F.col("n_rows").alias("n_sampled"),
         "r",
         passes_screen(threshold).alias("selected"),
@@ -74,7 +80,7 @@ def monthly_screen_stability(
     spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Count the months in which each symbol's lags pass the screen."""
-    month = F.trunc(F.to_date("date"), "month")
+    month = period_start("date", "month")
     pairs = read_pairs(spark, data_dir, MEASURES).withColumn("month", month)
     return (
         target_correlation(pairs, TARGET, MEASURE_LAGS, by=["symbol", "month"])

@@ -72,8 +72,8 @@ CORRELATION_MATRIX = f"""
     )
     SELECT a.column_name AS feature_a, b.column_name AS feature_b, count(a.value) AS n_rows,
         {pearson("a.value", "b.value")} AS r
-    FROM lags AS a JOIN lags AS b
-    ON a.symbol IS NOT DISTINCT FROM b.symbol AND a.date IS NOT DISTINCT FROM b.date AND a.pos < b.pos
+    FROM lags AS a JOIN lags AS b ON a.pos < b.pos
+        AND a.symbol IS NOT DISTINCT FROM b.symbol AND a.date IS NOT DISTINCT FROM b.date
     GROUP BY 1, 2
 """
 

@@ -79,8 +79,10 @@ def network_outputs(rows: str) -> str:
             SELECT id, model_name, layer,
                 list(if(activation = 'relu', greatest(total, 0), total) ORDER BY unit)
             FROM (
-                SELECT id, units.* EXCLUDE (weights), bias + list_dot_product(signal, weights) AS total
-                FROM signals JOIN units ON units.model_name = signals.model_name AND layer = depth + 1
+                SELECT id, units.* EXCLUDE (weights),
+                    bias + list_dot_product(signal, weights) AS total
+                FROM signals JOIN units
+                ON units.model_name = signals.model_name AND layer = depth + 1
             ) GROUP BY ALL
         )
         SELECT id, model_name, arg_max(signal[1], depth) AS output

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, PRICE_LAGS, TARGET, TIME_ORDER, scaled
 from barcast.functions import metrics
-from barcast.functions.numeric import all_finite, is_finite_array
+from barcast.functions.numeric import all_finite, double_array, is_finite_array
 from barcast.ml.catalog import LAYERS, Catalog, Forecaster, layer_rows, save_model
 from barcast.ml.epochs import STANDARD, WIDE, Run, Settings
 from barcast.ml.estimator import train_mlp_synchronous
@@ -23,7 +23,6 @@ from barcast.operators import splits
 from barcast.operators.joins import join_lookup
 from barcast.operators.scaling import Scaler, minmax_scale
 from barcast.operators.series import Series
-from barcast.operators.vectors import features_and_label
 from barcast.plans.inputs import read_pairs
 from barcast.plans.preparation import PAIR_VALUES, SPLITS, build_training_splits, training_ranges
 from barcast.runtime import run_together
@@ -107,7 +106,8 @@ def train_synchronous_network(
     count as training rows.
     """
     workspace = Workspace(spark, output)
-    rows = splits.validation_holdout(materialize(read_pairs(spark, data_dir)), TIME_ORDER, train=0.8)
+    pairs = materialize(read_pairs(spark, data_dir))
+    rows = splits.validation_holdout(pairs, TIME_ORDER, train=0.8)
     model = train_mlp_synchronous(rows, settings)
     model.write().overwrite().save(workspace.path(MODEL))
     workspace.write(HISTORY, model.history.coalesce(1))
@@ -176,14 +176,16 @@ def train_network_per_symbol(
     workspace = Workspace(spark, output)
     pairs = materialize(read_pairs(spark, data_dir))
     drawn = pairs.withColumn("draw", splits.random_draw(BAR_KEY, settings.seed))
-    shuffled = splits.numbered_split(Series(drawn, ["draw", "date"], ["symbol"]), splits.three_way())
+    series = Series(drawn, ["draw", "date"], ["symbol"])
+    shuffled = splits.numbered_split(series, splits.three_way())
     rows = materialize(shuffled.where(F.col("n_rows") >= _MIN_SERIES_PAIRS).drop("draw", "row_no"))
     catalog, best_epochs = train_each_series(
         rows, "symbol", "date", PAIR_VALUES, settings, workspace.path("models")
     )
 
     shown = [*BAR_KEY, TARGET, "lag_close", "split"]
-    named = features_and_label(rows, TARGET, shown, PRICE_LAGS).selectExpr("*", "symbol AS model_name")
+    inputs = rows.select(*shown, double_array(PRICE_LAGS).alias("features"))
+    named = inputs.withColumn("model_name", F.col("symbol"))
     predicted = predict_by_name(named, catalog, "date", "predicted", PRICE_LAGS)
     with_epochs = join_lookup(predicted, best_epochs, ["model_name"], "date")
     forecasts = workspace.write("forecasts", with_epochs.select(*shown, "best_epoch", "predicted"))
@@ -200,7 +202,7 @@ def fine_tune_stored_networks(
 ) -> DataFrame:
     """Take a few full-batch steps on each stored network's own rows, and report the losses.
 
-    Each network's best step is stored in `model_layers` under `output`; the originals stay.
+    Each network's best step is stored in the model folder `tuned`; the originals stay.
     """
     rows = read_table(spark, data_dir, "scaled_rows")
     usable = rows.where(all_finite("label") & is_finite_array("features", len(PRICE_LAGS)))

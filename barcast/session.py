@@ -13,4 +13,5 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         # Recording a call site for every column expression slows the planning of wide tables.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.appName(name).config(map=defaults | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

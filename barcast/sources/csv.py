@@ -26,9 +26,12 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with a header and one record per line, so that large files can be split.
 
-    Without a `schema`, types are inferred from all rows, which costs an extra pass.
+    Without a `schema`, types are inferred from all rows, which costs an extra pass. Times without
+    an offset are taken to be UTC. Files whose headers differ are refused.
     """
-    return spark.read.options(**_DIALECT, sep=sep, inferSchema=schema is None).csv(path, schema)
+    return spark.read.options(
+        **_DIALECT, sep=sep, inferSchema=schema is None, enforceSchema=False, timeZone="UTC"
+    ).csv(path, schema)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -14,10 +14,13 @@ from barcast.operators.bars import dated
 from barcast.operators.matching import first_bar_within
 from barcast.runtime import run_together
 from barcast.sources.tables import SCHEMAS
-from barcast.streaming.feeds import BATCHES, catch_up, read_feed, replay
+from barcast.streaming.feeds import BATCHES, Feed, catch_up, replay
 
 MATCH_SECONDS = 3600
 
+FORECAST_FEED = Feed("forecasts", arrival="issued_at")
+CLOSE_FEED = Feed("bars", "received_at", ("bar_id", "symbol", "date", "close", "received_at"))
+
 _SUMS = ("n_forecasts", "n_matched", "squared_error", "abs_error")
 
 RECENT_FORECASTS = Table(
@@ -109,9 +112,9 @@ class LiveAccuracy(Store):
 
 def follow_accuracy(spark: SparkSession, landing: str, output: str) -> LiveAccuracy:
     """Match the forecasts and bars that have landed, each feed in its own time order."""
-    forecasts = dated(read_feed(spark, landing, "forecasts")).where(all_finite("predicted"))
-    bars = dated(read_feed(spark, landing, "bars")).where(all_finite("close"))
-    both = forecasts.unionByName(bars.select(*RECENT_BARS.columns), allowMissingColumns=True)
+    forecasts = dated(FORECAST_FEED.stream(spark, landing)).where(all_finite("predicted"))
+    bars = dated(CLOSE_FEED.stream(spark, landing)).where(all_finite("close"))
+    both = forecasts.unionByName(bars, allowMissingColumns=True)
     store = LiveAccuracy(spark, output)
     catch_up(both, store)
     return store
@@ -121,5 +124,5 @@ def stream_forecast_accuracy(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Score live forecasts per day against the first bar delivered within an hour of each."""
-    arrival = {"forecasts": F.col("issued_at"), "bars": F.col("received_at")}
-    return replay(spark, data_dir, arrival, follow_accuracy, output, batches).daily_errors()
+    feeds = [FORECAST_FEED, CLOSE_FEED]
+    return replay(spark, data_dir, feeds, follow_accuracy, output, batches).daily_errors()

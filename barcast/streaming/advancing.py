@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.columns import LAG_PREFIX, PRICES, doubles
+from barcast.columns import BAR_KEY, LAG_PREFIX, PRICES, doubles
 from barcast.functions.numeric import all_finite
 from barcast.incremental.store import Store, Table, Write, upsert
 from barcast.ml.catalog import Forecaster, load_model
@@ -20,7 +20,10 @@ from barcast.operators.recurrence import solve_recurrences
 from barcast.operators.revisions import latest
 from barcast.operators.series import Series
 from barcast.runtime import cached, run_together
-from barcast.streaming.feeds import BATCHES, catch_up, read_feed, replay
+from barcast.streaming.feeds import BATCHES, Feed, catch_up, replay
+from barcast.streaming.intake import PRICE_FEED
+
+CANDLE_FEED = Feed("candles", arrival="candle_id", columns=("candle_id", *BAR_KEY, "close"))
 
 _EMAS = {f"ema{period}": period for period in EMA_PERIODS}
 
@@ -83,12 +86,9 @@ class LiveAverages(Store):
             cached(_continue_averages(accepted)) as averaged,
         ):
             warmed_up = (f"if(n_seen >= {n}, {name}, NULL) AS {name}" for name, n in _EMAS.items())
+            write(AVERAGES, averaged.selectExpr(*BAR_KEY, "close", *warmed_up))
             states = averaged.withColumn("carried", F.array(*_EMAS))
-            run_together(
-                self.spark,
-                lambda: write(AVERAGES, averaged.selectExpr("symbol", "date", "close", *warmed_up)),
-                lambda: write(AVERAGE_STATES, latest(states, ["symbol"], "date")),
-            )
+            write(AVERAGE_STATES, latest(states, ["symbol"], "date"))
 
 
 def _continue_averages(accepted: DataFrame) -> DataFrame:
@@ -110,15 +110,14 @@ def follow_next_close(
 ) -> LiveForecasts:
     """Forecast from the bars that have landed, in `bar_id` order."""
     store = LiveForecasts(spark, output, model)
-    catch_up(read_feed(spark, landing, "bars").select("bar_id", "symbol", "date", *PRICES), store)
+    catch_up(PRICE_FEED.stream(spark, landing), store)
     return store
 
 
 def follow_averages(spark: SparkSession, landing: str, output: str) -> LiveAverages:
     """Carry the averages through the candles that have landed, in `candle_id` order."""
     store = LiveAverages(spark, output)
-    candles = read_feed(spark, landing, "candles").select("candle_id", "symbol", "date", "close")
-    catch_up(candles, store)
+    catch_up(CANDLE_FEED.stream(spark, landing), store)
     return store
 
 
@@ -131,13 +130,11 @@ def stream_next_close(
 ) -> DataFrame:
     """Issue the main network's forecast of the next close as each new bar arrives."""
     follow = partial(follow_next_close, model=load_model(spark, models or data_dir))
-    arrival = {"bars": F.col("bar_id")}
-    return replay(spark, data_dir, arrival, follow, output, batches).read(FORECASTS)
+    return replay(spark, data_dir, [PRICE_FEED], follow, output, batches).read(FORECASTS)
 
 
 def stream_exponential_averages(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Carry each symbol's exponential averages forward on a feed of candles."""
-    arrival = {"candles": F.col("candle_id")}
-    return replay(spark, data_dir, arrival, follow_averages, output, batches).read(AVERAGES)
+    return replay(spark, data_dir, [CANDLE_FEED], follow_averages, output, batches).read(AVERAGES)

@@ -1,6 +1,7 @@
 """Feeding stores from folders in which files land, and replaying stored tables into them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,30 +14,42 @@ from barcast.sources.workspace import Workspace
 BATCHES = 3
 
 
-def read_feed(spark: SparkSession, landing: str, table: str) -> DataFrame:
-    """A stream of the Parquet files that land anywhere below `<landing>/<table>`."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    return reader.parquet(f"{landing}/{table}")
+@dataclass(frozen=True)
+class Feed:
+    """Some `columns` of an input table, whose rows arrive in the order of the SQL `arrival`."""
 
+    table: str
+    arrival: str
+    columns: Sequence[str] = ()
 
-def catch_up(stream: DataFrame, store: Store, output_mode: str = "append") -> None:
+    def stream(self, spark: SparkSession, landing: str) -> DataFrame:
+        """A stream of the Parquet files that land anywhere below `<landing>/<table>`."""
+        reader = spark.readStream.schema(SCHEMAS[self.table]).option("recursiveFileLookup", True)
+        return reader.parquet(f"{landing}/{self.table}").selectExpr(*self.columns or "*")
+
+
+def catch_up(stream: DataFrame, store: Store, stateful: bool = False) -> None:
     """Commit everything that has landed since the last call, and then stop.
 
     A commit is labelled with its batch number. When Spark repeats a batch after a stop, the label
-    tells whether it was already taken in, so no row is lost or doubled.
+    tells whether it was already taken in, so no row is lost or doubled. A `stateful` stream is one
+    for which Spark keeps state, so that each batch has to be computed exactly once.
     """
 
     def commit_once(batch: DataFrame, number: int) -> None:
+        if number > int(store.last_label or -1):
+            store.commit(batch, label=str(number))
+
+    def compute_then_commit(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            # Counting also runs a repeated batch, which Spark's own state needs.
-            if batch.count() and number > int(store.last_label or -1):
-                store.commit(batch, label=str(number))
+            if batch.count():
+                commit_once(batch, number)
 
     (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", (store.root / "_stream").path)
         .trigger(availableNow=True)
-        .foreachBatch(commit_once)
+        .foreachBatch(compute_then_commit if stateful else commit_once)
         .start()
         .awaitTermination()
     )
@@ -45,14 +58,14 @@ def catch_up(stream: DataFrame, store: Store, output_mode: str = "append") -> No
 def replay[S: Store](
     spark: SparkSession,
     data_dir: str,
-    arrival: Mapping[str, Column],
+    feeds: Sequence[Feed],
     follow: Callable[[SparkSession, str, str], S],
     output: str | None,
     batches: int,
 ) -> S:
     """Run stored tables through a streaming job, as if they were arriving now.
 
-    Each table in `arrival` is cut into `batches` slices along its order of arrival. The slices
+    The table of each feed is cut into `batches` slices along its order of arrival. The slices
     land one after another, and `follow(spark, landing, output)` is restarted from its checkpoint
     for each. A replay that was stopped goes on with the slices that have not landed.
     """
@@ -60,14 +73,14 @@ def replay[S: Store](
     waiting, landing = workspace.folder("waiting"), workspace.folder("landing")
 
     def cut_into_slices() -> None:
-        for table, order in arrival.items():
-            rows = read_table(spark, data_dir, table)
-            sliced = rows.withColumn("slice", _slice_number(rows, order, batches))
-            waiting.write(table, sliced, partition_by=["slice"])
-            (landing.root / table).make_folder()
+        for feed in feeds:
+            rows = read_table(spark, data_dir, feed.table, feed.columns)
+            sliced = rows.withColumn("slice", _slice_number(rows, F.expr(feed.arrival), batches))
+            waiting.write(feed.table, sliced, partition_by=["slice"])
+            (landing.root / feed.table).make_folder()
 
     workspace.stage("sliced", cut_into_slices)
-    slices = {table: (waiting.root / table).names() for table in arrival}
+    slices = {feed.table: (waiting.root / feed.table).names() for feed in feeds}
     while True:
         for table, names in slices.items():
             if names:

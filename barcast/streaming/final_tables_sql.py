@@ -55,8 +55,8 @@ DAILY_ERRORS = f"""
         SELECT forecast_id, model_name, issued.date::DATE AS bar_day, predicted,
             arg_min(close, bar_id) AS close
         FROM (SELECT * FROM forecasts WHERE date IS NOT NULL AND isfinite(predicted)) AS issued
-        LEFT JOIN bars ON bars.symbol = issued.symbol AND bars.date = issued.date AND isfinite(close)
-            AND received_at BETWEEN issued_at AND issued_at + INTERVAL 1 HOUR
+        LEFT JOIN bars ON bars.symbol = issued.symbol AND bars.date = issued.date
+            AND isfinite(close) AND received_at BETWEEN issued_at AND issued_at + INTERVAL 1 HOUR
         GROUP BY 1, 2, 3, 4
     ) GROUP BY 1, 2
 """

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.columns import PRICES
+from barcast.columns import BAR_KEY, PRICES
+from barcast.functions.times import epoch_micros
 from barcast.incremental.file_loads import LEDGER, FileLoads
 from barcast.incremental.lagged_table import LaggedTable
 from barcast.incremental.store import Store, Table, Write, upsert
@@ -11,10 +12,14 @@ from barcast.operators.selection import melt, name_at
 from barcast.operators.ticks import finish_bars, merge_partial_bars, partial_bars, usable_ticks
 from barcast.runtime import run_together
 from barcast.sources.tables import SCHEMAS
-from barcast.streaming.feeds import BATCHES, catch_up, read_feed, replay
+from barcast.streaming.feeds import BATCHES, Feed, catch_up, replay
 
 LATENESS = "10 minutes"
 
+FILE_FEED = Feed("bar_lines", arrival="hash(file_name)")
+TICK_FEED = Feed("ticks", arrival="received_at")
+PRICE_FEED = Feed("bars", arrival="bar_id", columns=("bar_id", *BAR_KEY, *PRICES))
+
 _TICK = "struct<ts: timestamp_ntz, tick_id: bigint, price: double>"
 PARTIAL_BARS = Table(
     "bars",
@@ -60,7 +65,7 @@ class RunningRanges(Store):
 def follow_bar_files(spark: SparkSession, landing: str, output: str) -> FileLoads:
     """Load the CSV files whose lines have landed. A file's lines must land together."""
     store = FileLoads(spark, output)
-    catch_up(read_feed(spark, landing, "bar_lines"), store)
+    catch_up(FILE_FEED.stream(spark, landing), store)
     return store
 
 
@@ -70,29 +75,28 @@ def follow_ticks(spark: SparkSession, landing: str, output: str) -> LiveBars:
     Repeats carry their first arrival time, so the watermark that expires seen ids follows that
     clock. A wrong trade time far in the future then cannot make other ticks look late.
     """
-    arrival = "timestamp_micros((received_at - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND)"
     distinct_ticks = (
-        usable_ticks(read_feed(spark, landing, "ticks"))
-        .withColumn("arrival", F.expr(arrival))
+        usable_ticks(TICK_FEED.stream(spark, landing))
+        .withColumn("arrival", F.timestamp_micros(epoch_micros("received_at")))
         .withWatermark("arrival", LATENESS)
         .dropDuplicates(["tick_id", "arrival"])
     )
     store = LiveBars(spark, output)
-    catch_up(distinct_ticks, store)
+    catch_up(distinct_ticks, store, stateful=True)
     return store
 
 
 def follow_lagged_rows(spark: SparkSession, landing: str, output: str) -> LaggedTable:
     """Revise the lagged table for the bars that have landed, in any order."""
     store = LaggedTable(spark, output)
-    catch_up(read_feed(spark, landing, "bars").select("bar_id", "symbol", "date", *PRICES), store)
+    catch_up(PRICE_FEED.stream(spark, landing), store)
     return store
 
 
 def follow_ranges(spark: SparkSession, landing: str, output: str) -> RunningRanges:
     """Widen each symbol's ranges by the bars that have landed, in any order."""
     statistics = (
-        melt(read_feed(spark, landing, "bars"), PRICES, keep=["symbol"])
+        melt(PRICE_FEED.stream(spark, landing), PRICES, keep=["symbol"])
         .groupBy("symbol", "pos")
         .agg(
             F.count("value").alias("n_values"),
@@ -104,7 +108,7 @@ def follow_ranges(spark: SparkSession, landing: str, output: str) -> RunningRang
         .withColumn("column_name", name_at(PRICES))
     )
     store = RunningRanges(spark, output)
-    catch_up(statistics, store, output_mode="update")
+    catch_up(statistics, store, stateful=True)
     return store
 
 
@@ -112,29 +116,25 @@ def stream_ingest_bar_files(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Load CSV files of bars as they land, each once, and return the ledger of loads."""
-    whole_files = {"bar_lines": F.hash("file_name")}
-    return replay(spark, data_dir, whole_files, follow_bar_files, output, batches).read(LEDGER)
+    return replay(spark, data_dir, [FILE_FEED], follow_bar_files, output, batches).read(LEDGER)
 
 
 def stream_ticks_to_bars(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Build five-minute bars from a tick feed, setting aside ticks over ten minutes late."""
-    arrival = {"ticks": F.col("received_at")}
-    return replay(spark, data_dir, arrival, follow_ticks, output, batches).bars()
+    return replay(spark, data_dir, [TICK_FEED], follow_ticks, output, batches).bars()
 
 
 def stream_lagged_rows(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep the lagged table current from a feed of bars, for which no bar is too late."""
-    arrival = {"bars": F.col("bar_id")}
-    return replay(spark, data_dir, arrival, follow_lagged_rows, output, batches).pairs()
+    return replay(spark, data_dir, [PRICE_FEED], follow_lagged_rows, output, batches).pairs()
 
 
 def stream_running_ranges(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each symbol's price ranges and means current over every delivered bar."""
-    arrival = {"bars": F.col("bar_id")}
-    return replay(spark, data_dir, arrival, follow_ranges, output, batches).read(RANGES)
+    return replay(spark, data_dir, [PRICE_FEED], follow_ranges, output, batches).read(RANGES)

@@ -22,7 +22,7 @@ GAPS = [timedelta(minutes=5)] * 30 + [
 DELAYS = [timedelta(minutes=5)] * 12 + [timedelta(hours=1), timedelta(hours=3), timedelta(days=45)]
 MISSING = (None, math.nan, math.inf, -math.inf)
 
-BAD_FIELDS = ("", " 7 ", "NaN", "nan", "inf", "1d", "0x1p3", "1e3", "+.5", "5.", "1.2.3", "-", "1_0")
+BAD_FIELDS = ("", " 7 ", *"NaN nan inf 1d 0x1p3 1e3 +.5 5. 1.2.3 - 1_0".split())
 BAD_DATES = (
     "",
     "2023-02-30 10:00:00",
@@ -69,7 +69,8 @@ def _with_copies(dice: random.Random, rows: list[dict]) -> list[dict]:
 def _bars(dice: random.Random) -> list[dict]:
     def delivery(symbol: str, date: datetime, price: float) -> dict:
         spread = 0 if symbol == "FLAT" else 0.05
-        values = {name: price + spread * dice.randint(-9, 9) for name in MEASURES} | {"close": price}
+        values = {name: price + spread * dice.randint(-9, 9) for name in MEASURES}
+        values["close"] = price
         if symbol != "FLAT" and dice.random() < 0.01:
             values[dice.choice(MEASURES[:4])] = 0.0
         return {

@@ -68,7 +68,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (_sorted(rows) for rows in (actual, expected))
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
-    for name, left, right in zip(actual.column_names, actual.columns, expected.columns, strict=True):
+    for name in actual.column_names:
+        left, right = actual[name], expected[name]
         if pa.types.is_list(left.type):
             assert pc.list_value_length(left).equals(pc.list_value_length(right)), name
             left, right = pc.list_flatten(left), pc.list_flatten(right)

@@ -1,4 +1,4 @@
-"""Jobs without a fixed result are checked by their purpose, and against their slower equivalents."""
+"""Jobs without a fixed result are checked by their purpose, and against plain equivalents."""
 
 import numpy as np
 import pytest
@@ -110,7 +110,7 @@ def test_an_hour_ahead_starts_from_the_one_step_forecast(spark, medium_dir):
     assert ((path.date - path.as_of).dt.total_seconds() == 300 * path.step).all()
     assert (abs(path.predicted / path.last_close - 1)).median() < 0.02
 
-    one_step = sql_frame(medium_dir, f"{scoring_sql.NEXT_CLOSES} WHERE model_name = 'main'").dropna()
+    one_step = sql_frame(medium_dir, scoring_sql.NEXT_CLOSES).query("model_name == 'main'").dropna()
     both = one_step.merge(path[path.step == 1], on=["symbol", "as_of"])
     assert len(both) == len(one_step)
     assert np.allclose(both.predicted_x, both.predicted_y)

@@ -92,9 +92,10 @@ def test_a_stream_survives_stops_on_both_sides_of_a_commit(
     spark, awkward_dir, tmp_path, monkeypatch, job
 ):
     for after_marker in (False, True):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             fail_at_second_commit(patch, after_marker)
-            JOBS[job](spark, awkward_dir, str(tmp_path), batches=5)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                JOBS[job](spark, awkward_dir, str(tmp_path), batches=5)
     final = JOBS[job](spark, awkward_dir, str(tmp_path), batches=5)
     assert_same_rows(final, run_sql(awkward_dir, STATEMENTS[job]))
     assert len(list((tmp_path / "_commits").glob("0*"))) >= 3

@@ -1,5 +1,8 @@
 """Every job whose result SQL can state must give that result, on ordinary and awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+
 import pytest
 
 from barcast.jobs import JOBS
@@ -87,17 +90,32 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_sample_tables(spark, small_dir, job):
-    assert_same_rows(JOBS[job](spark, small_dir), run_sql(small_dir, STATEMENTS[job]))
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def runs(spark, request):
+    """All jobs on one set of tables, started a few at a time so that their waits overlap.
 
+    The awkward tables are treated as if they were large, in a time zone with daylight saving.
+    """
+    data_dir = request.getfixturevalue(request.param)
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_awkward_tables_with_cut_series_and_a_local_time_zone(spark, awkward_dir, job):
-    with as_if_large(spark), settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_same_rows(JOBS[job](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[job]))
+    def run(job):
+        return JOBS[job](spark, data_dir).toArrow()
+
+    with ExitStack() as stack:
+        if request.param == "awkward_dir":
+            stack.enter_context(as_if_large(spark))
+            stack.enter_context(settings(spark, {"spark.sql.session.timeZone": "America/New_York"}))
+        pool = ThreadPoolExecutor(4)
+        stack.callback(pool.shutdown, cancel_futures=True)
+        wanted = {item.callspec.params.get("job") for item in _own_tests(request)}
+        yield data_dir, {job: pool.submit(run, job) for job in STATEMENTS if job in wanted}
+
+
+def _own_tests(request):
+    return (item for item in request.session.items if item.module is request.module)
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_empty_tables(spark, empty_dir, job):
-    assert_same_rows(JOBS[job](spark, empty_dir), run_sql(empty_dir, STATEMENTS[job]))
+def test_job_matches_its_statement(runs, job):
+    data_dir, results = runs
+    assert_same_rows(results[job].result(), run_sql(data_dir, STATEMENTS[job]))

@@ -88,7 +88,8 @@ def test_a_recurrence_that_never_forgets_is_carried_across_cuts_and_batches(spar
     ids=["evenly spread", "a third in one second", "a third are copies"],
 )
 def test_no_piece_of_a_hot_series_is_much_larger_than_a_segment(spark, time):
-    table = spark.range(90_000).selectExpr("id", "if(id % 3 = 1, id % 99, -1) AS key", f"{time} AS t")
+    key = "if(id % 3 = 1, id % 99, -1) AS key"
+    table = spark.range(90_000).selectExpr("id", key, f"{time} AS t")
     with as_if_large(spark, 2000):
         series = Series(table, ["t"], ["key"], version="id", lookback=1)
     assert series.rows.groupBy(*series.piece).count().agg(F.max("count")).first()[0] < 4000

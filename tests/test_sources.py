@@ -3,13 +3,15 @@ from datetime import datetime
 
 import pytest
 
-from barcast.plans import evaluation, exploration, lagging
+from barcast.columns import MEASURES
+from barcast.plans import evaluation, exploration, ingestion, lagging
+from barcast.plans.lagging_sql import LAGGED_TABLE
 from barcast.sources.csv import export_csv, read_csv
 from barcast.sources.files import scratch
 from barcast.sources.splits import read_split, write_splits
 from barcast.sources.tables import SchemaError, read_table
 from barcast.sources.workspace import Workspace
-from tests.support import assert_same_rows, plan_of, settings
+from tests.support import assert_same_rows, plan_of, run_sql, settings, sql_frame
 
 
 def test_csv_exports_give_back_every_value(spark, tmp_path):
@@ -26,11 +28,31 @@ def test_csv_exports_give_back_every_value(spark, tmp_path):
 
 def test_csv_types_are_inferred_when_no_schema_is_given(spark, tmp_path):
     (tmp_path / "bars.csv").write_text(
-        "date;close;volume\n2023-03-08 11:05:00+02:00;10.5;5000000000\n2023-03-08 11:10:00+02:00;;7\n"
+        "date;close;volume\n"
+        "2023-03-08 11:05:00+02:00;10.5;5000000000\n"
+        "2023-03-08 11:10:00+02:00;;7\n"
     )
     bars = read_csv(spark, str(tmp_path), sep=";")
     assert bars.dtypes == [("date", "timestamp"), ("close", "double"), ("volume", "bigint")]
-    assert bars.selectExpr("string(min(date))", "count(close)").first() == ("2023-03-08 09:05:00", 1)
+    summary = bars.selectExpr("string(min(date))", "count(close)").first()
+    assert summary == ("2023-03-08 09:05:00", 1)
+
+
+def test_a_plain_csv_file_becomes_the_input_of_other_jobs(spark, small_dir, tmp_path):
+    longest = "SELECT mode(symbol) FROM bars"
+    bars = sql_frame(small_dir, f"SELECT * FROM bars WHERE symbol = ({longest}) ORDER BY bar_id")
+    local = bars.assign(date=bars.date.dt.tz_localize("UTC").dt.tz_convert("Asia/Kathmandu"))
+    text = local[["date", *MEASURES]].rename(columns=str.upper).to_csv(index=False)
+    (tmp_path / "index.csv").write_text(text)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        ingestion.import_csv_bars(spark, f"{tmp_path}/index.csv", str(tmp_path))
+    pairs = f"SELECT * REPLACE ('index' AS symbol) FROM ({LAGGED_TABLE}) WHERE symbol = ({longest})"
+    assert_same_rows(lagging.export_lagged_table(spark, str(tmp_path)), run_sql(small_dir, pairs))
+
+    (tmp_path / "short.csv").write_text("date,close\n2023-03-08 11:05:00,1\n")
+    with pytest.raises(SchemaError, match="lacks the columns"):
+        ingestion.import_csv_bars(spark, f"{tmp_path}/short.csv")
 
 
 def test_one_split_is_read_without_opening_the_others(spark, tmp_path):

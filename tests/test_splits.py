@@ -87,7 +87,8 @@ def test_the_approximate_time_split_cuts_between_moments(spark, request, tables)
 
 def test_a_bar_keeps_its_hashed_split_as_the_table_grows(spark, medium_dir, make_dir):
     grown = splitting.approx_random_split(spark, medium_dir)
-    earlier = splitting.approx_random_split(spark, make_dir(bars=read_rows(medium_dir, "bars")[::3]))
+    fewer_bars = make_dir(bars=read_rows(medium_dir, "bars")[::3])
+    earlier = splitting.approx_random_split(spark, fewer_bars)
     assert earlier.subtract(grown).isEmpty()
     rows = frame(grown)
     for _, group in [("all", rows), *rows.groupby("symbol"), *rows.groupby(rows.date.dt.month)]:

@@ -23,7 +23,7 @@ from tests.support import as_if_large, assert_same_rows, frame, run_sql, sql_fra
 def pairs(spark):
     closes = [10.0, 12.0, 11.0, 15.0, 15.0, 18.0, 17.0, 20.0]
     made = [(n, closes[n], closes[n - 1], 100 - closes[n - 1], 0.1) for n in range(1, 8)]
-    return spark.createDataFrame(made, "seq int, close double, lag double, mirror double, flat double")
+    return spark.createDataFrame(made, ["seq", "close", "lag", "mirror", "flat"])
 
 
 def assert_rank_is_close(values, estimate, probability):
@@ -53,7 +53,8 @@ def test_the_screen_is_signed_unless_told_otherwise(pairs):
 
 def test_correlation_skips_non_finite_values_column_by_column(spark):
     made = [(1.0, 1.0, math.nan), (2.0, math.inf, 5.0), (3.0, 3.0, 4.0), (None, 9.0, 9.0)]
-    found = frame(target_correlation(spark.createDataFrame(made, ["y", "a", "b"]), "y", "ab"), "pos")
+    rows = spark.createDataFrame(made, ["y", "a", "b"])
+    found = frame(target_correlation(rows, "y", ["a", "b"]), "pos")
     assert list(found.n_rows) == [2, 2]
     assert list(found.r) == pytest.approx([1, -1])
 
@@ -74,7 +75,8 @@ def test_bracketed_quantiles_are_exact(spark, by):
         "absent": "double(NULL)",
     }
     table = spark.range(60_002).selectExpr(
-        "if(id % 50 = 0, id % 7, NULL) AS key", *(f"{sql} AS {name}" for name, sql in columns.items())
+        "if(id % 50 = 0, id % 7, NULL) AS key",
+        *(f"{sql} AS {name}" for name, sql in columns.items()),
     )
     probabilities = [0, 0.25, 0.251, 0.5, 0.75, 1]
     with as_if_large(spark, 1000):

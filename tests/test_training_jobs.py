@@ -56,7 +56,8 @@ def test_the_best_epoch_is_accurate_and_is_the_one_stored(spark, medium_dir, tra
     folder, history = trained
     assert list(history.epoch) == list(range(1, 47))
     (best,) = history[history.is_best].itertuples()
-    assert (best.n_train, best.n_val, best.n_test) == three_way_sizes(len(pairs_in_time(medium_dir)))
+    n_pairs = len(pairs_in_time(medium_dir))
+    assert (best.n_train, best.n_val, best.n_test) == three_way_sizes(n_pairs)
 
     rows = frame(spark.read.parquet(f"{folder}/splits"))
     assert best.val_rmse == history.val_rmse.min() < rows.label.std() / 50
@@ -79,7 +80,8 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, medium_dir, trained, tmp_pa
     assert resumed[same].equals(trained[1][same])
 
     before = files_with_times(tmp_path)
-    assert frame(training.resume_training(spark, medium_dir, str(tmp_path)), "epoch").equals(resumed)
+    again = training.resume_training(spark, medium_dir, str(tmp_path))
+    assert frame(again, "epoch").equals(resumed)
     assert files_with_times(tmp_path) == before
     with pytest.raises(ValueError, match="other settings"):
         training.resume_training(spark, medium_dir, str(tmp_path), QUICK)
@@ -161,7 +163,8 @@ def test_the_file_job_goes_on_after_a_stop_in_training(spark, medium_dir, tmp_pa
 
 
 def test_the_time_order_forecast_keeps_up_with_the_last_close(spark, small_dir, tmp_path):
-    rows = frame(forecasting.forecast_in_time_order(spark, small_dir, str(tmp_path)), "date", "symbol")
+    forecasts = forecasting.forecast_in_time_order(spark, small_dir, str(tmp_path))
+    rows = frame(forecasts, "date", "symbol")
     expected = sql_frame(small_dir, f"SELECT * FROM {MEASURE_PAIRS} ORDER BY date, symbol")
     assert list(rows.close) == list(expected.close[-three_way_sizes(len(expected))[2] :])
     assert set(rows.n_features) == {23}
