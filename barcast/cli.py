@@ -1,4 +1,7 @@
-"""Run one job on a folder of input tables, and store its result as the table `result`."""
+"""Run one job on a folder of input tables, and show the first rows of its result.
+
+A job that writes no tables of its own has its result stored as the table `result`.
+"""
 
 import argparse
 import inspect
@@ -22,7 +25,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["settings"] = replace(parameters["settings"].default, **chosen)
 
     spark = build_session(f"barcast {name}")
-    Workspace(spark, output).write("result", JOBS[name](spark, data_dir, **options)).show()
+    result = JOBS[name](spark, data_dir, **options)
+    if "output" not in parameters:
+        result = Workspace(spark, output).write("result", result)
+    result.show()
 
 
 def _parser() -> argparse.ArgumentParser:

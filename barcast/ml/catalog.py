@@ -26,7 +26,8 @@ from barcast.sources.workspace import write_table
 MAIN = "main"
 LAYERS, RANGES = "model_layers", "scaler_ranges"
 
-_LAYER_BYTES = "8L * (array_size(weights) + 1) * array_size(bias)"
+# A layer's numbers, and an allowance for its ranges and the objects that hold them.
+_LAYER_BYTES = "8L * (array_size(weights) + 1) * array_size(bias) + 8192"
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ def save_model(spark: SparkSession, model: Forecaster, path: str, name: str = MA
 
 
 def load_model(spark: SparkSession, path: str, name: str = MAIN) -> Forecaster:
-    """Load the model `name` from a folder of one or more models."""
+    """Load one model from a folder of any number. Its layout alone decides its size."""
     parts = Catalog.read(spark, path).parts.where(F.col("model_name") == name).toArrow()
     if not len(parts):
         raise LookupError(f"no network named {name!r} is stored in {path}")

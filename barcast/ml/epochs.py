@@ -70,9 +70,8 @@ class Run:
     @property
     def best_scores(self) -> dict:
         """The history entry of the `best` network."""
-        scored = (row for row in self.history if row["val_rmse"] is not None)
-        finite = (row for row in scored if math.isfinite(row["val_rmse"]))
-        return min(finite, key=lambda row: row["val_rmse"], default=self.history[-1])
+        lowest = min(self.history, key=validation_error)
+        return lowest if validation_error(lowest) < math.inf else self.history[-1]
 
     def after(self, state: State, errors: np.ndarray) -> "Run":
         """The run with one more epoch, given its training and validation `error_sums`."""
@@ -83,6 +82,12 @@ class Run:
         return replace(run, best=state.network) if run.best_scores is scores else run
 
 
+def validation_error(scores: Mapping) -> float:
+    """An epoch's validation RMSE, or infinity if it has none to compare."""
+    error = scores["val_rmse"]
+    return math.inf if error is None or math.isnan(error) else error
+
+
 def _mean_errors(n_rows: float, squared: float, absolute: float) -> dict[str, float | None]:
     if not n_rows:
         return dict.fromkeys(("loss", "rmse", "mae"))

@@ -2,115 +2,191 @@
 
 The method is the homodyne discriminator of Ehlers, "Rocket Science for Traders", 2001. Its filters
 are tuned by the cycle they measured one bar earlier, so unlike the averages it is not linear. It
-does forget, though: a segment that first runs through `MEMORY` borrowed bars arrives in the state
-of an unbroken run.
+nearly always forgets its past, though. Each segment of a long series therefore guesses its starting
+state from borrowed bars; the guess is checked against the state in which the segment before it
+ends, and replaced by that state wherever they differ.
 """
 
 import math
+import pickle
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from copy import deepcopy
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from barcast.operators.segments import BORROWED, SEGMENT
 from barcast.operators.series import Series
-from barcast.runtime import ship_package
+from barcast.runtime import cached, ship_package
 
 SHORTEST_CYCLE, LONGEST_CYCLE = 6, 50
 WARM_UP = 63
-MEMORY = 2000
+BARS_TO_GUESS_FROM = 1000
 
 # Weights of the four-bar smoother, and the outer and inner taps of the Hilbert transformer.
 _SMOOTHER = np.array([0.4, 0.3, 0.2, 0.1])
 _OUTER_TAP, _INNER_TAP = 0.0962, 0.5769
 
-# A cycle smaller than this share of the price is rounding noise in a flat series.
-_NOISE = 1e-10
+# A cycle below this share of the price, or a turn below this angle, is rounding noise.
+_FAINTEST_CYCLE, _SLOWEST_TURN = 1e-10, 1e-6
+
+
+class Tracker:
+    """Follows how far the price's phasor turns per bar, and so how many bars a full turn takes."""
+
+    def __init__(self):
+        self.detrended, self.signal = deque([0.0] * 7, 7), deque([0j] * 7, 7)
+        self.settled = deque([float(SHORTEST_CYCLE)] * 3, 3)
+        self.phasor, self.turn, self.period = 0j, 0j, float(SHORTEST_CYCLE)
+
+    def agrees_with(self, other: "Tracker") -> bool:
+        mine, theirs = (np.hstack(list(vars(tracker).values())) for tracker in (self, other))
+        return np.allclose(mine, theirs, rtol=1e-10, atol=1e-30, equal_nan=True)
+
+    def follow(self, prices: np.ndarray, seen: int = 0) -> np.ndarray:
+        """The cycle in whole bars at each price. Of those already `seen`, the last three count."""
+        smooth = np.pad(_smooth(prices), (6, 0), mode="edge")
+        shifted = _quarter_turn([smooth[start:][: len(prices)] for start in range(7)])
+        floors = np.square(prices * _FAINTEST_CYCLE)
+        earlier = np.pad(self.settled, (seen, 0), mode="edge")[3:]
+        later = self._advance(memoryview(shifted[seen:]), memoryview(floors[seen:]))
+        return (np.concatenate([earlier, np.fromiter(later, float)]) + 0.5).astype(int)
+
+    def _advance(self, shifted: Iterable[float], floors: Iterable[float]) -> Iterator[float]:
+        for value, floor in zip(shifted, floors, strict=True):
+            gain = 0.075 * self.period + 0.54
+            self.detrended.append(gain * value)
+            self.signal.append(complex(self.detrended[-4], gain * _quarter_turn(self.detrended)))
+            advanced = self.signal[-1] + 1j * gain * _quarter_turn(self.signal)
+            previous, self.phasor = self.phasor, 0.2 * advanced + 0.8 * self.phasor
+            self.turn = turn = 0.2 * previous * self.phasor.conjugate() + 0.8 * self.turn
+
+            power, angle = math.hypot(turn.real, turn.imag), 0.0
+            if not math.isfinite(power):
+                self.phasor = self.turn = 0j
+            elif power > floor and turn.real:
+                angle = math.atan(turn.imag / turn.real)
+            measured = math.tau / angle if angle > _SLOWEST_TURN else SHORTEST_CYCLE
+            measured = max(measured, 0.67 * self.period, SHORTEST_CYCLE)
+            self.period = 0.2 * min(measured, 1.5 * self.period, LONGEST_CYCLE) + 0.8 * self.period
+            self.settled.append(0.33 * self.period + 0.67 * self.settled[-1])
+            yield self.settled[-1]
+
+
+def _quarter_turn[T](values: Sequence[T]) -> T:
+    """The Hilbert transform at the middle of seven values."""
+    return _OUTER_TAP * (values[6] - values[0]) + _INNER_TAP * (values[4] - values[2])
+
+
+def _smooth(values: np.ndarray) -> np.ndarray:
+    return np.convolve(np.pad(values, (3, 0), mode="edge"), _SMOOTHER, mode="valid")
+
+
+def dominant_cycle(prices: np.ndarray) -> np.ndarray:
+    """The length in whole bars of the dominant cycle, as measured at each bar."""
+    return Tracker().follow(prices)
+
+
+def trendline(prices: np.ndarray, cycle: np.ndarray) -> np.ndarray:
+    """The smoothed mean of the prices over one cycle. It is sound after `WARM_UP` bars."""
+    totals = prices.copy()
+    for back in range(1, cycle.max()):
+        totals[back:] += np.where(back < cycle[back:], prices[:-back], 0.0)
+    return _smooth(totals / cycle)
+
+
+class _Piece(NamedTuple):
+    """One segment of one series, whose `key` holds the values of `Series.piece`."""
+
+    key: tuple
+    rows: pa.Table
+    prices: np.ndarray
+    n_borrowed: int
+
+    def starting_tracker(self, corrections: Mapping[tuple, Tracker]) -> Tracker:
+        if self.key in corrections:
+            return deepcopy(corrections[self.key])
+        guess = Tracker()
+        if self.n_borrowed:
+            guess.follow(self.prices[: self.n_borrowed])
+        return guess
 
 
 def with_trendline(
     series: Series, rows: DataFrame, price: str, position: str, name: str
 ) -> DataFrame:
-    """Add the trend line of `price`: NaN on a series' first `WARM_UP` rows.
+    """Add the trend line of `price`.
 
     `rows` derives from `series.rows`, and `position` numbers them from 1 over `series.window`.
     """
     ship_package(rows.sparkSession)
+    key = series.piece
+    corrections = _correct_guesses(series, price, position) if series.segments.cuts else {}
 
     def add_trend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pieces in _whole_pieces(batches, position):
-            starts = np.flatnonzero(pieces[position].to_numpy() == 1)
-            lines = map(trendline, np.split(pieces[price].to_numpy(), starts[1:]))
-            yield from pieces.append_column(name, [np.concatenate(list(lines))]).to_batches()
+        for piece in _pieces(batches, key, price, position):
+            cycle = piece.starting_tracker(corrections).follow(piece.prices, piece.n_borrowed)
+            yield from piece.rows.append_column(name, [trendline(piece.prices, cycle)]).to_batches()
 
     schema = StructType([*rows.schema, StructField(name, DoubleType())])
-    return rows.sortWithinPartitions(*series.piece, *series.order_by).mapInArrow(add_trend, schema)
-
-
-def _whole_pieces(batches: Iterator[pa.RecordBatch], position: str) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that no piece of a series is divided."""
-    pending = []
+    return rows.sortWithinPartitions(*key, *series.order_by).mapInArrow(add_trend, schema)
+
+
+def _correct_guesses(series: Series, price: str, position: str) -> dict[tuple, Tracker]:
+    """The true starting state of each piece whose guess is wrong. Usually one pass finds none."""
+    key, corrections, starts, ends = series.piece, {}, {}, {}
+
+    def run_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in _pieces(batches, key, price, position):
+            start = piece.starting_tracker(corrections)
+            end = deepcopy(start)
+            end.follow(piece.prices, piece.n_borrowed)
+            yield pa.record_batch({"states": [pickle.dumps((piece.key, start, end))]})
+
+    numbered = series.rows.where(series.segments.is_cut).select(
+        *key, BORROWED, price, F.row_number().over(series.window).alias(position)
+    )
+    with cached(numbered) as unchecked:
+        while True:
+            in_order = unchecked.sortWithinPartitions(*key, position)
+            for (states,) in in_order.mapInArrow(run_through, "states binary").collect():
+                piece, start, end = pickle.loads(states)
+                starts[piece], ends[piece] = start, end
+            handed_over = {(segment + 1, *by): end for (segment, *by), end in ends.items()}
+            wrong = {
+                piece: state
+                for piece, state in handed_over.items()
+                if piece in starts and not state.agrees_with(starts[piece])
+            }
+            if not wrong:
+                return corrections
+            corrections.update(wrong)
+            unchecked = numbered.where(F.col(SEGMENT).isin([segment for segment, *_ in wrong]))
+
+
+def _pieces(
+    batches: Iterator[pa.RecordBatch], key: Sequence[str], price: str, position: str
+) -> Iterator[_Piece]:
+    """Regroup sorted batches into whole pieces."""
+
+    def whole(parts: list[pa.RecordBatch]) -> _Piece:
+        rows = pa.Table.from_batches(parts)
+        n_borrowed = int(rows[BORROWED].to_numpy().sum())
+        own_key = tuple(rows[name][0].as_py() for name in key)
+        return _Piece(own_key, rows, rows[price].to_numpy(), n_borrowed)
+
+    parts = []
     for batch in batches:
-        starts = np.flatnonzero(batch[position].to_numpy() == 1)
-        if len(starts) and (pending or starts[-1]):
-            yield pa.Table.from_batches([*pending, batch[: starts[-1]]])
-            pending, batch = [], batch[starts[-1] :]
-        pending.append(batch)
-    if pending:
-        yield pa.Table.from_batches(pending)
-
-
-def trendline(prices: np.ndarray) -> np.ndarray:
-    """The smoothed mean of the prices over one dominant cycle, which cancels that cycle."""
-    line = np.full(len(prices), np.nan)
-    if len(prices) > WARM_UP:
-        lengths = dominant_cycle(prices)
-        totals = prices.copy()
-        for back in range(1, lengths.max()):
-            totals[back:] += np.where(back < lengths[back:], prices[:-back], 0.0)
-        line[WARM_UP:] = _smooth(totals / lengths)[WARM_UP:]
-    return line
-
-
-def dominant_cycle(prices: np.ndarray) -> np.ndarray:
-    """The length in whole bars of the dominant cycle, as measured at each bar."""
-    smooth = np.pad(_smooth(prices), (6, 0), mode="edge")
-    shifted = _OUTER_TAP * (smooth[6:] - smooth[:-6]) + _INNER_TAP * (smooth[4:-2] - smooth[2:-4])
-    periods = _track_period(memoryview(shifted), memoryview(np.square(prices * _NOISE)))
-    return (np.fromiter(periods, float, len(prices)) + 0.5).astype(int)
-
-
-def _track_period(shifted: Iterable[float], noise_floors: Iterable[float]) -> Iterator[float]:
-    """Follow how far the price's phasor turns per bar, and yield the bars of a full turn."""
-    detrended, signal = deque([0.0] * 7, maxlen=7), deque([0j] * 7, maxlen=7)
-    phasor = turn = 0j
-    period = settled = float(SHORTEST_CYCLE)
-    for value, floor in zip(shifted, noise_floors, strict=True):
-        gain = 0.075 * period + 0.54
-        detrended.append(gain * value)
-        signal.append(complex(detrended[-4], gain * _quarter_turn(detrended)))
-        advanced = signal[-1] + 1j * gain * _quarter_turn(signal)
-        previous, phasor = phasor, 0.2 * advanced + 0.8 * phasor
-        turn = 0.2 * previous * phasor.conjugate() + 0.8 * turn
-
-        measured = SHORTEST_CYCLE
-        if math.isfinite(power := math.hypot(turn.real, turn.imag)):
-            if power > floor and turn.real and (angle := math.atan(turn.imag / turn.real)):
-                measured = math.tau / angle
-        else:
-            phasor = turn = 0j
-        lowest, highest = max(0.67 * period, SHORTEST_CYCLE), min(1.5 * period, LONGEST_CYCLE)
-        period = 0.2 * min(max(measured, lowest), highest) + 0.8 * period
-        settled = 0.33 * period + 0.67 * settled
-        yield settled
-
-
-def _quarter_turn[T: (float, complex)](values: deque[T]) -> T:
-    """The Hilbert transform of a sequence, centred three values before its end."""
-    return _OUTER_TAP * (values[-1] - values[-7]) + _INNER_TAP * (values[-3] - values[-5])
-
-
-def _smooth(values: np.ndarray) -> np.ndarray:
-    return np.convolve(np.pad(values, (3, 0), mode="edge"), _SMOOTHER, mode="valid")
+        taken = 0
+        for start in np.flatnonzero(batch[position].to_numpy() == 1):
+            if parts or start:
+                yield whole([*parts, batch[taken:start]])
+            parts, taken = [], start
+        parts.append(batch[taken:])
+    if parts:
+        yield whole(parts)

@@ -70,7 +70,8 @@ def with_indicators(
         rows = rows.withColumns(columns)
     # The recent values have served their purpose, and need not travel through Python.
     rows = rows.drop(*(name for name in rows.columns if name.startswith(("_close", "_typical"))))
-    rows = solve_recurrences(series, rows, *_side_by_side(each.stages for each in formulas))
+    stages = _side_by_side(each.stages for each in formulas)
+    rows = solve_recurrences(series, rows, *stages, shared=[POSITION])
     if TRENDLINE in families:
         rows = cycles.with_trendline(series, rows, "close", POSITION, "_trend")
     rows = series.finish(rows).withColumns(reduce(or_, (each.finished for each in formulas)))
@@ -118,8 +119,8 @@ def _recent(window: WindowSpec, value: Column, name: str, count: int) -> list[di
 
 
 def _weighted_close(weights: Sequence[int]) -> Column:
-    total = " + ".join(f"{weight} * _close{back}" for back, weight in enumerate(weights))
-    return F.expr(f"({total}) / {sum(weights)}")
+    terms = (f"{weight} * _close{back}".removeprefix("1 * ") for back, weight in enumerate(weights))
+    return F.expr(f"({' + '.join(terms)}) / {sum(weights)}")
 
 
 def _moving_averages(window: WindowSpec) -> Formulas:
@@ -216,7 +217,7 @@ OSCILLATORS = Family(_oscillators, lookback=OSCILLATOR_PERIOD)
 EXPONENTIAL_AVERAGES = Family(_exponential_averages, lookback=max(EMA_PERIODS))
 ADAPTIVE_AVERAGES = Family(_adaptive_averages, lookback=max(KAMA_PERIODS) + 1)
 TREND_STRENGTH = Family(_trend_strength, lookback=2 * OSCILLATOR_PERIOD)
-TRENDLINE = Family(_trendline, lookback=cycles.MEMORY)
+TRENDLINE = Family(_trendline, lookback=cycles.BARS_TO_GUESS_FROM)
 
 ALL_FAMILIES = (
     MOVING_AVERAGES,

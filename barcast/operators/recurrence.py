@@ -28,22 +28,29 @@ class Step(NamedTuple):
     inflow: Column
 
 
-def solve_recurrences(series: Series, rows: DataFrame, *stages: Mapping[str, Step]) -> DataFrame:
+def solve_recurrences(
+    series: Series, rows: DataFrame, *stages: Mapping[str, Step], shared: Sequence[str] = ()
+) -> DataFrame:
     """Add a column for each named recurrence. Its values on borrowed rows mean nothing.
 
-    `rows` is `series.rows` with any window columns that the steps use. The steps of a stage may
-    use the results of the stages before it.
+    `rows` is `series.rows` with any window columns that the first stage uses. Later stages may use
+    the results of the stages before them, and the columns in `shared`.
     """
+    order = [*series.piece, *series.order_by]
     rows = rows.withColumn(_OPENS, F.lag(BORROWED, 1, True).over(series.window))
+    if not series.segments.cuts:
+        for steps in stages:
+            rows = _scan(rows, order, steps)
+        return rows.drop(_OPENS)
+
     cut_rows = rows.withColumn(_CLOSES, F.lead(BORROWED, 1, True).over(series.window))
     cut_rows = cut_rows.where(series.segments.is_cut & ~F.col(BORROWED))
+    needed = [*order, _OPENS, _CLOSES, *shared]
     for steps in stages:
-        if series.segments.cuts:
-            carried = _values_at_cuts(series, cut_rows, steps)
-            rows = _continue_from(series, rows, steps, carried)
-            cut_rows = _continue_from(series, cut_rows, steps, carried)
-        else:
-            rows = _scan(rows, [*series.piece, *series.order_by], steps)
+        carried, continued = _values_at_cuts(series, cut_rows, steps), _continued(steps)
+        rows = _scan(series.attach(rows, carried), order, continued, keep=rows.columns)
+        cut_rows = _scan(series.attach(cut_rows, carried), order, continued, keep=needed)
+        needed = [*needed, *steps]
     return rows.drop(_OPENS)
 
 
@@ -67,16 +74,13 @@ def _values_at_cuts(series: Series, rows: DataFrame, steps: Mapping[str, Step])
     return ends.select(*series.piece, *carried)
 
 
-def _continue_from(
-    series: Series, rows: DataFrame, steps: Mapping[str, Step], carried: DataFrame
-) -> DataFrame:
-    """Solve each piece, with the carried value flowing into its first row."""
+def _continued(steps: Mapping[str, Step]) -> dict[str, Step]:
+    """The same steps, with the carried value flowing into the first row of each piece."""
     continued = {}
     for name, step in steps.items():
         inherited = F.when(F.col(_OPENS), step.decay * F.col(f"_carried_{name}"))
         continued[name] = Step(step.decay, step.inflow + F.coalesce(inherited, F.lit(0.0)))
-    order = [*series.piece, *series.order_by]
-    return _scan(series.attach(rows, carried), order, continued, keep=rows.columns)
+    return continued
 
 
 def _scan(

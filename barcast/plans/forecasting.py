@@ -29,8 +29,8 @@ from barcast.runtime import run_together
 from barcast.sources.csv import read_export, write_csv
 from barcast.sources.scalers import FEATURE_SCALER, TARGET_SCALER, load_scaler, save_scalers
 from barcast.sources.splits import read_split
-from barcast.sources.tables import arrow_table, local_table, read_table
-from barcast.sources.workspace import Workspace, materialize
+from barcast.sources.tables import local_table, read_table
+from barcast.sources.workspace import Workspace, staged
 
 _MIN_HISTORY = 100
 
@@ -57,8 +57,8 @@ def forecast_from_files(
 
     def split_export() -> None:
         schema = f"symbol string, date timestamp_ntz, {doubles(PAIR_VALUES)}"
-        pairs = materialize(read_export(spark, workspace.path("pairs"), schema))
-        store_random_splits(workspace, pairs, settings.seed)
+        with staged(read_export(spark, workspace.path("pairs"), schema)) as pairs:
+            store_random_splits(workspace, pairs, settings.seed)
 
     def evaluate() -> None:
         stored = read_split(spark, workspace.path(SPLITS), splits.TEST)
@@ -77,7 +77,7 @@ def forecast_from_files(
             "n_bars bigint, n_train bigint, n_val bigint, n_test bigint, "
             "best_epoch int, rmse double, r2 double"
         )
-        (workspace.root / "scores").write_table(arrow_table([report], schema))
+        workspace.write_report("scores", [report], schema)
 
     workspace.stage("ingest", lambda: loads.commit(read_table(spark, data_dir, "bar_lines")))
     workspace.stage("export", export_pairs)
@@ -149,7 +149,7 @@ def walk_forward_backtest(
             history = pairs.where(F.col("quarter_start") < start)
             scaler = fit_minmax(history, PAIR_VALUES)
             rows = splits.validation_holdout(history, TIME_ORDER)
-            run = train_on_pairs(folder, rows, scaler, settings, resumable=False)
+            run = train_on_pairs(folder, rows, scaler, settings)
             ahead = pairs.where(F.col("quarter_start") == start)
             predicted = predict(ahead, Forecaster(run.best, scaler))
             counted = predicted.withColumn("n_history", F.lit(n_history).cast("bigint"))

@@ -12,7 +12,7 @@ from barcast.operators.ticks import finish_bars, partial_bars, usable_ticks
 from barcast.runtime import run_together
 from barcast.sources.csv import read_csv
 from barcast.sources.tables import SchemaError, read_table, table_path
-from barcast.sources.workspace import Workspace, write_table
+from barcast.sources.workspace import Workspace, staged, write_table
 
 
 def import_csv_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -81,10 +81,10 @@ def upsert_bar_revisions(
     """
     month = period_start("received_at", "month")
     deliveries = read_table(spark, data_dir, "bars").withColumn("month", month)
-    loads = Workspace(spark).write("loads", deliveries, partition_by=["month"])
     store = current_bars.CurrentBars(spark, Workspace(spark, output).root.path)
-    for (first_day,) in sorted(loads.select("month").distinct().collect()):
-        store.commit(loads.where(F.col("month") == first_day), label=f"{first_day:%Y-%m}")
+    with staged(deliveries, partition_by=["month"]) as loads:
+        for (first_day,) in sorted(loads.select("month").distinct().collect()):
+            store.commit(loads.where(F.col("month") == first_day), label=f"{first_day:%Y-%m}")
     return store.read(current_bars.BARS).selectExpr(*BAR_KEY, "* EXCEPT (symbol, date)")
 
 

@@ -24,8 +24,8 @@ from barcast.runtime import run_together
 from barcast.sources.csv import write_csv
 from barcast.sources.scalers import FEATURE_SCALER, TARGET_SCALER, read_ranges, save_scalers
 from barcast.sources.splits import write_splits
-from barcast.sources.tables import arrow_table, read_table
-from barcast.sources.workspace import Workspace, materialize
+from barcast.sources.tables import read_table
+from barcast.sources.workspace import Workspace, materialize, staged
 
 PAIR_VALUES = (TARGET, *PRICE_LAGS)
 SPLITS = "splits"
@@ -58,16 +58,17 @@ def build_training_splits(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = splits.SEED
 ) -> DataFrame:
     """Scale the pairs, split them 60/20/20 at random, and store the splits and both scalers."""
-    pairs = materialize(read_pairs(spark, data_dir))
-    return store_random_splits(Workspace(spark, output), pairs, seed)
+    with staged(read_pairs(spark, data_dir)) as pairs:
+        return store_random_splits(Workspace(spark, output), pairs, seed)
 
 
 def prepare_features_time_order(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store scaled 80/20 splits without leaks: cut in time, and scaled by the training rows."""
-    rows = splits.ordered_split(materialize(read_pairs(spark, data_dir)), TIME_ORDER)
-    return store_scaled_splits(Workspace(spark, output), rows, training_ranges(rows))
+    with staged(read_pairs(spark, data_dir)) as pairs:
+        rows = splits.ordered_split(pairs, TIME_ORDER)
+        return store_scaled_splits(Workspace(spark, output), rows, training_ranges(rows))
 
 
 def prepare_features_price_order(
@@ -79,23 +80,23 @@ def prepare_features_price_order(
     CSV folder `pairs`, the ML vectors `splits`, and their sizes in `summary`.
     """
     workspace, names = Workspace(spark, output), scaled(PAIR_VALUES)
-    pairs = materialize(price_pairs(read_bars(spark, data_dir, PRICES)))
-    rows, scaler, _ = run_together(
-        spark,
-        lambda: splits.ordered_split(pairs, [TARGET, "bar_id"]),
-        lambda: fit_minmax(pairs, PAIR_VALUES),
-        lambda: write_csv(pairs.drop("bar_id"), workspace.path("pairs")),
-    )
-    vectors = minmax_scale(rows, scaler, constant=0.5).select(
-        *BAR_KEY,
-        "split",
-        F.col(names[0]).alias("target_close"),
-        array_to_vector(double_array(names)).alias("scaled_features"),
-    )
-    stored = workspace.write(SPLITS, vectors, partition_by=["split"])
+    with staged(price_pairs(read_bars(spark, data_dir, PRICES))) as pairs:
+        rows, scaler, _ = run_together(
+            spark,
+            lambda: splits.ordered_split(pairs, [TARGET, "bar_id"]),
+            lambda: fit_minmax(pairs, PAIR_VALUES),
+            lambda: write_csv(pairs.drop("bar_id"), workspace.path("pairs")),
+        )
+        vectors = minmax_scale(rows, scaler, constant=0.5).select(
+            *BAR_KEY,
+            "split",
+            F.col(names[0]).alias("target_close"),
+            array_to_vector(double_array(names)).alias("scaled_features"),
+        )
+        stored = workspace.write(SPLITS, vectors, partition_by=["split"])
     summary = [{**splits.count_splits(stored), "n_features": len(names)}]
     schema = "n_train bigint, n_test bigint, n_features int"
-    (workspace.root / "summary").write_table(arrow_table(summary, schema))
+    workspace.write_report("summary", summary, schema)
     return unpack_vector(stored, "scaled_features", names).drop("scaled_features")
 
 

@@ -16,7 +16,7 @@ from barcast.runtime import run_together
 from barcast.sources.csv import export_csv
 from barcast.sources.splits import read_split, write_splits
 from barcast.sources.tables import read_table
-from barcast.sources.workspace import Workspace, materialize
+from barcast.sources.workspace import Workspace, staged
 
 
 def split_with_validation_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +55,14 @@ def export_unscaled_splits(
 ) -> DataFrame:
     """Cut the lagged table 60/20/20 in time into the CSV folders `train`, `val` and `test`."""
     workspace = Workspace(spark, output)
-    pairs = splits.ordered_three_way_split(materialize(read_pairs(spark, data_dir)), TIME_ORDER)
-    rows = pairs.selectExpr(*BAR_KEY, "split", TARGET, *PRICE_LAGS)
-    exports = (
-        partial(export_csv, rows.where(F.col("split") == split), workspace.path(split))
-        for split in splits.SPLITS
-    )
-    return reduce(DataFrame.unionByName, run_together(spark, *exports))
+    with staged(read_pairs(spark, data_dir)) as pairs:
+        labelled = splits.ordered_three_way_split(pairs, TIME_ORDER)
+        rows = labelled.selectExpr(*BAR_KEY, "split", TARGET, *PRICE_LAGS)
+        exports = (
+            partial(export_csv, rows.where(F.col("split") == split), workspace.path(split))
+            for split in splits.SPLITS
+        )
+        return reduce(DataFrame.unionByName, run_together(spark, *exports))
 
 
 def read_stored_split(

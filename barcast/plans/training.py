@@ -11,7 +11,7 @@ from barcast.columns import BAR_KEY, PRICE_LAGS, TARGET, TIME_ORDER, scaled
 from barcast.functions import metrics
 from barcast.functions.numeric import all_finite, double_array, is_finite_array
 from barcast.ml.catalog import LAYERS, Catalog, Forecaster, layer_rows, save_model
-from barcast.ml.epochs import STANDARD, WIDE, Run, Settings
+from barcast.ml.epochs import STANDARD, WIDE, Run, Settings, validation_error
 from barcast.ml.estimator import train_mlp_synchronous
 from barcast.ml.fine_tuning import fine_tune
 from barcast.ml.linear import fit_ridge
@@ -28,8 +28,8 @@ from barcast.plans.preparation import PAIR_VALUES, SPLITS, build_training_splits
 from barcast.runtime import run_together
 from barcast.sources.scalers import FEATURE_SCALER, TARGET_SCALER, load_scaler
 from barcast.sources.splits import read_split
-from barcast.sources.tables import EPOCH_METRICS, local_table, read_table, table_path
-from barcast.sources.workspace import Workspace, materialize
+from barcast.sources.tables import EPOCH_METRICS, read_table, table_path
+from barcast.sources.workspace import Workspace, materialize, staged
 
 # The fewest pairs that give one row to each of the three splits.
 _MIN_SERIES_PAIRS = 3
@@ -48,7 +48,11 @@ def train_on_stored_splits(
 
 
 def train_on_pairs(
-    workspace: Workspace, rows: DataFrame, scaler: Scaler, settings: Settings, resumable: bool
+    workspace: Workspace,
+    rows: DataFrame,
+    scaler: Scaler,
+    settings: Settings,
+    resumable: bool = False,
 ) -> Run:
     """Scale split pairs and train on them, keeping the run's files in a workspace."""
     label, *features = scaled(fitted.feature for fitted in scaler)
@@ -102,25 +106,26 @@ def train_synchronous_network(
 ) -> DataFrame:
     """Fit the wide network as a Spark ML model, and score it on a cut of 80/20 in time.
 
-    Writes `model` and `history`. Scores are in scaled units, and the rows that only validated
-    count as training rows.
+    Writes `model`, `history` and `scores`. Scores are in scaled units, and the rows that only
+    validated count as training rows.
     """
     workspace = Workspace(spark, output)
-    pairs = materialize(read_pairs(spark, data_dir))
-    rows = splits.validation_holdout(pairs, TIME_ORDER, train=0.8)
-    model = train_mlp_synchronous(rows, settings)
-    model.write().overwrite().save(workspace.path(MODEL))
-    workspace.write(HISTORY, model.history.coalesce(1))
-
-    target = model.forecaster.scaler[0]
-    scored = minmax_scale(model.transform(rows), (target, target._replace(feature="predicted")))
-    label, prediction = scaled([TARGET, "predicted"])
-    return scored.groupBy(F.expr("if(split = 'test', 'test', 'train') AS split")).agg(
-        F.count("*").alias("n_rows"),
-        F.var_pop(label).alias("label_variance"),
-        F.bround(metrics.rmse(label, prediction), 4).alias("rmse"),
-        F.bround(metrics.r2(label, prediction), 4).alias("r2"),
-    )
+    with staged(read_pairs(spark, data_dir)) as pairs:
+        rows = splits.validation_holdout(pairs, TIME_ORDER, train=0.8)
+        model = train_mlp_synchronous(rows, settings)
+        model.write().overwrite().save(workspace.path(MODEL))
+        workspace.write(HISTORY, model.history.coalesce(1))
+
+        target = model.forecaster.scaler[0]
+        scored = minmax_scale(model.transform(rows), (target, target._replace(feature="predicted")))
+        label, prediction = scaled([TARGET, "predicted"])
+        scores = scored.groupBy(F.expr("if(split = 'test', 'test', 'train') AS split")).agg(
+            F.count("*").alias("n_rows"),
+            F.var_pop(label).alias("label_variance"),
+            F.bround(metrics.rmse(label, prediction), 4).alias("rmse"),
+            F.bround(metrics.r2(label, prediction), 4).alias("r2"),
+        )
+        return workspace.write("scores", scores)
 
 
 def compare_network_layouts(
@@ -131,22 +136,22 @@ def compare_network_layouts(
 ) -> DataFrame:
     """Train each layout on the same cut in time, and choose one by its validation error.
 
-    Each run has a folder named for its layout, and the chosen network is stored as `model`. Only
-    that network meets the test rows, so they play no part in the choice.
+    Writes a folder per layout, the chosen network as `model`, and the `comparison`. Only the chosen
+    network meets the test rows, so they play no part in the choice.
     """
     workspace = Workspace(spark, output)
-    rows = splits.ordered_three_way_split(materialize(read_pairs(spark, data_dir)), TIME_ORDER)
-    scaler, sizes = training_ranges(rows), splits.count_splits(rows)
-
-    def train(settings: Settings) -> Run:
-        folder = workspace.folder(settings.layout)
-        return train_on_pairs(folder, rows, scaler, settings, resumable=False)
-
-    runs = run_together(spark, *(partial(train, settings) for settings in layouts))
-    chosen = min(runs, key=lambda run: run.best_scores["val_rmse"] or 0.0)
-    model = Forecaster(chosen.best, scaler)
-    save_model(spark, model, workspace.path(MODEL))
-    test_r2 = against_last_close(predict(rows.where("split = 'test'"), model)).first().r2
+    with staged(read_pairs(spark, data_dir)) as pairs:
+        rows = splits.ordered_three_way_split(pairs, TIME_ORDER)
+        scaler, sizes = training_ranges(rows), splits.count_splits(rows)
+        trainings = (
+            partial(train_on_pairs, workspace.folder(settings.layout), rows, scaler, settings)
+            for settings in layouts
+        )
+        runs = run_together(spark, *trainings)
+        chosen = min(runs, key=lambda run: validation_error(run.best_scores))
+        model = Forecaster(chosen.best, scaler)
+        save_model(spark, model, workspace.path(MODEL))
+        test_r2 = against_last_close(predict(rows.where("split = 'test'"), model)).first().r2
 
     def report(run: Run) -> dict:
         val_rmse = run.best_scores["val_rmse"]
@@ -154,7 +159,7 @@ def compare_network_layouts(
             "layout": run.settings.layout,
             "epochs": run.settings.epochs,
             "best_epoch": run.best_scores["epoch"],
-            "val_rmse": val_rmse and val_rmse * scaler[0].width,
+            "val_rmse": None if val_rmse is None else val_rmse * scaler[0].width,
             "chosen": run is chosen,
             "test_r2": test_r2 if run is chosen else None,
         }
@@ -163,7 +168,7 @@ def compare_network_layouts(
         "layout string, epochs int, n_train bigint, n_val bigint, best_epoch int, "
         "val_rmse double, chosen boolean, test_r2 double"
     )
-    return local_table(spark, map(report, runs), schema)
+    return workspace.write_report("comparison", map(report, runs), schema)
 
 
 def train_network_per_symbol(
@@ -171,28 +176,31 @@ def train_network_per_symbol(
 ) -> DataFrame:
     """Scale, split and train every symbol alone, and forecast all of its pairs.
 
-    Writes `models`, in which each network bears its symbol's name, and their test `scores`.
+    Writes `models`, in which each network bears its symbol's name, `forecasts` and test `scores`.
     """
-    workspace = Workspace(spark, output)
-    pairs = materialize(read_pairs(spark, data_dir))
-    drawn = pairs.withColumn("draw", splits.random_draw(BAR_KEY, settings.seed))
-    series = Series(drawn, ["draw", "date"], ["symbol"])
-    shuffled = splits.numbered_split(series, splits.three_way())
-    rows = materialize(shuffled.where(F.col("n_rows") >= _MIN_SERIES_PAIRS).drop("draw", "row_no"))
-    catalog, best_epochs = train_each_series(
-        rows, "symbol", "date", PAIR_VALUES, settings, workspace.path("models")
-    )
-
-    shown = [*BAR_KEY, TARGET, "lag_close", "split"]
-    inputs = rows.select(*shown, double_array(PRICE_LAGS).alias("features"))
-    named = inputs.withColumn("model_name", F.col("symbol"))
-    predicted = predict_by_name(named, catalog, "date", "predicted", PRICE_LAGS)
-    with_epochs = join_lookup(predicted, best_epochs, ["model_name"], "date")
-    forecasts = workspace.write("forecasts", with_epochs.select(*shown, "best_epoch", "predicted"))
+    workspace, shown = Workspace(spark, output), [*BAR_KEY, TARGET, "lag_close", "split"]
+    with (
+        staged(read_pairs(spark, data_dir)) as pairs,
+        staged(_split_each_symbol(pairs, settings.seed)) as rows,
+    ):
+        catalog, best_epochs = train_each_series(
+            rows, "symbol", "date", PAIR_VALUES, settings, workspace.path("models")
+        )
+        inputs = rows.select(*shown, double_array(PRICE_LAGS).alias("features"))
+        named = inputs.withColumn("model_name", F.col("symbol"))
+        predicted = predict_by_name(named, catalog, "date", "predicted", PRICE_LAGS)
+        joined = join_lookup(predicted, best_epochs, ["model_name"], "date")
+        forecasts = workspace.write("forecasts", joined.select(*shown, "best_epoch", "predicted"))
     workspace.write("scores", against_last_close(forecasts.where("split = 'test'"), by=["symbol"]))
     return forecasts
 
 
+def _split_each_symbol(pairs: DataFrame, seed: int) -> DataFrame:
+    drawn = pairs.withColumn("draw", splits.random_draw(BAR_KEY, seed))
+    rows = splits.numbered_split(Series(drawn, ["draw", "date"], ["symbol"]), splits.three_way())
+    return rows.where(F.col("n_rows") >= _MIN_SERIES_PAIRS).drop("draw", "row_no", "n_rows")
+
+
 def fine_tune_stored_networks(
     spark: SparkSession,
     data_dir: str,
@@ -200,15 +208,15 @@ def fine_tune_stored_networks(
     steps: int = 10,
     learning_rate: float = 1e-5,
 ) -> DataFrame:
-    """Take a few full-batch steps on each stored network's own rows, and report the losses.
+    """Take a few full-batch steps on each stored network's own rows, and write the `losses`.
 
-    Each network's best step is stored in the model folder `tuned`; the originals stay.
+    The layers of each network's best step go to the folder `tuned`; the originals stay.
     """
-    rows = read_table(spark, data_dir, "scaled_rows")
+    workspace, rows = Workspace(spark, output), read_table(spark, data_dir, "scaled_rows")
     usable = rows.where(all_finite("label") & is_finite_array("features", len(PRICE_LAGS)))
     values = F.expr("concat(array(label), features)")
     examples = as_examples(usable, F.col("model_name"), ["row_id"], values)
-    path = table_path(Workspace(spark, output).path("tuned"), LAYERS)
+    path = table_path(workspace.path("tuned"), LAYERS)
 
     losses = []
     for models in Catalog.read(spark, data_dir, with_ranges=False).in_groups():
@@ -217,7 +225,8 @@ def fine_tune_stored_networks(
             layers = pa.concat_tables(layer_rows(name, tuned[name].network) for name in tuned)
             spark.createDataFrame(layers).write.parquet(path, "append" if losses else "overwrite")
         losses += own_losses
-    return local_table(spark, losses, "model_name string, step int, loss double, val_loss double")
+    schema = "model_name string, step int, loss double, val_loss double"
+    return workspace.write_report("losses", losses, schema)
 
 
 def linear_baseline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

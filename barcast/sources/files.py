@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -85,6 +87,16 @@ def scratch(spark: SparkSession) -> Location:
     return folder
 
 
+@contextmanager
+def brief_scratch(spark: SparkSession) -> Iterator[Location]:
+    """Make a new scratch folder, and remove it again when the block ends."""
+    folder = scratch(spark)
+    try:
+        yield folder
+    finally:
+        folder._system.delete(folder._path, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,11 +1,13 @@
 """The output folder of a job: named Parquet tables, and markers for finished stages."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from barcast.sources.files import Location, scratch
+from barcast.sources.files import Location, brief_scratch, scratch
+from barcast.sources.tables import arrow_table
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -28,6 +30,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return Workspace(df.sparkSession).write("rows", df)
 
 
+@contextmanager
+def staged(df: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows needed only within a block. Their space is then freed."""
+    with brief_scratch(df.sparkSession) as folder:
+        yield write_table(df, (folder / "rows").path, partition_by)
+
+
 class Workspace:
     """A folder of named outputs. Without a `root`, a fresh scratch folder is used."""
 
@@ -45,6 +54,11 @@ class Workspace:
         """Replace the table `name` and return it as read back."""
         return write_table(df, self.path(name), partition_by)
 
+    def write_report(self, name: str, rows: Iterable[Mapping], schema: str) -> DataFrame:
+        """Replace the table `name` by a few local rows, and return it as read back."""
+        (self.root / name).write_table(arrow_table(rows, schema))
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

@@ -17,7 +17,12 @@ def test_one_command_trains_and_the_next_scores_with_that_model(spark, small_dir
     options = ["--hidden", "8-4", "--epochs", "2", "--learning-rate", "0.01"]
     main(["train_close_network", "--input", small_dir, "--output", trained, *options])
     assert load_model(spark, f"{trained}/model").network.widths == (23, 8, 4, 1)
-    assert spark.read.parquet(f"{trained}/result").count() == 2
+    assert spark.read.parquet(f"{trained}/history").count() == 2
 
     main(["score_raw_bars", "--input", small_dir, "--output", scored, f"--models={trained}/model"])
-    assert spark.read.parquet(f"{scored}/result").dropna().count() > 400
+    assert spark.read.parquet(f"{scored}/forecasts").dropna().count() > 400
+
+
+def test_a_job_without_tables_of_its_own_stores_its_result(spark, small_dir, tmp_path):
+    main(["lag_several_bars", "--input", small_dir, "--output", str(tmp_path), "--depth", "2"])
+    assert spark.read.parquet(f"{tmp_path}/result").columns[-2:] == ["lag1_close", "lag2_close"]

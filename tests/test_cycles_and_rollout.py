@@ -1,5 +1,7 @@
 """Jobs without a fixed result are checked by their purpose, and against plain equivalents."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,7 @@ from barcast.columns import PRICE_LAGS, PRICES, QUOTES
 from barcast.ml.catalog import load_model
 from barcast.ml.rollout import next_bar
 from barcast.operators import cycles
+from barcast.operators import indicators as families
 from barcast.plans import indicators, indicators_sql, scoring, scoring_sql
 from barcast.sources.tables import read_table
 from tests.support import (
@@ -29,9 +32,10 @@ def derived(spark, awkward_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def long_series(make_dir):
-    """A long random walk that stands still for a while, beside two short series."""
+    """A long random walk that stands still and climbs evenly for a while, and two short series."""
     steps = np.random.default_rng(5).integers(-8, 9, 40_000) * 0.05
     steps[12_000:21_000] = 0
+    steps[25_000:35_000] = 0.05
     closes = {"LONG": 900 + steps.cumsum(), "SHORT": 50 + steps[:70].cumsum(), "ONE": np.ones(1)}
     candles = [
         {"symbol": symbol, "date": minutes(5 * n), **dict.fromkeys(QUOTES, close)}
@@ -46,8 +50,8 @@ def test_the_trend_line_finds_a_cycle_and_removes_it(period):
     time = np.arange(600)
     prices = 100 + 5 * np.sin(2 * np.pi * time / period)
     assert set(cycles.dominant_cycle(prices)[300:]) == {period}
-    line = cycles.trendline(prices + 0.01 * time)
-    assert np.isnan(line[: cycles.WARM_UP]).all()
+    rising = prices + 0.01 * time
+    line = cycles.trendline(rising, cycles.dominant_cycle(rising))
     assert np.allclose(np.diff(line[300:]), 0.01)
 
 
@@ -58,14 +62,21 @@ def test_the_cycle_estimate_recovers_from_an_absurd_price():
         assert cycles.dominant_cycle(prices)[-1] == 20
 
 
-def test_a_cut_series_has_the_trend_line_of_an_unbroken_one(spark, long_series, make_dir):
+@pytest.mark.parametrize("bars_to_guess_from", [cycles.BARS_TO_GUESS_FROM, cycles.WARM_UP])
+def test_a_cut_series_has_the_trend_line_of_an_unbroken_one(
+    spark, long_series, make_dir, monkeypatch, bars_to_guess_from
+):
     closes, candles = long_series
+    family = replace(families.TRENDLINE, lookback=bars_to_guess_from)
+    monkeypatch.setattr(families, "TRENDLINE", family)
     small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 700}
     with as_if_large(spark, 4000), settings(spark, small_batches):
         rows = frame(indicators.hilbert_trendline(spark, make_dir(candles=candles)), "date")
     for symbol, series in closes.items():
         found = rows.ht_trendline[rows.symbol == symbol]
-        np.testing.assert_allclose(found, cycles.trendline(series), rtol=1e-13)
+        expected = cycles.trendline(series, cycles.dominant_cycle(series))
+        expected[: cycles.WARM_UP] = np.nan
+        np.testing.assert_allclose(found, expected, rtol=1e-13)
 
 
 def test_all_indicators_together_survive_cuts(spark, long_series, awkward_dir, make_dir, tmp_path):

@@ -7,10 +7,10 @@ from barcast.columns import MEASURES
 from barcast.plans import evaluation, exploration, ingestion, lagging
 from barcast.plans.lagging_sql import LAGGED_TABLE
 from barcast.sources.csv import export_csv, read_csv
-from barcast.sources.files import scratch
+from barcast.sources.files import Location, scratch
 from barcast.sources.splits import read_split, write_splits
 from barcast.sources.tables import SchemaError, read_table
-from barcast.sources.workspace import Workspace
+from barcast.sources.workspace import Workspace, staged
 from tests.support import assert_same_rows, plan_of, run_sql, settings, sql_frame
 
 
@@ -85,6 +85,13 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert first.path.startswith(shared) and first.path != second.path
 
 
+def test_staged_rows_free_their_space(spark):
+    with staged(spark.range(3)) as rows:
+        files = [Location(spark, path) for path in rows.inputFiles()]
+        assert rows.count() == 3
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_stage_is_repeated_until_it_succeeds(spark, tmp_path):
     calls = []
     with pytest.raises(ZeroDivisionError):

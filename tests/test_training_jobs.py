@@ -173,6 +173,14 @@ def test_the_time_order_forecast_keeps_up_with_the_last_close(spark, small_dir,
     assert scores.r2 > r2(rows, "lag_close") - 0.02
 
 
+@pytest.mark.parametrize("job", ["forecast_in_time_order", "walk_forward_backtest"])
+def test_forecasts_keep_up_with_the_last_close_on_awkward_tables(spark, awkward_dir, job):
+    with as_if_large(spark):
+        rows = frame(JOBS[job](spark, awkward_dir))
+    assert np.isfinite(rows.predicted).all()
+    assert r2(rows, "predicted") > r2(rows, "lag_close") - 0.02
+
+
 def test_test_values_never_reach_the_network(spark, small_dir, make_dir, tmp_path):
     altered = make_dir(bars=with_prices_doubled_from(small_dir, datetime(2023, 12, 1)))
     models = []
