@@ -19,3 +19,8 @@ def group_rows(spark: SparkSession) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size of a lookup table or set of networks that is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(16 * 2**20)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the cluster was set up to give a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

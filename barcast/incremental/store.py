@@ -109,8 +109,8 @@ class Store(ABC):
         for table in self.tables:
             folder = self.root / table.name
             live = {self._folder(table, span) for span in self._spans(table)}
-            committed = (name for name in folder.names() if int(name[-10:]) < self.n_commits)
-            unused += sorted({(folder / name).path for name in committed} - live)
+            older = (n for n in folder.names() if int(n.rpartition("-")[2]) < self.n_commits - 1)
+            unused += sorted({(folder / name).path for name in older} - live)
         return unused
 
     def _fold(self, newest: range) -> None:

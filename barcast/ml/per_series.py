@@ -50,7 +50,7 @@ def train_each_series(
     def train_short(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
         return _best_layers(key[0].as_py(), train_in_task(Shard.of(own), settings))
 
-    n_tasks = _TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = _TASKS_PER_PARTITION * config.shuffle_partitions(spark)
     trained = (
         join_lookup(examples, long_series, ["model_name"], "example_id", "left_anti")
         .repartition(n_tasks, "model_name")

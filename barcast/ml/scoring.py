@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from barcast import config
 from barcast.functions import metrics
 from barcast.functions.numeric import all_finite, double_array, is_finite_array, range_width
 from barcast.ml.catalog import MAIN, Catalog, Forecaster
@@ -144,8 +145,7 @@ def blanked_errors(rows: DataFrame, catalog: Catalog, width: int) -> DataFrame:
     blanked = ", ".join(f"if(pos = {i + 1}, means[{i}], features[{i}])" for i in range(width))
 
     # Each row costs many passes through a network, far more than its size tells the scheduler.
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = usable.repartition(n_tasks, "row_id")
+    spread = usable.repartition(config.shuffle_partitions(rows.sparkSession), "row_id")
     variants = (
         join_lookup(spread, materialize(means), ["model_name"], "row_id")
         .selectExpr("*", f"explode(sequence(0, {width})) AS pos")

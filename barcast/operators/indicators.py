@@ -126,8 +126,8 @@ def _weighted_close(weights: Sequence[int]) -> Column:
 def _moving_averages(window: WindowSpec) -> Formulas:
     averages = {f"sma{n}": _weighted_close([1] * n) for n in SMA_PERIODS}
     averages |= {f"trima{n}": _weighted_close(triangular_weights(n)) for n in TRIMA_PERIODS}
-    squares = " + ".join(f"pow(_close{n} - sma{BAND_PERIOD}, 2)" for n in range(BAND_PERIOD))
-    reach = {"_reach": F.expr(f"{BAND_DEVIATIONS} * sqrt(({squares}) / {BAND_PERIOD})")}
+    squares = f"aggregate(_closes, 0D, (total, x) -> total + pow(x - sma{BAND_PERIOD}, 2))"
+    reach = {"_reach": F.expr(f"{BAND_DEVIATIONS} * sqrt({squares} / {BAND_PERIOD})")}
     middle = F.col(f"sma{BAND_PERIOD}")
     return Formulas(
         [*_recent(window, F.col("close"), "_close", max(SMA_PERIODS)), averages, reach],

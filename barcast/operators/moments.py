@@ -51,12 +51,9 @@ class Moments:
 
 def column_moments(df: DataFrame, cols: Sequence[str]) -> Moments:
     """Summarize the rows where all of `cols` are finite, with one matrix product per batch."""
-    spark, width = df.sparkSession, len(cols)
+    width = len(cols)
     rows = df.select(double_array(cols).alias("values"))
     moments = tree_reduce(
-        rows,
-        lambda batch: [Moments.of(as_matrix(batch["values"], width))],
-        Moments.merge,
-        n_tasks=int(spark.conf.get("spark.sql.shuffle.partitions")),
+        rows, lambda batch: [Moments.of(as_matrix(batch["values"], width))], Moments.merge
     )
     return moments or Moments.of(np.empty((0, width)))

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
-from barcast.functions.metrics import varies
 from barcast.functions.numeric import quoted
-from barcast.operators.quantiles import approximate_quantiles, exact_quantiles
-from barcast.operators.selection import melt, name_at, with_blank_row
+from barcast.operators.selection import melt, name_at
 from barcast.operators.series import Series
+from barcast.operators.summaries import approximate_summary, exact_summary
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -57,22 +56,8 @@ def describe(
     if cols is None:
         numeric = (field.name for field in df.schema if isinstance(field.dataType, NumericType))
         cols = [name for name in numeric if name not in by]
-    group = F.struct(*by, "pos").alias("_group")
-    spread = F.when(varies("value"), F.stddev_samp("value")).when(F.count("value") > 1, 0.0)
-    moments = (
-        melt(df if by else with_blank_row(df), cols, keep=by)
-        .groupBy(*by, "pos")
-        .agg(
-            F.avg("value").alias("mean"),
-            spread.alias("std"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-        .select("*", group)
-    )
-    find_quantiles = exact_quantiles if exact else approximate_quantiles
-    quartiles = find_quantiles(df, cols, list(QUARTILES.values()), by)
-    return moments.join(quartiles.select(group, "n_values", "quantiles"), "_group").select(
+    summarize = exact_summary if exact else approximate_summary
+    return summarize(df, cols, list(QUARTILES.values()), by).select(
         *by,
         name_at(cols).alias("column_name"),
         "n_values",

@@ -10,9 +10,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast import config
 from barcast.runtime import ship_package
 
-# No task, and not the application either, merges more summaries than this.
+# How many summaries are merged in one place.
 FAN_IN = 64
 
 _SUMMARIES = "task int, summary binary"
@@ -35,14 +36,17 @@ def tree_reduce[T](
     df: DataFrame,
     summarize: Callable[[pa.RecordBatch], Iterable[T]],
     merge: Callable[[T, T], T],
-    n_tasks: int,
+    n_tasks: int | None = None,
 ) -> T | None:
     """Summarize every Arrow batch and merge the summaries; `None` if there are none.
 
-    `n_tasks` is about the number of partitions of `df`, and sets the depth of the merge tree.
-    Summaries merge in partition order, so the same partitions always give the same result.
+    `n_tasks`, the number of partitions of `df`, sets the depth of the merge tree. If it is unknown,
+    at least one level is merged on the executors. Summaries merge in partition order, so the same
+    partitions always give the same result.
     """
-    ship_package(df.sparkSession)
+    spark = df.sparkSession
+    ship_package(spark)
+    n_tasks = n_tasks or max(config.shuffle_partitions(spark), 2 * FAN_IN)
 
     def merged(summaries: Iterable[T]) -> T | None:
         total = None

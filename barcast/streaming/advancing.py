@@ -19,7 +19,8 @@ from barcast.operators.indicators import EMA_PERIODS, seeded_average
 from barcast.operators.recurrence import solve_recurrences
 from barcast.operators.revisions import latest
 from barcast.operators.series import Series
-from barcast.runtime import cached, run_together
+from barcast.runtime import run_together
+from barcast.sources.workspace import staged
 from barcast.streaming.feeds import BATCHES, Feed, catch_up, replay
 from barcast.streaming.intake import PRICE_FEED
 
@@ -82,8 +83,8 @@ class LiveAverages(Store):
     def update(self, load: DataFrame, write: Write) -> None:
         priced = load.where(all_finite("close"))
         with (
-            cached(advancing_rows(priced, self.read(AVERAGE_STATES), "candle_id")) as accepted,
-            cached(_continue_averages(accepted)) as averaged,
+            staged(advancing_rows(priced, self.read(AVERAGE_STATES), "candle_id")) as accepted,
+            staged(_continue_averages(accepted)) as averaged,
         ):
             warmed_up = (f"if(n_seen >= {n}, {name}, NULL) AS {name}" for name, n in _EMAS.items())
             write(AVERAGES, averaged.selectExpr(*BAR_KEY, "close", *warmed_up))

@@ -1,6 +1,8 @@
 """Feeding stores from folders in which files land, and replaying stored tables into them."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +15,8 @@ from barcast.sources.workspace import Workspace
 
 BATCHES = 3
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -45,14 +49,28 @@ def catch_up(stream: DataFrame, store: Store, stateful: bool = False) -> None:
             if batch.count():
                 commit_once(batch, number)
 
-    (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", (store.root / "_stream").path)
         .trigger(availableNow=True)
         .foreachBatch(compute_then_commit if stateful else commit_once)
-        .start()
-        .awaitTermination()
     )
+    with _no_empty_batches(stream.sparkSession):
+        query = writer.start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _no_empty_batches(spark: SparkSession) -> Iterator[None]:
+    """Queries started here expire old state with their next rows, not in a batch of its own."""
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    with _starting:
+        earlier = spark.conf.get(setting)
+        spark.conf.set(setting, False)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, earlier)
 
 
 def replay[S: Store](
@@ -75,7 +93,7 @@ def replay[S: Store](
     def cut_into_slices() -> None:
         for feed in feeds:
             rows = read_table(spark, data_dir, feed.table, feed.columns)
-            sliced = rows.withColumn("slice", _slice_number(rows, F.expr(feed.arrival), batches))
+            sliced = rows.withColumn("slice", _slice_name(rows, F.expr(feed.arrival), batches))
             waiting.write(feed.table, sliced, partition_by=["slice"])
             (landing.root / feed.table).make_folder()
 
@@ -91,7 +109,9 @@ def replay[S: Store](
             return store
 
 
-def _slice_number(rows: DataFrame, order: Column, batches: int) -> Column:
+def _slice_name(rows: DataFrame, order: Column, batches: int) -> Column:
+    """Names that sort in the order of arrival, for slices of about equal size."""
     shares = [number / batches for number in range(1, batches + 1)]
     ends = rows.select(F.percentile_approx(order, shares, 100)).scalar()
-    return sum(((order > ends[index]).cast("int") for index in range(batches - 1)), F.lit(0))
+    number = sum(((order > ends[index]).cast("int") for index in range(batches - 1)), F.lit(0))
+    return F.lpad(number.cast("string"), len(str(batches)), "0")

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from barcast.plans.shared_sql import CURRENT_BARS
 from barcast.sources.files import Location
 from barcast.sources.tables import read_table
 from barcast.streaming import accuracy, intake
+from barcast.streaming.feeds import replay
 from tests.support import assert_same_rows, run_sql
 from tests.test_jobs_match_sql import STATEMENTS
 
@@ -101,6 +103,17 @@ def test_a_stream_survives_stops_on_both_sides_of_a_commit(
     assert len(list((tmp_path / "_commits").glob("0*"))) >= 3
 
 
+def test_many_slices_land_in_their_order_of_arrival(spark, small_dir, tmp_path):
+    landed = []
+
+    def note_ids(session, landing, output):
+        landed.append(sorted(pq.read_table(f"{landing}/bars")["bar_id"].to_pylist()))
+
+    replay(spark, small_dir, [intake.PRICE_FEED], note_ids, str(tmp_path), batches=12)
+    assert len(landed) == 12
+    assert all(ids == landed[-1][: len(ids)] for ids in landed)
+
+
 def test_late_ticks_are_set_aside_once(spark, awkward_dir, tmp_path):
     intake.stream_ticks_to_bars(spark, awkward_dir, str(tmp_path))
     late = """

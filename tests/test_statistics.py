@@ -10,8 +10,8 @@ from barcast.functions import metrics
 from barcast.operators import profiling, selection
 from barcast.operators.correlation import select_correlated, target_correlation
 from barcast.operators.moments import column_moments
-from barcast.operators.quantiles import exact_quantiles
 from barcast.operators.reduction import FAN_IN, tree_reduce
+from barcast.operators.summaries import exact_summary
 from barcast.plans import exploration, monitoring, screening
 from barcast.plans.exploration_sql import LAG_SCREEN
 from barcast.plans.monitoring_sql import OUTCOMES
@@ -80,7 +80,7 @@ def test_bracketed_quantiles_are_exact(spark, by):
     )
     probabilities = [0, 0.25, 0.251, 0.5, 0.75, 1]
     with as_if_large(spark, 1000):
-        found = exact_quantiles(table, list(columns), probabilities, by).collect()
+        found = exact_summary(table, list(columns), probabilities, by).collect()
     rows = frame(table.fillna(-1, "key"))
     assert len(found) == len(columns) * (8 if by else 1)
     for row in found:
