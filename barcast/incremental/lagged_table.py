@@ -8,16 +8,18 @@ days are read and lagged again.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.columns import BAR_KEY, PRICE_LAGS, PRICES, TARGET, doubles
+from barcast.columns import PRICE_LAGS, PRICES, TARGET, doubles
+from barcast.functions.numeric import all_finite
 from barcast.incremental.store import Store, Table, Write, upsert
 from barcast.operators.bars import dated, time_pairs
 from barcast.operators.joins import join_lookup
-from barcast.operators.lags import supervised_frame
+from barcast.operators.lags import lag_columns
 from barcast.runtime import run_together
-from barcast.sources.workspace import materialize
+from barcast.sources.workspace import staged
 
 _VALUES = (TARGET, *PRICE_LAGS)
 _DAY_KEY = ("symbol", "day")
+_PAIR_KEY = (*_DAY_KEY, "date")
 
 
 def _merge_days(days: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def _merge_days(days: DataFrame) -> DataFrame:
 BARS = Table(
     "bars",
     f"symbol string, day date, date timestamp_ntz, bar_id bigint, {doubles(PRICES)}",
-    upsert([*_DAY_KEY, "date"], "bar_id"),
+    upsert(_PAIR_KEY, "bar_id"),
 )
 DAYS = Table(
     "days",
@@ -38,7 +40,7 @@ DAYS = Table(
 PAIRS = Table(
     "pairs",
     f"symbol string, day date, date timestamp_ntz, change_kind string, {doubles(_VALUES)}",
-    upsert([*_DAY_KEY, "date"]),
+    upsert(_PAIR_KEY),
 )
 
 
@@ -49,7 +51,7 @@ class LaggedTable(Store):
 
     def pairs(self) -> DataFrame:
         """The current lagged table."""
-        return self.read(PAIRS).where("change_kind != 'delete'").drop("day", "change_kind")
+        return self._live_pairs().drop("day", "change_kind")
 
     def last_changes(self) -> DataFrame:
         """What the newest load changed. A deleted pair has null values."""
@@ -63,26 +65,39 @@ class LaggedTable(Store):
             lambda: write(BARS, load.sortWithinPartitions("day")),
             lambda: write(DAYS, _merge_days(ends)),
         )
-        if self.n_commits:
-            changes = self._changes(arrived, touched)
-        else:
-            changes = time_pairs(arrived).withColumn("change_kind", F.lit("insert"))
-        write(PAIRS, _with_day(changes).sortWithinPartitions("day"))
-
-    def _changes(self, arrived: DataFrame, touched: DataFrame) -> DataFrame:
-        nearby = materialize(self._days_near(touched))
-        days = [row.day for row in nearby.select("day").distinct().collect()]
-
-        def near_load(rows: DataFrame) -> DataFrame:
-            on_days = join_lookup(rows.where(F.col("day").isin(days)), nearby, _DAY_KEY, "date")
-            return on_days.selectExpr("*", "touched OR follows AND date = first_date AS affected")
-
-        bars = near_load(self.read_unmerged(BARS).unionByName(arrived))
-        needed = bars.where("affected OR precedes AND date = last_date")
-        keys = [*BAR_KEY, "affected"]
-        new = supervised_frame(needed, TARGET, PRICES, ["date"], ["symbol"], keys, version="bar_id")
-        old = near_load(self.read(PAIRS).where("change_kind != 'delete'"))
-        return _differences(old.where("affected"), new.where("affected"))
+        if not self.n_commits:
+            inserts = _with_day(time_pairs(arrived)).withColumn("change_kind", F.lit("insert"))
+            write(PAIRS, inserts.sortWithinPartitions("day"))
+            return
+        with staged(self._days_near(touched)) as nearby:
+            write(PAIRS, self._changes(arrived, nearby).sortWithinPartitions("day"))
+
+    def _changes(self, arrived: DataFrame, nearby: DataFrame) -> DataFrame:
+        """Pair the arrived bars and their successors anew, and compare with the stored pairs."""
+        on_days = F.col("day").isin([day for (day,) in nearby.select("day").distinct().collect()])
+        stored = self.read_unmerged(BARS).where(on_days)
+        neighbours = join_lookup(stored, nearby, _DAY_KEY, "bar_id").where(
+            "touched OR follows AND date = first_date OR precedes AND date = last_date"
+        )
+        bars = arrived.withColumn("is_new", F.lit(True)).unionByName(
+            neighbours.select(*stored.columns), allowMissingColumns=True
+        )
+        paired = lag_columns(bars, [*PRICES, "is_new"], ["date"], ["symbol"], version="bar_id")
+
+        values = F.struct(*_VALUES)
+        new = paired.where("is_new OR lag_is_new").select(
+            *_PAIR_KEY, F.when(all_finite(*_VALUES), values).alias("new")
+        )
+        old = self._live_pairs().where(on_days).select(*_PAIR_KEY, values.alias("old"))
+        kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+        return (
+            new.join(old, list(_PAIR_KEY), "left")
+            .where("NOT old <=> new")
+            .select(*_PAIR_KEY, kind.alias("change_kind"), "new.*")
+        )
+
+    def _live_pairs(self) -> DataFrame:
+        return self.read(PAIRS).where("change_kind != 'delete'")
 
     def _days_near(self, touched: DataFrame) -> DataFrame:
         """The touched days, and the trading day of their symbol that precedes or follows each."""
@@ -109,12 +124,3 @@ class LaggedTable(Store):
 
 def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", F.to_date("date"))
-
-
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    values = f"struct({', '.join(_VALUES)})"
-    both = old.selectExpr(*BAR_KEY, f"{values} AS old").join(
-        new.selectExpr(*BAR_KEY, f"{values} AS new"), list(BAR_KEY), "full"
-    )
-    kind = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
-    return both.where("NOT old <=> new").selectExpr(*BAR_KEY, f"{kind} AS change_kind", "new.*")

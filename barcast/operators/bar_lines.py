@@ -26,6 +26,18 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return materialize(headers.select("file_name", "header.*"))
 
 
+def _with_layouts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Give each line its file's layout.
+
+    Parsing costs far more than a shuffle, so lines that are stored in too few files to keep all
+    cores busy are dealt out first.
+    """
+    n_cores = lines.sparkSession.sparkContext.defaultParallelism
+    if 0 < len(lines.inputFiles()) < n_cores:
+        lines = lines.repartition(n_cores, "line_id")
+    return join_lookup(lines, layouts, ["file_name"], "line_id")
+
+
 def parse_bar_lines(lines: DataFrame) -> DataFrame:
     """Add `status`, and for accepted lines `date`, `volume` and the measures.
 
@@ -46,7 +58,7 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
         )
         .drop("_names")
     )
-    rows = join_lookup(lines, layouts, ["file_name"], "line_id")
+    rows = _with_layouts(lines, layouts)
     rows = with_column_once(rows, "_fields", parsing.split_fields(F.col("line_text")))
     known = F.expr("transform(_places, place -> nullif(get(_fields, place - 1), ''))")
     rows = with_column_once(rows, "_known", known)
@@ -102,7 +114,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     headers = file_headers(lines)
     header_fields = parsing.split_fields(F.col("header_text"))
     layouts = headers.withColumn("_width", F.array_size(header_fields))
-    rows = join_lookup(lines, layouts, ["file_name"], "line_id").where(f"{_TEXT} != header_text")
+    rows = _with_layouts(lines, layouts).where(f"{_TEXT} != header_text")
 
     field = F.col("field")
     kinds = {

@@ -77,7 +77,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         if pa.types.is_floating(left.type):
             assert left.is_null().equals(right.is_null()), name
             np.testing.assert_allclose(left, right, tolerance, tolerance / 10, err_msg=name)
-        else:
+        elif not left.equals(right):
             assert left.to_pylist() == right.to_pylist(), name
 
 

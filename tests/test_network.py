@@ -11,6 +11,7 @@ from barcast.ml.epochs import Settings
 from barcast.ml.estimator import DenseRegressor
 from barcast.ml.network import Adam, Layer, Network
 from barcast.ml.scoring import predict
+from barcast.ml.shards import Shards
 from barcast.ml.training import best_epoch, train_mlp
 from barcast.operators.scaling import Range
 from barcast.plans import scoring
@@ -85,6 +86,18 @@ def test_shards_learn_together_whatever_the_partitioning_or_the_held_out_rows(ex
     assert np.array_equal(again.state.network.parameters, run.state.network.parameters)
 
 
+def test_losing_the_cached_shards_midway_changes_nothing(spark, examples, monkeypatch):
+    unbroken = train_mlp(examples, "y", ["a", "b"], ["id"], QUICK)
+    reduce = Shards.reduce
+
+    def lose_blocks_first(*arguments):
+        spark.catalog.clearCache()
+        return reduce(*arguments)
+
+    monkeypatch.setattr(Shards, "reduce", lose_blocks_first)
+    assert train_mlp(examples, "y", ["a", "b"], ["id"], QUICK).history == unbroken.history
+
+
 def test_the_earliest_of_equally_good_epochs_is_kept(spark):
     history = spark.createDataFrame(enumerate([0.3, 0.2, 0.25, 0.2], 1), ["epoch", "val_rmse"])
     assert best_epoch(history).first() == (4, 2)

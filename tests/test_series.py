@@ -61,6 +61,24 @@ def test_numbers_and_running_values_equal_a_plain_window(spark, rows):
         assert_same_rows(running("result", F.col("value")), rows.withColumn("result", plain))
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_revisions_filters_and_lags_combine_as_in_a_plain_window(spark, seed):
+    dice = random.Random(seed)
+    segment_rows, n = [(5, 1), (40, 1), (40, 7), (900, 1), (900, 3)][seed % 5]
+    table = spark.range(12_000).selectExpr(
+        "id",
+        f"least(pmod(hash(id, {seed}), 12), {dice.randint(0, 6)}) AS key",
+        f"greatest(pmod(hash({seed}, id), {dice.choice([300, 9000])}), {dice.randint(0, 99)}) AS t",
+    )
+    keep = dice.choice([None, F.expr("id % 5 > 0"), F.expr("t % 200 < 20")])
+    with as_if_large(spark, segment_rows):
+        lagged = lag_columns(table, ["id"], ["t"], ["key"], n, version="id", keep=keep)
+    settled = table.groupBy("key", "t").agg(F.max("id").alias("id")).select(*table.columns)
+    kept = settled if keep is None else settled.where(keep)
+    earlier = F.lag("id", n).over(Window.partitionBy("key").orderBy("t"))
+    assert_same_rows(lagged, kept.withColumn("lag_id", earlier))
+
+
 def test_a_lag_reaches_across_a_long_stretch_of_rejected_rows(spark):
     table = spark.range(3000)
     keep = F.expr("id < 200 OR id > 2800")
