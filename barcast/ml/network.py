@@ -12,8 +12,7 @@ import numpy as np
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
 # Rows per matrix product; their activations then stay in the processor's cache.
-BLOCK_ROWS = 512
-_STRIP_ROWS = 8
+BLOCK_ROWS = 128
 
 
 class Layer(NamedTuple):
@@ -93,25 +92,18 @@ class Network:
             np.matmul(signals[depth].T, blame, out=slope.weights)
             blame.sum(axis=0, out=slope.bias)
             if depth:
-                blame = _product(blame, layer.weights.T)
+                blame = blame @ layer.weights.T
         return float(np.vdot(errors, errors)) / len(inputs)
 
     def _forward(self, inputs: np.ndarray) -> list[np.ndarray]:
         signals = [inputs]
         for weights, bias, activation in self.layers:
-            output = _product(signals[-1], weights)
+            output = signals[-1] @ weights
             output += bias
             signals.append(np.maximum(output, 0, out=output) if activation == "relu" else output)
         return signals
 
 
-def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """`rows @ matrix`. A mini-batch goes in strips, which spares BLAS a copy of the matrix."""
-    if len(rows) > 64 or len(rows) % _STRIP_ROWS:
-        return rows @ matrix
-    return (rows.reshape(-1, _STRIP_ROWS, len(matrix)) @ matrix).reshape(len(rows), -1)
-
-
 @dataclass
 class Adam:
     """The optimizer's memory: decayed sums of past gradients and of their squares."""

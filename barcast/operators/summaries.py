@@ -1,6 +1,6 @@
 """Statistics of many columns, with exact or estimated quantiles, for groups of any size.
 
-Sorting, like Spark's exact `percentile`, gathers a group's values in one task, so both serve only
+Sorting gathers a group's values in one task, as Spark's exact `percentile` would, so it serves only
 groups that were counted and found small. For a large group, a sketch with a guaranteed rank error
 first brackets each quantile; only the values inside the brackets are then told apart and ranked.
 
@@ -17,21 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.functions.numeric import double_array, double_literal, finite_or_null, quoted
+from barcast.functions.metrics import varies
+from barcast.functions.numeric import double_array
 from barcast.operators.joins import join_lookup
 from barcast.operators.reduction import as_arrays, as_matrix
-from barcast.operators.selection import melt
+from barcast.operators.selection import melt, with_blank_row
 from barcast.operators.series import Series
 from barcast.runtime import ship_package
 from barcast.sources.workspace import materialize
 
-STATISTICS = {
-    "n_values": "count({0})",
-    "mean": "avg({0})",
-    "std": "if(min({0}) < max({0}), 1, 0) * stddev_samp({0})",
-    "min_value": "min({0})",
-    "max_value": "max({0})",
-}
+STATISTICS = ("n_values", "mean", "std", "min_value", "max_value")
 
 _BRACKET_ACCURACY = 1000
 
@@ -44,8 +39,19 @@ def approximate_summary(
     accuracy: int = 2500,
 ) -> DataFrame:
     """Summarize in one pass, with quantiles that are off by at most 1 / `accuracy` in rank."""
-    sketch = f"percentile_approx({{0}}, {_array(probabilities)}, {accuracy})"
-    return _aggregated_summary(df, cols, by, sketch)
+    deviation = F.when(varies("value"), F.stddev_samp("value")).when(F.count("value") > 1, 0.0)
+    return (
+        melt(df if by else with_blank_row(df), cols, keep=by)
+        .groupBy(*by, "pos")
+        .agg(
+            F.count("value").alias("n_values"),
+            F.avg("value").alias("mean"),
+            deviation.alias("std"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.percentile_approx("value", [*map(float, probabilities)], accuracy).alias("quantiles"),
+        )
+    )
 
 
 def exact_summary(
@@ -56,7 +62,9 @@ def exact_summary(
     if not by:
         if df.count() > limit:
             return _bracketed_summary(df, cols, probabilities, by)
-        return _aggregated_summary(df, cols, by, f"percentile({{0}}, {_array(probabilities)})")
+        cells = melt(with_blank_row(df), cols).withColumnRenamed("pos", "_column")
+        per_column = _sorted_summary(cells, ["value"], probabilities, by=["_column"])
+        return per_column.drop("pos").withColumnRenamed("_column", "pos")
 
     large = df.groupBy(*by).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
     if large.isEmpty():
@@ -74,22 +82,6 @@ def _join_groups(df: DataFrame, per_group: DataFrame, by: Sequence[str], how: st
     return join_lookup(rows, per_group, by, "_row", how).drop("_row")
 
 
-def _array(values: Sequence[float]) -> str:
-    return f"array({', '.join(map(double_literal, values))})"
-
-
-def _aggregated_summary(
-    df: DataFrame, cols: Sequence[str], by: Sequence[str], quantiles: str
-) -> DataFrame:
-    """Summarize with Spark's aggregates. `quantiles` is SQL with `{0}` for the column."""
-    finite = df.select(*by, *(finite_or_null(name).cast("double").alias(name) for name in cols))
-    formulas = STATISTICS | {"quantiles": quantiles}
-    fields = ", ".join(f"{formula} AS {name}" for name, formula in formulas.items())
-    each = (f"struct({n} AS pos, {fields.format(quoted(col))})" for n, col in enumerate(cols, 1))
-    grouped = finite.groupBy(*by).agg(F.expr(f"array({', '.join(each)}) AS _columns"))
-    return grouped.select(*by, F.inline("_columns"))
-
-
 def _sorted_summary(
     df: DataFrame, cols: Sequence[str], probabilities: Sequence[float], by: Sequence[str]
 ) -> DataFrame:

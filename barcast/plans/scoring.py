@@ -15,6 +15,7 @@ from barcast.operators.bars import current_bars, dated
 from barcast.operators.indicators import ALL_FAMILIES, with_indicators
 from barcast.operators.selection import tail
 from barcast.plans.inputs import read_bars, read_pairs
+from barcast.sources.files import Location
 from barcast.sources.tables import read_table, table_path
 from barcast.sources.workspace import Workspace, materialize, write_table
 
@@ -75,6 +76,8 @@ def candles_to_forecasts(
     forecasts begin once its slowest indicator has warmed up.
     """
     folder = Workspace(spark, output).root.path
+    if Location(spark, folder).uri == Location(spark, data_dir).uri:
+        raise ValueError("choose another output folder, or the input's own bars would be replaced")
     candles = with_indicators(read_table(spark, data_dir, "candles"), ALL_FAMILIES)
     bars = candles.selectExpr("candle_id AS bar_id", *BAR_KEY, *MEASURES, "volume", "received_at")
     write_table(bars, table_path(folder, "bars"))

@@ -107,6 +107,11 @@ def test_derived_bars_hold_each_indicator_and_are_scored(spark, awkward_dir, der
     assert_same_rows(forecasts, run_sql(as_input, scoring_sql.BAR_FORECASTS))
 
 
+def test_derived_bars_never_replace_those_of_the_input(spark, awkward_dir):
+    with pytest.raises(ValueError, match="another output folder"):
+        scoring.candles_to_forecasts(spark, awkward_dir, f"{awkward_dir}/")
+
+
 def test_a_fed_back_close_updates_the_averages_as_a_real_one_would(derived):
     bars = sql_frame(derived[0], "SELECT * FROM bars WHERE symbol = 'HOT' ORDER BY date")
     previous = {name: bars[name].to_numpy()[-2:-1] for name in PRICES}

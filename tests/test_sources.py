@@ -58,6 +58,7 @@ def test_a_plain_csv_file_becomes_the_input_of_other_jobs(spark, small_dir, tmp_
 def test_one_split_is_read_without_opening_the_others(spark, tmp_path):
     made = [(1, "test"), (2, "Test"), (3, None), (4, "train")]
     assert write_splits(spark.createDataFrame(made, ["id", "split"]), str(tmp_path)).count() == 4
+    # This damage is made up for the test: reading the file would fail.
     for path in (tmp_path / "split=train").glob("*.parquet"):
         path.write_text("damaged on purpose")
     assert read_split(spark, str(tmp_path), "test").collect() == [(1, "test")]
@@ -72,6 +73,13 @@ def test_missing_and_mistyped_columns_are_all_reported(spark, small_dir, tmp_pat
     assert exploration.find_bar_gaps(spark, str(tmp_path)).count() > 0
 
 
+def test_every_bar_is_stored_as_either_sound_or_faulty(spark, awkward_dir, tmp_path):
+    broken = ingestion.validate_bars(spark, awkward_dir, str(tmp_path))
+    sound, faulty = (spark.read.parquet(f"{tmp_path}/{name}_bars") for name in ("sound", "faulty"))
+    assert_same_rows(faulty.select("bar_id"), broken.select("bar_id").distinct())
+    assert_same_rows(sound.union(faulty.drop("faults")), read_table(spark, awkward_dir, "bars"))
+
+
 def test_scans_read_only_what_a_job_needs(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = plan_of(evaluation.last_close_baseline(spark, small_dir))

@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from inspect import signature
 
 import numpy as np
 import pytest
@@ -15,7 +16,15 @@ from barcast.plans import forecasting, scoring, training
 from barcast.plans.ingestion_sql import ACCEPTED_BARS
 from barcast.plans.lagging_sql import LAGGED_TABLE
 from barcast.plans.shared_sql import MEASURE_PAIRS, USABLE_ROWS, current, pairs
-from tests.support import as_if_large, assert_same_rows, frame, read_rows, run_sql, sql_frame
+from tests.support import (
+    as_if_large,
+    assert_same_rows,
+    frame,
+    minutes,
+    read_rows,
+    run_sql,
+    sql_frame,
+)
 
 QUICK = Settings(hidden=(16,), epochs=4, learning_rate=0.01)
 
@@ -221,7 +230,7 @@ def test_a_quarter_does_not_influence_its_own_network(spark, small_dir, make_dir
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
-def test_the_linear_baseline_equals_penalized_least_squares(spark, request, tables):
+def test_the_linear_baseline_equals_penalized_least_squares(spark, request, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
     values = pairs_in_time(data_dir).iloc[:, 2:].to_numpy()
     n = 4 * len(values) // 5
@@ -230,8 +239,10 @@ def test_the_linear_baseline_equals_penalized_least_squares(spark, request, tabl
     design = np.column_stack([np.ones(len(unit)), unit[:, 1:]])
     penalty = math.sqrt(1e-6 * n) * np.eye(24)[1:]
     weights, *_ = np.linalg.lstsq(np.vstack([design[:n], penalty]), np.pad(unit[:n, 0], (0, 23)))
-    rows = frame(training.linear_baseline(spark, data_dir), "date", "symbol")
+    rows = frame(training.linear_baseline(spark, data_dir, str(tmp_path)), "date", "symbol")
     assert np.allclose(rows.predicted, design[n:] @ weights * width[0] + low[0], rtol=1e-9)
+    stored = load_model(spark, f"{tmp_path}/model")
+    assert np.allclose(rows.predicted, stored.forecast(values[n:, 1:], PRICE_LAGS))
 
 
 def plain_adam_losses(layers, train, val):
@@ -294,3 +305,25 @@ def test_fine_tuning_equals_plain_full_batch_adam(spark, request, tables, tmp_pa
 )
 def test_training_on_no_rows_does_not_fail(spark, empty_dir, job, n_rows):
     assert len(JOBS[job](spark, empty_dir, settings=QUICK).collect()) == n_rows
+
+
+@pytest.mark.parametrize("n_bars", [0, 2, 3])
+@pytest.mark.parametrize(
+    "job",
+    [
+        "linear_baseline",
+        "compare_network_layouts",
+        "forecast_in_time_order",
+        "train_synchronous_network",
+        "multi_step_forecast",
+    ],
+)
+def test_too_few_pairs_to_fill_every_split_do_not_fail(spark, awkward_dir, make_dir, job, n_bars):
+    bars = [
+        {"bar_id": n, "symbol": "S", "date": minutes(n), **dict.fromkeys(MEASURES, 10.0 + n)}
+        for n in range(n_bars)
+    ]
+    networks = {name: read_rows(awkward_dir, name) for name in ("model_layers", "scaler_ranges")}
+    quick = {"settings": QUICK, "layouts": [QUICK]}
+    options = {name: quick[name] for name in quick.keys() & signature(JOBS[job]).parameters}
+    JOBS[job](spark, make_dir(bars=bars, **networks), **options).collect()
