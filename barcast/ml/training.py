@@ -58,12 +58,25 @@ def train_mlp(
     The label and features must be finite and already scaled, and `keys` must identify a row.
     `stop_after` ends the run early, after that epoch.
     """
-    run = Run.start(len(features), settings)
-    run = folder.restore(run) if folder else run
+    with pack_rows(df, label, features, keys, settings.workers) as shards:
+        return train_on_shards(shards, Run.start(len(features), settings), folder, stop_after)
+
+
+def pack_rows(
+    df: DataFrame, label: str, features: Sequence[str], keys: Sequence[str], workers: int
+) -> Shards:
+    """The training and validation rows as shards, which several runs may share."""
     examples = as_examples(df, F.lit(MAIN), keys, double_array([label, *features]))
-    shards = Shards(examples, {MAIN: examples.count()}, settings.workers)
+    return Shards(examples, {MAIN: examples.count()}, workers)
+
+
+def train_on_shards(
+    shards: Shards, fresh: Run, folder: RunFolder | None = None, stop_after: int | None = None
+) -> Run:
+    """Take a run from its start, or from where its `folder` left off, to its last epoch."""
+    run = folder.restore(fresh) if folder else fresh
     # An epoch's files are written while the executors work on the next one.
-    with shards, ThreadPoolExecutor(1) as writer:
+    with ThreadPoolExecutor(1) as writer:
         recording = writer.submit(lambda: None)
         for _, progress in train_epochs(shards, {MAIN: run}, stop_after):
             run = progress

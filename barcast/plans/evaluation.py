@@ -42,10 +42,11 @@ def networks_against_baseline(
     spark: SparkSession, data_dir: str, models: str | None = None
 ) -> DataFrame:
     """Compare every network with the previous close, symbol by symbol."""
-    keys = [*BAR_KEY, "lag_close"]
-    rows = features_and_label(read_pairs(spark, data_dir), TARGET, keys, PRICE_LAGS)
+    pairs = read_pairs(spark, data_dir).withColumn("pair_id", F.xxhash64(*BAR_KEY))
+    rows = features_and_label(pairs, TARGET, ["pair_id", "symbol", "lag_close"], PRICE_LAGS)
+    catalog = Catalog.read(spark, models or data_dir)
     return (
-        scoring.predict_with_each(rows, Catalog.read(spark, models or data_dir), "date", PRICE_LAGS)
+        scoring.predict_with_each(rows, catalog, "pair_id", PRICE_LAGS)
         .groupBy("model_name", "symbol")
         .agg(
             F.count("*").alias("n_rows"),

@@ -10,21 +10,21 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.columns import BAR_KEY, MEASURE_LAGS, MEASURES, TARGET, TIME_ORDER, doubles
+from barcast.columns import BAR_KEY, MEASURE_LAGS, MEASURES, TARGET, TIME_ORDER, doubles, scaled
 from barcast.functions.times import period_start
 from barcast.incremental import file_loads
 from barcast.ml.catalog import Catalog, Forecaster, load_model
-from barcast.ml.epochs import STANDARD, Settings
+from barcast.ml.epochs import STANDARD, Run, Settings
 from barcast.ml.scoring import against_last_close, evaluate_holdout, predict
-from barcast.ml.training import HISTORY, MODEL
+from barcast.ml.training import HISTORY, MODEL, RunFolder, train_mlp
 from barcast.operators import splits
 from barcast.operators.bars import price_pairs, priced_bars
 from barcast.operators.correlation import correlated_features
-from barcast.operators.scaling import fit_minmax
+from barcast.operators.scaling import Scaler, fit_minmax, minmax_scale
 from barcast.operators.vectors import features_and_label
 from barcast.plans.inputs import read_pairs
 from barcast.plans.preparation import PAIR_VALUES, SPLITS, store_random_splits
-from barcast.plans.training import stored_split_sizes, train_on_pairs, train_on_stored_splits
+from barcast.plans.training import stored_split_sizes, train_on_stored_splits
 from barcast.runtime import run_together
 from barcast.sources.csv import read_export, write_csv
 from barcast.sources.scalers import FEATURE_SCALER, TARGET_SCALER, load_scaler, save_scalers
@@ -118,7 +118,7 @@ def forecast_in_time_order(
         workspace.write("scores", against_last_close(workspace.write("forecasts", shown)))
 
     if n_features:
-        train = partial(train_on_pairs, workspace, rows, scaler, settings, resumable=True)
+        train = partial(_train_on_pairs, workspace, rows, scaler, settings, resumable=True)
         workspace.stage("train", train)
     workspace.stage("forecast", forecast)
     return workspace.read("forecasts")
@@ -149,7 +149,7 @@ def walk_forward_backtest(
             history = pairs.where(F.col("quarter_start") < start)
             scaler = fit_minmax(history, PAIR_VALUES)
             rows = splits.validation_holdout(history, TIME_ORDER)
-            run = train_on_pairs(folder, rows, scaler, settings)
+            run = _train_on_pairs(folder, rows, scaler, settings)
             ahead = pairs.where(F.col("quarter_start") == start)
             predicted = predict(ahead, Forecaster(run.best, scaler))
             counted = predicted.withColumn("n_history", F.lit(n_history).cast("bigint"))
@@ -166,3 +166,16 @@ def walk_forward_backtest(
     forecasts = reduce(DataFrame.unionByName, run_together(spark, *backtests), nothing)
     workspace.write("scores", against_last_close(forecasts, by=["quarter_start"]))
     return forecasts
+
+
+def _train_on_pairs(
+    workspace: Workspace,
+    rows: DataFrame,
+    scaler: Scaler,
+    settings: Settings,
+    resumable: bool = False,
+) -> Run:
+    """Scale split pairs and train on them, keeping the run's files in a workspace."""
+    label, *features = scaled(fitted.feature for fitted in scaler)
+    folder = RunFolder(workspace, scaler, resumable)
+    return train_mlp(minmax_scale(rows, scaler), label, features, BAR_KEY, settings, folder)

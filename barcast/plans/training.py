@@ -18,7 +18,15 @@ from barcast.ml.linear import fit_ridge
 from barcast.ml.per_series import train_each_series
 from barcast.ml.scoring import against_last_close, predict, predict_by_name
 from barcast.ml.shards import as_examples
-from barcast.ml.training import HISTORY, MODEL, RunFolder, train_mlp, training_history
+from barcast.ml.training import (
+    HISTORY,
+    MODEL,
+    RunFolder,
+    pack_rows,
+    train_mlp,
+    train_on_shards,
+    training_history,
+)
 from barcast.operators import splits
 from barcast.operators.joins import join_lookup
 from barcast.operators.scaling import Scaler, minmax_scale
@@ -47,19 +55,6 @@ def train_on_stored_splits(
     return train_mlp(rows, "label", features, BAR_KEY, settings, folder, stop_after)
 
 
-def train_on_pairs(
-    workspace: Workspace,
-    rows: DataFrame,
-    scaler: Scaler,
-    settings: Settings,
-    resumable: bool = False,
-) -> Run:
-    """Scale split pairs and train on them, keeping the run's files in a workspace."""
-    label, *features = scaled(fitted.feature for fitted in scaler)
-    folder = RunFolder(workspace, scaler, resumable)
-    return train_mlp(minmax_scale(rows, scaler), label, features, BAR_KEY, settings, folder)
-
-
 def stored_split_sizes(workspace: Workspace) -> dict[str, int]:
     """`n_train`, `n_val` and `n_test` of the splits in a workspace."""
     return splits.count_splits(read_split(workspace.spark, workspace.path(SPLITS), *splits.SPLITS))
@@ -143,11 +138,7 @@ def compare_network_layouts(
     with staged(read_pairs(spark, data_dir)) as pairs:
         rows = splits.ordered_three_way_split(pairs, TIME_ORDER)
         scaler, sizes = training_ranges(rows), splits.count_splits(rows)
-        trainings = (
-            partial(train_on_pairs, workspace.folder(settings.layout), rows, scaler, settings)
-            for settings in layouts
-        )
-        runs = run_together(spark, *trainings)
+        runs = _train_layouts(workspace, rows, scaler, layouts)
         chosen = min(runs, key=lambda run: validation_error(run.best_scores))
         model = Forecaster(chosen.best, scaler)
         save_model(spark, model, workspace.path(MODEL))
@@ -171,6 +162,20 @@ def compare_network_layouts(
     return workspace.write_report("comparison", map(report, runs), schema)
 
 
+def _train_layouts(
+    workspace: Workspace, rows: DataFrame, scaler: Scaler, layouts: Sequence[Settings]
+) -> list[Run]:
+    """Train side by side on one cached copy of the rows."""
+    (label, *features), workers = scaled(PAIR_VALUES), layouts[0].workers
+    with pack_rows(minmax_scale(rows, scaler), label, features, BAR_KEY, workers) as shards:
+
+        def train(settings: Settings) -> Run:
+            folder = RunFolder(workspace.folder(settings.layout), scaler)
+            return train_on_shards(shards, Run.start(len(features), settings), folder)
+
+        return run_together(workspace.spark, *(partial(train, settings) for settings in layouts))
+
+
 def train_network_per_symbol(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = STANDARD
 ) -> DataFrame:

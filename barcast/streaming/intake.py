@@ -75,11 +75,15 @@ def follow_ticks(spark: SparkSession, landing: str, output: str) -> LiveBars:
     Repeats carry their first arrival time, so the watermark that expires seen ids follows that
     clock. A wrong trade time far in the future then cannot make other ticks look late.
     """
+    ticks = usable_ticks(TICK_FEED.stream(spark, landing))
+    # Unlike `dropDuplicates`, an aggregate merges the copies of a tick before they are shuffled.
     distinct_ticks = (
-        usable_ticks(TICK_FEED.stream(spark, landing))
-        .withColumn("arrival", F.timestamp_micros(epoch_micros("received_at")))
+        ticks.withColumn("arrival", F.timestamp_micros(epoch_micros("received_at")))
+        .withColumn("batch_time", F.current_timestamp())
         .withWatermark("arrival", LATENESS)
-        .dropDuplicates(["tick_id", "arrival"])
+        .groupBy("arrival", *ticks.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first_batch"))
+        .where("is_first_batch")
     )
     store = LiveBars(spark, output)
     catch_up(distinct_ticks, store, stateful=True)

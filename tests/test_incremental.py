@@ -1,6 +1,7 @@
 """Stored tables must end up the same however their loads are ordered, repeated or interrupted."""
 
 from pathlib import Path
+from shutil import copytree
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +19,7 @@ from barcast.sources.files import Location
 from barcast.sources.tables import read_table
 from barcast.streaming import accuracy, intake
 from barcast.streaming.feeds import replay
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, minutes, run_sql
 from tests.test_jobs_match_sql import STATEMENTS
 
 
@@ -124,6 +125,17 @@ def test_late_ticks_are_set_aside_once(spark, awkward_dir, tmp_path):
     assert_same_rows(stored, run_sql(awkward_dir, late))
 
 
+def test_a_tick_that_is_repeated_in_a_later_batch_counts_once(spark, make_dir, tmp_path):
+    def tick(number):
+        times = {"ts": minutes(number), "received_at": minutes(number)}
+        return {"tick_id": number, "symbol": "S", "price": 10.0 + number, "quantity": 5, **times}
+
+    for batch, numbers in enumerate([(0, 1), (1, 2), (0, 2, 3)]):
+        copytree(make_dir(ticks=map(tick, numbers)), tmp_path / f"landing/ticks/{batch}")
+        store = intake.follow_ticks(spark, f"{tmp_path}/landing", f"{tmp_path}/tables")
+    assert store.bars().collect() == [("S", minutes(0), 10, 13, 10, 13, 20, 4)]
+
+
 def test_the_accuracy_stream_lets_go_of_old_rows(spark, medium_dir, tmp_path):
     accuracy.stream_forecast_accuracy(spark, medium_dir, str(tmp_path), batches=2)
     store = accuracy.LiveAccuracy(spark, str(tmp_path))
