@@ -23,7 +23,8 @@ from barcast.sources.workspace import materialize
 def predict(df: DataFrame, model: Forecaster, out: str = "predicted") -> DataFrame:
     """Add one model's forecast in original units, from the unscaled columns that it names.
 
-    The forecast is null where an input is not finite.
+    The forecast is null where an input is not finite. The model is broadcast; its size follows from
+    its layout and does not grow with the data.
     """
     model.places_in(df.columns)
     ship_package(df.sparkSession)

@@ -138,7 +138,10 @@ def with_trendline(
 
 
 def _correct_guesses(series: Series, price: str, position: str) -> dict[tuple, Tracker]:
-    """The true starting state of each piece whose guess is wrong. Usually one pass finds none."""
+    """The true starting state of each piece whose guess is wrong. Usually one pass finds none.
+
+    Only two small states per piece leave the executors, and `MAX_SEGMENTS` bounds the pieces.
+    """
     key, corrections, starts, ends = series.piece, {}, {}, {}
 
     def run_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -124,7 +124,10 @@ class Series:
     def _with_totals(
         self, rows: DataFrame, total: Column, aggregate: Callable[[Column], Column]
     ) -> DataFrame:
-        """Add `_before` and `_overall`: `total` over the series' earlier segments, and over all."""
+        """Add `_before` and `_overall`: `total` over the series' earlier segments, and over all.
+
+        These windows see one row per segment, so they stay small even without a series key.
+        """
         series = Window.partitionBy(*self.by)
         earlier = series.orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
         totals = (

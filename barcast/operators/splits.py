@@ -74,7 +74,10 @@ def split_in_order(
 
 
 def _keys_at_ends(df: DataFrame, segments: Segments, rule: Rule) -> list[str]:
-    """The keys of the rows that `rule` names. Only the segments that hold them are sorted."""
+    """The keys of the rows that `rule` names.
+
+    One count per segment, of at most `MAX_SEGMENTS`, tells which two segments need to be sorted.
+    """
     sizes = sorted(segments.place(df).groupBy(SEGMENT).count().collect())
     rows_before = [0, *accumulate(size for _, size in sizes)]
 

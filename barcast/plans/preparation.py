@@ -93,7 +93,7 @@ def prepare_features_price_order(
             F.col(names[0]).alias("target_close"),
             array_to_vector(double_array(names)).alias("scaled_features"),
         )
-        stored = workspace.write(SPLITS, vectors, partition_by=["split"])
+        stored = write_splits(vectors, workspace.path(SPLITS))
     summary = [{**splits.count_splits(stored), "n_features": len(names)}]
     schema = "n_train bigint, n_test bigint, n_features int"
     workspace.write_report("summary", summary, schema)

@@ -1,25 +1,34 @@
 """Training, validation and test rows, stored so that each split can be read alone."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barcast.operators.splits import SPLITS
 from barcast.sources.files import Location
 from barcast.sources.workspace import write_table
 
-_SCHEMA_FILE = "_schema.ddl"
+_SCHEMA_FILE = "_schema.json"
+
+# Stray split names share one folder. As folder names, they could be too long, too many, or differ
+# only by case on a file system that ignores it.
+_FOLDER, _STRAYS = "subset", "other"
 
 
 def write_splits(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at `path` with one folder per value of `split`, and read it back."""
-    stored = write_table(df, path, partition_by=["split"])
+    """Replace the table at `path`, with a folder for each split, and return it as read back."""
+    folder = F.when(F.col("split").isin(*SPLITS), F.col("split")).otherwise(_STRAYS)
+    stored = write_table(df.withColumn(_FOLDER, folder), path, partition_by=[_FOLDER])
     # Without rows there is no data file to take the schema from.
-    (Location(df.sparkSession, path) / _SCHEMA_FILE).write_bytes(stored.schema.toDDL().encode())
-    return stored
+    (Location(df.sparkSession, path) / _SCHEMA_FILE).write_bytes(stored.schema.json().encode())
+    return stored.drop(_FOLDER)
 
 
 def read_split(spark: SparkSession, path: str, *splits: str) -> DataFrame:
     """Load the named splits. Partition pruning leaves the files of the others unopened."""
-    schema = StructType.fromDDL((Location(spark, path) / _SCHEMA_FILE).read_bytes().decode())
+    schema = StructType.fromJson(json.loads((Location(spark, path) / _SCHEMA_FILE).read_bytes()))
+    folders = [split if split in SPLITS else _STRAYS for split in splits]
     stored = spark.read.schema(schema).parquet(path)
-    return stored.where(F.col("split").isin(*splits)).select(*schema.names)
+    return stored.where(F.col(_FOLDER).isin(folders) & F.col("split").isin(*splits)).drop(_FOLDER)

@@ -56,12 +56,14 @@ def test_a_plain_csv_file_becomes_the_input_of_other_jobs(spark, small_dir, tmp_
 
 
 def test_one_split_is_read_without_opening_the_others(spark, tmp_path):
-    made = [(1, "test"), (2, "Test"), (3, None), (4, "train")]
-    assert write_splits(spark.createDataFrame(made, ["id", "split"]), str(tmp_path)).count() == 4
+    names = ["test", "Test", None, "train", "", "é/" * 300]
+    rows = spark.createDataFrame(enumerate(names, start=1), ["id", "split"])
+    assert_same_rows(write_splits(rows, str(tmp_path)), rows)
     # This damage is made up for the test: reading the file would fail.
-    for path in (tmp_path / "split=train").glob("*.parquet"):
-        path.write_text("damaged on purpose")
+    (train_file,) = (tmp_path / "subset=train").glob("*.parquet")
+    train_file.write_text("damaged on purpose")
     assert read_split(spark, str(tmp_path), "test").collect() == [(1, "test")]
+    assert read_split(spark, str(tmp_path), "Test").collect() == [(2, "Test")]
 
 
 def test_missing_and_mistyped_columns_are_all_reported(spark, small_dir, tmp_path):
