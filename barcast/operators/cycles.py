@@ -12,6 +12,7 @@ import pickle
 from collections import deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from copy import deepcopy
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -95,28 +96,11 @@ def dominant_cycle(prices: np.ndarray) -> np.ndarray:
 def trendline(prices: np.ndarray, cycle: np.ndarray) -> np.ndarray:
     """The smoothed mean of the prices over one cycle. It is sound after `WARM_UP` bars."""
     totals = prices.copy()
-    for back in range(1, cycle.max()):
+    for back in range(1, min(cycle.max(), len(prices))):
         totals[back:] += np.where(back < cycle[back:], prices[:-back], 0.0)
     return _smooth(totals / cycle)
 
 
-class _Piece(NamedTuple):
-    """One segment of one series, whose `key` holds the values of `Series.piece`."""
-
-    key: tuple
-    rows: pa.Table
-    prices: np.ndarray
-    n_borrowed: int
-
-    def starting_tracker(self, corrections: Mapping[tuple, Tracker]) -> Tracker:
-        if self.key in corrections:
-            return deepcopy(corrections[self.key])
-        guess = Tracker()
-        if self.n_borrowed:
-            guess.follow(self.prices[: self.n_borrowed])
-        return guess
-
-
 def with_trendline(
     series: Series, rows: DataFrame, price: str, position: str, name: str
 ) -> DataFrame:
@@ -129,9 +113,8 @@ def with_trendline(
     corrections = _correct_guesses(series, price, position) if series.segments.cuts else {}
 
     def add_trend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in _pieces(batches, key, price, position):
-            cycle = piece.starting_tracker(corrections).follow(piece.prices, piece.n_borrowed)
-            yield from piece.rows.append_column(name, [trendline(piece.prices, cycle)]).to_batches()
+        for stretch in _stretches(batches, key, price, position, corrections):
+            yield stretch.rows.append_column(name, pa.array(stretch.line))
 
     schema = StructType([*rows.schema, StructField(name, DoubleType())])
     return rows.sortWithinPartitions(*key, *series.order_by).mapInArrow(add_trend, schema)
@@ -145,11 +128,9 @@ def _correct_guesses(series: Series, price: str, position: str) -> dict[tuple, T
     key, corrections, starts, ends = series.piece, {}, {}, {}
 
     def run_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in _pieces(batches, key, price, position):
-            start = piece.starting_tracker(corrections)
-            end = deepcopy(start)
-            end.follow(piece.prices, piece.n_borrowed)
-            yield pa.record_batch({"states": [pickle.dumps((piece.key, start, end))]})
+        stretches = _stretches(batches, key, price, position, corrections)
+        states = {each.piece: (each.start, each.tracker) for each in stretches if each.start}
+        yield pa.record_batch({"states": [pickle.dumps(states)]})
 
     numbered = series.rows.where(series.segments.is_cut).select(
         *key, BORROWED, price, F.row_number().over(series.window).alias(position)
@@ -158,8 +139,8 @@ def _correct_guesses(series: Series, price: str, position: str) -> dict[tuple, T
         while True:
             in_order = unchecked.sortWithinPartitions(*key, position)
             for (states,) in in_order.mapInArrow(run_through, "states binary").collect():
-                piece, start, end = pickle.loads(states)
-                starts[piece], ends[piece] = start, end
+                for piece, (start, end) in pickle.loads(states).items():
+                    starts[piece], ends[piece] = start, end
             handed_over = {(segment + 1, *by): end for (segment, *by), end in ends.items()}
             wrong = {
                 piece: state
@@ -172,24 +153,40 @@ def _correct_guesses(series: Series, price: str, position: str) -> dict[tuple, T
             unchecked = numbered.where(F.col(SEGMENT).isin([segment for segment, *_ in wrong]))
 
 
-def _pieces(
-    batches: Iterator[pa.RecordBatch], key: Sequence[str], price: str, position: str
-) -> Iterator[_Piece]:
-    """Regroup sorted batches into whole pieces."""
-
-    def whole(parts: list[pa.RecordBatch]) -> _Piece:
-        rows = pa.Table.from_batches(parts)
-        n_borrowed = int(rows[BORROWED].to_numpy().sum())
-        own_key = tuple(rows[name][0].as_py() for name in key)
-        return _Piece(own_key, rows, rows[price].to_numpy(), n_borrowed)
-
-    parts = []
-    for batch in batches:
-        taken = 0
-        for start in np.flatnonzero(batch[position].to_numpy() == 1):
-            if parts or start:
-                yield whole([*parts, batch[taken:start]])
-            parts, taken = [], start
-        parts.append(batch[taken:])
-    if parts:
-        yield whole(parts)
+class _Stretch(NamedTuple):
+    """Consecutive rows of one piece and their trend line.
+
+    `start` is the state before the piece's first own row, or `None` while its rows are borrowed.
+    """
+
+    piece: tuple
+    rows: pa.RecordBatch
+    line: np.ndarray
+    start: Tracker | None
+    tracker: Tracker
+
+
+def _stretches(
+    batches: Iterator[pa.RecordBatch],
+    key: Sequence[str],
+    price: str,
+    position: str,
+    corrections: Mapping[tuple, Tracker],
+) -> Iterator[_Stretch]:
+    """Follow the sorted pieces of a partition, holding no more than one batch at a time."""
+    for batch in filter(len, batches):
+        opens = batch[position].to_numpy() == 1
+        borrowed = batch[BORROWED].to_numpy(zero_copy_only=False)
+        edges = 1 + np.flatnonzero(opens[1:] | (borrowed[1:] != borrowed[:-1]))
+        for first, end in pairwise([0, *edges, len(batch)]):
+            rows = batch[first:end]
+            if opens[first]:
+                piece = tuple(rows[name][0].as_py() for name in key)
+                start, tracker, seen = None, Tracker(), np.empty(0)
+            if start is None and not borrowed[first]:
+                start = corrections.get(piece, tracker)
+                tracker = deepcopy(start)
+            prices = np.concatenate([seen, rows[price].to_numpy()])
+            line = trendline(prices, tracker.follow(prices, len(seen)))[len(seen) :]
+            seen = prices[-WARM_UP:]
+            yield _Stretch(piece, rows, line, start, tracker)
