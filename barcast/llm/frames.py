@@ -41,10 +41,9 @@ def unpack(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The columns that `pack` put aside, followed by `results`, which replace their namesakes."""
     replaced = {name.lower() for name in results}
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in replaced]
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in names),
-        *(column.alias(name) for name, column in results.items()),
-    )
+    # In a single projection, a result's lambda would see the unpacked columns before its own.
+    computed = rows.select("row", *(column.alias(name) for name, column in results.items()))
+    return computed.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
 def keep(df: DataFrame) -> DataFrame:
