@@ -161,7 +161,7 @@ def _find_pieces(texts: pa.Array, length: int) -> pa.Array:
     starts, stops, places, hashes = cuts[:-1][inside], cuts[1:][inside], places[runs], hashes[runs]
 
     is_echo = _echoes(raw.values, starts, stops, hashes, length)
-    heads = np.flatnonzero(~(is_echo & np.roll(is_echo, 1)))
+    heads = np.flatnonzero(~(is_echo & np.roll(is_echo, 1)) | text.is_among(starts, raw.offsets))
     starts, stops = starts[heads], stops[np.r_[heads, len(stops)][1:] - 1]
     origins = raw.offsets[raw.row_of(starts)]
     pieces = text.as_structs(
