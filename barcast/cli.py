@@ -8,7 +8,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 
-from barcast.jobs import JOBS
+from barcast.jobs import COMMANDS
 from barcast.ml.epochs import Settings
 from barcast.session import build_session
 from barcast.sources.workspace import Workspace
@@ -17,7 +17,7 @@ from barcast.sources.workspace import Workspace
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     name, data_dir, output = (options.pop(key) for key in ("job", "input", "output"))
-    parameters = inspect.signature(JOBS[name]).parameters
+    parameters = inspect.signature(COMMANDS[name]).parameters
     if "output" in parameters:
         options["output"] = output
     if "settings" in parameters:
@@ -25,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["settings"] = replace(parameters["settings"].default, **chosen)
 
     spark = build_session(f"barcast {name}")
-    result = JOBS[name](spark, data_dir, **options)
+    result = COMMANDS[name](spark, data_dir, **options)
     if "output" not in parameters:
         result = Workspace(spark, output).write("result", result)
     result.show()
@@ -34,11 +34,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barcast", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--input", required=True, help="folder that holds <table>.parquet")
+        command.add_argument("--input", required=True, help="folder to read from")
         command.add_argument("--output", required=True, help="folder to write to")
         _add_job_options(command, job)
     return parser

@@ -35,6 +35,8 @@ INDICATORS = MEASURES[4:]
 
 TARGET = "close"
 BAR_KEY = ("symbol", "date")
+# The columns of a bar that are not measures.
+BAR_FACTS = ("bar_id", *BAR_KEY, "volume", "received_at")
 TIME_ORDER = ("date", "symbol")
 BAR_SECONDS = 300
 

@@ -36,6 +36,11 @@ def finite_or_null(name: str) -> Column:
     return F.expr(f"if({finite_test(quoted(name))}, {quoted(name)}, NULL)")
 
 
+def zero_within(value: Column, noise: float) -> Column:
+    """The value, or exactly 0 where it differs from 0 by no more than rounding noise."""
+    return F.when(F.abs(value) <= noise, 0.0).otherwise(value)
+
+
 def is_finite_array(name: str, width: int) -> Column:
     """True when the array has exactly `width` elements and all are finite, otherwise false."""
     each = f"forall({quoted(name)}, x -> {finite_test('x')})"

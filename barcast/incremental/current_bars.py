@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from barcast.columns import BAR_KEY
-from barcast.incremental.store import Store, Table, Write, upsert
-from barcast.operators.bars import current_bars
+from barcast.incremental.store import RevisedStore, Table, Write, upsert
+from barcast.operators.bars import current_bars, dated
 from barcast.runtime import run_together
 from barcast.sources.tables import SCHEMAS
 
@@ -12,11 +12,19 @@ BARS = Table("bars", SCHEMAS["bars"], upsert(BAR_KEY, "bar_id"))
 UNDATED = Table("undated", SCHEMAS["bars"], upsert(["bar_id"]))
 
 
-class CurrentBars(Store):
+class CurrentBars(RevisedStore):
     """The highest `bar_id` of a key wins, so loads may be replayed or come in any order."""
 
     tables = (BARS, UNDATED)
 
+    def unseen(self, load: DataFrame) -> DataFrame:
+        bars, undated = run_together(
+            self.spark,
+            lambda: self.newer_than(BARS, dated(load), BAR_KEY, "bar_id"),
+            lambda: self.newer_than(UNDATED, load.where("date IS NULL"), ["bar_id"], "bar_id"),
+        )
+        return bars.unionByName(undated)
+
     def update(self, load: DataFrame, write: Write) -> None:
         run_together(
             self.spark,

@@ -5,12 +5,12 @@ finds the neighbours of the days that a load touches, however far away they are,
 days are read and lagged again.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.columns import PRICE_LAGS, PRICES, TARGET, doubles
+from barcast.columns import BAR_KEY, PRICE_LAGS, PRICES, TARGET, doubles
 from barcast.functions.numeric import all_finite
-from barcast.incremental.store import Store, Table, Write, upsert
+from barcast.incremental.store import Merge, RevisedStore, Table, Write, upsert
 from barcast.operators.bars import dated, time_pairs
 from barcast.operators.joins import join_lookup
 from barcast.operators.lags import lag_columns
@@ -20,6 +20,7 @@ from barcast.sources.workspace import staged
 _VALUES = (TARGET, *PRICE_LAGS)
 _DAY_KEY = ("symbol", "day")
 _PAIR_KEY = (*_DAY_KEY, "date")
+_MAX_LISTED = 1000
 
 
 def _merge_days(days: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ PAIRS = Table(
 )
 
 
-class LaggedTable(Store):
+class LaggedTable(RevisedStore):
     """Each commit holds the pairs that it inserts, updates or deletes."""
 
     tables = (BARS, DAYS, PAIRS)
@@ -57,25 +58,32 @@ class LaggedTable(Store):
         """What the newest load changed. A deleted pair has null values."""
         return self.read_last(PAIRS).drop("day")
 
+    def unseen(self, load: DataFrame) -> DataFrame:
+        return self.newer_than(BARS, dated(load), BAR_KEY, "bar_id")
+
     def update(self, load: DataFrame, write: Write) -> None:
         load = _with_day(dated(load))
         ends = load.selectExpr(*_DAY_KEY, "date AS first_date", "date AS last_date")
         arrived, touched = run_together(
             self.spark,
-            lambda: write(BARS, load.sortWithinPartitions("day")),
+            lambda: write(BARS, load.sortWithinPartitions(*_DAY_KEY)),
             lambda: write(DAYS, _merge_days(ends)),
         )
         if not self.n_commits:
             inserts = _with_day(time_pairs(arrived)).withColumn("change_kind", F.lit("insert"))
-            write(PAIRS, inserts.sortWithinPartitions("day"))
+            write(PAIRS, inserts.sortWithinPartitions(*_DAY_KEY))
             return
         with staged(self._days_near(touched)) as nearby:
-            write(PAIRS, self._changes(arrived, nearby).sortWithinPartitions("day"))
+            write(PAIRS, self._changes(arrived, nearby).sortWithinPartitions(*_DAY_KEY))
 
     def _changes(self, arrived: DataFrame, nearby: DataFrame) -> DataFrame:
         """Pair the arrived bars and their successors anew, and compare with the stored pairs."""
-        on_days = F.col("day").isin([day for (day,) in nearby.select("day").distinct().collect()])
-        stored = self.read_unmerged(BARS).where(on_days)
+        may_be_near = _among(nearby, "symbol") & _among(nearby, "day")
+
+        def on_nearby_days(pairs: DataFrame) -> DataFrame:
+            return join_lookup(pairs.where(may_be_near), nearby, _DAY_KEY, "date", "left_semi")
+
+        stored = self.read_unmerged(BARS).where(may_be_near)
         neighbours = join_lookup(stored, nearby, _DAY_KEY, "bar_id").where(
             "touched OR follows AND date = first_date OR precedes AND date = last_date"
         )
@@ -88,7 +96,7 @@ class LaggedTable(Store):
         new = paired.where("is_new OR lag_is_new").select(
             *_PAIR_KEY, F.when(all_finite(*_VALUES), values).alias("new")
         )
-        old = self._live_pairs().where(on_days).select(*_PAIR_KEY, values.alias("old"))
+        old = self._live_pairs(on_nearby_days).select(*_PAIR_KEY, values.alias("old"))
         kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
         return (
             new.join(old, list(_PAIR_KEY), "left")
@@ -96,14 +104,15 @@ class LaggedTable(Store):
             .select(*_PAIR_KEY, kind.alias("change_kind"), "new.*")
         )
 
-    def _live_pairs(self) -> DataFrame:
-        return self.read(PAIRS).where("change_kind != 'delete'")
+    def _live_pairs(self, only: Merge | None = None) -> DataFrame:
+        return self.read(PAIRS, only).where("change_kind != 'delete'")
 
     def _days_near(self, touched: DataFrame) -> DataFrame:
         """The touched days, and the trading day of their symbol that precedes or follows each."""
         calendar = Window.partitionBy("symbol").orderBy("day")
+        symbols = touched.select("symbol").distinct()
         return (
-            self.read_unmerged(DAYS)
+            join_lookup(self.read_unmerged(DAYS), symbols, ["symbol"], "day", "left_semi")
             .withColumn("touched", F.lit(False))
             .unionByName(touched.withColumn("touched", F.lit(True)))
             .groupBy(*_DAY_KEY)
@@ -122,5 +131,11 @@ class LaggedTable(Store):
         )
 
 
+def _among(rows: DataFrame, column: str) -> Column:
+    """A test for the column's values in `rows` that lets scans skip files, if they are few."""
+    values = [value for (value,) in rows.select(column).distinct().take(_MAX_LISTED + 1)]
+    return F.col(column).isin(values) if len(values) <= _MAX_LISTED else F.lit(True)
+
+
 def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", F.to_date("date"))

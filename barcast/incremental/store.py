@@ -11,11 +11,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast.operators.revisions import latest
 from barcast.sources.files import Location
-from barcast.sources.workspace import write_table
+from barcast.sources.workspace import staged, write_table
 
 COMMITS = "commits"
 
@@ -67,9 +68,9 @@ class Store(ABC):
             return None
         return (self._markers / _numbered(self.n_commits - 1)).read_bytes().decode()
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of the newest commit."""
-        return self._merged(table, self._spans(table))
+    def read(self, table: Table, only: Merge | None = None) -> DataFrame:
+        """The table as of the newest commit. `only` picks whole keys before they are merged."""
+        return self._merged(table, self._spans(table), only)
 
     def read_unmerged(self, table: Table) -> DataFrame:
         """The table with its superseded rows, for readers that settle them in their own shuffle."""
@@ -135,11 +136,39 @@ class Store(ABC):
             reader = reader.option("basePath", (self.root / table.name).path)
         return reader.parquet(*(self._folder(table, span) for span in spans))
 
-    def _merged(self, table: Table, spans: Sequence[range]) -> DataFrame:
+    def _merged(self, table: Table, spans: Sequence[range], only: Merge | None = None) -> DataFrame:
         rows = self._scan(table, spans)
+        rows = only(rows) if only else rows
         return (table.merge(rows) if table.merge else rows).selectExpr(*table.columns)
 
 
+class RevisedStore(Store):
+    """A store of deliveries with rising ids. A load that brings nothing new leaves no commit."""
+
+    @abstractmethod
+    def unseen(self, load: DataFrame) -> DataFrame:
+        """The rows of a load that would change the store."""
+
+    def commit(self, load: DataFrame, label: str = "") -> None:
+        if not self.n_commits:
+            super().commit(load, label)
+            return
+        with staged(self.unseen(load)) as news:
+            if not news.isEmpty():
+                super().commit(news, label)
+
+    def newer_than(self, table: Table, rows: DataFrame, keys: Sequence[str], id_: str) -> DataFrame:
+        """The last delivery of each key, unless `table` has one with the same or a higher id.
+
+        Only files with ids from the least of `rows` on are read: for a fresh load, next to none.
+        """
+        least = rows.select(F.min(id_)).first()[0]
+        rivals = self.read_unmerged(table).where(F.col(id_) >= least)
+        known = rivals.groupBy(*keys).agg(F.max(id_).alias("_known"))
+        compared = latest(rows, keys, id_).join(known, list(keys), "left")
+        return compared.where(f"_known IS NULL OR _known < {id_}").select(rows.columns)
+
+
 def _numbered(commit: int) -> str:
     return f"{commit:010d}"
 

@@ -48,3 +48,6 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
+
+# The command line also offers the steps whose input is the output of an earlier command.
+COMMANDS = JOBS | {"train_on_csv": training.train_on_csv, "evaluate_run": evaluation.evaluate_run}

@@ -82,9 +82,9 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
         names = F.array(*(F.struct(F.lit(name).cast("string").alias("name")) for name in weights))
         place = F.array_position(names, F.struct(F.col("source.name").cast("string").alias("name")))
         return sources.withColumn("weight", F.lit([0.0, *values])[place.cast("int")])
-    numbered = Series(sources.select("*", "source.*"), ["unnamed", "name"]).numbered()
+    numbered = Series(frames.pack(sources, "source.*"), ["unnamed", "name"]).numbered()
     weight = F.lit(values)[((F.col("row_no") - 1) % len(values)).cast("int")]
-    return numbered.select(*sources.columns, weight.alias("weight"))
+    return frames.unpack(numbered, {"weight": weight})
 
 
 def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:

@@ -6,14 +6,16 @@
 3. Where a bucket still holds several components, the members outside its largest are tested against
    the rest, in tiles. So no bucket is capped, and no link that could join two groups is skipped.
 
-Pairs are confirmed in tiles as well. Neighbours share a *block*, and a text is sent once to each
-pair of blocks that needs it rather than once for each pair of documents.
+Pairs are never listed. Neighbours share a *block*, and the screen only says which documents of two
+blocks must meet. Each is sent once to that *meeting*, where a pair is confirmed only as long as it
+would join two components.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +23,10 @@ from pyspark.sql import functions as F
 from barcast.llm import frames, text
 from barcast.llm.components import connect
 from barcast.llm.frames import KEY, NO_ID, Stage, join_groups
-from barcast.llm.odd_sketch import SKETCH, Likeness
+from barcast.llm.odd_sketch import SKETCH, Likeness, Sketches
 
-_BLOCK_SHINGLES = 2**16
-_LINKS = pa.schema({"high": pa.int64(), "low": pa.int64()})
+_BLOCK_SHINGLES, _BLOCK_ROWS = 2**16, 128
+_MEETINGS = pa.schema({"meeting": pa.int64(), "ids": pa.list_(pa.int64())})
 
 
 def near_duplicates(
@@ -70,8 +72,10 @@ def _verdicts(docs: DataFrame, likeness: Likeness, tile_rows: int) -> DataFrame:
         members = stage(_shared_buckets(classes, stage))
         nodes = stage(_nodes(members, classes, docs))
 
-        stars = connect(_confirmed(_pairs_with_first(members, nodes), nodes, likeness), stage)
-        others = _confirmed(_pairs_across(members, nodes, stars, tile_rows, stage), nodes, likeness)
+        alone = nodes.withColumn("label", F.col("id"))
+        stars = connect(_confirmed(_meet_first(members, nodes, likeness), alone, likeness), stage)
+        tiles = _tiles(_labelled(members, stars), nodes, tile_rows, stage)
+        others = _confirmed(_meet_in_tiles(tiles, likeness), _labelled(nodes, stars), likeness)
         firsts = classes.select("digest", "n_rows", F.col("id").alias("low"))
         copies = join_groups(linkable, firsts, ["digest"], ["id"]).where("id > low")
         links = stars.union(others).union(copies.select("id", "low"))
@@ -103,8 +107,11 @@ def _nodes(members: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
         F.max(F.struct("n_rows", "first")).alias("home"),
         F.max(F.expr("if(id = first, n_rows, 0)")).alias("n_rows"),
     )
-    n_blocks = F.ceil(F.col("home.n_rows") * F.col("n_shingles") / _BLOCK_SHINGLES)
-    block = F.xxhash64("home.first", F.pmod(F.xxhash64("id"), n_blocks)).alias("block")
+    share = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_ROWS))
+    n_blocks = F.ceil(F.col("home.n_rows") * share)
+    part = F.pmod(F.xxhash64("id"), n_blocks)
+    # Blocks are numbered below 2**62, so that the sum of two can name their meeting.
+    block = F.shiftrightunsigned(F.xxhash64("home.first", part), 2).alias("block")
     sketches = classes.groupBy("id").agg(F.min(F.struct("tag", "n_shingles", "odd")).alias("least"))
     nodes = homes.join(sketches.select("id", "least.*"), "id").select(
         *KEY, "n_rows", F.struct("id", block, "n_shingles", "odd").alias("node")
@@ -112,94 +119,111 @@ def _nodes(members: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
     return docs.select(*frames.key_columns(), "text").join(nodes, KEY).dropDuplicates(["id"])
 
 
-def _pairs_with_first(members: DataFrame, nodes: DataFrame) -> DataFrame:
+def _labelled(rows: DataFrame, stars: DataFrame) -> DataFrame:
+    """Add `label`, the least id that each row is known to be connected with."""
+    joined = rows.join(stars.toDF("id", "label"), "id", "left")
+    return joined.withColumn("label", F.coalesce("label", "id"))
+
+
+def _meet_first(members: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """The `meeting` of each `id` with the first of its buckets, if their sketches are close."""
     followers = members.where("id != first").select("id", "first").distinct()
     followers = followers.join(nodes.select("id", F.col("node").alias("a")), "id")
     firsts = nodes.selectExpr("id AS first", "n_rows", "node AS b")
-    return join_groups(followers, firsts, ["first"], ["id"])
+    return (
+        join_groups(followers, firsts, ["first"], ["id"])
+        .where(likeness.may_hold(F.col("a"), F.col("b")))
+        .selectExpr("a.block + b.block AS meeting", "explode(array(id, first)) AS id")
+    )
 
 
-def _pairs_across(
-    members: DataFrame, nodes: DataFrame, stars: DataFrame, tile_rows: int, stage: Stage
-) -> DataFrame:
-    """The untested pairs that share a bucket but not yet a component."""
-    labelled = stage(
-        members.where("id != first AND n_rows > 2")
-        .join(stars.toDF("id", "label"), "id", "left")
-        .selectExpr("bucket", "id", "coalesce(label, id) AS label")
-    )
+def _tiles(members: DataFrame, nodes: DataFrame, tile_rows: int, stage: Stage) -> DataFrame:
+    """Tiles that set those `outside` the `main` component of a bucket against all its members."""
+    followers = stage(members.where("id != first AND n_rows > 2").select("bucket", "id", "label"))
     mixed = stage(
-        labelled.groupBy("bucket", "label")
+        followers.groupBy("bucket", "label")
         .count()
         .groupBy("bucket")
-        .agg(F.sum("count").alias("n_rows"), F.max(F.struct("count", "label")).alias("main"))
-        .where("n_rows > main.count")
+        .agg(F.sum("count").alias("n_rows"), F.max(F.struct("count", "label")).alias("largest"))
+        .selectExpr("bucket", "n_rows", "n_rows - largest.count AS n_out", "largest.label AS main")
+        .where("n_out > 0")
     )
-    in_mixed = join_groups(labelled, mixed, ["bucket"], ["id"])
-    rows = stage(in_mixed.join(nodes.select("id", "node"), "id"))
 
-    def one_of(n_rows: Column) -> Column:
-        return F.pmod(F.xxhash64("id"), F.ceil(n_rows / tile_rows))
+    def tile(row: Column, column: Column, outside: bool) -> Column:
+        name = F.xxhash64("bucket", row, column)
+        return F.struct(name.alias("tile"), F.lit(outside).alias("outside"))
 
-    def each_of(n_rows: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(n_rows / tile_rows) - 1))
-
-    n_outside, n_all = F.expr("n_rows - main.count"), F.col("n_rows")
-    outsiders = rows.where("label != main.label").select(
-        "bucket", one_of(n_outside), each_of(n_all), "node", "label"
-    )
-    # A null label stands for the largest component, which every outsider meets.
-    everyone = rows.select(
-        "bucket", each_of(n_outside), one_of(n_all), "node", F.nullif("label", "main.label")
-    )
-    tile = ["bucket", "tile_row", "tile_column"]
+    height, width = (F.ceil(F.col(n) / tile_rows).cast("int") for n in ("n_out", "n_rows"))
+    row, column = F.pmod(F.hash("id"), height), F.pmod(F.hash("id"), width)
+    down = F.transform(F.sequence(F.lit(0), height - 1), lambda each: tile(each, column, False))
+    across = F.transform(F.sequence(F.lit(0), width - 1), lambda each: tile(row, each, True))
+    places = F.when(F.col("label") == F.col("main"), down).otherwise(F.concat(down, across))
     return (
-        outsiders.toDF(*tile, "a", "a_label")
-        .join(everyone.toDF(*tile, "b", "b_label"), tile)
-        .where("b_label IS NULL OR b_label < a_label")
+        join_groups(followers, mixed, ["bucket"], ["id"])
+        .join(nodes.select("node.*"), "id")
+        .select("id", "block", "n_shingles", "odd", "label", "main", F.inline(places))
     )
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links that connect the same nodes as the pairs `a`, `b` that are truly alike."""
-    tile = F.xxhash64(F.least("a.block", "b.block"), F.greatest("a.block", "b.block"))
+def _meet_in_tiles(tiles: DataFrame, likeness: Likeness) -> DataFrame:
+    """The `meeting` of each `id` whose sketch is close to that of another component's member."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, offsets in frames.whole_groups(batches, "tile"):
+            names = ("id", "block", "label", "main", "outside")
+            ids, blocks, labels, mains, outside = (np.asarray(rows[name]) for name in names)
+            sketches, guests = Sketches.of(rows), defaultdict(set)
+            for start, stop in pairwise(offsets):
+                members = start + np.flatnonzero(~outside[start:stop])
+                for one in start + np.flatnonzero(outside[start:stop]):
+                    is_due = (labels[members] < labels[one]) | (labels[members] == mains[one])
+                    near = sketches.nearest_first(one, members[is_due], likeness)
+                    for block in set(blocks[near]):
+                        own = near[blocks[near] == block]
+                        guests[block + blocks[one]].update([ids[one], *ids[own].tolist()])
+            yield pa.record_batch([list(guests), list(map(list, guests.values()))], _MEETINGS)
+
     return (
-        pairs.where(likeness.may_hold(F.col("a"), F.col("b")))
-        .select(tile.alias("tile"), F.expr("stack(2, a.id, b.id, b.id, NULL) AS (id, partner)"))
-        .groupBy("tile", "id")
-        .agg(F.collect_set("partner").alias("partners"))
-        .join(nodes.select("id", "text"), "id")
-        .repartition("tile")
+        tiles.repartition("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(partial(_confirm_tiles, likeness=likeness), "high bigint, low bigint")
+        .mapInArrow(screen, "meeting bigint, ids array<bigint>")
+        .select("meeting", F.explode("ids").alias("id"))
+    )
+
+
+def _confirmed(guests: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links between the `label`s of the nodes that meet and are truly alike."""
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, offsets in frames.whole_groups(batches, "meeting"):
+            parts = (rows["text"][part] for part in text.slices(rows["text"], 2**20))
+            sets = chain.from_iterable(map(likeness.shingle_sets, parts))
+            merged = [
+                _merged_labels(rows[start:stop], list(islice(sets, stop - start)), likeness)
+                for start, stop in pairwise(offsets.tolist())
+            ]
+            high, low = rows["label"].to_numpy(), np.concatenate(merged)
+            yield pa.record_batch({"high": high[low < high], "low": low[low < high]})
+
+    return (
+        guests.distinct()
+        .join(nodes.select("node.*", "label", "text"), "id")
+        .repartition("meeting")
+        .sortWithinPartitions("meeting")
+        .mapInArrow(confirm, "high bigint, low bigint")
     )
 
 
-def _confirm_tiles(
-    batches: Iterator[pa.RecordBatch], likeness: Likeness
-) -> Iterator[pa.RecordBatch]:
-    for rows, tiles in frames.whole_groups(batches, "tile"):
-        parts = (rows["text"][part] for part in text.slices(rows["text"], 2**20))
-        sets = chain.from_iterable(map(likeness.shingle_sets, parts))
-        links = []
-        for start, stop in pairwise(tiles):
-            ids, partners = (rows[name][start:stop].to_pylist() for name in ("id", "partners"))
-            links += _spanning_links({id_: next(sets) for id_ in ids}, partners, likeness)
-        yield pa.RecordBatch.from_pylist(links, _LINKS)
-
-
-def _spanning_links(sets: dict, partners: list[list[int]], likeness: Likeness) -> list[dict]:
-    """Union-find within one tile. A pair that is already connected needs no test."""
-    parents = {node: node for node in sets}
-
-    def root(node: int) -> int:
-        while parents[node] != node:
-            parents[node] = node = parents[parents[node]]
-        return node
-
-    for node, others in zip(sets, partners, strict=True):
-        for other in others:
-            roots = root(node), root(other)
-            if roots[0] != roots[1] and likeness.holds(sets[node], sets[other]):
-                parents[max(roots)] = min(roots)
-    return [{"high": node, "low": root(node)} for node in sets if root(node) != node]
+def _merged_labels(
+    guests: pa.RecordBatch, sets: list[np.ndarray], likeness: Likeness
+) -> np.ndarray:
+    """The labels after one meeting. If it is one of two blocks, only pairs across them count."""
+    labels, blocks = guests["label"].to_numpy().copy(), guests["block"].to_numpy()
+    sketches, is_within = Sketches.of(guests), (blocks == blocks[0]).all()
+    for one in range(1, len(guests)):
+        is_due = (labels[:one] != labels[one]) & (is_within | (blocks[:one] != blocks[one]))
+        for other in sketches.nearest_first(one, np.flatnonzero(is_due), likeness):
+            low, high = sorted((labels[one], labels[other]))
+            if low != high and likeness.holds(sets[one], sets[other]):
+                labels[labels == high] = low
+    return labels

@@ -8,6 +8,8 @@ sharpest for the very similar pairs that matter here, at two bits per sample.
 import hashlib
 import math
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +56,7 @@ class Likeness:
                 return bands, rows
         raise ValueError(f"{SAMPLES} samples cannot keep a miss rate of {self.miss_rate}")
 
-    @property
+    @cached_property
     def max_odd_bits(self) -> float:
         """The most bits in which the odd sketches of near duplicates plausibly differ."""
         similarity = self.percent / 100
@@ -100,6 +102,26 @@ class Likeness:
         )
 
 
+class Sketches(NamedTuple):
+    """The set sizes and odd sketches of some rows, inside a task."""
+
+    sizes: np.ndarray
+    bitmaps: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> "Sketches":
+        words = rows["odd"].flatten().to_numpy().view(np.uint64)
+        return cls(rows["n_shingles"].to_numpy(), words.reshape(len(rows), -1))
+
+    def nearest_first(self, one: int, others: np.ndarray, likeness: Likeness) -> np.ndarray:
+        """Those of the rows `others` for which `Likeness.may_hold` with row `one`."""
+        size, sizes = self.sizes[one], self.sizes[others]
+        others = others[100 * np.minimum(size, sizes) >= likeness.percent * np.maximum(size, sizes)]
+        n_bits = np.bitwise_count(self.bitmaps[others] ^ self.bitmaps[one]).sum(axis=1)
+        is_close = n_bits <= likeness.max_odd_bits
+        return others[is_close][np.argsort(n_bits[is_close])]
+
+
 def odd_bits(left: Column, right: Column) -> Column:
     """The population count of the XOR of two odd sketches."""
     return sum(F.bit_count(left[word].bitwiseXOR(right[word])) for word in range(BITS // 64))

@@ -1,10 +1,14 @@
 """Stored networks with their scalers.
 
-A model folder holds the tables `model_layers` and `scaler_ranges`, just as an input folder does.
-Whatever a training job stores can therefore be handed to any scoring job.
+A save is a folder with the tables `model_layers` and `scaler_ranges`, just like an input folder.
+Every save to a path gets a new folder below it, and takes effect when a marker that names it is
+published. Readers thus see a whole save or the one before, and replaced saves stay loadable.
+Whatever a training job stores can be handed to any scoring job.
 """
 
+import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,6 +29,7 @@ from barcast.sources.workspace import write_table
 
 MAIN = "main"
 LAYERS, RANGES = "model_layers", "scaler_ranges"
+_MARKERS = "_saves"
 
 # A layer's numbers, and an allowance for its ranges and the objects that hold them.
 _LAYER_BYTES = "8L * (array_size(weights) + 1) * array_size(bias) + 8192"
@@ -94,11 +99,33 @@ def layer_rows(model_name: str, network: Network) -> pa.Table:
     )
 
 
+@contextmanager
+def new_save(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a folder for both tables. If the block succeeds, it becomes the current save."""
+    root, name = Location(spark, path), f"save-{uuid.uuid4().hex}"
+    yield (root / name).path
+    (root / _MARKERS).publish(f"{len((root / _MARKERS).names()):010d}", name.encode())
+
+
+def save_folder(spark: SparkSession, path: str, back: int = 0) -> str:
+    """The folder of the current save, or of the one `back` saves before it.
+
+    A path that was never saved to, such as an input folder, is its own save.
+    """
+    root = Location(spark, path)
+    markers = (root / _MARKERS).names()
+    if back >= len(markers):
+        return path
+    return (root / (root / _MARKERS / markers[-1 - back]).read_bytes().decode()).path
+
+
 def save_model(spark: SparkSession, model: Forecaster, path: str, name: str = MAIN) -> None:
     """Store one model in a folder of its own, replacing an earlier save."""
     ranges = ({"model_name": name, **fitted._asdict()} for fitted in model.scaler)
-    Location(spark, table_path(path, RANGES)).write_table(arrow_table(ranges, SCHEMAS[RANGES]))
-    Location(spark, table_path(path, LAYERS)).write_table(layer_rows(name, model.network))
+    tables = {RANGES: arrow_table(ranges, SCHEMAS[RANGES]), LAYERS: layer_rows(name, model.network)}
+    with new_save(spark, path) as folder:
+        for table, rows in tables.items():
+            Location(spark, table_path(folder, table)).write_table(rows)
 
 
 def load_model(spark: SparkSession, path: str, name: str = MAIN) -> Forecaster:
@@ -118,16 +145,19 @@ class Catalog:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, with_ranges: bool = True) -> "Catalog":
-        ranges = read_table(spark, path, RANGES) if with_ranges else None
-        return cls(read_table(spark, path, LAYERS), ranges)
+        folder = save_folder(spark, path)
+        ranges = read_table(spark, folder, RANGES) if with_ranges else None
+        return cls(read_table(spark, folder, LAYERS), ranges)
 
     def write(self, path: str) -> None:
         """Replace the models at `path`."""
-        run_together(
-            self.layers.sparkSession,
-            lambda: write_table(self.layers, table_path(path, LAYERS)),
-            lambda: write_table(self.ranges, table_path(path, RANGES)),
-        )
+        spark = self.layers.sparkSession
+        with new_save(spark, path) as folder:
+            run_together(
+                spark,
+                lambda: write_table(self.layers, table_path(folder, LAYERS)),
+                lambda: write_table(self.ranges, table_path(folder, RANGES)),
+            )
 
     @property
     def parts(self) -> DataFrame:

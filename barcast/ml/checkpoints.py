@@ -37,9 +37,9 @@ def resume(folder: Location, fresh: Run) -> Run:
         raise ValueError(f"{folder.path} holds a run with other settings: {record['settings']}")
     state = State(
         len(record["history"]),
-        fresh.best.with_parameters(stored["parameters"]),
+        fresh.state.network.with_parameters(stored["parameters"]),
         Adam(stored["sums"], record["steps"]),
     )
-    best = fresh.best.with_parameters(stored["best"])
+    best = fresh.latest.with_parameters(stored["best"])
     history = tuple(record["history"])
-    return Run(fresh.settings, state, best, history, attempt=history[-1]["attempt"] + 1)
+    return Run(fresh.settings, state, best, fresh.baseline, history[-1]["attempt"] + 1)

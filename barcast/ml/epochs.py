@@ -12,15 +12,18 @@ from typing import NamedTuple
 
 import numpy as np
 
+from barcast.ml.baseline import Baseline
 from barcast.ml.network import Adam, Network
-from barcast.ml.shards import Shard, Shards
+from barcast.ml.shards import LocalShards, Shard, Shards
+from barcast.operators.scaling import Scaler
 
 
 @dataclass(frozen=True)
 class Settings:
     """How to train. Without `epochs`, a network gets two epochs per input.
 
-    `workers` is the number of shards to aim for; large tables get a multiple of it.
+    The examples are dealt to `workers` shards that learn side by side, or to the least multiple of
+    that number which keeps a shard within `shard_rows`. Like the seed, both affect the weights.
     """
 
     hidden: tuple[int, ...] = (128, 256, 128)
@@ -29,6 +32,10 @@ class Settings:
     learning_rate: float = 0.001
     seed: int = 42
     workers: int = 8
+    shard_rows: int = 65_536
+
+    def count_shards(self, n_examples: int) -> int:
+        return self.workers * math.ceil(max(n_examples, 1) / (self.workers * self.shard_rows))
 
     @property
     def layout(self) -> str:
@@ -52,20 +59,30 @@ class Run:
     """A training run as of its last scored epoch.
 
     `best` is the network with the lowest validation RMSE, the earliest on ties. As long as no
-    epoch has a finite one, it is the latest network. `attempt` counts the starts of the run.
+    epoch has a finite one, it is the `latest`. Both take scaled inputs, whereas the network in
+    `state` takes their moves if there is a `baseline`. `attempt` counts the starts of the run.
     """
 
     settings: Settings
     state: State
     best: Network
+    baseline: Baseline | None = None
     history: tuple[dict, ...] = ()
     attempt: int = 1
 
     @classmethod
-    def start(cls, n_inputs: int, settings: Settings) -> "Run":
-        network = Network.untrained(n_inputs, settings.hidden, settings.seed)
+    def start(cls, n_inputs: int, settings: Settings, scaler: Scaler = ()) -> "Run":
+        """A run before its first epoch. If `scaler` is one of prices, it will learn moves."""
+        if baseline := Baseline.of(scaler, settings.hidden):
+            network = baseline.untrained(settings.hidden, settings.seed)
+        else:
+            network = Network.untrained(n_inputs, settings.hidden, settings.seed)
         settings = replace(settings, epochs=settings.epochs or 2 * n_inputs)
-        return cls(settings, State(0, network, Adam.fresh(network)), network)
+        return cls(settings, State(0, network, Adam.fresh(network)), network, baseline)
+
+    @property
+    def latest(self) -> Network:
+        return self.baseline.fold(self.state.network) if self.baseline else self.state.network
 
     @property
     def best_scores(self) -> dict:
@@ -79,7 +96,7 @@ class Run:
         scores = {"epoch": state.epoch, "attempt": self.attempt, **train}
         scores |= {f"val_{name}": value for name, value in val.items()}
         run = replace(self, state=state, history=(*self.history, scores))
-        return replace(run, best=state.network) if run.best_scores is scores else run
+        return replace(run, best=run.latest) if run.best_scores is scores else run
 
 
 def validation_error(scores: Mapping) -> float:
@@ -115,66 +132,76 @@ def learn_epoch(state: State, settings: Settings, shard: Shard) -> State:
 
 
 class _Outcome(NamedTuple):
-    """The shared network's errors on some shards, and the average of what they learned from it."""
+    """The shared network's errors on some shards, and what they learned from it.
+
+    `learned` times `weight` is the sum, weighted by training rows, of their parameters and Adam
+    sums; `steps` is that sum of their step counts. Sums are formed in double precision and rounded
+    once, so the average does not depend on how the shards were grouped into tasks.
+    """
 
     errors: np.ndarray
-    learned: State | None
+    learned: np.ndarray | float = 0.0
+    weight: int = 1
+    steps: int = 0
+
+    @property
+    def total(self) -> np.ndarray:
+        return self.learned * np.float64(self.weight)
 
     def merge(self, other: "_Outcome") -> "_Outcome":
-        errors = self.errors + other.errors
-        if self.learned is None:
-            return _Outcome(errors, None)
-        share = float(other.errors[0, 0] / max(errors[0, 0], 1))
-        epoch, network, optimizer = self.learned
-        _, other_network, other_optimizer = other.learned
+        total = self.total + other.total
+        return _Outcome(self.errors + other.errors, total, 1, self.steps + other.steps)
+
+    def following(self, state: State) -> State:
+        """The shared state of the next epoch."""
+        n_rows = int(self.errors[0, 0])
+        if not n_rows:
+            return state._replace(epoch=state.epoch + 1)
+        mean = (self.total / n_rows).astype(np.float32)
+        optimizer = Adam(mean[1:], -(-self.steps // n_rows))
+        return State(state.epoch + 1, state.network.with_parameters(mean[0]), optimizer)
 
-        def blend(mine, theirs):
-            return mine + (theirs - mine) * share
 
-        network = network.with_parameters(blend(network.parameters, other_network.parameters))
-        steps = math.ceil(blend(optimizer.steps, other_optimizer.steps))
-        optimizer = Adam(blend(optimizer.sums, other_optimizer.sums), steps)
-        return _Outcome(errors, State(epoch, network, optimizer))
+class _Task(NamedTuple):
+    state: State
+    settings: Settings
+    baseline: Baseline | None
 
 
-def _score_and_learn(task: tuple[State, Settings], shard: Shard) -> _Outcome:
-    state, settings = task
+def _score_and_learn(task: _Task, shard: Shard) -> _Outcome:
+    state, settings, baseline = task
+    if baseline:
+        shard = Shard(shard.number, baseline.moves(shard.train), baseline.moves(shard.val))
     errors = np.stack([error_sums(state.network, rows) for rows in (shard.train, shard.val)])
-    is_finished = state.epoch >= settings.epochs
-    return _Outcome(errors, None if is_finished else learn_epoch(state, settings, shard))
+    if state.epoch >= settings.epochs or not (n_rows := len(shard.train)):
+        return _Outcome(errors)
+    _, network, optimizer = learn_epoch(state, settings, shard)
+    learned = np.vstack([network.parameters, optimizer.sums])
+    return _Outcome(errors, learned, n_rows, optimizer.steps * n_rows)
 
 
 def train_epochs(
-    shards: Shards, runs: Mapping[str, Run], stop_after: int | None = None
+    shards: Shards | LocalShards, runs: Mapping[str, Run], stop_after: int | None = None
 ) -> Iterator[tuple[str, Run]]:
     """Advance all runs in step, and yield each one's name and progress after each of its epochs."""
     runs, tasks = dict(runs), {}
     for name, run in runs.items():
         last_epoch = min(run.settings.epochs, stop_after or run.settings.epochs)
         if run.state.epoch < last_epoch:
-            tasks[name] = (run.state, replace(run.settings, epochs=last_epoch))
+            tasks[name] = _Task(run.state, replace(run.settings, epochs=last_epoch), run.baseline)
 
     while tasks:
         outcomes = shards.reduce(tasks, _score_and_learn, _Outcome.merge)
         for name in list(tasks):
-            state, settings = task = tasks.pop(name)
+            state, settings, _ = task = tasks.pop(name)
             outcome = outcomes.get(name) or _score_and_learn(task, _no_rows(state.network))
-            if outcome.learned:
-                tasks[name] = (outcome.learned, settings)
+            if state.epoch < settings.epochs:
+                tasks[name] = task._replace(state=outcome.following(state))
             if state.epoch > runs[name].state.epoch:
                 runs[name] = runs[name].after(state, outcome.errors)
                 yield name, runs[name]
 
 
-def train_in_task(shard: Shard, settings: Settings) -> Run:
-    """Run all epochs on rows that one task holds. Only validation errors are recorded."""
-    run = Run.start(shard.train.shape[1] - 1, settings)
-    for _ in range(run.settings.epochs):
-        state = learn_epoch(run.state, settings, shard)
-        run = run.after(state, np.stack([np.zeros(3), error_sums(state.network, shard.val)]))
-    return run
-
-
 def _no_rows(network: Network) -> Shard:
     nothing = np.empty((0, network.widths[0] + 1))
     return Shard(0, nothing, nothing)

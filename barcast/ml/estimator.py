@@ -43,6 +43,7 @@ class DenseRegressor(
     batchSize = _param("batchSize", "rows per Adam step", TypeConverters.toInt)
     stepSize = _param("stepSize", "Adam's learning rate", TypeConverters.toFloat)
     workers = _param("workers", "shards that learn side by side", TypeConverters.toInt)
+    shardRows = _param("shardRows", "the most rows of a shard", TypeConverters.toInt)
     keepBest = _param("keepBest", "keep the best epoch, not the last", TypeConverters.toBoolean)
     scaleOnAll = _param("scaleOnAll", "fit the ranges on every split", TypeConverters.toBoolean)
 
@@ -61,6 +62,7 @@ class DenseRegressor(
             stepSize=settings.learning_rate,
             seed=settings.seed,
             workers=settings.workers,
+            shardRows=settings.shard_rows,
         )
         self._set(**params)
 
@@ -73,14 +75,16 @@ class DenseRegressor(
             learning_rate=value("stepSize"),
             seed=value("seed"),
             workers=value("workers"),
+            shard_rows=value("shardRows"),
         )
         columns = [self.getLabelCol(), *self.getInputCols()]
         seen = dataset if value("scaleOnAll") else dataset.where("split = 'train'")
         scaler = fit_minmax(seen, columns)
         label, *features = scaled(columns)
-        run = train_mlp(minmax_scale(dataset, scaler), label, features, value("keyCols"), settings)
+        rows = minmax_scale(dataset, scaler)
+        run = train_mlp(rows, label, features, value("keyCols"), settings, scaler=scaler)
         model = DenseRegressorModel(
-            Forecaster(run.best if value("keepBest") else run.state.network, scaler),
+            Forecaster(run.best if value("keepBest") else run.latest, scaler),
             training_history(dataset.sparkSession, run),
         )
         return self._copyValues(model)

@@ -1,27 +1,27 @@
 """One network for each series.
 
-A short series is trained from start to end by one task, with many series side by side. A long one
-is spread over shards like any large table. Its own length alone decides which, so no series
-influences another.
+A short series is trained from start to end by one task, with many series side by side, and the
+shards of a long one are spread over the cluster. Both ways use the same shards and the same
+averaging, so length decides only where the work runs.
 """
 
 from collections.abc import Mapping, Sequence
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from barcast import config
 from barcast.columns import scaled
 from barcast.functions.numeric import double_array
-from barcast.ml.catalog import LAYERS, RANGES, Catalog, layer_rows
-from barcast.ml.epochs import Run, Settings, train_epochs, train_in_task
-from barcast.ml.shards import Shard, Shards, as_examples
+from barcast.ml.catalog import LAYERS, RANGES, Catalog, layer_rows, new_save
+from barcast.ml.epochs import Run, Settings, train_epochs
+from barcast.ml.shards import LocalShards, Shards, as_examples
 from barcast.operators.joins import join_lookup
-from barcast.operators.scaling import group_ranges, scale_within
+from barcast.operators.scaling import as_scaler, group_ranges, scale_within
 from barcast.runtime import ship_package
-from barcast.sources.tables import SCHEMAS, table_path
+from barcast.sources.tables import SCHEMAS, arrow_table, table_path
 from barcast.sources.workspace import materialize, write_table
 
 # Long series that train in step. It bounds the networks that are broadcast in each epoch.
@@ -30,6 +30,8 @@ _SERIES_AT_ONCE = 16
 # Series differ widely in length, so they are dealt out to more tasks than a shuffle normally has.
 _TASKS_PER_PARTITION = 4
 
+_TRAINED = f"{SCHEMAS[LAYERS]}, best_epoch int"
+
 
 def train_each_series(
     df: DataFrame, series: str, time: str, columns: Sequence[str], settings: Settings, path: str
@@ -44,49 +46,58 @@ def train_each_series(
     ranges = materialize(group_ranges(df, columns, [series]))
     rows = scale_within(df, ranges, columns, [series], time)
     examples = as_examples(rows, F.col(series), [time], double_array(scaled(columns)))
-    sizes = examples.groupBy("model_name").count()
-    long_series = materialize(sizes.where(F.col("count") > config.group_rows(spark)))
-
-    def train_short(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
-        return _best_layers(key[0].as_py(), train_in_task(Shard.of(own), settings))
-
-    n_tasks = _TASKS_PER_PARTITION * config.shuffle_partitions(spark)
-    trained = (
-        join_lookup(examples, long_series, ["model_name"], "example_id", "left_anti")
-        .repartition(n_tasks, "model_name")
-        .groupBy("model_name")
-        .applyInArrow(train_short, f"{SCHEMAS[LAYERS]}, best_epoch int")
-    )
-    write_table(trained, table_path(path, LAYERS))
-    for group in batched(long_series.toLocalIterator(), _SERIES_AT_ONCE):
-        layers = _train_long(examples, dict(group), len(columns) - 1, settings)
-        spark.createDataFrame(layers).write.mode("append").parquet(table_path(path, LAYERS))
-
-    stored = spark.read.schema(trained.schema).parquet(table_path(path, LAYERS))
-    stored_ranges = write_table(_range_rows(ranges, series, columns), table_path(path, RANGES))
+    ranges = ranges.withColumnRenamed(series, "model_name")
+    sizes = examples.groupBy("model_name").count().where(F.col("count") > config.group_rows(spark))
+    long_series = materialize(sizes.join(ranges, "model_name"))
+    nothing = arrow_table([], _TRAINED)
+
+    def fresh_runs(described: Sequence[Mapping | Row]) -> dict[str, Run]:
+        scalers = {d["model_name"]: as_scaler(columns, d["lows"], d["highs"]) for d in described}
+        return {name: Run.start(len(columns) - 1, settings, own) for name, own in scalers.items()}
+
+    def train_short(own: pa.Table, own_ranges: pa.Table) -> pa.Table:
+        if not len(own):
+            return nothing
+        shards = LocalShards(own, settings.count_shards(len(own)))
+        return _best_layers(shards, fresh_runs(own_ranges.to_pylist()))
+
+    def by_series(table: DataFrame) -> GroupedData:
+        n_tasks = _TASKS_PER_PARTITION * config.shuffle_partitions(spark)
+        return table.repartition(n_tasks, "model_name").groupBy("model_name")
+
+    long_names = long_series.select("model_name")
+    short = join_lookup(examples, long_names, ["model_name"], "example_id", "left_anti")
+    trained = by_series(short).cogroup(by_series(ranges)).applyInArrow(train_short, _TRAINED)
+    with new_save(spark, path) as folder:
+        layers_path = table_path(folder, LAYERS)
+        write_table(trained, layers_path)
+        for group in batched(long_series.toLocalIterator(), _SERIES_AT_ONCE):
+            counts = {each["model_name"]: settings.count_shards(each["count"]) for each in group}
+            with Shards(examples, counts) as shards:
+                layers = _best_layers(shards, fresh_runs(group))
+            spark.createDataFrame(layers).write.mode("append").parquet(layers_path)
+        stored_ranges = write_table(_range_rows(ranges, columns), table_path(folder, RANGES))
+
+    stored = spark.read.schema(_TRAINED).parquet(layers_path)
     best_epochs = stored.where("layer = 1").select("model_name", "best_epoch")
     return Catalog(stored.drop("best_epoch"), stored_ranges), best_epochs
 
 
-def _train_long(
-    examples: DataFrame, n_rows: Mapping[str, int], n_inputs: int, settings: Settings
-) -> pa.Table:
-    with Shards(examples, n_rows, settings.workers) as shards:
-        runs = dict(train_epochs(shards, dict.fromkeys(n_rows, Run.start(n_inputs, settings))))
-    return pa.concat_tables(_best_layers(name, run) for name, run in runs.items())
-
-
-def _best_layers(name: str, run: Run) -> pa.Table:
-    layers = layer_rows(name, run.best)
-    epoch = pa.scalar(run.best_scores["epoch"], pa.int32())
-    return layers.append_column("best_epoch", pa.repeat(epoch, len(layers)))
+def _best_layers(shards: Shards | LocalShards, fresh: Mapping[str, Run]) -> pa.Table:
+    """Take the runs through all their epochs, and give the layers of each one's best."""
+    tables = []
+    for name, run in dict(train_epochs(shards, fresh)).items():
+        layers = layer_rows(name, run.best)
+        epoch = pa.scalar(run.best_scores["epoch"], pa.int32())
+        tables.append(layers.append_column("best_epoch", pa.repeat(epoch, len(layers))))
+    return pa.concat_tables(tables)
 
 
-def _range_rows(ranges: DataFrame, series: str, columns: Sequence[str]) -> DataFrame:
+def _range_rows(ranges: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`group_ranges` as rows of the table `scaler_ranges`."""
-    ends = ranges.select(series, F.posexplode(F.arrays_zip("lows", "highs")).alias("pos", "ends"))
-    return ends.select(
-        F.col(series).alias("model_name"),
+    ends = F.posexplode(F.arrays_zip("lows", "highs")).alias("pos", "ends")
+    return ranges.select("model_name", ends).select(
+        "model_name",
         "pos",
         F.get(F.lit(list(columns)), "pos").alias("feature"),
         F.col("ends.lows").alias("min_value"),

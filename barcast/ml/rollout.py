@@ -4,69 +4,108 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_SECONDS, PRICE_LAGS, PRICES
 from barcast.functions.numeric import all_finite, double_array
 from barcast.ml.catalog import Forecaster
 from barcast.operators import cycles, indicators
+from barcast.operators.bars import dated
 from barcast.operators.reduction import as_arrays, as_matrix
 from barcast.operators.selection import tail
+from barcast.operators.series import Series
 from barcast.runtime import ship_package
 
-# Closes kept per series: enough for the longest average, and for the cycle estimate to settle.
-_HISTORY = 2 * (cycles.WARM_UP + 1)
+# The closes before a bar that its windowed indicators can reach.
+_REACH = max(
+    *indicators.SMA_PERIODS,
+    *indicators.TRIMA_PERIODS,
+    *indicators.KAMA_PERIODS,
+    indicators.BAND_PERIOD,
+    cycles.LONGEST_CYCLE,
+)
 
 
-def forecast_ahead(current_bars: DataFrame, model: Forecaster, steps: int) -> DataFrame:
-    """`steps` forecasts per symbol, from its latest bar whose prices are all finite (`as_of`).
+def forecast_ahead(bars: DataFrame, model: Forecaster, steps: int) -> DataFrame:
+    """`steps` forecasts for every symbol among the deliveries, from its latest bar (`as_of`).
 
-    `date` counts on in five-minute steps, without regard to trading hours.
+    Indicators move on over all of the symbol's finite closes, and the cycle is that of its whole
+    history. A forecast is null if the latest bar is incomplete, or if an indicator reaches back
+    further than the history does. `date` counts on in five-minute steps, ignoring trading hours.
     """
-    spark = current_bars.sparkSession
+    spark = bars.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
-    recent = tail(current_bars.where(all_finite(*PRICES)), ["date"], _HISTORY, by=["symbol"])
-    starts = recent.groupBy("symbol").agg(
-        F.max("date").alias("as_of"),
-        F.max_by("close", "date").alias("last_close"),
-        F.max_by(double_array(PRICES), "date").alias("prices"),
-        F.expr("sort_array(collect_list(struct(date, close))).close AS closes"),
+    is_usable = all_finite(*PRICES) & F.col("date").isNotNull()
+    newest = tail(bars, ["date", "bar_id"], 1, by=["symbol"]).select(
+        "symbol",
+        F.col("date").alias("as_of"),
+        F.col("close").alias("last_close"),
+        F.when(is_usable, double_array(PRICES)).alias("prices"),
     )
-    # A young series is taken to have stood at its first close until then.
-    padded = f"concat(array_repeat(closes[0], {_HISTORY} - array_size(closes)), closes)"
 
     @F.arrow_udf("array<double>")
-    def path_ahead(prices: pa.Array, closes: pa.Array) -> pa.Array:
-        latest, history = as_matrix(prices, len(PRICES)), as_matrix(closes, _HISTORY)
-        path = roll_forward(shared.value, latest, history)
+    def path_ahead(prices: pa.Array, closes: pa.Array, cycle: pa.Array) -> pa.Array:
+        latest, history = as_matrix(prices, len(PRICES)), as_matrix(closes, _REACH)
+        path = roll_forward(shared.value, latest, history, cycle.to_numpy())
         return as_arrays(np.column_stack([next(path) for _ in range(steps)]))
 
+    cycle = F.coalesce("cycle", F.lit(cycles.SHORTEST_CYCLE))
+    path = path_ahead(_filled_up("prices", len(PRICES)), _filled_up("closes", _REACH), cycle)
     return (
-        starts.withColumn("path", path_ahead("prices", F.expr(padded)))
-        .selectExpr("symbol", "as_of", "last_close", "posexplode(path) AS (index, predicted)")
+        newest.join(_histories(bars), "symbol", "left")
+        .select("symbol", "as_of", "last_close", F.posexplode(path).alias("index", "predicted"))
         .selectExpr(
             "symbol",
             "as_of",
             "last_close",
             "index + 1 AS step",
             f"as_of + (index + 1) * INTERVAL {BAR_SECONDS} SECONDS AS date",
-            "predicted",
+            "nanvl(predicted, NULL) AS predicted",
         )
     )
 
 
-def roll_forward(model: Forecaster, prices: np.ndarray, closes: np.ndarray) -> Iterator[np.ndarray]:
-    """Yield the next close of many series at once, again and again.
+def _histories(bars: DataFrame) -> DataFrame:
+    """Per symbol, the `cycle` after all its finite closes, and the `closes` still within reach."""
+    series = Series(
+        dated(bars).select("bar_id", "symbol", "date", "close"),
+        ["date"],
+        ["symbol"],
+        version="bar_id",
+        keep=all_finite("close"),
+        lookback=cycles.BARS_TO_GUESS_FROM,
+    )
+    numbered = series.rows.withColumn("position", F.row_number().over(series.window))
+    tracked = series.finish(cycles.with_cycles(series, numbered, "close", "position"))
+    return (
+        tail(tracked, ["date"], _REACH, by=["symbol"])
+        .groupBy("symbol")
+        .agg(
+            F.max_by(cycles.CYCLE, "date").alias("cycle"),
+            F.expr("sort_array(collect_list(struct(date, close))).close AS closes"),
+        )
+    )
+
+
+def _filled_up(name: str, size: int) -> Column:
+    """An array with nulls in front of it, up to `size` elements."""
+    padded = f"concat(array_repeat(double(NULL), {size}), coalesce({name}, array()))"
+    return F.expr(f"slice({padded}, -{size}, {size})")
+
+
+def roll_forward(
+    model: Forecaster, prices: np.ndarray, closes: np.ndarray, cycle: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Yield the next close of many series at once, again and again. Unknown values are NaN.
 
     Each series has a row in `prices`, its latest bar, and in `closes`, its history up to that bar.
     """
-    cycle = np.array([cycles.dominant_cycle(history)[-1] for history in closes], dtype=int)
     while True:
         predicted = model.forecast(prices, PRICE_LAGS)
         yield predicted
-        closes = np.column_stack([closes[:, 1:], predicted])
+        closes = np.column_stack([closes[:, -_REACH:], predicted])
         bar = next_bar(dict(zip(PRICES, prices.T, strict=True)), closes, cycle)
         prices = np.column_stack([bar[name] for name in PRICES])
 
@@ -95,7 +134,7 @@ def next_bar(
     for n in indicators.KAMA_PERIODS:
         path = np.abs(np.diff(closes[:, -n - 1 :])).sum(axis=1)
         change = np.abs(close - closes[:, -n - 1])
-        efficiency = np.divide(change, path, out=np.ones_like(path), where=path > 0)
+        efficiency = np.divide(change, path, out=np.ones_like(path), where=path != 0)
         speeds[f"kama{n}"] = (efficiency * (fast - slow) + slow) ** 2
     for name, speed in speeds.items():
         bar[name] = previous[name] + speed * (close - previous[name])

@@ -4,6 +4,7 @@ Rows go to shards by a hash of their keys, and the number of shards follows from
 rows. Results therefore depend neither on the order of the input nor on the size of the cluster.
 """
 
+import functools
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import accumulate
@@ -18,9 +19,6 @@ from barcast.operators.reduction import as_matrix, tree_reduce
 from barcast.operators.splits import TRAIN, VAL
 from barcast.runtime import ship_package
 
-# A shard has enough rows to learn something in one epoch, and few enough to fit any task.
-_MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 1024, 65_536
-
 # Beyond this many tasks, each takes several shards and sends back one merged result.
 _MANY_TASKS, _MAX_SHARDS_PER_TASK = 4096, 64
 
@@ -55,30 +53,39 @@ def as_examples(
     )
 
 
-def count_shards(n_rows: int, workers: int) -> int:
-    """A multiple of `workers` that keeps shards small, or fewer when rows are scarce."""
-    enough = workers * math.ceil(n_rows / (workers * _MAX_SHARD_ROWS))
-    return max(1, min(enough, n_rows // _MIN_SHARD_ROWS))
+class LocalShards:
+    """The shards that `Shards` would make of one model's examples, held by a single task."""
+
+    def __init__(self, examples: pa.Table, n_shards: int):
+        numbers = examples["example_id"].to_numpy() % n_shards
+        filled = np.unique(numbers).tolist()
+        self._shards = [Shard.of(examples.filter(numbers == number), number) for number in filled]
+
+    def reduce[S, T](
+        self, shared: Mapping[str, S], work: Callable[[S, Shard], T], merge: Callable[[T, T], T]
+    ) -> dict[str, T]:
+        ((name, own),) = shared.items()
+        return {name: functools.reduce(merge, (work(own, shard) for shard in self._shards))}
 
 
 class Shards:
     """The examples of one or more models, cached for the length of a `with` block.
 
-    `n_rows` gives each model's number of examples. Blocks on a lost executor are packed again.
+    `n_shards` gives each model's number of shards. Blocks on a lost executor are packed again.
     """
 
-    def __init__(self, examples: DataFrame, n_rows: Mapping[str, int], workers: int):
+    def __init__(self, examples: DataFrame, n_shards: Mapping[str, int]):
         ship_package(examples.sparkSession)
-        counts = [count_shards(n, workers) for n in n_rows.values()]
+        counts = list(n_shards.values())
         total = sum(counts)
         self.n_tasks = max(min(total, _MANY_TASKS), math.ceil(total / _MAX_SHARDS_PER_TASK))
 
         def per_model(values: Sequence[int]) -> Column:
-            return F.map_from_arrays(F.lit(list(n_rows)), F.lit(values))[F.col("model_name")]
+            return F.map_from_arrays(F.lit(list(n_shards)), F.lit(values))[F.col("model_name")]
 
         shards_before = per_model([0, *accumulate(counts)][:-1])
         self._blocks = (
-            examples.where(F.col("model_name").isin(*n_rows))
+            examples.where(F.col("model_name").isin(*n_shards))
             .withColumn("shard", F.pmod("example_id", per_model(counts)))
             .withColumn("task", ((shards_before + F.col("shard")) % self.n_tasks).cast("int"))
             .repartitionById(self.n_tasks, "task")

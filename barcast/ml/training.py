@@ -1,5 +1,6 @@
 """Training one network on a table, and keeping what the run produces."""
 
+import json
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -7,23 +8,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.columns import doubles
+from barcast.columns import BAR_KEY, doubles, scaled
 from barcast.functions.numeric import double_array, finite_or_null
 from barcast.ml.catalog import MAIN, Forecaster, save_model
 from barcast.ml.checkpoints import resume, save_checkpoint
 from barcast.ml.epochs import STANDARD, Run, Settings, train_epochs
 from barcast.ml.shards import Shards, as_examples
-from barcast.operators.scaling import Scaler
+from barcast.operators.scaling import Scaler, minmax_scale
 from barcast.sources.tables import EPOCH_METRICS, arrow_table
 from barcast.sources.workspace import Workspace
 
-MODEL, HISTORY, CHECKPOINTS = "model", "history", "checkpoints"
+MODEL, HISTORY, CHECKPOINTS, SETTINGS = "model", "history", "checkpoints", "settings.json"
 
 _HISTORY = f"epoch int, attempt int, {doubles(EPOCH_METRICS)}, is_best boolean"
 
 
 class RunFolder:
-    """Where a run keeps its best model with `scaler`, and its history.
+    """Where a run keeps its settings, its best model with `scaler`, and its history.
 
     If it is `resumable`, it also keeps the run's whole state after each epoch, and a later run on
     the same folder goes on from there.
@@ -36,7 +37,9 @@ class RunFolder:
         return resume(self.workspace.root / CHECKPOINTS, fresh) if self.resumable else fresh
 
     def record_epoch(self, run: Run) -> None:
-        if run.best is run.state.network:
+        if run.state.epoch == 1:
+            save_settings(self.workspace, run.settings)
+        if run.best_scores is run.history[-1]:
             model = Forecaster(run.best, self.scaler)
             save_model(self.workspace.spark, model, self.workspace.path(MODEL))
         (self.workspace.root / HISTORY).write_table(_history_table(run))
@@ -44,6 +47,11 @@ class RunFolder:
             save_checkpoint(self.workspace.root / CHECKPOINTS, run)
 
 
+def save_settings(workspace: Workspace, settings: Settings) -> None:
+    """Record all that decides a run's weights, apart from its rows."""
+    (workspace.root / SETTINGS).write_bytes(json.dumps(vars(settings)).encode())
+
+
 def train_mlp(
     df: DataFrame,
     label: str,
@@ -52,22 +60,32 @@ def train_mlp(
     settings: Settings = STANDARD,
     folder: RunFolder | None = None,
     stop_after: int | None = None,
+    scaler: Scaler = (),
 ) -> Run:
     """Fit a dense network to the rows of split `train`, scoring each epoch on split `val`.
 
     The label and features must be finite and already scaled, and `keys` must identify a row.
-    `stop_after` ends the run early, after that epoch.
+    `stop_after` ends the run early, after that epoch. Given the `scaler` that was applied to
+    prices, the network learns their moves from the previous close.
     """
-    with pack_rows(df, label, features, keys, settings.workers) as shards:
-        return train_on_shards(shards, Run.start(len(features), settings), folder, stop_after)
+    with pack_rows(df, label, features, keys, settings) as shards:
+        fresh = Run.start(len(features), settings, scaler)
+        return train_on_shards(shards, fresh, folder, stop_after)
+
+
+def train_on_pairs(rows: DataFrame, settings: Settings, folder: RunFolder) -> Run:
+    """Scale split pairs with the scaler of `folder`, and train on them."""
+    label, *features = scaled(fitted.feature for fitted in folder.scaler)
+    examples = minmax_scale(rows, folder.scaler)
+    return train_mlp(examples, label, features, BAR_KEY, settings, folder, scaler=folder.scaler)
 
 
 def pack_rows(
-    df: DataFrame, label: str, features: Sequence[str], keys: Sequence[str], workers: int
+    df: DataFrame, label: str, features: Sequence[str], keys: Sequence[str], settings: Settings
 ) -> Shards:
     """The training and validation rows as shards, which several runs may share."""
     examples = as_examples(df, F.lit(MAIN), keys, double_array([label, *features]))
-    return Shards(examples, {MAIN: examples.count()}, workers)
+    return Shards(examples, {MAIN: settings.count_shards(examples.count())})
 
 
 def train_on_shards(

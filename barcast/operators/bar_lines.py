@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barcast.columns import MEASURES
 from barcast.functions import parsing
+from barcast.functions.numeric import all_finite
 from barcast.operators.joins import join_lookup
 from barcast.operators.selection import with_column_once
 from barcast.sources.workspace import materialize
@@ -38,15 +39,16 @@ def _with_layouts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return join_lookup(lines, layouts, ["file_name"], "line_id")
 
 
-def parse_bar_lines(lines: DataFrame) -> DataFrame:
+def parse_bar_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Add `status`, and for accepted lines `date`, `volume` and the measures.
 
     The status is `header`, `accepted`, or the first reason for rejection that applies: `blank`,
-    `repeated_header`, `field_count`, `bad_date` or `bad_number`.
+    `repeated_header`, `field_count`, `bad_date` or `bad_number`. `headers` saves a pass if the
+    caller has the `file_headers` already.
     """
     lower_case = F.translate("header_text", string.ascii_uppercase, string.ascii_lowercase)
     layouts = (
-        file_headers(lines)
+        (file_headers(lines) if headers is None else headers)
         .withColumn("_names", parsing.split_fields(lower_case))
         .withColumns(
             {
@@ -109,6 +111,31 @@ def file_ledger(parsed: DataFrame) -> DataFrame:
     )
 
 
+def numeric_columns(accepted: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per file, the `index` and lower-cased `name` of each column that holds only numbers.
+
+    `accepted` has the `fields` of the accepted lines. A column needs one finite value, and must be
+    the first of its name. `date` and `volume` are left out.
+    """
+    field = F.col("field")
+    is_number = parsing.matches(field, parsing.DECIMAL)
+    numeric = (
+        accepted.select("file_name", F.posexplode("fields").alias("index", "field"))
+        .where(field != "")
+        .withColumn("value", field.try_cast("double"))
+        .groupBy("file_name", "index")
+        .agg((F.bool_and(is_number) & F.bool_or(all_finite("value"))).alias("is_numeric"))
+        .where("is_numeric")
+    )
+    return (
+        headers.withColumn("names", parsing.split_fields(F.lower("header_text")))
+        .select("file_name", "names", F.posexplode("names").alias("index", "name"))
+        .where("array_position(names, name) = index + 1 AND name NOT IN ('date', 'volume')")
+        .join(numeric, ["file_name", "index"], "left_semi")
+        .drop("names")
+    )
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that fits all of the column's values."""
     headers = file_headers(lines)

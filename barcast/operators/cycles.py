@@ -2,191 +2,249 @@
 
 The method is the homodyne discriminator of Ehlers, "Rocket Science for Traders", 2001. Its filters
 are tuned by the cycle they measured one bar earlier, so unlike the averages it is not linear. It
-nearly always forgets its past, though. Each segment of a long series therefore guesses its starting
-state from borrowed bars; the guess is checked against the state in which the segment before it
-ends, and replaced by that state wherever they differ.
+nearly always forgets its past, though. A stretch of a series can therefore start from a guessed
+state, and needs repeating only if the stretch before it turns out to end in another.
+
+That is used twice. Within a task, short *lanes* of all its series advance in step as NumPy vectors.
+Across tasks, each segment of a long series guesses its state from borrowed bars.
 """
 
-import math
-import pickle
-from collections import deque
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from copy import deepcopy
-from itertools import pairwise
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
+from barcast.operators.reduction import as_arrays
 from barcast.operators.segments import BORROWED, SEGMENT
 from barcast.operators.series import Series
 from barcast.runtime import cached, ship_package
+from barcast.sources.workspace import materialize
 
 SHORTEST_CYCLE, LONGEST_CYCLE = 6, 50
 WARM_UP = 63
 BARS_TO_GUESS_FROM = 1000
 
+CYCLE, TREND = "_cycle", "_trend"
+
 # Weights of the four-bar smoother, and the outer and inner taps of the Hilbert transformer.
-_SMOOTHER = np.array([0.4, 0.3, 0.2, 0.1])
+_SMOOTHER = (0.4, 0.3, 0.2, 0.1)
 _OUTER_TAP, _INNER_TAP = 0.0962, 0.5769
 
 # A cycle below this share of the price, or a turn below this angle, is rounding noise.
 _FAINTEST_CYCLE, _SLOWEST_TURN = 1e-10, 1e-6
 
+# A state holds the last values of three signals, oldest first, then two phasors and the period.
+_DETRENDED, _QUADRATURE, _SETTLED = slice(0, 10), slice(10, 17), slice(17, 20)
+_PHASOR, _TURN, _PERIOD = slice(20, 22), slice(22, 24), 24
+_AT_REST = np.zeros(_PERIOD + 1)
+_AT_REST[_SETTLED] = _AT_REST[_PERIOD] = SHORTEST_CYCLE
+_RELATIVE_TOLERANCE, _ABSOLUTE_TOLERANCE = 1e-10, 1e-30
 
-class Tracker:
-    """Follows how far the price's phasor turns per bar, and so how many bars a full turn takes."""
-
-    def __init__(self):
-        self.detrended, self.signal = deque([0.0] * 7, 7), deque([0j] * 7, 7)
-        self.settled = deque([float(SHORTEST_CYCLE)] * 3, 3)
-        self.phasor, self.turn, self.period = 0j, 0j, float(SHORTEST_CYCLE)
-
-    def agrees_with(self, other: "Tracker") -> bool:
-        mine, theirs = (np.hstack(list(vars(tracker).values())) for tracker in (self, other))
-        return np.allclose(mine, theirs, rtol=1e-10, atol=1e-30, equal_nan=True)
-
-    def follow(self, prices: np.ndarray, seen: int = 0) -> np.ndarray:
-        """The cycle in whole bars at each price. Of those already `seen`, the last three count."""
-        smooth = np.pad(_smooth(prices), (6, 0), mode="edge")
-        shifted = _quarter_turn([smooth[start:][: len(prices)] for start in range(7)])
-        floors = np.square(prices * _FAINTEST_CYCLE)
-        earlier = np.pad(self.settled, (seen, 0), mode="edge")[3:]
-        later = self._advance(memoryview(shifted[seen:]), memoryview(floors[seen:]))
-        return (np.concatenate([earlier, np.fromiter(later, float)]) + 0.5).astype(int)
-
-    def _advance(self, shifted: Iterable[float], floors: Iterable[float]) -> Iterator[float]:
-        for value, floor in zip(shifted, floors, strict=True):
-            gain = 0.075 * self.period + 0.54
-            self.detrended.append(gain * value)
-            self.signal.append(complex(self.detrended[-4], gain * _quarter_turn(self.detrended)))
-            advanced = self.signal[-1] + 1j * gain * _quarter_turn(self.signal)
-            previous, self.phasor = self.phasor, 0.2 * advanced + 0.8 * self.phasor
-            self.turn = turn = 0.2 * previous * self.phasor.conjugate() + 0.8 * self.turn
-
-            power, angle = math.hypot(turn.real, turn.imag), 0.0
-            if not math.isfinite(power):
-                self.phasor = self.turn = 0j
-            elif power > floor and turn.real:
-                angle = math.atan(turn.imag / turn.real)
-            measured = math.tau / angle if angle > _SLOWEST_TURN else SHORTEST_CYCLE
-            measured = max(measured, 0.67 * self.period, SHORTEST_CYCLE)
-            self.period = 0.2 * min(measured, 1.5 * self.period, LONGEST_CYCLE) + 0.8 * self.period
-            self.settled.append(0.33 * self.period + 0.67 * self.settled[-1])
-            yield self.settled[-1]
-
-
-def _quarter_turn[T](values: Sequence[T]) -> T:
-    """The Hilbert transform at the middle of seven values."""
-    return _OUTER_TAP * (values[6] - values[0]) + _INNER_TAP * (values[4] - values[2])
-
-
-def _smooth(values: np.ndarray) -> np.ndarray:
-    return np.convolve(np.pad(values, (3, 0), mode="edge"), _SMOOTHER, mode="valid")
+_LANE_ROWS, _BATCHES_AT_ONCE = 256, 16
+_GIVEN = "_given_state"
 
 
 def dominant_cycle(prices: np.ndarray) -> np.ndarray:
-    """The length in whole bars of the dominant cycle, as measured at each bar."""
-    return Tracker().follow(prices)
+    """The length in whole bars of one series' dominant cycle, as measured at each bar."""
+    return _follow(prices, np.arange(len(prices)), {0: _AT_REST}).cycle
+
 
+def trendline(prices: np.ndarray, cycle: np.ndarray, depth: np.ndarray | None = None) -> np.ndarray:
+    """The smoothed mean of the prices over one cycle. It is sound after `WARM_UP` bars.
 
-def trendline(prices: np.ndarray, cycle: np.ndarray) -> np.ndarray:
-    """The smoothed mean of the prices over one cycle. It is sound after `WARM_UP` bars."""
-    totals = prices.copy()
-    for back in range(1, min(cycle.max(), len(prices))):
-        totals[back:] += np.where(back < cycle[back:], prices[:-back], 0.0)
-    return _smooth(totals / cycle)
+    For several series in a row, `depth` says how many of its own series' bars precede each bar.
+    """
+    depth = np.arange(len(prices)) if depth is None else depth
+    totals, reach = prices.copy(), np.minimum(cycle - 1, depth)
+    for back in range(1, reach.max() + 1):
+        totals[back:] += np.where(back <= reach[back:], prices[:-back], 0.0)
+    return _smooth(totals / cycle, depth)
 
 
-def with_trendline(
-    series: Series, rows: DataFrame, price: str, position: str, name: str
-) -> DataFrame:
-    """Add the trend line of `price`.
+def with_cycles(series: Series, rows: DataFrame, price: str, position: str) -> DataFrame:
+    """Add `CYCLE`, the dominant cycle of `price` in whole bars, and `TREND`, its trend line.
 
     `rows` derives from `series.rows`, and `position` numbers them from 1 over `series.window`.
     """
     ship_package(rows.sparkSession)
-    key = series.piece
-    corrections = _correct_guesses(series, price, position) if series.segments.cuts else {}
-
-    def add_trend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretch in _stretches(batches, key, price, position, corrections):
-            yield stretch.rows.append_column(name, pa.array(stretch.line))
+    corrections = _correct_guesses(series, price, position) if series.segments.cuts else None
 
-    schema = StructType([*rows.schema, StructField(name, DoubleType())])
-    return rows.sortWithinPartitions(*key, *series.order_by).mapInArrow(add_trend, schema)
+    def add_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, lanes, line in _follow_batches(batches, price, position):
+            table = table.drop_columns(_GIVEN).append_column(CYCLE, [lanes.cycle])
+            yield from table.append_column(TREND, [line]).to_batches()
 
+    schema = rows.withColumns({CYCLE: F.expr("int(NULL)"), TREND: F.expr("double(NULL)")}).schema
+    return _with_given(series, rows, position, corrections).mapInArrow(add_columns, schema)
 
-def _correct_guesses(series: Series, price: str, position: str) -> dict[tuple, Tracker]:
-    """The true starting state of each piece whose guess is wrong. Usually one pass finds none.
-
-    Only two small states per piece leave the executors, and `MAX_SEGMENTS` bounds the pieces.
-    """
-    key, corrections, starts, ends = series.piece, {}, {}, {}
-
-    def run_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretches = _stretches(batches, key, price, position, corrections)
-        states = {each.piece: (each.start, each.tracker) for each in stretches if each.start}
-        yield pa.record_batch({"states": [pickle.dumps(states)]})
 
+def _with_given(
+    series: Series, rows: DataFrame, position: str, corrections: DataFrame | None
+) -> DataFrame:
+    """The rows in order, with `_GIVEN` on the first own row of each corrected piece."""
+    if corrections is None:
+        given = rows.withColumn(_GIVEN, F.lit(None).cast("array<double>"))
+    else:
+        state = F.when(F.col(position) == F.col("_from"), F.col("_start")).alias(_GIVEN)
+        given = series.attach(rows, corrections).select(*rows.columns, state)
+    return given.sortWithinPartitions(*series.piece, *series.order_by)
+
+
+def _correct_guesses(series: Series, price: str, position: str) -> DataFrame:
+    """The true `_start` of each piece whose guess is wrong. Usually one pass finds none."""
+    key = list(series.piece)
     numbered = series.rows.where(series.segments.is_cut).select(
-        *key, BORROWED, price, F.row_number().over(series.window).alias(position)
+        *key, *series.order_by, BORROWED, price, F.row_number().over(series.window).alias(position)
     )
-    with cached(numbered) as unchecked:
+    no_state = F.lit(None).cast("array<double>")
+    blank = numbered.withColumns({"_from": F.col(position), "_start": no_state, "_end": no_state})
+    schema = blank.select(*key, "_from", "_start", "_end").schema
+
+    def lane_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, lanes, _ in _follow_batches(batches, price, position):
+            firsts = table.take(lanes.firsts)
+            columns = firsts.select([*key, position]).columns
+            columns += as_arrays(lanes.starts), as_arrays(lanes.ends)
+            is_own = ~firsts[BORROWED].to_numpy()
+            yield from pa.table(columns, schema.names).filter(is_own).to_batches()
+
+    def piece_states(rows: DataFrame, corrections: DataFrame | None) -> DataFrame:
+        lanes = _with_given(series, rows, position, corrections).mapInArrow(lane_states, schema)
+        return lanes.groupBy(*key).agg(
+            F.min("_from").alias("_from"),
+            F.min_by("_start", "_from").alias("_start"),
+            F.max_by("_end", "_from").alias("_end"),
+            F.lit(corrections is not None).alias("_corrected"),
+        )
+
+    tolerance = f"{_ABSOLUTE_TOLERANCE} + {_RELATIVE_TOLERANCE} * abs(b)"
+    is_close = f"a = b OR nanvl(abs(a - b) - ({tolerance}), 1) <= 0"
+    handed = F.lag("_end").over(Window.partitionBy(*series.by).orderBy(SEGMENT))
+    with cached(numbered):
+        states = materialize(piece_states(numbered, None))
         while True:
-            in_order = unchecked.sortWithinPartitions(*key, position)
-            for (states,) in in_order.mapInArrow(run_through, "states binary").collect():
-                for piece, (start, end) in pickle.loads(states).items():
-                    starts[piece], ends[piece] = start, end
-            handed_over = {(segment + 1, *by): end for (segment, *by), end in ends.items()}
-            wrong = {
-                piece: state
-                for piece, state in handed_over.items()
-                if piece in starts and not state.agrees_with(starts[piece])
-            }
-            if not wrong:
-                return corrections
-            corrections.update(wrong)
-            unchecked = numbered.where(F.col(SEGMENT).isin([segment for segment, *_ in wrong]))
-
-
-class _Stretch(NamedTuple):
-    """Consecutive rows of one piece and their trend line.
-
-    `start` is the state before the piece's first own row, or `None` while its rows are borrowed.
+            wrong = materialize(
+                states.withColumn("_handed", handed)
+                .where(f"NOT array_min(zip_with(_handed, _start, (a, b) -> {is_close}))")
+                .select(*key, "_from", F.col("_handed").alias("_start"))
+            )
+            if wrong.isEmpty():
+                return states.where("_corrected").select(wrong.columns)
+            marks = wrong.select(*key, F.lit(True).alias("_wrong"))
+            again = series.attach(numbered, marks).where("_wrong").drop("_wrong")
+            right = series.attach(states, marks).where("_wrong IS NULL").drop("_wrong")
+            states = materialize(right.unionByName(piece_states(again, wrong)))
+
+
+class _Lanes(NamedTuple):
+    """The cycle at every row, and for each lane its first row and its states before and after."""
+
+    cycle: np.ndarray
+    firsts: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def _follow_batches(
+    batches: Iterator[pa.RecordBatch], price: str, position: str
+) -> Iterator[tuple[pa.Table, _Lanes, np.ndarray]]:
+    """A partition's sorted pieces with their lanes and trend lines, a few batches at a time."""
+    seen, state = np.empty(0), _AT_REST
+    for table in map(pa.Table.from_batches, batched(filter(len, batches), _BATCHES_AT_ONCE)):
+        prices = np.concatenate([seen, table[price].to_numpy()])
+        depth = np.r_[np.arange(len(seen)), table[position].to_numpy() - 1]
+        given = {0: state} | dict.fromkeys(np.flatnonzero(depth[len(seen) :] == 0), _AT_REST)
+        corrected = np.flatnonzero(table[_GIVEN].is_valid())
+        given |= zip(corrected, table[_GIVEN].drop_null().to_pylist(), strict=True)
+        first_own = 1 + np.flatnonzero(np.diff(table[BORROWED].to_numpy()))
+
+        depth = np.minimum(depth, np.arange(len(depth)))
+        known = {len(seen) + row: start for row, start in given.items()}
+        cycle, firsts, starts, ends = _follow(prices, depth, known, len(seen) + first_own)
+        line = trendline(prices, cycle, depth)[len(seen) :]
+        yield table, _Lanes(cycle[len(seen) :], firsts - len(seen), starts, ends), line
+        seen, state = prices[-min(depth[-1] + 1, WARM_UP) :], ends[-1]
+
+
+@np.errstate(all="ignore")
+def _follow(
+    prices: np.ndarray, depth: np.ndarray, known: Mapping[int, Sequence], breaks: Sequence[int] = ()
+) -> _Lanes:
+    """Track the prices from the first row with a `known` state. Lanes also begin at `breaks`."""
+    smooth = _smooth(prices, depth)
+    shifted = _quarter_turn([_earlier(smooth, depth, back) for back in range(6, -1, -1)])
+    signals = np.stack([shifted, np.square(prices * _FAINTEST_CYCLE)])
+    firsts = np.unique([*known, *breaks, *range(min(known), len(prices), _LANE_ROWS)])
+    sizes, is_known = np.diff(firsts, append=len(prices)), np.isin(firsts, list(known))
+    starts = np.array([known.get(first, _AT_REST) for first in firsts])
+    ends, settled = np.empty_like(starts), np.full(len(prices), float(SHORTEST_CYCLE))
+
+    pending = np.arange(len(firsts))
+    while len(pending):
+        pending = pending[np.argsort(-sizes[pending], kind="stable")]
+        ends[pending] = _advance(starts[pending], firsts[pending], sizes[pending], signals, settled)
+        handed = np.roll(ends, 1, axis=0)
+        close = np.isclose(handed, starts, _RELATIVE_TOLERANCE, _ABSOLUTE_TOLERANCE, equal_nan=True)
+        pending = np.flatnonzero(~(is_known | close.all(axis=1)))
+        starts[pending] = handed[pending]
+
+    # The trend line is smoothed over the three bars before a known state, which remembers them.
+    for back in range(1, 4):
+        reaches = is_known & (depth[firsts] >= back)
+        settled[firsts[reaches] - back] = starts[reaches, _SETTLED.stop - back]
+    return _Lanes((settled + 0.5).astype(np.int32), firsts, starts, ends)
+
+
+def _advance(
+    starts: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, signals: np.ndarray, out: np.ndarray
+) -> np.ndarray:
+    """Follow how far each lane's phasor turns per bar, and put the bars per full turn in `out`.
+
+    The lanes come longest first. Returns the states in which they end.
     """
+    states = starts.T.copy()
+    for step, n_lanes in enumerate(np.searchsorted(-sizes, -np.arange(sizes[0]))):
+        state, rows = states[:, :n_lanes], firsts[:n_lanes] + step
+        detrended, quadrature, settled = state[_DETRENDED], state[_QUADRATURE], state[_SETTLED]
+        phasor, turn, period = state[_PHASOR], state[_TURN], state[_PERIOD]
+        state[: _SETTLED.stop - 1] = state[1 : _SETTLED.stop]
+        shifted, floor = signals[:, rows]
+
+        gain = 0.075 * period + 0.54
+        detrended[-1] = gain * shifted
+        quadrature[-1] = gain * _quarter_turn(detrended[3:])
+        real, imaginary = 0.2 * phasor
+        phasor *= 0.8
+        phasor[0] += 0.2 * (detrended[-4] - gain * _quarter_turn(quadrature))
+        phasor[1] += 0.2 * (quadrature[-1] + gain * _quarter_turn(detrended))
+        turn *= 0.8
+        turn[0] += real * phasor[0] + imaginary * phasor[1]
+        turn[1] += imaginary * phasor[0] - real * phasor[1]
+
+        power = np.hypot(*turn)
+        state[_PHASOR.start : _TURN.stop, ~np.isfinite(power)] = 0
+        angle = np.arctan(turn[1] / turn[0])
+        turns = (power > floor) & (turn[0] != 0) & (angle > _SLOWEST_TURN)
+        measured = np.maximum(np.where(turns, 2 * np.pi / angle, 0), 0.67 * period)
+        measured = np.minimum(np.maximum(measured, SHORTEST_CYCLE), 1.5 * period)
+        period[:] = 0.2 * np.minimum(measured, LONGEST_CYCLE) + 0.8 * period
+        out[rows] = settled[-1] = 0.33 * period + 0.67 * settled[-2]
+    return states.T
+
+
+def _quarter_turn[T](values: Sequence[T]) -> T:
+    """The Hilbert transform at the middle of the first seven values."""
+    return _OUTER_TAP * (values[6] - values[0]) + _INNER_TAP * (values[4] - values[2])
+
+
+def _earlier(values: np.ndarray, depth: np.ndarray, back: int) -> np.ndarray:
+    """The value `back` rows before each, or its series' first if there are not that many."""
+    return values[np.arange(len(values)) - np.minimum(depth, back)]
+
 
-    piece: tuple
-    rows: pa.RecordBatch
-    line: np.ndarray
-    start: Tracker | None
-    tracker: Tracker
-
-
-def _stretches(
-    batches: Iterator[pa.RecordBatch],
-    key: Sequence[str],
-    price: str,
-    position: str,
-    corrections: Mapping[tuple, Tracker],
-) -> Iterator[_Stretch]:
-    """Follow the sorted pieces of a partition, holding no more than one batch at a time."""
-    for batch in filter(len, batches):
-        opens = batch[position].to_numpy() == 1
-        borrowed = batch[BORROWED].to_numpy(zero_copy_only=False)
-        edges = 1 + np.flatnonzero(opens[1:] | (borrowed[1:] != borrowed[:-1]))
-        for first, end in pairwise([0, *edges, len(batch)]):
-            rows = batch[first:end]
-            if opens[first]:
-                piece = tuple(rows[name][0].as_py() for name in key)
-                start, tracker, seen = None, Tracker(), np.empty(0)
-            if start is None and not borrowed[first]:
-                start = corrections.get(piece, tracker)
-                tracker = deepcopy(start)
-            prices = np.concatenate([seen, rows[price].to_numpy()])
-            line = trendline(prices, tracker.follow(prices, len(seen)))[len(seen) :]
-            seen = prices[-WARM_UP:]
-            yield _Stretch(piece, rows, line, start, tracker)
+def _smooth(values: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    return sum(weight * _earlier(values, depth, back) for back, weight in enumerate(_SMOOTHER))

@@ -73,7 +73,7 @@ def with_indicators(
     stages = _side_by_side(each.stages for each in formulas)
     rows = solve_recurrences(series, rows, *stages, shared=[POSITION])
     if TRENDLINE in families:
-        rows = cycles.with_trendline(series, rows, "close", POSITION, "_trend")
+        rows = cycles.with_cycles(series, rows, "close", POSITION)
     rows = series.finish(rows).withColumns(reduce(or_, (each.finished for each in formulas)))
     return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
@@ -209,7 +209,8 @@ def _trend_strength(window: WindowSpec) -> Formulas:
 
 
 def _trendline(window: WindowSpec) -> Formulas:
-    return Formulas(finished={"ht_trendline": _from_candle(cycles.WARM_UP + 1, F.col("_trend"))})
+    line = _from_candle(cycles.WARM_UP + 1, F.col(cycles.TREND))
+    return Formulas(finished={"ht_trendline": line})
 
 
 MOVING_AVERAGES = Family(_moving_averages, lookback=max(SMA_PERIODS))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
@@ -14,9 +14,9 @@ from barcast.operators.summaries import approximate_summary, exact_summary
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def table_shape(df: DataFrame) -> DataFrame:
-    """One row with `n_rows` and `n_columns`."""
-    return df.agg(F.count("*").alias("n_rows"), F.lit(len(df.columns)).alias("n_columns"))
+def table_shape(df: DataFrame, *more: Column) -> DataFrame:
+    """One row with `n_rows`, `n_columns`, and any `more` aggregates from the same pass."""
+    return df.agg(F.count("*").alias("n_rows"), F.lit(len(df.columns)).alias("n_columns"), *more)
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -34,13 +34,13 @@ def column_profile(df: DataFrame) -> DataFrame:
         return f"struct({pos} AS pos, {present} AS n_present, {infinite} AS n_infinite)"
 
     each = ", ".join(counts(pos, field) for pos, field in enumerate(df.schema, start=1))
-    totals = df.selectExpr("count(*) AS n_rows", f"array({each}) AS columns")
-    return totals.selectExpr("n_rows", "inline(columns)").select(
+    totals = table_shape(df, F.expr(f"array({each}) AS columns"))
+    return totals.selectExpr("n_rows", "n_columns", "inline(columns)").select(
         name_at(df.columns).alias("column_name"),
         "pos",
         name_at([data_type for _, data_type in df.dtypes]).alias("data_type"),
         "n_rows",
-        F.lit(len(df.columns)).alias("n_columns"),
+        "n_columns",
         "n_present",
         "n_infinite",
     )
@@ -82,7 +82,13 @@ def series_overview(
     Drawing these four points per pixel column looks the same as drawing every row (Jugel et al.,
     "M4", 2014). Rows are counted from 0, and non-finite values are left out after counting.
     """
-    numbered = Series(df, order_by, by, version=version).numbered()
+    return chart_buckets(Series(df, order_by, by, version=version).numbered(), cols, buckets, by)
+
+
+def chart_buckets(
+    numbered: DataFrame, cols: Sequence[str], buckets: int = 100, by: Sequence[str] = ()
+) -> DataFrame:
+    """`series_overview` of rows that `Series.numbered` has numbered already."""
     placed = numbered.selectExpr(
         "*", "row_no - 1 AS _row", f"int({int(buckets)} * (row_no - 1) div n_rows) AS bucket"
     )

@@ -6,6 +6,7 @@ cut follows (Blelloch, "Prefix sums and their applications", 1990). No average e
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from barcast.operators.segments import BORROWED, SEGMENT
 from barcast.operators.series import Series
-from barcast.runtime import ship_package
+from barcast.runtime import cached, ship_package
+from barcast.sources.workspace import materialize
 
 _OPENS, _CLOSES = "_opens_piece", "_closes_piece"
 
@@ -46,11 +48,13 @@ def solve_recurrences(
     cut_rows = rows.withColumn(_CLOSES, F.lead(BORROWED, 1, True).over(series.window))
     cut_rows = cut_rows.where(series.segments.is_cut & ~F.col(BORROWED))
     needed = [*order, _OPENS, _CLOSES, *shared]
-    for steps in stages:
-        carried, continued = _values_at_cuts(series, cut_rows, steps), _continued(steps)
-        rows = _scan(series.attach(rows, carried), order, continued, keep=rows.columns)
-        cut_rows = _scan(series.attach(cut_rows, carried), order, continued, keep=needed)
-        needed = [*needed, *steps]
+    # The cut rows are shuffled once for all stages, and each stage's carried values are stored.
+    with cached(cut_rows) if len(stages) > 1 else nullcontext():
+        for steps in stages:
+            carried = materialize(_values_at_cuts(series, cut_rows, steps))
+            rows = _scan(series.attach(rows, carried), order, _continued(steps), rows.columns)
+            cut_rows = _scan(series.attach(cut_rows, carried), order, _continued(steps), needed)
+            needed = [*needed, *steps]
     return rows.drop(_OPENS)
 
 

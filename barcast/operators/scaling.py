@@ -44,7 +44,11 @@ def group_ranges(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) ->
 
 def fit_minmax(df: DataFrame, cols: Sequence[str]) -> Scaler:
     """The range of each column's finite values, in one pass."""
-    lows, highs = group_ranges(df, cols).first()
+    return as_scaler(cols, *group_ranges(df, cols).first())
+
+
+def as_scaler(cols: Sequence[str], lows: Sequence[float], highs: Sequence[float]) -> Scaler:
+    """One row of `group_ranges` as a scaler."""
     return tuple(map(Range, range(len(cols)), cols, lows, highs))
 
 

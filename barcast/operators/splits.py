@@ -7,19 +7,22 @@ that is costly to compute should be materialized first.
 
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 from itertools import accumulate
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from barcast.operators.segments import SEGMENT, Segments, plan_segments
+from barcast import config
+from barcast.operators.segments import MAX_SEGMENTS, SEGMENT, Segments, plan_segments
 from barcast.operators.series import Series
 
 TRAIN, VAL, TEST = SPLITS = ("train", "val", "test")
 SEED = 42
+_SEGMENTS_PER_PARTITION = 16
 
 Count = int | Column
 
@@ -68,24 +71,36 @@ def split_in_order(
     """Split the table, or each group, into exact sizes along the unique order `order_by`."""
     if by:
         return numbered_split(Series(df, order_by, by), rule).drop("row_no", "n_rows")
-    segments = plan_segments(df, order_by)
-    last_keys = segments.key_array(_keys_at_ends(df, segments, rule))
-    return df.withColumn("split", _label(segments.key, last_keys[0], last_keys[1]))
+    return counted_split(df, order_by, rule)[0]
 
 
-def _keys_at_ends(df: DataFrame, segments: Segments, rule: Rule) -> list[str]:
-    """The keys of the rows that `rule` names.
+def counted_split(
+    df: DataFrame, order_by: Sequence[str], rule: Rule, segments: Segments | None = None
+) -> tuple[DataFrame, dict[str, int]]:
+    """Split the whole table along `order_by`, and also give `n_train`, `n_val` and `n_test`.
 
     One count per segment, of at most `MAX_SEGMENTS`, tells which two segments need to be sorted.
     """
-    sizes = sorted(segments.place(df).groupBy(SEGMENT).count().collect())
-    rows_before = [0, *accumulate(size for _, size in sizes)]
+    segments = segments or plan_segments(df, order_by)
+    counts = sorted(segments.place(df).groupBy(SEGMENT).count().collect())
+    n_rows = sum(count for _, count in counts)
+    last_train, last_val = rule(n_rows)
+    last_keys = segments.key_array(_keys_at(df, segments, counts, [last_train, last_val]))
+    sizes = {"n_train": last_train, "n_val": last_val - last_train, "n_test": n_rows - last_val}
+    return df.withColumn("split", _label(segments.key, last_keys[0], last_keys[1])), sizes
+
+
+def _keys_at(
+    df: DataFrame, segments: Segments, counts: Sequence[Row], row_numbers: Sequence[int]
+) -> list[str]:
+    """The keys of the rows with these numbers, counted from 1."""
+    rows_before = [0, *accumulate(count for _, count in counts)]
 
     def locate(row_no: int) -> tuple[int, int]:
         index = bisect_left(rows_before, row_no) - 1
-        return (sizes[index][SEGMENT], row_no - rows_before[index]) if row_no else (0, 0)
+        return (counts[index][SEGMENT], row_no - rows_before[index]) if row_no else (0, 0)
 
-    wanted = [locate(row_no) for row_no in rule(rows_before[-1])]
+    wanted = list(map(locate, row_numbers))
     in_segment = Window.partitionBy(SEGMENT).orderBy(*segments.key_type.names)
     found = (
         segments.place(df.where(reduce(or_, (segments.holds(segment) for segment, _ in wanted))))
@@ -97,6 +112,23 @@ def _keys_at_ends(df: DataFrame, segments: Segments, rule: Rule) -> list[str]:
     return [keys.get(position, "null") for position in wanted]
 
 
+@dataclass(frozen=True)
+class _EvenSegments(Segments):
+    """Equal ranges of a first key that is uniform in [0, 1). They need no count and no sample."""
+
+    count: int = 1
+
+    @property
+    def _number(self) -> Column:
+        return F.floor(F.col(self.key_type.names[0]) * self.count)
+
+    def holds(self, segment: int) -> Column:
+        return self._number == segment
+
+    def place(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(SEGMENT, self._number)
+
+
 def _label(position: Column, last_train: Column, last_val: Column) -> Column:
     return F.when(position <= last_train, TRAIN).when(position <= last_val, VAL).otherwise(TEST)
 
@@ -144,8 +176,12 @@ def random_split(
     Both shares are rounded up. `keys` identify a row within its group.
     """
     drawn = df.withColumn("_draw", random_draw([*by, *keys], seed))
-    rule = three_way(1 - holdout, 1 - test)
-    return split_in_order(drawn, ["_draw", *keys], rule, by).drop("_draw")
+    order_by, rule = ["_draw", *keys], three_way(1 - holdout, 1 - test)
+    if by:
+        return split_in_order(drawn, order_by, rule, by).drop("_draw")
+    count = min(_SEGMENTS_PER_PARTITION * config.shuffle_partitions(df.sparkSession), MAX_SEGMENTS)
+    segments = _EvenSegments((), drawn.select(order_by).schema, size=0, count=count)
+    return counted_split(drawn, order_by, rule, segments)[0].drop("_draw")
 
 
 def hashed_split(

@@ -3,25 +3,75 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barcast.columns import BAR_KEY, PRICE_LAGS, TARGET
+from barcast.columns import BAR_KEY, PRICE_LAGS, TARGET, scaled
 from barcast.functions import metrics
-from barcast.functions.numeric import all_finite, finite_or_null
+from barcast.functions.numeric import all_finite, double_array, finite_or_null, zero_within
 from barcast.ml import scoring
-from barcast.ml.catalog import Catalog
-from barcast.ml.training import best_epoch
+from barcast.ml.catalog import MAIN, Catalog
+from barcast.ml.epochs import STANDARD, Settings
+from barcast.ml.training import MODEL, best_epoch
+from barcast.operators import splits
 from barcast.operators.revisions import latest
+from barcast.operators.scaling import minmax_inverse
 from barcast.operators.vectors import features_and_label
 from barcast.plans.inputs import read_pairs
+from barcast.plans.preparation import SPLITS
+from barcast.plans.training import train_close_network
+from barcast.sources.scalers import FEATURE_SCALER, TARGET_SCALER, load_scaler
+from barcast.sources.splits import read_split
 from barcast.sources.tables import EPOCH_METRICS, read_table
 from barcast.sources.workspace import Workspace
 
 
 def evaluate_stored_networks(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, models: str | None = None
 ) -> DataFrame:
-    """Write each network's test RMSE and R-squared, in price units, to `scores`."""
-    rows, catalog = read_table(spark, data_dir, "scaled_rows"), Catalog.read(spark, data_dir)
-    return Workspace(spark, output).write("scores", scoring.evaluate_holdout(rows, catalog))
+    """Write each network's test RMSE and R-squared, in price units, to `scores`.
+
+    The rows are those of the table `scaled_rows`. For a training job's folder, use `evaluate_run`.
+    """
+    catalog = Catalog.read(spark, models or data_dir)
+    scores = scoring.evaluate_holdout(read_table(spark, data_dir, "scaled_rows"), catalog)
+    return Workspace(spark, output).write("scores", scores)
+
+
+def evaluate_run(spark: SparkSession, run_dir: str, output: str | None = None) -> DataFrame:
+    """Score the network in a training job's folder on the splits stored there, in price units.
+
+    Writes `forecasts` and each split's `scores`, and returns every forecast beside its split's
+    RMSE and R-squared. `lag_close` is null if it is not among the run's features.
+    """
+    run, workspace = Workspace(spark, run_dir), Workspace(spark, output)
+    scaler = load_scaler(spark, run.path(TARGET_SCALER), run.path(FEATURE_SCALER))
+    features = [fitted.feature for fitted in scaler[1:]]
+    previous = "lag_close" if "lag_close" in features else None
+    inputs = read_split(spark, run.path(SPLITS), *splits.SPLITS).select(
+        *BAR_KEY,
+        "split",
+        F.col("label").alias(TARGET),
+        F.expr("scaled_lag_close" if previous else "double(NULL)").alias("lag_close"),
+        F.lit(MAIN).alias("model_name"),
+        double_array(scaled(features)).alias("features"),
+    )
+    catalog = Catalog.read(spark, run.path(MODEL))
+    outputs = scoring.predict_by_name(inputs, catalog, "date", "predicted").drop("model_name")
+    ranges = {TARGET: TARGET, "lag_close": previous or TARGET, "predicted": TARGET}
+    exact_zeros = {name: zero_within(F.col(name), 1e-9) for name in (TARGET, "lag_close")}
+    prices = minmax_inverse(outputs, scaler, ranges).withColumns(exact_zeros)
+
+    forecasts = workspace.write("forecasts", prices)
+    scores = workspace.write("scores", scoring.against_last_close(forecasts, by=["split"]))
+    three_rows = F.broadcast(scores.select("split", "rmse", "r2"))
+    return forecasts.join(three_rows, "split").select(*forecasts.columns, "rmse", "r2")
+
+
+def evaluate_trained_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
+    """Run `train_close_network` into the folder `run`, and `evaluate_run` on that folder alone."""
+    workspace = Workspace(spark, output)
+    train_close_network(spark, data_dir, workspace.path("run"), settings)
+    return evaluate_run(spark, workspace.path("run"), workspace.root.path)
 
 
 def score_stored_splits(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:

@@ -6,14 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barcast.columns import MEASURE_LAGS, MEASURES, QUOTES, TARGET
+from barcast.columns import BAR_KEY, MEASURE_LAGS, MEASURES, QUOTES, TARGET
+from barcast.functions.numeric import all_finite
 from barcast.operators import profiling, selection
-from barcast.operators.bars import bar_gaps, current_bars, dated, time_pairs
+from barcast.operators.bars import bar_gaps, current_bars, dated
 from barcast.operators.correlation import passes_screen, target_correlation
+from barcast.operators.series import Series
 from barcast.plans.inputs import read_bars
 from barcast.runtime import run_together
 from barcast.sources.tables import read_table, table_path
-from barcast.sources.workspace import Workspace, materialize
+from barcast.sources.workspace import Workspace, materialize, staged
 
 CHARTED = ("close", "open", "high", "low", "sma5", "ema5", "adx5", "roc5", "cci5")
 
@@ -28,22 +30,31 @@ def explore_bars_report(spark: SparkSession, data_dir: str, output: str | None =
     `selected_features`, and returns the correlations.
     """
     bars, workspace = read_table(spark, data_dir, "bars"), Workspace(spark, output)
-    sections = {
-        "correlations": lambda: target_correlation(
-            time_pairs(bars, MEASURES), TARGET, MEASURE_LAGS
-        ).withColumn("selected", passes_screen()),
-        "statistics": lambda: profiling.describe(bars, MEASURES),
-        "charts": lambda: _chart_data(bars),
-        "preview": lambda: _table_preview(bars),
-        "profile": lambda: profiling.column_profile(bars),
-        "shape": lambda: profiling.table_shape(bars),
-    }
-
-    def write_section(name: str) -> DataFrame:
-        return workspace.write(name, sections[name]())
-
-    correlations, *_ = run_together(spark, *(partial(write_section, name) for name in sections))
-    workspace.write("selected_features", correlations.where("selected").select("pos", "feature"))
+
+    def write_correlations(rows: DataFrame) -> DataFrame:
+        pairs = rows.where(all_finite(TARGET, *MEASURE_LAGS))
+        screen = target_correlation(pairs, TARGET, MEASURE_LAGS)
+        screen = workspace.write("correlations", screen.withColumn("selected", passes_screen()))
+        workspace.write("selected_features", screen.where("selected").select("pos", "feature"))
+        return screen
+
+    def write_series_sections() -> DataFrame:
+        with staged(_numbered_with_lags(bars)) as rows:
+            charts = profiling.chart_buckets(rows, CHARTED, by=["symbol"])
+            actions = partial(write_correlations, rows), partial(workspace.write, "charts", charts)
+            return run_together(spark, *actions)[0]
+
+    def write_profile() -> None:
+        profile = workspace.write("profile", profiling.column_profile(bars))
+        workspace.write("shape", profile.where("pos = 1").select("n_rows", "n_columns"))
+
+    correlations, *_ = run_together(
+        spark,
+        write_series_sections,
+        lambda: workspace.write("statistics", profiling.describe(bars, MEASURES)),
+        lambda: workspace.write("preview", _table_preview(bars)),
+        write_profile,
+    )
     return correlations
 
 
@@ -87,7 +98,8 @@ def describe_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce nine line charts per symbol to 100 buckets each."""
-    return _chart_data(read_bars(spark, data_dir, CHARTED))
+    bars = dated(read_bars(spark, data_dir, CHARTED))
+    return profiling.series_overview(bars, CHARTED, ["date"], by=["symbol"], version="bar_id")
 
 
 def find_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +119,11 @@ def _table_preview(bars: DataFrame) -> DataFrame:
     return _preview(bars.where(F.col("bar_id").isin(ids)), by=[])
 
 
-def _chart_data(bars: DataFrame) -> DataFrame:
-    return profiling.series_overview(
-        dated(bars), CHARTED, ["date"], by=["symbol"], version="bar_id"
-    )
+def _numbered_with_lags(bars: DataFrame) -> DataFrame:
+    """What both the charts and the correlations need of each current bar, from one shuffle."""
+    packed = dated(bars).select("bar_id", *BAR_KEY, F.struct(*MEASURES).alias("own"))
+    series = Series(packed, ["date"], ["symbol"], version="bar_id", lookback=1)
+    rows = series.numbered({"previous": F.lag("own").over(series.window)})
+    lags = (f"previous.{name} AS {lag}" for name, lag in zip(MEASURES, MEASURE_LAGS, strict=True))
+    charted = (f"own.{name}" for name in CHARTED)
+    return rows.selectExpr("symbol", "row_no", "n_rows", *charted, *lags)

@@ -1,7 +1,7 @@
 """Jobs that go all the way from bars to scored forecasts.
 
 They mark each finished stage in their output folder. Run again on that folder, they go on from
-where they stopped; a new input needs a new folder.
+where they stopped. Other input or settings are refused there, and need a new folder.
 """
 
 from datetime import date
@@ -10,27 +10,27 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.columns import BAR_KEY, MEASURE_LAGS, MEASURES, TARGET, TIME_ORDER, doubles, scaled
+from barcast.columns import BAR_KEY, MEASURE_LAGS, MEASURES, TARGET, TIME_ORDER
 from barcast.functions.times import period_start
 from barcast.incremental import file_loads
 from barcast.ml.catalog import Catalog, Forecaster, load_model
-from barcast.ml.epochs import STANDARD, Run, Settings
+from barcast.ml.epochs import STANDARD, Settings
 from barcast.ml.scoring import against_last_close, evaluate_holdout, predict
-from barcast.ml.training import HISTORY, MODEL, RunFolder, train_mlp
+from barcast.ml.training import HISTORY, MODEL, RunFolder, train_on_pairs
 from barcast.operators import splits
 from barcast.operators.bars import price_pairs, priced_bars
 from barcast.operators.correlation import correlated_features
-from barcast.operators.scaling import Scaler, fit_minmax, minmax_scale
+from barcast.operators.scaling import fit_minmax
 from barcast.operators.vectors import features_and_label
 from barcast.plans.inputs import read_pairs
-from barcast.plans.preparation import PAIR_VALUES, SPLITS, store_random_splits
-from barcast.plans.training import stored_split_sizes, train_on_stored_splits
+from barcast.plans.preparation import PAIR_VALUES, SPLITS
+from barcast.plans.training import split_export, stored_split_sizes, train_on_stored_splits
 from barcast.runtime import run_together
-from barcast.sources.csv import read_export, write_csv
+from barcast.sources.csv import write_csv
 from barcast.sources.scalers import FEATURE_SCALER, TARGET_SCALER, load_scaler, save_scalers
 from barcast.sources.splits import read_split
 from barcast.sources.tables import local_table, read_table
-from barcast.sources.workspace import Workspace, staged
+from barcast.sources.workspace import Workspace
 
 _MIN_HISTORY = 100
 
@@ -49,16 +49,12 @@ def forecast_from_files(
     scores flatter the network; `forecast_in_time_order` gives honest ones.
     """
     workspace = Workspace(spark, output)
-    loads = file_loads.FileLoads(spark, workspace.path("loads"))
+    workspace.claim("forecast_from_files", data_dir, ["bar_lines"], **vars(settings))
+    loads, exported = file_loads.FileLoads(spark, workspace.path("loads")), workspace.path("pairs")
 
     def export_pairs() -> None:
         pairs = price_pairs(loads.read(file_loads.BARS), "line_id")
-        write_csv(pairs.drop("line_id"), workspace.path("pairs"))
-
-    def split_export() -> None:
-        schema = f"symbol string, date timestamp_ntz, {doubles(PAIR_VALUES)}"
-        with staged(read_export(spark, workspace.path("pairs"), schema)) as pairs:
-            store_random_splits(workspace, pairs, settings.seed)
+        write_csv(pairs.drop("line_id"), exported)
 
     def evaluate() -> None:
         stored = read_split(spark, workspace.path(SPLITS), splits.TEST)
@@ -81,7 +77,7 @@ def forecast_from_files(
 
     workspace.stage("ingest", lambda: loads.commit(read_table(spark, data_dir, "bar_lines")))
     workspace.stage("export", export_pairs)
-    workspace.stage("split", split_export)
+    workspace.stage("split", lambda: split_export(workspace, exported, settings.seed))
     workspace.stage("train", lambda: train_on_stored_splits(workspace, settings, resumable=True))
     workspace.stage("evaluate", evaluate)
     return workspace.read("scores")
@@ -96,6 +92,7 @@ def forecast_in_time_order(
     previous close. Returns the forecasts.
     """
     workspace = Workspace(spark, output)
+    workspace.claim("forecast_in_time_order", data_dir, ["bars"], **vars(settings))
     workspace.stage("lag", lambda: workspace.write("pairs", read_pairs(spark, data_dir, MEASURES)))
     rows = splits.ordered_three_way_split(workspace.read("pairs"), TIME_ORDER)
 
@@ -118,8 +115,8 @@ def forecast_in_time_order(
         workspace.write("scores", against_last_close(workspace.write("forecasts", shown)))
 
     if n_features:
-        train = partial(_train_on_pairs, workspace, rows, scaler, settings, resumable=True)
-        workspace.stage("train", train)
+        folder = RunFolder(workspace, scaler, resumable=True)
+        workspace.stage("train", lambda: train_on_pairs(rows, settings, folder))
     workspace.stage("forecast", forecast)
     return workspace.read("forecasts")
 
@@ -133,6 +130,7 @@ def walk_forward_backtest(
     `scores` sets each quarter's errors beside those of the previous close.
     """
     workspace = Workspace(spark, output)
+    workspace.claim("walk_forward_backtest", data_dir, ["bars"], **vars(settings))
     quarter = period_start("date", "quarter")
 
     def store_pairs() -> None:
@@ -149,7 +147,7 @@ def walk_forward_backtest(
             history = pairs.where(F.col("quarter_start") < start)
             scaler = fit_minmax(history, PAIR_VALUES)
             rows = splits.validation_holdout(history, TIME_ORDER)
-            run = _train_on_pairs(folder, rows, scaler, settings)
+            run = train_on_pairs(rows, settings, RunFolder(folder, scaler))
             ahead = pairs.where(F.col("quarter_start") == start)
             predicted = predict(ahead, Forecaster(run.best, scaler))
             counted = predicted.withColumn("n_history", F.lit(n_history).cast("bigint"))
@@ -166,16 +164,3 @@ def walk_forward_backtest(
     forecasts = reduce(DataFrame.unionByName, run_together(spark, *backtests), nothing)
     workspace.write("scores", against_last_close(forecasts, by=["quarter_start"]))
     return forecasts
-
-
-def _train_on_pairs(
-    workspace: Workspace,
-    rows: DataFrame,
-    scaler: Scaler,
-    settings: Settings,
-    resumable: bool = False,
-) -> Run:
-    """Scale split pairs and train on them, keeping the run's files in a workspace."""
-    label, *features = scaled(fitted.feature for fitted in scaler)
-    folder = RunFolder(workspace, scaler, resumable)
-    return train_mlp(minmax_scale(rows, scaler), label, features, BAR_KEY, settings, folder)

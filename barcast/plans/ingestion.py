@@ -2,39 +2,65 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from barcast.columns import BAR_KEY, MEASURES
+from barcast.columns import BAR_FACTS, BAR_KEY, MEASURES, TARGET
+from barcast.functions.numeric import quoted
 from barcast.functions.times import period_start, utc_clock
 from barcast.incremental import current_bars, file_loads
 from barcast.operators import bar_lines
 from barcast.operators.bars import with_faults
+from barcast.operators.joins import join_lookup
+from barcast.operators.series import Series
 from barcast.operators.ticks import finish_bars, partial_bars, usable_ticks
 from barcast.runtime import run_together
 from barcast.sources.csv import read_csv
 from barcast.sources.tables import SchemaError, read_table, table_path
-from barcast.sources.workspace import Workspace, staged, write_table
+from barcast.sources.workspace import Workspace, materialize, staged, write_table
 
 
 def import_csv_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn well-formed CSV files into a table `bars`, so that `output` can be any job's input.
 
-    Here `data_dir` is a CSV file or a folder of them, with `date` and all the measures. Without a
-    `symbol` column, each file is a series of its own name. Later lines supersede earlier ones.
+    Here `data_dir` is a CSV file or a folder of them, with at least `date` and `close`. All other
+    numeric columns are kept too, under lower-cased names. Without a `symbol` column, each file is a
+    series of its own name. Files count in the order of their paths, and later lines supersede
+    earlier ones, so a correction belongs in a file whose name sorts later.
     """
     rows = read_csv(spark, data_dir)
-    types = {name.lower(): data_type for name, data_type in rows.dtypes}
-    if missing := [name for name in ("date", *MEASURES) if name not in types]:
+    types = {field.name.lower(): field.dataType for field in rows.schema}
+    if missing := [name for name in ("date", TARGET) if name not in types]:
         raise SchemaError(f"{data_dir} lacks the columns {missing}")
-    file_stem = F.regexp_replace("_metadata.file_name", r"(?i)\.csv(\.\w+)?$", "")
-    bars = rows.select(
-        F.monotonically_increasing_id().alias("bar_id"),
+    numeric = [name for name in types if isinstance(types[name], NumericType)]
+    measures = [name for name in MEASURES if name in types]
+    measures += [name for name in numeric if name not in (*MEASURES, *BAR_FACTS)]
+
+    # Spark gives the name as in a URL, in which a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    file_stem = F.regexp_replace(file_name, r"(?i)\.csv(\.\w+)?$", "")
+    lines = rows.select(
         (F.col("symbol").cast("string") if "symbol" in types else file_stem).alias("symbol"),
         utc_clock(F.col("date").cast("timestamp")).alias("date"),
-        *(F.expr(f"double({name}) AS {name}") for name in MEASURES),
+        *(F.col(quoted(name)).cast("double").alias(name) for name in measures),
         F.expr("volume" if "volume" in types else "NULL").cast("bigint").alias("volume"),
         utc_clock(F.col("_metadata.file_modification_time")).alias("received_at"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_line"),
     )
-    return write_table(bars, table_path(Workspace(spark, output).root.path, "bars"))
+    with staged(lines) as stored:
+        path = table_path(Workspace(spark, output).root.path, "bars")
+        return write_table(_in_file_order(stored), path)
+
+
+def _in_file_order(lines: DataFrame) -> DataFrame:
+    """Number the lines as `bar_id`. `_line` counts up only within each `_block` of a `_file`."""
+    block = ["_file", "_block"]
+    sizes = lines.groupBy(*block).agg(F.count("*").alias("_size"), F.max("_line").alias("_last"))
+    ends = Series(materialize(sizes), block).running_sum("_end", F.col("_size"))
+    shifts = materialize(ends.selectExpr(*block, "_end - _last AS _shift"))
+    numbered = join_lookup(lines, shifts, block, "_line")
+    return numbered.selectExpr("_line + _shift AS bar_id", "*").drop(*block, "_line", "_shift")
 
 
 def ingest_bar_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from barcast.columns import INDICATORS, MEASURES, QUOTES
 from barcast.plans.shared_sql import CURRENT_BARS, each, finite
 
-_LINES = """(
+LINES = """(
     SELECT *, [trim(field, ' ') FOR field IN string_split(text, ',')] AS fields,
         [trim(field, ' ') FOR field IN string_split(header, ',')] AS names
     FROM (
@@ -14,7 +14,7 @@ _LINES = """(
 )"""
 
 _IS_INTEGER = r"(regexp_full_match({0}, '[+-]?\d+') AND try_cast({0} AS BIGINT) IS NOT NULL)"
-_IS_DECIMAL = r"regexp_full_match({0}, 'NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
+IS_DECIMAL = r"regexp_full_match({0}, 'NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
 _IS_TIME = r"""(
     regexp_full_match({0}, '\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d([+-]([01]\d|2[0-3]):[0-5]\d)?')
     AND try_strptime({0}[:19], '%Y-%m-%d %H:%M:%S') IS NOT NULL
@@ -30,14 +30,14 @@ PARSED_LINES = f"""(
             WHEN len(fields) != len(names) THEN 'field_count'
             WHEN NOT coalesce({_IS_TIME.format("date")}, false) THEN 'bad_date'
             WHEN volume IS NOT NULL AND NOT {_IS_INTEGER.format("volume")}
-                OR NOT ({each(_IS_DECIMAL, MEASURES, " AND ")}) THEN 'bad_number'
+                OR NOT ({each(IS_DECIMAL, MEASURES, " AND ")}) THEN 'bad_number'
         END AS reason,
         try_strptime(date[:19], '%Y-%m-%d %H:%M:%S') - to_minutes(coalesce(
             if(date[20] = '-', -1, 1)
             * (60 * try_cast(date[21:22] AS INT) + try_cast(date[24:25] AS INT)), 0
         )) AS date,
         {each("try_cast({0} AS DOUBLE) AS {0}", MEASURES)}, try_cast(volume AS BIGINT) AS volume
-    FROM (SELECT *, {each(_FIELD, ["date", "volume", *MEASURES])} FROM {_LINES})
+    FROM (SELECT *, {each(_FIELD, ["date", "volume", *MEASURES])} FROM {LINES})
 )"""
 
 ACCEPTED_BARS = f"""
@@ -52,7 +52,7 @@ FILE_SCHEMAS = f"""
     SELECT file_name, pos::INT AS pos, column_name,
         CASE WHEN count(field) = 0 THEN 'string'
             WHEN count_if({_IS_INTEGER.format("field")}) = count(field) THEN 'bigint'
-            WHEN count_if({_IS_DECIMAL.format("field")}) = count(field) THEN 'double'
+            WHEN count_if({IS_DECIMAL.format("field")}) = count(field) THEN 'double'
             WHEN count_if({_IS_TIME.format("field")}) = count(field) THEN 'timestamp'
             ELSE 'string'
         END AS inferred_type,
@@ -60,7 +60,7 @@ FILE_SCHEMAS = f"""
     FROM (
         SELECT file_name, generate_subscripts(names, 1) AS pos, unnest(names) AS column_name,
             nullif(unnest(if(text = header, [], fields)), '') AS field
-        FROM {_LINES} WHERE len(fields) = len(names)
+        FROM {LINES} WHERE len(fields) = len(names)
     ) GROUP BY file_name, pos, column_name
 """
 

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
-from barcast.columns import BAR_KEY, PRICES
+from barcast.columns import BAR_FACTS, BAR_KEY, PRICES, TARGET
 from barcast.operators.bars import time_pairs
-from barcast.sources.tables import read_table
+from barcast.sources.tables import read_table, table_path
 
 
 def read_bars(spark: SparkSession, data_dir: str, cols: Sequence[str] = ()) -> DataFrame:
@@ -14,6 +15,14 @@ def read_bars(spark: SparkSession, data_dir: str, cols: Sequence[str] = ()) -> D
     return read_table(spark, data_dir, "bars", ["bar_id", *BAR_KEY, *cols])
 
 
+def read_any_measures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The deliveries with all their columns, and the names of the numeric measures among them."""
+    read_bars(spark, data_dir, [TARGET])
+    bars = spark.read.parquet(table_path(data_dir, "bars"))
+    numeric = (field.name for field in bars.schema if isinstance(field.dataType, NumericType))
+    return bars, [name for name in numeric if name not in BAR_FACTS]
+
+
 def read_pairs(spark: SparkSession, data_dir: str, cols: Sequence[str] = PRICES) -> DataFrame:
     """Each current bar's close beside `cols` of the bar before it, where all are finite."""
     return time_pairs(read_bars(spark, data_dir, cols), cols)

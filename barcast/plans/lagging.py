@@ -67,5 +67,6 @@ def refresh_lagged_table(
     is_timely = F.expr("received_at <= date + INTERVAL 1 HOUR")
     table = LaggedTable(spark, Workspace(spark, output).root.path)
     table.commit(bars.where(is_timely), label="timely")
+    before = table.n_commits
     table.commit(bars.where(~is_timely), label="late")
-    return table.last_changes()
+    return table.last_changes().where(F.lit(table.n_commits > before))

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barcast.columns import PRICE_LAGS, PRICES, TARGET
+from barcast.columns import BAR_KEY, BAR_SECONDS, PRICE_LAGS, PRICES, TARGET
 from barcast.functions import metrics
-from barcast.functions.numeric import range_width
+from barcast.functions.numeric import all_finite, range_width, zero_within
 from barcast.functions.times import period_start
+from barcast.ml.catalog import RANGES, save_folder
 from barcast.operators.bars import current_bars
 from barcast.operators.joins import join_lookup
 from barcast.operators.matching import match_outcomes
+from barcast.operators.revisions import latest
 from barcast.operators.selection import melt, name_at, top_per_group
-from barcast.plans.inputs import read_bars
+from barcast.operators.series import Series
+from barcast.plans.inputs import read_bars, read_pairs
 from barcast.sources.tables import read_table
+from barcast.sources.workspace import materialize, staged
 
 ERROR_QUANTILES = {"q50": 0.5, "q90": 0.9, "q99": 0.99}
 
@@ -60,12 +64,47 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backtest_forecast_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each network on each symbol: long for a bar if it forecasts a rise, short for a fall.
+
+    Counts wins and losses, and gives the gain without costs, that of always being long, and the
+    worst fall of the running gain. Forecasts issued after their bar had ended do not count.
+    """
+    by, gain = ["model_name", "symbol"], F.col("gain")
+    forecasts = read_table(spark, data_dir, "forecasts")
+    in_time = forecasts.where(f"issued_at < date + INTERVAL {BAR_SECONDS} SECONDS")
+    final = latest(in_time, [*by, "date"], "forecast_id").where(all_finite("predicted"))
+    matches = final.join(read_pairs(spark, data_dir, [TARGET]), list(BAR_KEY)).selectExpr(
+        *by, "date", "signum(predicted - lag_close) AS position", "close - lag_close AS change"
+    )
+    with staged(matches.selectExpr("*", "position * change AS gain")) as trades:
+        running = materialize(Series(trades, ["date"], by).running_sum("running", gain))
+    drawdown = F.expr("greatest(peak, running, 0) - running")
+    amounts = {
+        "total_gain": F.sum(gain),
+        "long_gain": F.sum("change"),
+        "max_drawdown": F.max(drawdown),
+    }
+    return (
+        Series(running, ["date"], by)
+        .earlier_max("peak", F.col("running"))
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.expr("count_if(position != 0) AS n_trades"),
+            F.count_if(gain > 0).alias("n_wins"),
+            F.count_if(gain < 0).alias("n_losses"),
+            *(zero_within(amount, 1e-6).alias(name) for name, amount in amounts.items()),
+        )
+    )
+
+
 def scaler_range_drift(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Show, month by month, how far prices have left the ranges that each network was fitted on."""
     bars = current_bars(read_bars(spark, data_dir, PRICES))
     monthly = bars.withColumn("month_start", period_start("date", "month"))
     cells = melt(monthly, PRICES, keep=["month_start", "bar_id"]).where("value IS NOT NULL")
-    ranges = read_table(spark, models or data_dir, "scaler_ranges").where("pos > 0")
+    ranges = read_table(spark, save_folder(spark, models or data_dir), RANGES).where("pos > 0")
     watched = ranges.withColumn(
         "pos", F.array_position(F.lit(list(PRICE_LAGS)), F.col("feature")).cast("int")
     )

@@ -1,7 +1,7 @@
 """The results of the monitoring jobs, in plain DuckDB SQL."""
 
 from barcast.columns import PRICES
-from barcast.plans.shared_sql import CURRENT_BARS, RANGES, cells, errors
+from barcast.plans.shared_sql import CURRENT_BARS, RANGES, cells, errors, pairs
 
 OUTCOMES = f"""(
     SELECT model_name, symbol, date, predicted, close, abs(predicted - close) AS abs_error
@@ -35,6 +35,27 @@ LARGEST_MISSES = f"""
     QUALIFY place <= 10
 """
 
+TRADE_RESULTS = f"""
+    WITH trades AS (
+        SELECT model_name, symbol, date, sign(predicted - lag_close) AS side,
+            close - lag_close AS change, side * change AS gain,
+            sum(gain) OVER (PARTITION BY model_name, symbol ORDER BY date) AS running
+        FROM (
+            SELECT * FROM forecasts WHERE issued_at < date + INTERVAL 5 MINUTES QUALIFY
+            row_number() OVER (PARTITION BY model_name, symbol, date ORDER BY forecast_id DESC) = 1
+        ) JOIN {pairs(CURRENT_BARS, ["close"])} USING (symbol, date)
+        WHERE isfinite(predicted)
+    )
+    SELECT model_name, symbol, count(*) AS n_rows, count(*) FILTER (side != 0) AS n_trades,
+        count(*) FILTER (gain > 0) AS n_wins, count(*) FILTER (gain < 0) AS n_losses,
+        sum(gain) AS total_gain, sum(change) AS long_gain,
+        max(greatest(peak, 0) - running) AS max_drawdown
+    FROM (
+        SELECT *, max(running) OVER (PARTITION BY model_name, symbol ORDER BY date) AS peak
+        FROM trades
+    ) GROUP BY 1, 2
+"""
+
 RANGE_DRIFT = f"""
     SELECT model_name, feature, date_trunc('month', date)::DATE AS month_start,
         count(*) AS n_values, count(*) FILTER (value < min_value) AS n_below,

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, MEASURES, PRICE_LAGS, PRICES, TARGET, TIME_ORDER, scaled
-from barcast.functions.numeric import double_array
+from barcast.functions.numeric import quoted
 from barcast.operators import splits
 from barcast.operators.bars import current_bars, price_pairs
 from barcast.operators.scaling import (
@@ -18,7 +18,12 @@ from barcast.operators.scaling import (
     scale_within,
     unscale_by_model,
 )
-from barcast.operators.vectors import features_and_label, scaling_pipeline, unpack_vector
+from barcast.operators.vectors import (
+    assemble_vector,
+    features_and_label,
+    scaling_pipeline,
+    unpack_vector,
+)
 from barcast.plans.inputs import read_bars, read_pairs
 from barcast.runtime import run_together
 from barcast.sources.csv import write_csv
@@ -35,16 +40,18 @@ def store_scaled_splits(workspace: Workspace, rows: DataFrame, scaler: Scaler) -
     """Store both scalers, and the split pairs as a scaled `label` and scaled lags."""
     save_scalers(workspace, scaler)
     label, *features = scaled(fitted.feature for fitted in scaler)
-    columns = (*BAR_KEY, "split", f"{label} AS label", *features)
+    columns = (*BAR_KEY, "split", f"{label} AS label", *map(quoted, features))
     return write_splits(minmax_scale(rows, scaler).selectExpr(*columns), workspace.path(SPLITS))
 
 
-def store_random_splits(workspace: Workspace, pairs: DataFrame, seed: int) -> DataFrame:
+def store_random_splits(
+    workspace: Workspace, pairs: DataFrame, seed: int, cols: Sequence[str] = PAIR_VALUES
+) -> DataFrame:
     """Scale stored pairs by their overall ranges, shuffle them 60/20/20, and store the result."""
     rows, scaler = run_together(
         workspace.spark,
         lambda: splits.random_split(pairs, BAR_KEY, seed=seed),
-        lambda: fit_minmax(pairs, PAIR_VALUES),
+        lambda: fit_minmax(pairs, cols),
     )
     return store_scaled_splits(workspace, rows, scaler)
 
@@ -81,20 +88,17 @@ def prepare_features_price_order(
     """
     workspace, names = Workspace(spark, output), scaled(PAIR_VALUES)
     with staged(price_pairs(read_bars(spark, data_dir, PRICES))) as pairs:
-        rows, scaler, _ = run_together(
+        (rows, sizes), scaler, _ = run_together(
             spark,
-            lambda: splits.ordered_split(pairs, [TARGET, "bar_id"]),
+            lambda: splits.counted_split(pairs, [TARGET, "bar_id"], splits.two_way()),
             lambda: fit_minmax(pairs, PAIR_VALUES),
             lambda: write_csv(pairs.drop("bar_id"), workspace.path("pairs")),
         )
-        vectors = minmax_scale(rows, scaler, constant=0.5).select(
-            *BAR_KEY,
-            "split",
-            F.col(names[0]).alias("target_close"),
-            array_to_vector(double_array(names)).alias("scaled_features"),
-        )
+        rows = assemble_vector(minmax_scale(rows, scaler, constant=0.5), names, "scaled_features")
+        target = F.col(names[0]).alias("target_close")
+        vectors = rows.select(*BAR_KEY, "split", target, "scaled_features")
         stored = write_splits(vectors, workspace.path(SPLITS))
-    summary = [{**splits.count_splits(stored), "n_features": len(names)}]
+    summary = [{**sizes, "n_features": len(names)}]
     schema = "n_train bigint, n_test bigint, n_features int"
     workspace.write_report("summary", summary, schema)
     return unpack_vector(stored, "scaled_features", names).drop("scaled_features")

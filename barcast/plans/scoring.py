@@ -11,7 +11,7 @@ from barcast.incremental.store import Store, Table, Write, upsert
 from barcast.ml.catalog import Catalog, load_model
 from barcast.ml.rollout import forecast_ahead
 from barcast.ml.scoring import predict, predict_by_name, predict_with_each
-from barcast.operators.bars import current_bars, dated
+from barcast.operators.bars import dated
 from barcast.operators.indicators import ALL_FAMILIES, with_indicators
 from barcast.operators.selection import tail
 from barcast.plans.inputs import read_bars, read_pairs
@@ -63,7 +63,7 @@ def multi_step_forecast(
     spark: SparkSession, data_dir: str, models: str | None = None, steps: int = 12
 ) -> DataFrame:
     """Forecast each symbol an hour ahead, updating its indicators with every predicted close."""
-    bars = current_bars(read_bars(spark, data_dir, PRICES))
+    bars = read_bars(spark, data_dir, PRICES)
     return forecast_ahead(bars, load_model(spark, models or data_dir), steps)
 
 

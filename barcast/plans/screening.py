@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.columns import BAR_KEY, MEASURE_LAGS, MEASURES, TARGET, lagged
-from barcast.functions import metrics
+from barcast.columns import BAR_KEY, LAG_PREFIX, MEASURE_LAGS, MEASURES, TARGET, lagged
+from barcast.functions import metrics, parsing
+from barcast.functions.numeric import all_finite, finite_test
 from barcast.functions.times import period_start
-from barcast.operators.bars import dated, priced_bars
+from barcast.operators import bar_lines
+from barcast.operators.bars import dated, priced_bars, time_pairs
 from barcast.operators.correlation import (
     THRESHOLD,
     correlation_matrix,
@@ -14,12 +16,13 @@ from barcast.operators.correlation import (
     select_correlated,
     target_correlation,
 )
-from barcast.operators.lags import history_names, lag_history, supervised_frame
+from barcast.operators.joins import join_lookup
+from barcast.operators.lags import history_names, lag_columns, lag_history, supervised_frame
 from barcast.operators.splits import SEED, random_draw
 from barcast.operators.ticks import event_bars
-from barcast.plans.inputs import read_bars, read_pairs
+from barcast.plans.inputs import read_any_measures, read_bars, read_pairs
 from barcast.sources.tables import read_table
-from barcast.sources.workspace import Workspace, materialize
+from barcast.sources.workspace import Workspace, materialize, staged
 
 
 def screen_lags_by_symbol(
@@ -38,9 +41,57 @@ def screen_lags_by_symbol(
 def keep_screened_lags(
     spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Lag every measure and keep only the lags that pass the screen, with no fixed list."""
-    pairs = Workspace(spark, output).write("pairs", read_pairs(spark, data_dir, MEASURES))
-    return select_correlated(pairs, TARGET, MEASURE_LAGS, threshold)
+    """Lag whatever numeric measures the bars have, and keep the lags that pass the screen."""
+    bars, measures = read_any_measures(spark, data_dir)
+    pairs = Workspace(spark, output).write("pairs", time_pairs(bars, measures))
+    return select_correlated(pairs, TARGET, lagged(measures), threshold)
+
+
+def screen_file_columns(
+    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Screen the lags of whatever numeric columns each raw CSV file has, file by file.
+
+    A line is paired with the accepted line before it. Writes the `correlations`, and each file's
+    `selected_features` in the order of its header.
+    """
+    workspace, lines = Workspace(spark, output), read_table(spark, data_dir, "bar_lines")
+    headers, column = bar_lines.file_headers(lines), ["file_name", "index"]
+    parsed = bar_lines.parse_bar_lines(lines, headers).where("status = 'accepted'")
+    fields = parsing.split_fields(F.col("line_text")).alias("fields")
+    with staged(parsed.select("file_name", "line_id", TARGET, fields)) as accepted:
+        candidates = materialize(bar_lines.numeric_columns(accepted, headers))
+        scores = (
+            _lagged_cells(accepted, candidates)
+            .groupBy(*column)
+            .agg(F.count("*").alias("n_rows"), metrics.pearson("lag", TARGET).alias("r"))
+        )
+        screen = candidates.join(scores, column, "left").select(
+            "file_name",
+            F.concat(F.lit(LAG_PREFIX), "name").alias("feature"),
+            (F.col("index") + 1).alias("pos"),
+            F.zeroifnull("n_rows").alias("n_rows"),
+            "r",
+            passes_screen(threshold).alias("selected"),
+        )
+        screen = workspace.write("correlations", screen)
+    chosen = F.collect_list(F.when(F.col("selected"), F.struct("pos", "feature")))
+    features = F.sort_array(chosen)["feature"].alias("features")
+    workspace.write("selected_features", screen.groupBy("file_name").agg(features))
+    return screen
+
+
+def _lagged_cells(accepted: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row per complete pair and candidate column, with close and that column's `lag`."""
+    places = candidates.groupBy("file_name").agg(F.expr("sort_array(collect_list(index)) AS index"))
+    values = "transform(index, place -> try_cast(fields[place] AS double)) AS values"
+    rows = join_lookup(accepted, places, ["file_name"], "line_id")
+    rows = rows.selectExpr("file_name", "line_id", TARGET, "index", values)
+    return (
+        lag_columns(rows, ["values"], ["line_id"], ["file_name"], like=accepted)
+        .where(all_finite(TARGET) & F.expr(f"forall(lag_values, x -> {finite_test('x')})"))
+        .selectExpr("file_name", TARGET, "inline(arrays_zip(index, lag_values)) AS (index, lag)")
+    )
 
 
 def screen_event_lags(

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from barcast.columns import MEASURE_LAGS, lagged
+from barcast.plans.ingestion_sql import ACCEPTED_BARS, IS_DECIMAL, LINES
 from barcast.plans.shared_sql import CURRENT_BARS, MEASURE_PAIRS, cells, names, pairs, pearson, rmse
 
 _R = pearson("value", "close")
@@ -17,6 +18,28 @@ def pooled_screen(rows: str, cols: Sequence[str]) -> str:
     """
 
 
+FILE_SCREEN = f"""
+    WITH lagged_cells AS (
+        SELECT *, try_cast(field AS DOUBLE) AS number, lag(number) OVER down AS value
+        FROM (
+            SELECT file_name, line_id, close, generate_subscripts(names, 1)::INT AS pos,
+                lower(unnest(names)) AS name, unnest(fields) AS field
+            FROM {LINES} JOIN ({ACCEPTED_BARS}) USING (line_id)
+        ) WINDOW down AS (PARTITION BY file_name, pos ORDER BY line_id)
+    ), candidates AS (
+        SELECT file_name, name, pos FROM lagged_cells WHERE name NOT IN ('date', 'volume')
+        GROUP BY 1, 2, 3
+        QUALIFY pos = min(pos) OVER (PARTITION BY file_name, name) AND bool_or(isfinite(number))
+            AND bool_and(field = '' OR {IS_DECIMAL.format("field")})
+    ), complete AS (
+        SELECT * FROM lagged_cells JOIN candidates USING (file_name, name, pos)
+        QUALIFY bool_and(coalesce(isfinite(value) AND isfinite(close), false))
+            OVER (PARTITION BY line_id)
+    )
+    SELECT file_name, 'lag_' || name AS feature, pos, count(value) AS n_rows, {_R} AS r, {_SELECTED}
+    FROM candidates LEFT JOIN complete USING (file_name, name, pos) GROUP BY 1, 2, 3
+"""
+
 SYMBOL_SCREEN = f"""
     SELECT symbol, column_name AS feature, count(*) AS n_rows, {_R} AS r, {_SELECTED},
         coalesce(abs(r) > 0.7, false) AS selected_absolute

@@ -9,8 +9,18 @@ from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, PRICE_LAGS, TARGET, TIME_ORDER, scaled
 from barcast.functions import metrics
-from barcast.functions.numeric import all_finite, double_array, is_finite_array
-from barcast.ml.catalog import LAYERS, Catalog, Forecaster, layer_rows, save_model
+from barcast.functions.numeric import all_finite, double_array, is_finite_array, quoted
+from barcast.ml.catalog import (
+    LAYERS,
+    RANGES,
+    Catalog,
+    Forecaster,
+    layer_rows,
+    load_model,
+    new_save,
+    save_folder,
+    save_model,
+)
 from barcast.ml.epochs import STANDARD, WIDE, Run, Settings, validation_error
 from barcast.ml.estimator import train_mlp_synchronous
 from barcast.ml.fine_tuning import fine_tune
@@ -23,7 +33,9 @@ from barcast.ml.training import (
     MODEL,
     RunFolder,
     pack_rows,
+    save_settings,
     train_mlp,
+    train_on_pairs,
     train_on_shards,
     training_history,
 )
@@ -32,12 +44,20 @@ from barcast.operators.joins import join_lookup
 from barcast.operators.scaling import Scaler, minmax_scale
 from barcast.operators.series import Series
 from barcast.plans.inputs import read_pairs
-from barcast.plans.preparation import PAIR_VALUES, SPLITS, build_training_splits, training_ranges
+from barcast.plans.preparation import (
+    PAIR_VALUES,
+    SPLITS,
+    build_training_splits,
+    store_random_splits,
+    training_ranges,
+)
 from barcast.runtime import run_together
-from barcast.sources.scalers import FEATURE_SCALER, TARGET_SCALER, load_scaler
+from barcast.sources.csv import export_columns, read_export, write_csv
+from barcast.sources.files import Location
+from barcast.sources.scalers import FEATURE_SCALER, TARGET_SCALER, load_scaler, read_ranges
 from barcast.sources.splits import read_split
-from barcast.sources.tables import EPOCH_METRICS, read_table, table_path
-from barcast.sources.workspace import Workspace, materialize, staged
+from barcast.sources.tables import EPOCH_METRICS, SchemaError, read_table, table_path
+from barcast.sources.workspace import Workspace, materialize, staged, write_table
 
 # The fewest pairs that give one row to each of the three splits.
 _MIN_SERIES_PAIRS = 3
@@ -52,7 +72,7 @@ def train_on_stored_splits(
     rows = read_split(spark, workspace.path(SPLITS), splits.TRAIN, splits.VAL)
     features = scaled(fitted.feature for fitted in scaler[1:])
     folder = RunFolder(workspace, scaler, resumable)
-    return train_mlp(rows, "label", features, BAR_KEY, settings, folder, stop_after)
+    return train_mlp(rows, "label", features, BAR_KEY, settings, folder, stop_after, scaler)
 
 
 def stored_split_sizes(workspace: Workspace) -> dict[str, int]:
@@ -74,6 +94,92 @@ def train_close_network(
     return training_history(spark, run).selectExpr("epoch", *sizes, *EPOCH_METRICS, "is_best")
 
 
+def split_export(workspace: Workspace, export_dir: str, seed: int) -> None:
+    """Scale and split the finite rows of an exported CSV folder, whatever features it has."""
+    names = export_columns(workspace.spark, export_dir)
+    features = [name for name in names if name not in (*BAR_KEY, TARGET)]
+    if len(names) - len(features) != len(BAR_KEY) + 1 or not features:
+        raise SchemaError(f"{export_dir} needs symbol, date, close and a feature, but has {names}")
+    types = {"symbol": "string", "date": "timestamp_ntz"}
+    schema = ", ".join(f"{quoted(name)} {types.get(name, 'double')}" for name in names)
+    rows = read_export(workspace.spark, export_dir, schema)
+    with staged(rows.where(all_finite(TARGET, *features))) as pairs:
+        store_random_splits(workspace, pairs, seed, [TARGET, *features])
+
+
+def train_on_csv(
+    spark: SparkSession, export_dir: str, output: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
+    """Train on an exported CSV folder, whose columns besides symbol, date and close are features.
+
+    Writes what `train_close_network` writes. Returns each column's range beside the run's summary.
+    """
+    workspace = Workspace(spark, output)
+    split_export(workspace, export_dir, settings.seed)
+    run = train_on_stored_splits(workspace, settings, resumable=False)
+    sizes = stored_split_sizes(workspace)
+    return read_ranges(spark, workspace.path(TARGET_SCALER), workspace.path(FEATURE_SCALER)).select(
+        "*",
+        *(F.lit(n_rows).cast("bigint").alias(name) for name, n_rows in sizes.items()),
+        F.lit(run.settings.epochs).alias("epochs"),
+        F.lit(run.best_scores["epoch"]).alias("best_epoch"),
+        F.lit(run.best_scores["val_rmse"]).cast("double").alias("val_rmse"),
+    )
+
+
+def train_from_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
+    """Export the pairs as the CSV folder `pairs`, and run `train_on_csv` on that folder alone."""
+    workspace = Workspace(spark, output)
+    write_csv(read_pairs(spark, data_dir), workspace.path("pairs"))
+    return train_on_csv(spark, workspace.path("pairs"), workspace.root.path, settings)
+
+
+def retrain_and_promote(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    models: str | None = None,
+    settings: Settings = STANDARD,
+) -> DataFrame:
+    """Retrain in time order, and put the new network in use if it beats the stored one of late.
+
+    Both forecast the last fifth of the pairs, and a tie goes to the stored one. Writes the new run
+    as `retrained`, the winner as `model`, and the `comparison`. Until the winner is published,
+    `model` gives the earlier network, which then remains there as the save before.
+    """
+    workspace, stored = Workspace(spark, output), load_model(spark, models or data_dir)
+    candidates, errors = {"stored": stored}, {}
+    with staged(read_pairs(spark, data_dir)) as pairs:
+        rows, sizes = splits.counted_split(pairs, TIME_ORDER, splits.three_way())
+        if sum(sizes.values()) >= _MIN_SERIES_PAIRS:
+            folder = RunFolder(workspace.folder("retrained"), training_ranges(rows))
+            run = train_on_pairs(rows, settings, folder)
+            candidates["retrained"] = Forecaster(run.best, folder.scaler)
+            tested = rows.where("split = 'test'")
+            for name, model in candidates.items():
+                tested = predict(tested, model, name)
+            scores = (metrics.rmse(TARGET, name).alias(name) for name in (*candidates, "lag_close"))
+            errors = tested.select(*scores).first().asDict()
+
+    winner = min(candidates, key=errors.get)
+    if winner == "stored" or save_folder(spark, workspace.path(MODEL)) == workspace.path(MODEL):
+        save_model(spark, stored, workspace.path(MODEL))
+    if winner != "stored":
+        save_model(spark, candidates[winner], workspace.path(MODEL))
+    shared = sizes | {"stored_rmse": errors.get("stored"), "baseline_rmse": errors.get("lag_close")}
+    report = (
+        shared | {"candidate": name, "rmse": errors.get(name), "promoted": name == winner}
+        for name in ("retrained", "stored")
+    )
+    schema = (
+        "candidate string, n_train bigint, n_val bigint, n_test bigint, "
+        "rmse double, stored_rmse double, baseline_rmse double, promoted boolean"
+    )
+    return workspace.write_report("comparison", report, schema)
+
+
 def resume_training(
     spark: SparkSession,
     data_dir: str,
@@ -87,6 +193,7 @@ def resume_training(
     point the job goes on from its last stored epoch, and on a finished one it changes nothing.
     """
     workspace = Workspace(spark, output)
+    workspace.claim("resume_training", data_dir, ["bars"], **vars(settings))
     prepare = partial(build_training_splits, spark, data_dir, workspace.root.path, settings.seed)
     workspace.stage("prepare", prepare)
     train_on_stored_splits(workspace, settings, resumable=True, stop_after=stop_after)
@@ -136,8 +243,8 @@ def compare_network_layouts(
     """
     workspace = Workspace(spark, output)
     with staged(read_pairs(spark, data_dir)) as pairs:
-        rows = splits.ordered_three_way_split(pairs, TIME_ORDER)
-        scaler, sizes = training_ranges(rows), splits.count_splits(rows)
+        rows, sizes = splits.counted_split(pairs, TIME_ORDER, splits.three_way())
+        scaler = training_ranges(rows)
         runs = _train_layouts(workspace, rows, scaler, layouts)
         chosen = min(runs, key=lambda run: validation_error(run.best_scores))
         model = Forecaster(chosen.best, scaler)
@@ -166,12 +273,14 @@ def _train_layouts(
     workspace: Workspace, rows: DataFrame, scaler: Scaler, layouts: Sequence[Settings]
 ) -> list[Run]:
     """Train side by side on one cached copy of the rows."""
-    (label, *features), workers = scaled(PAIR_VALUES), layouts[0].workers
-    with pack_rows(minmax_scale(rows, scaler), label, features, BAR_KEY, workers) as shards:
+    if len({(settings.workers, settings.shard_rows) for settings in layouts}) > 1:
+        raise ValueError("layouts share their shards, and must agree in workers and shard_rows")
+    label, *features = scaled(PAIR_VALUES)
+    with pack_rows(minmax_scale(rows, scaler), label, features, BAR_KEY, layouts[0]) as shards:
 
         def train(settings: Settings) -> Run:
             folder = RunFolder(workspace.folder(settings.layout), scaler)
-            return train_on_shards(shards, Run.start(len(features), settings), folder)
+            return train_on_shards(shards, Run.start(len(features), settings, scaler), folder)
 
         return run_together(workspace.spark, *(partial(train, settings) for settings in layouts))
 
@@ -184,6 +293,7 @@ def train_network_per_symbol(
     Writes `models`, in which each network bears its symbol's name, `forecasts` and test `scores`.
     """
     workspace, shown = Workspace(spark, output), [*BAR_KEY, TARGET, "lag_close", "split"]
+    save_settings(workspace, settings)
     with (
         staged(read_pairs(spark, data_dir)) as pairs,
         staged(_split_each_symbol(pairs, settings.seed)) as rows,
@@ -215,21 +325,28 @@ def fine_tune_stored_networks(
 ) -> DataFrame:
     """Take a few full-batch steps on each stored network's own rows, and write the `losses`.
 
-    The layers of each network's best step go to the folder `tuned`; the originals stay.
+    Each network's best step goes to the folder `tuned`, with its ranges if the input has them, so
+    that scoring jobs can take it. The originals stay.
     """
     workspace, rows = Workspace(spark, output), read_table(spark, data_dir, "scaled_rows")
     usable = rows.where(all_finite("label") & is_finite_array("features", len(PRICE_LAGS)))
     values = F.expr("concat(array(label), features)")
     examples = as_examples(usable, F.col("model_name"), ["row_id"], values)
-    path = table_path(workspace.path("tuned"), LAYERS)
+    stored = save_folder(spark, data_dir)
+    catalog = Catalog.read(spark, stored, Location(spark, table_path(stored, RANGES)).exists())
 
     losses = []
-    for models in Catalog.read(spark, data_dir, with_ranges=False).in_groups():
-        tuned, own_losses = fine_tune(examples, models, steps, learning_rate)
-        if tuned:
-            layers = pa.concat_tables(layer_rows(name, tuned[name].network) for name in tuned)
-            spark.createDataFrame(layers).write.parquet(path, "append" if losses else "overwrite")
-        losses += own_losses
+    with new_save(spark, workspace.path("tuned")) as folder:
+        write_table(catalog.layers.limit(0), table_path(folder, LAYERS))
+        for models in Catalog(catalog.layers).in_groups():
+            tuned, own_losses = fine_tune(examples, models, steps, learning_rate)
+            if tuned:
+                layers = pa.concat_tables(layer_rows(name, tuned[name].network) for name in tuned)
+                spark.createDataFrame(layers).write.parquet(table_path(folder, LAYERS), "append")
+            losses += own_losses
+        if catalog.ranges is not None:
+            ranges = catalog.ranges.join(read_table(spark, folder, LAYERS), "model_name", "semi")
+            write_table(ranges, table_path(folder, RANGES))
     schema = "model_name string, step int, loss double, val_loss double"
     return workspace.write_report("losses", losses, schema)
 

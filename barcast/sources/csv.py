@@ -34,6 +34,11 @@ def read_csv(
     ).csv(path, schema)
 
 
+def export_columns(spark: SparkSession, path: str) -> list[str]:
+    """The names in the header of a folder made by `write_csv`."""
+    return spark.read.options(**_DIALECT).csv(path).columns
+
+
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a folder made by `write_csv`, failing on a changed header or a damaged record."""
     return spark.read.options(

@@ -38,6 +38,15 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def version(self) -> dict:
+        """What tells this file or folder from others, and from itself before a change."""
+        content, status = self._system.getContentSummary, self._system.getFileStatus
+        return {
+            "path": self.uri,
+            "bytes": content(self._path).getLength(),
+            "modified": status(self._path).getModificationTime(),
+        }
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

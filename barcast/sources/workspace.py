@@ -1,13 +1,17 @@
 """The output folder of a job: named Parquet tables, and markers for finished stages."""
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
+from barcast.functions.numeric import quoted
 from barcast.sources.files import Location, brief_scratch, scratch
-from barcast.sources.tables import arrow_table
+from barcast.sources.tables import arrow_table, table_path
+
+_CLAIM = "_run.json"
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -19,7 +23,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
             options[f"parquet.enable.dictionary#{field.name}"] = True
     df.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    return stored.select(*df.columns) if partition_by else stored
+    return stored.select(*map(quoted, df.columns)) if partition_by else stored
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -62,6 +66,16 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def claim(self, job: str, data_dir: str, tables: Sequence[str], **settings: object) -> None:
+        """Tie this folder to one job, input and settings, so that only that run may go on in it."""
+        inputs = [Location(self.spark, table_path(data_dir, name)).version() for name in tables]
+        run = json.dumps({"job": job, "inputs": inputs, "settings": settings}).encode()
+        if not (self.root / _CLAIM).exists():
+            self.root.publish(_CLAIM, run)
+        elif (earlier := (self.root / _CLAIM).read_bytes()) != run:
+            problem = f"{self.root.path} holds a run with other input or other settings"
+            raise ValueError(f"{problem}; choose a new folder. It was {earlier.decode()}")
+
     def stage(self, name: str, work: Callable[[], object]) -> None:
         """Do `work` unless an earlier run on this folder has finished the stage `name`."""
         finished = self.root / "_finished"

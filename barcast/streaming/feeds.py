@@ -26,9 +26,14 @@ class Feed:
     arrival: str
     columns: Sequence[str] = ()
 
-    def stream(self, spark: SparkSession, landing: str) -> DataFrame:
-        """A stream of the Parquet files that land anywhere below `<landing>/<table>`."""
+    def stream(self, spark: SparkSession, landing: str, batch_bytes: int = 0) -> DataFrame:
+        """A stream of the Parquet files that land anywhere below `<landing>/<table>`.
+
+        With `batch_bytes`, a backlog comes in batches of about that size, oldest files first.
+        """
         reader = spark.readStream.schema(SCHEMAS[self.table]).option("recursiveFileLookup", True)
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(f"{landing}/{self.table}").selectExpr(*self.columns or "*")
 
 
@@ -88,6 +93,7 @@ def replay[S: Store](
     for each. A replay that was stopped goes on with the slices that have not landed.
     """
     workspace = Workspace(spark, output)
+    workspace.claim(follow.__name__, data_dir, [feed.table for feed in feeds], batches=batches)
     waiting, landing = workspace.folder("waiting"), workspace.folder("landing")
 
     def cut_into_slices() -> None:

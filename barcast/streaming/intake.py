@@ -1,10 +1,9 @@
 """Streams that turn raw files, ticks and bars into the tables that training reads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, PRICES
-from barcast.functions.times import epoch_micros
 from barcast.incremental.file_loads import LEDGER, FileLoads
 from barcast.incremental.lagged_table import LaggedTable
 from barcast.incremental.store import Store, Table, Write, upsert
@@ -28,6 +27,7 @@ PARTIAL_BARS = Table(
     merge_partial_bars,
 )
 LATE_TICKS = Table("late_ticks", SCHEMAS["ticks"])
+FRONTIER = Table("frontier", "tick_id bigint, received_at timestamp_ntz")
 RANGES = Table(
     "ranges",
     "symbol string, column_name string, n_values bigint, n_missing bigint, "
@@ -37,22 +37,37 @@ RANGES = Table(
 
 
 class LiveBars(Store):
-    """Bars that are readable from their first tick on, and the ticks that came too late."""
+    """Bars that are readable from their first tick on, and the ticks that came too late.
 
-    tables = (PARTIAL_BARS, LATE_TICKS)
+    Repeats within a load go in an ordinary shuffle. All that one load passes on to the next is its
+    frontier: the ids that arrived within `LATENESS` of the newest.
+    """
+
+    tables = (PARTIAL_BARS, LATE_TICKS, FRONTIER)
 
     def bars(self) -> DataFrame:
         return finish_bars(self.read(PARTIAL_BARS))
 
     def update(self, load: DataFrame, write: Write) -> None:
         is_late = F.expr(f"received_at > ts + INTERVAL {LATENESS}")
+        seen = self.read_last(FRONTIER)
+        arrivals = seen.unionByName(load.select(seen.columns))
+        if self.n_commits:
+            load = load.where(_near_newest(seen)).join(seen, "tick_id", "left_anti")
         run_together(
             self.spark,
-            lambda: write(PARTIAL_BARS, partial_bars(load.where(~is_late))),
-            lambda: write(LATE_TICKS, load.where(is_late)),
+            lambda: write(PARTIAL_BARS, partial_bars(load.where(~is_late).distinct())),
+            lambda: write(LATE_TICKS, load.where(is_late).distinct()),
+            lambda: write(FRONTIER, arrivals.where(_near_newest(arrivals)).distinct()),
         )
 
 
+def _near_newest(ticks: DataFrame) -> Column:
+    """Whether a tick arrived no more than `LATENESS` before the newest of `ticks`, if any."""
+    horizon = ticks.selectExpr(f"max(received_at) - INTERVAL {LATENESS}").scalar()
+    return F.coalesce(F.col("received_at") >= horizon, F.lit(True))
+
+
 class RunningRanges(Store):
     """The newest statistics of each symbol and price column."""
 
@@ -69,24 +84,15 @@ def follow_bar_files(spark: SparkSession, landing: str, output: str) -> FileLoad
     return store
 
 
-def follow_ticks(spark: SparkSession, landing: str, output: str) -> LiveBars:
+def follow_ticks(spark: SparkSession, landing: str, output: str, batch_bytes: int = 0) -> LiveBars:
     """Add the ticks that have landed, in order of arrival, to their bars.
 
-    Repeats carry their first arrival time, so the watermark that expires seen ids follows that
-    clock. A wrong trade time far in the future then cannot make other ticks look late.
+    Repeats carry their first arrival time, so a tick from behind the frontier can only be one. A
+    wrong trade time far in the future cannot make other ticks look late. `batch_bytes` divides a
+    backlog, and needs its files to have been written in order of arrival.
     """
-    ticks = usable_ticks(TICK_FEED.stream(spark, landing))
-    # Unlike `dropDuplicates`, an aggregate merges the copies of a tick before they are shuffled.
-    distinct_ticks = (
-        ticks.withColumn("arrival", F.timestamp_micros(epoch_micros("received_at")))
-        .withColumn("batch_time", F.current_timestamp())
-        .withWatermark("arrival", LATENESS)
-        .groupBy("arrival", *ticks.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first_batch"))
-        .where("is_first_batch")
-    )
     store = LiveBars(spark, output)
-    catch_up(distinct_ticks, store, stateful=True)
+    catch_up(usable_ticks(TICK_FEED.stream(spark, landing, batch_bytes)), store)
     return store
 
 

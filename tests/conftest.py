@@ -37,6 +37,11 @@ def medium_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def make_dir(tmp_path_factory, small_dir):
     """Builds an input folder from lists of rows, given by table name. Absent values are null."""

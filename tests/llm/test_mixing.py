@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from barcast.llm import cube
+from barcast.llm import cube, mixing
 from barcast.llm.mixing import mix_sources, repeat_copies
 from tests.llm.corpus import collected, documents, with_extras
 
@@ -57,6 +57,18 @@ def test_each_source_meets_its_target_in_words_and_in_documents(spark, block_row
     assert collected(mix_sources(reordered, (5, 2, 1), block_rows=block_rows)) == mixed
 
 
+def test_a_large_source_flies_in_small_blocks(spark, monkeypatch):
+    fly_block = mixing._fly_block
+
+    def bounded(units):
+        assert len(units) < 128
+        return fly_block(units)
+
+    monkeypatch.setattr(mixing, "_fly_block", bounded)
+    docs = documents(spark, sized_rows({"hot": 1500, "other": 500}))
+    assert mix_sources(docs, [1], block_rows=64).count() == 2000
+
+
 def test_named_weights_leave_out_other_sources_and_the_mix_repeats_rows(spark):
     rows = [(n, "a b", None, source) for n, source in enumerate(["x", "y", None] * 20)]
     mixed = mix_sources(documents(spark, rows), {"x": 3, None: 1}, share=0.8)

@@ -1,7 +1,9 @@
+import numpy as np
+import pandas as pd
 import pytest
 
 from barcast.cli import main
-from barcast.jobs import JOBS
+from barcast.jobs import COMMANDS
 from barcast.ml.catalog import load_model
 
 
@@ -9,7 +11,7 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     listing = capsys.readouterr().out
-    assert all(name in listing for name in JOBS)
+    assert all(name in listing for name in COMMANDS)
 
 
 def test_one_command_trains_and_the_next_scores_with_that_model(spark, small_dir, tmp_path):
@@ -23,6 +25,24 @@ def test_one_command_trains_and_the_next_scores_with_that_model(spark, small_dir
     assert spark.read.parquet(f"{scored}/forecasts").dropna().count() > 400
 
 
+def test_export_training_and_evaluation_run_as_three_commands(spark, small_dir, tmp_path):
+    main(["export_lagged_table", "--input", small_dir, "--output", str(tmp_path)])
+    pairs = pd.concat(map(pd.read_csv, tmp_path.glob("pairs/*.csv")))
+    pairs = pairs[["lag_low", "date", "close", "symbol"]].assign(**{"my sma.5": pairs.lag_sma5})
+    pairs.to_csv(tmp_path / "narrow.csv", index=False)
+    main(["train_on_csv", "--input", f"{tmp_path}/narrow.csv", "--output", f"{tmp_path}/run"])
+    main(["evaluate_run", "--input", f"{tmp_path}/run", "--output", f"{tmp_path}/report"])
+
+    model = load_model(spark, f"{tmp_path}/run/model")
+    assert model.features == ["lag_low", "my sma.5"]
+    assert spark.read.parquet(f"{tmp_path}/run/history").count() == 4
+    test_keys = pd.read_parquet(f"{tmp_path}/run/splits/subset=test")[["symbol", "date"]]
+    test = test_keys.merge(pairs.assign(date=pd.to_datetime(pairs.date)))
+    errors = model.forecast(test[model.features].to_numpy(), model.features) - test.close
+    scores = spark.read.parquet(f"{tmp_path}/report/scores").where("split = 'test'").first()
+    assert (scores.n_rows, scores.rmse) == pytest.approx((len(test), np.sqrt(np.mean(errors**2))))
+
+
 def test_a_job_without_tables_of_its_own_stores_its_result(spark, small_dir, tmp_path):
     main(["lag_several_bars", "--input", small_dir, "--output", str(tmp_path), "--depth", "2"])
     assert spark.read.parquet(f"{tmp_path}/result").columns[-2:] == ["lag1_close", "lag2_close"]

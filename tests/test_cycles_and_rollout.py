@@ -1,8 +1,10 @@
 """Jobs without a fixed result are checked by their purpose, and against plain equivalents."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from barcast.columns import PRICE_LAGS, PRICES, QUOTES
@@ -45,6 +47,35 @@ def long_series(make_dir):
     return closes, [candle | {"candle_id": n} for n, candle in enumerate(candles)]
 
 
+def plain_cycles(prices):
+    """The homodyne discriminator, one bar after another."""
+
+    def hilbert(values):
+        return 0.0962 * (values[-1] - values[-7]) + 0.5769 * (values[-3] - values[-5])
+
+    smooth = np.convolve(np.pad(prices, (9, 0), "edge"), [0.4, 0.3, 0.2, 0.1], "valid").tolist()
+    detrended, signal, found = [0.0] * 7, [0j] * 7, []
+    phasor, turn, period, settled = 0j, 0j, 6.0, 6.0
+    for n, price in enumerate(prices):
+        gain = 0.075 * period + 0.54
+        detrended.append(gain * hilbert(smooth[n : n + 7]))
+        signal.append(complex(detrended[-4], gain * hilbert(detrended)))
+        previous, phasor = phasor, 0.2 * (signal[-1] + 1j * gain * hilbert(signal)) + 0.8 * phasor
+        turn = 0.2 * previous * phasor.conjugate() + 0.8 * turn
+        is_clear = turn.real and abs(turn) > (1e-10 * price) ** 2
+        angle = math.atan(turn.imag / turn.real) if is_clear else 0
+        measured = max(math.tau / angle if angle > 1e-6 else 6, 0.67 * period, 6)
+        period = 0.2 * min(measured, 1.5 * period, 50) + 0.8 * period
+        settled = 0.33 * period + 0.67 * settled
+        found.append(int(settled + 0.5))
+    return found
+
+
+def test_lanes_that_advance_in_step_find_the_cycles_of_a_plain_loop(long_series):
+    for closes in long_series[0].values():
+        assert list(cycles.dominant_cycle(closes)) == plain_cycles(closes)
+
+
 @pytest.mark.parametrize("period", [10, 20, 33])
 def test_the_trend_line_finds_a_cycle_and_removes_it(period):
     time = np.arange(600)
@@ -132,14 +163,48 @@ def test_an_hour_ahead_starts_from_the_one_step_forecast(spark, medium_dir):
     assert np.allclose(both.predicted_x, both.predicted_y)
 
 
-def test_each_later_step_is_forecast_from_the_step_before(spark, awkward_dir, derived):
-    path = frame(scoring.multi_step_forecast(spark, derived[0], awkward_dir), "step")
-    bars = sql_frame(derived[0], "SELECT * FROM bars WHERE symbol = 'HOT' ORDER BY date")
-    closes, model = bars.close.to_numpy()[-128:], load_model(spark, awkward_dir)
-    cycle = cycles.dominant_cycle(closes)[-1:]
-    bar = {name: bars[name].to_numpy()[-1:] for name in PRICES}
-    for predicted in path.predicted[path.symbol == "HOT"]:
-        inputs = np.column_stack([bar[name] for name in PRICES])
-        assert predicted == pytest.approx(model.forecast(inputs, PRICE_LAGS)[0])
-        closes = np.append(closes, predicted)
-        bar = next_bar(bar, closes[None], cycle)
+def plain_next_bar(bar, closes, cycle):
+    """The indicators after the last of `closes`, each from its definition."""
+    close, start = closes[-1], closes[-2]
+    high, low, deviation = max(start, close), min(start, close), np.std(closes[-20:])
+    made = {"close": close, "open": start, "high": high, "low": low}
+    made |= {"typprice": (high + low + close) / 3, "middleband": np.mean(closes[-20:])}
+    made["upperband"], made["lowerband"] = made["middleband"] + np.array([2, -2]) * deviation
+    made["ht_trendline"] = bar["ht_trendline"] + np.mean(np.diff(closes[-cycle - 1 :]))
+    for n in (5, 10, 15, 20):
+        made[f"sma{n}"] = np.mean(closes[-n:])
+        made[f"ema{n}"] = (2 * close + (n - 1) * bar[f"ema{n}"]) / (n + 1)
+        means = pd.Series(closes).rolling(n // 2 + 1).mean()
+        made[f"trima{n}"] = means[-((n + 1) // 2) :].mean()
+    for n in (10, 20, 30):
+        moves = np.diff(closes[-n - 1 :])
+        speed = (abs(moves.sum()) / abs(moves).sum() * (2 / 3 - 2 / 31) + 2 / 31) ** 2
+        made[f"kama{n}"] = speed * close + (1 - speed) * bar[f"kama{n}"]
+    return made
+
+
+@pytest.mark.parametrize("segment_rows", [50_000, 1200])
+def test_each_later_step_follows_from_the_whole_history(spark, small_dir, make_dir, segment_rows):
+    closes = 900 + 4 * np.sin(np.arange(6000) / 5) + np.random.default_rng(1).normal(size=6000)
+    lengths = {"LONG": 6000, "YOUNG": 9, "TORN": 80}
+    bars = [
+        {"symbol": symbol, "date": minutes(5 * n), **dict.fromkeys(PRICES, close)}
+        for symbol, length in lengths.items()
+        for n, close in enumerate(closes[:length])
+    ]
+    bars[5990]["sma5"] = bars[5995]["close"] = bars[-1]["kama30"] = None
+    with_undated = [*bars, {"symbol": "?"}]
+    data_dir = make_dir(bars=[bar | {"bar_id": n} for n, bar in enumerate(with_undated)])
+    with as_if_large(spark, segment_rows):
+        path = frame(scoring.multi_step_forecast(spark, data_dir, small_dir), "step")
+    by_symbol = path.groupby("symbol")
+    assert set(by_symbol.size()) == {12} and by_symbol.as_of.max()["TORN"] == bars[-1]["date"]
+    assert by_symbol.predicted.count().to_dict() == {"LONG": 12, "YOUNG": 1, "TORN": 0, "?": 0}
+
+    history, bar, model = np.delete(closes, 5995), bars[5999], load_model(spark, small_dir)
+    cycle = plain_cycles(history)[-1]
+    for predicted in path.predicted[path.symbol == "LONG"]:
+        expected = model.forecast(np.array([[bar[name] for name in PRICES]]), PRICE_LAGS)
+        assert predicted == pytest.approx(expected[0], rel=1e-11)
+        history = np.append(history, expected)
+        bar = plain_next_bar(bar, history, cycle)

@@ -1,5 +1,6 @@
 """Stored tables must end up the same however their loads are ordered, repeated or interrupted."""
 
+from dataclasses import replace
 from pathlib import Path
 from shutil import copytree
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from barcast.incremental import current_bars, file_loads
+from barcast.incremental import current_bars, file_loads, lagged_table
 from barcast.incremental.lagged_table import LaggedTable
 from barcast.jobs import JOBS
 from barcast.plans import ingestion, lagging, scoring
@@ -38,9 +39,9 @@ def fail_at_second_commit(monkeypatch, after_marker: bool) -> None:
 
 def test_loads_may_be_replayed_and_reordered_and_are_folded(spark, awkward_dir, tmp_path):
     bars = read_table(spark, awkward_dir, "bars")
-    for part in (6, 2, 0, 2, 5, 3, 6, 1, 4):
+    for part in (6, 2, 0, 2, 8, 5, 3, 6, 1, 7, 4):
         store = current_bars.CurrentBars(spark, str(tmp_path))
-        store.commit(bars.where(F.pmod("bar_id", F.lit(7)) == part))
+        store.commit(bars.where(F.pmod("bar_id", F.lit(9)) == part))
     merged = store.read(current_bars.BARS)
     assert_same_rows(merged, run_sql(awkward_dir, CURRENT_BARS))
     assert_same_rows(store.read(current_bars.UNDATED), bars.where("date IS NULL"))
@@ -76,6 +77,30 @@ def test_a_refresh_equals_a_rebuild_and_repeating_it_changes_nothing(spark, awkw
     assert_same_rows(LaggedTable(spark, str(tmp_path)).pairs(), run_sql(awkward_dir, LAGGED_TABLE))
 
 
+@pytest.mark.parametrize("job", ["upsert_bar_revisions", "refresh_lagged_table"])
+def test_a_rerun_stores_nothing(spark, awkward_dir, tmp_path, job):
+    JOBS[job](spark, awkward_dir, str(tmp_path))
+    before = set(tmp_path.rglob("*"))
+    JOBS[job](spark, awkward_dir, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_one_late_bar_merges_only_the_pairs_near_it(spark, medium_dir, tmp_path, monkeypatch):
+    bars, table = read_table(spark, medium_dir, "bars"), LaggedTable(spark, str(tmp_path))
+    late = run_sql(medium_dir, f"SELECT quantile_disc(bar_id, 0.5) FROM {CURRENT_BARS}")[0][0]
+    table.commit(bars.where(f"bar_id != {late}"))
+    merged, merge = [], lagged_table.PAIRS.merge
+
+    def note_days(pairs):
+        merged.extend(pairs.select("symbol", "day").distinct().collect())
+        return merge(pairs)
+
+    monkeypatch.setattr(lagged_table, "PAIRS", replace(lagged_table.PAIRS, merge=note_days))
+    table.commit(bars.where(f"bar_id = {late}"))
+    assert 1 <= len(merged) <= 3
+    assert_same_rows(table.pairs(), run_sql(medium_dir, LAGGED_TABLE))
+
+
 def test_whole_days_may_reach_the_lagged_table_out_of_order(spark, awkward_dir, tmp_path):
     bars, table = read_table(spark, awkward_dir, "bars"), LaggedTable(spark, str(tmp_path))
     for part in (3, 1, 0, 2):
@@ -136,6 +161,22 @@ def test_a_tick_that_is_repeated_in_a_later_batch_counts_once(spark, make_dir, t
     assert store.bars().collect() == [("S", minutes(0), 10, 13, 10, 13, 20, 4)]
 
 
+@pytest.mark.parametrize(("batch_bytes", "n_batches"), [(0, 1), (1, 3)])
+def test_only_the_newest_ticks_of_a_backlog_are_remembered(
+    spark, make_dir, tmp_path, batch_bytes, n_batches
+):
+    for part in range(3):
+        ticks = [
+            {"tick_id": n, "symbol": "S", "price": 1.0, "ts": minutes(n), "received_at": minutes(n)}
+            for n in range(1000 * part, 1000 * part + 1005)
+        ]
+        copytree(make_dir(ticks=ticks * 2), tmp_path / f"landing/ticks/{part}")
+    store = intake.follow_ticks(spark, f"{tmp_path}/landing", f"{tmp_path}/tables", batch_bytes)
+    assert store.n_commits == n_batches
+    assert store.read(intake.FRONTIER).count() == 11 * n_batches
+    assert store.bars().select(F.sum("n_ticks")).first() == (3005,)
+
+
 def test_the_accuracy_stream_lets_go_of_old_rows(spark, medium_dir, tmp_path):
     accuracy.stream_forecast_accuracy(spark, medium_dir, str(tmp_path), batches=2)
     store = accuracy.LiveAccuracy(spark, str(tmp_path))

@@ -49,6 +49,7 @@ STATEMENTS = {
     "export_lagged_table": lagging_sql.LAGGED_TABLE,
     "refresh_lagged_table": lagging_sql.LATE_CHANGES,
     "screen_lags_by_symbol": screening_sql.SYMBOL_SCREEN,
+    "screen_file_columns": screening_sql.FILE_SCREEN,
     "screen_event_lags": screening_sql.EVENT_SCREEN,
     "monthly_screen_stability": screening_sql.MONTHLY_STABILITY,
     "correlation_by_lag_depth": screening_sql.DEPTH_CORRELATIONS,
@@ -79,6 +80,7 @@ STATEMENTS = {
     "forecast_error_metrics": monitoring_sql.FORECAST_SCORES,
     "rolling_forecast_error": monitoring_sql.ROLLING_ERRORS,
     "worst_forecasts": monitoring_sql.LARGEST_MISSES,
+    "backtest_forecast_trades": monitoring_sql.TRADE_RESULTS,
     "scaler_range_drift": monitoring_sql.RANGE_DRIFT,
     "stream_ingest_bar_files": final_tables_sql.LOAD_LEDGER,
     "stream_ticks_to_bars": final_tables_sql.TIMELY_TICK_BARS,

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.ml import Pipeline, PipelineModel
 
-from barcast.ml.catalog import Forecaster, load_model, save_model
+from barcast.ml.baseline import Baseline
+from barcast.ml.catalog import Catalog, Forecaster, load_model, save_folder, save_model
 from barcast.ml.epochs import Settings
 from barcast.ml.estimator import DenseRegressor
 from barcast.ml.network import Adam, Layer, Network
@@ -15,10 +16,11 @@ from barcast.ml.shards import Shards
 from barcast.ml.training import best_epoch, train_mlp
 from barcast.operators.scaling import Range
 from barcast.plans import scoring
+from barcast.sources.files import Location
 from barcast.sources.tables import SchemaError
 from tests.support import assert_same_rows, frame, read_rows
 
-QUICK = Settings(hidden=(16, 8), epochs=5, learning_rate=0.01)
+QUICK = Settings(hidden=(16, 8), epochs=5, learning_rate=0.01, workers=3)
 
 HAND_MADE = Network.from_layers(
     [
@@ -125,6 +127,49 @@ def test_a_saved_model_names_its_features_and_skips_incomplete_rows(spark, tmp_p
         load_model(spark, str(tmp_path), "other")
 
 
+def test_a_save_replaces_an_earlier_one_or_leaves_it_whole(spark, small_dir, tmp_path, monkeypatch):
+    path, write_table = str(tmp_path), Location.write_table
+    model = Forecaster(HAND_MADE, tuple(Range(n, name, 0.0, 1.0) for n, name in enumerate("yab")))
+    Catalog.read(spark, small_dir).write(path)
+
+    def stop_between_tables(location, table):
+        if "layer" in table.column_names:
+            raise OSError("stopped for the test")
+        write_table(location, table)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Location, "write_table", stop_between_tables)
+        save_model(spark, model, path)
+    assert load_model(spark, path).scaler == load_model(spark, small_dir).scaler
+
+    save_model(spark, model, path)
+    assert load_model(spark, path).scaler == model.scaler
+    assert list(Catalog.read(spark, path).load()) == ["main"]
+    assert len(Catalog.read(spark, save_folder(spark, path, back=1)).load()) == 4
+
+
+def test_the_number_of_shards_follows_one_rule_at_every_size():
+    settings = Settings(workers=4, shard_rows=100)
+    assert list(map(settings.count_shards, (0, 3, 400, 401, 10**6))) == [4, 4, 4, 8, 10_000]
+
+
+@pytest.mark.parametrize("names", [("lag_roc5", "lag_close", "lag_low"), ("x", "lag_low", "y")])
+def test_the_folded_network_adds_the_learned_move_to_the_previous_price(names):
+    ends = [(10.0, 90.0), (-5.0, 5.0), (12.0, 80.0), (3.0, 400.0)]
+    scaler = tuple(Range(pos, name, *ends[pos]) for pos, name in enumerate(["close", *names]))
+    baseline, random = Baseline.of(scaler, (6, 5)), np.random.default_rng(0)
+    untrained, prices = baseline.untrained((6, 5), seed=0), random.normal(0, 500, (50, 3))
+    forecasts = Forecaster(baseline.fold(untrained), scaler).forecast(prices, names)
+    assert np.allclose(forecasts, prices[:, 1])
+
+    learned = untrained.with_parameters(random.normal(size=len(untrained.parameters)))
+    folded, rows = baseline.fold(learned), random.normal(0, 3, (50, 4))
+    moves = baseline.moves(rows)
+    assert folded.widths == (3, 6, 5, 1)
+    errors = folded.predict(rows[:, 1:]) - rows[:, 0]
+    assert np.allclose(errors, learned.predict(moves[:, 1:]) - moves[:, 0])
+
+
 def test_layers_that_do_not_chain_are_refused_on_loading(spark, awkward_dir, make_dir):
     layers = read_rows(awkward_dir, "model_layers")
     next(row for row in layers if row["layer"] == 2)["weights"].pop()

@@ -4,14 +4,14 @@ from datetime import datetime
 import pytest
 
 from barcast.columns import MEASURES
-from barcast.plans import evaluation, exploration, ingestion, lagging
+from barcast.plans import evaluation, exploration, ingestion, lagging, screening
 from barcast.plans.lagging_sql import LAGGED_TABLE
 from barcast.sources.csv import export_csv, read_csv
 from barcast.sources.files import Location, scratch
 from barcast.sources.splits import read_split, write_splits
 from barcast.sources.tables import SchemaError, read_table
 from barcast.sources.workspace import Workspace, staged
-from tests.support import assert_same_rows, plan_of, run_sql, settings, sql_frame
+from tests.support import assert_same_rows, minutes, plan_of, run_sql, settings, sql_frame
 
 
 def test_csv_exports_give_back_every_value(spark, tmp_path):
@@ -50,11 +50,39 @@ def test_a_plain_csv_file_becomes_the_input_of_other_jobs(spark, small_dir, tmp_
     pairs = f"SELECT * REPLACE ('index' AS symbol) FROM ({LAGGED_TABLE}) WHERE symbol = ({longest})"
     assert_same_rows(lagging.export_lagged_table(spark, str(tmp_path)), run_sql(small_dir, pairs))
 
-    (tmp_path / "short.csv").write_text("date,close\n2023-03-08 11:05:00,1\n")
+    (tmp_path / "short.csv").write_text("date,open\n2023-03-08 11:05:00,1\n")
     with pytest.raises(SchemaError, match="lacks the columns"):
         ingestion.import_csv_bars(spark, f"{tmp_path}/short.csv")
 
 
+def write_day(path, closes):
+    lines = (f"{minutes(5 * n)},{close},{2 * close},{n % 2},x\n" for n, close in enumerate(closes))
+    path.write_text("date,Close,My Avg.3,parity,note\n" + "".join(lines))
+
+
+@pytest.mark.parametrize("split_bytes", [300, 2**27])
+def test_a_correction_in_a_later_and_larger_file_wins(spark, tmp_path, split_bytes):
+    for day, closes in (("1", range(20)), ("2", range(100, 160))):
+        (tmp_path / day).mkdir()
+        write_day(tmp_path / day / "index.csv", closes)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        bars = ingestion.import_csv_bars(spark, f"{tmp_path}/?/*.csv", f"{tmp_path}/tables")
+    numbered = bars.orderBy("bar_id").select("bar_id", "close").collect()
+    assert numbered == list(enumerate([*range(20), *range(100, 160)], start=1))
+
+    kept = screening.keep_screened_lags(spark, f"{tmp_path}/tables")
+    assert kept.columns == ["symbol", "date", "close", "lag_close", "lag_my avg.3"]
+    assert sorted(row.close for row in kept.collect()) == list(range(101, 160))
+
+
+def test_file_names_become_symbols_unchanged(spark, tmp_path):
+    names = {"M&M 50", "A+B", "100%", "%41 + %2B"}
+    for name in names:
+        write_day(tmp_path / f"{name}.csv", [1])
+    bars = ingestion.import_csv_bars(spark, str(tmp_path))
+    assert {row.symbol for row in bars.collect()} == names
+
+
 def test_one_split_is_read_without_opening_the_others(spark, tmp_path):
     names = ["test", "Test", None, "train", "", "é/" * 300]
     rows = spark.createDataFrame(enumerate(names, start=1), ["id", "split"])

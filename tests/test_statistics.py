@@ -12,7 +12,7 @@ from barcast.operators.correlation import select_correlated, target_correlation
 from barcast.operators.moments import column_moments
 from barcast.operators.reduction import FAN_IN, tree_reduce
 from barcast.operators.summaries import exact_summary
-from barcast.plans import exploration, monitoring, screening
+from barcast.plans import exploration, exploration_sql, monitoring, screening
 from barcast.plans.exploration_sql import LAG_SCREEN
 from barcast.plans.monitoring_sql import OUTCOMES
 from barcast.plans.shared_sql import MEASURE_PAIRS
@@ -110,12 +110,22 @@ def test_head_tail_and_shape(pairs):
     assert tuple(profiling.table_shape(pairs).first()) == (7, 5)
 
 
-def test_the_report_writes_all_its_sections(spark, small_dir, tmp_path):
-    exploration.explore_bars_report(spark, small_dir, str(tmp_path))
-    counts = {path.name: spark.read.parquet(str(path)).count() for path in tmp_path.iterdir()}
-    assert counts.pop("charts") > 1000
-    sections = {"preview": 10, "shape": 1, "profile": 31, "statistics": 26, "correlations": 26}
-    assert counts == sections | {"selected_features": 23}
+def test_every_section_of_the_report_has_the_right_values(spark, awkward_dir, tmp_path):
+    with as_if_large(spark):
+        exploration.explore_bars_report(spark, awkward_dir, str(tmp_path))
+    end = "(SELECT *, '{}' AS side FROM bars ORDER BY bar_id {} LIMIT 5)"
+    sections = {
+        "preview": f"{end.format('head', 'ASC')} UNION ALL {end.format('tail', 'DESC')}",
+        "shape": "SELECT count(*) AS n_rows, 31 AS n_columns FROM bars",
+        "profile": exploration_sql.COLUMN_PROFILE,
+        "statistics": exploration_sql.COLUMN_STATISTICS,
+        "charts": exploration_sql.CHART_BUCKETS,
+        "correlations": LAG_SCREEN,
+        "selected_features": f"SELECT pos, feature FROM ({LAG_SCREEN}) WHERE selected",
+    }
+    assert {path.name for path in tmp_path.iterdir()} == set(sections)
+    for name, sql in sections.items():
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), run_sql(awkward_dir, sql))
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])

@@ -1,7 +1,10 @@
 """Training jobs are checked by held-out accuracy, and against plain NumPy where they are exact."""
 
+import json
 import math
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from inspect import signature
 
 import numpy as np
@@ -9,10 +12,10 @@ import pytest
 
 from barcast.columns import MEASURES, PRICE_LAGS, scaled
 from barcast.jobs import JOBS
-from barcast.ml.catalog import Catalog, load_model
+from barcast.ml.catalog import Catalog, load_model, save_folder
 from barcast.ml.epochs import Settings
 from barcast.ml.training import RunFolder
-from barcast.plans import forecasting, scoring, training
+from barcast.plans import evaluation, forecasting, scoring, training
 from barcast.plans.ingestion_sql import ACCEPTED_BARS
 from barcast.plans.lagging_sql import LAGGED_TABLE
 from barcast.plans.shared_sql import MEASURE_PAIRS, USABLE_ROWS, current, pairs
@@ -55,6 +58,25 @@ def files_with_times(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+@pytest.fixture(scope="module")
+def index_dir(large_dir, make_dir):
+    """The longest series alone, so that the spread between symbols cannot flatter R-squared."""
+    longest = "SELECT * FROM bars WHERE symbol = (SELECT mode(symbol) FROM bars)"
+    return make_dir(bars=run_sql(large_dir, longest).to_pylist())
+
+
+@pytest.fixture(scope="module")
+def trend_dir(make_dir):
+    """One series that climbs all year, so that later prices lie far outside any fitted range."""
+    closes = 100 + np.random.default_rng(0).normal(0.5, 0.4, 4000).cumsum()
+    bars = (
+        {"bar_id": n, "symbol": "UP", "date": minutes(100 * n)}
+        | {name: closes[max(n - back, 0) : n + 1].mean() for back, name in enumerate(MEASURES)}
+        for n in range(len(closes))
+    )
+    return make_dir(bars=bars)
+
+
 @pytest.fixture(scope="module")
 def trained(spark, medium_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("trained")
@@ -144,9 +166,75 @@ def test_neither_short_nor_long_symbols_influence_each_other(spark, awkward_dir,
         alone = training.train_network_per_symbol(spark, fewer, settings=QUICK)
     assert_same_rows(together.where(together.symbol.isin(*some)), alone, tolerance=1e-12)
 
-    # A long series that fills only one shard must learn exactly what it would inside one task.
-    in_tasks = training.train_network_per_symbol(spark, fewer, settings=QUICK)
-    assert_same_rows(alone, in_tasks, tolerance=1e-12)
+
+def test_a_symbol_of_many_shards_learns_the_same_in_one_task_or_many(spark, trend_dir, tmp_path):
+    sharded = replace(QUICK, workers=3, shard_rows=400)
+    in_one = training.train_network_per_symbol(spark, trend_dir, str(tmp_path), sharded)
+    with as_if_large(spark, 300):
+        spread = training.train_network_per_symbol(spark, trend_dir, settings=sharded)
+    assert sharded.count_shards(in_one.where("split != 'test'").count()) == 9
+    assert_same_rows(spread, in_one, tolerance=0)
+    assert json.loads((tmp_path / "settings.json").read_text())["shard_rows"] == 400
+
+
+@pytest.mark.parametrize("series", ["index_dir", "trend_dir"])
+@pytest.mark.parametrize("job", ["forecast_in_time_order", "walk_forward_backtest"])
+def test_forecasts_of_a_single_series_keep_up_with_its_last_close(spark, request, series, job):
+    rows = frame(JOBS[job](spark, request.getfixturevalue(series)))
+    assert rows.symbol.nunique() == 1 and not np.allclose(rows.predicted, rows.lag_close, 1e-9)
+    assert r2(rows, "predicted") > r2(rows, "lag_close") - 0.02
+
+
+@pytest.mark.parametrize("series", ["index_dir", "trend_dir"])
+def test_the_layout_chosen_for_a_single_series_keeps_up_with_it(spark, request, series):
+    data_dir = request.getfixturevalue(series)
+    chosen = training.compare_network_layouts(spark, data_dir).where("chosen").first()
+    test = pairs_in_time(data_dir)[chosen.n_train + chosen.n_val :]
+    assert chosen.test_r2 > r2(test, "lag_close") - 0.02
+
+
+def test_a_folder_refuses_a_run_with_other_input_or_settings(spark, small_dir, trend_dir, tmp_path):
+    first = forecasting.forecast_in_time_order(spark, small_dir, str(tmp_path), QUICK)
+    for data_dir, settings in ((trend_dir, QUICK), (small_dir, replace(QUICK, seed=1))):
+        with pytest.raises(ValueError, match="other input or other settings"):
+            forecasting.forecast_in_time_order(spark, data_dir, str(tmp_path), settings)
+    again = forecasting.forecast_in_time_order(spark, f"{small_dir}/", str(tmp_path), QUICK)
+    assert_same_rows(again, first, tolerance=0)
+
+
+def test_a_better_network_is_promoted_and_a_tie_is_not(spark, small_dir, trend_dir, tmp_path):
+    in_use, settings = f"{tmp_path}/model", replace(QUICK, learning_rate=0.001)
+    challenge = partial(training.retrain_and_promote, spark, trend_dir, str(tmp_path))
+    new, old = challenge(small_dir, settings).collect()
+    assert (new.candidate, new.promoted, old.promoted) == ("retrained", True, False)
+    assert new.rmse < new.baseline_rmse < new.stored_rmse == old.rmse
+    for folder, score in ((in_use, new), (save_folder(spark, in_use, back=1), old)):
+        rows = frame(scoring.score_raw_bars(spark, trend_dir, models=folder), "date")[-new.n_test :]
+        assert np.sqrt(np.mean((rows.predicted - rows.close) ** 2)) == pytest.approx(score.rmse)
+
+    new, old = challenge(in_use, settings).collect()
+    assert new.rmse == old.rmse and (new.promoted, old.promoted) == (False, True)
+
+
+def test_without_pairs_the_stored_network_stays_in_use(spark, empty_dir, tmp_path):
+    rows = training.retrain_and_promote(spark, empty_dir, str(tmp_path)).collect()
+    nothing = (0, 0, 0, None, None, None)
+    assert rows == [("retrained", *nothing, False), ("stored", *nothing, True)]
+    assert load_model(spark, f"{tmp_path}/model").scaler == load_model(spark, empty_dir).scaler
+
+
+def test_training_from_the_export_and_evaluating_agree_on_one_run(spark, awkward_dir):
+    ranges = frame(training.train_from_export(spark, awkward_dir, settings=QUICK), "pos")
+    evaluated = evaluation.evaluate_trained_run(spark, awkward_dir, settings=QUICK)
+    rows, expected = frame(evaluated, "date", "symbol"), pairs_in_time(awkward_dir)
+    assert list(ranges.feature) == ["close", *PRICE_LAGS]
+    assert list(ranges.max_value) == list(expected[ranges.feature].max())
+    assert np.allclose(rows[["close", "lag_close"]], expected[["close", "lag_close"]], 1e-12)
+
+    val = rows[rows.split == "val"]
+    assert len(val) == ranges.n_val[0] == three_way_sizes(len(expected))[1]
+    assert np.allclose(val.rmse, ranges.val_rmse[0] * np.ptp(expected.close))
+    assert np.allclose(val.r2, r2(val, "predicted"))
 
 
 def test_the_file_job_goes_on_after_a_stop_in_training(spark, medium_dir, tmp_path, monkeypatch):
@@ -160,7 +248,7 @@ def test_the_file_job_goes_on_after_a_stop_in_training(spark, medium_dir, tmp_pa
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(RunFolder, "record_epoch", stop_midway)
         forecasting.forecast_from_files(spark, medium_dir, str(tmp_path))
-    (scores,) = forecasting.forecast_from_files(spark, "no longer needed", str(tmp_path)).collect()
+    (scores,) = forecasting.forecast_from_files(spark, medium_dir, str(tmp_path)).collect()
 
     priced = f"(SELECT * FROM {current(f'({ACCEPTED_BARS})', 'line_id')} WHERE isfinite(close))"
     n_pairs = len(run_sql(medium_dir, pairs(priced, order="close, line_id")))
@@ -289,6 +377,8 @@ def test_fine_tuning_equals_plain_full_batch_adam(spark, request, tables, tmp_pa
         assert np.allclose(found[["loss", "val_loss"]], expected, rtol=1e-8, atol=0)
         errors = model.network.predict(np.stack(val.features)) - val.label
         assert np.mean(errors**2) == pytest.approx(found.val_loss.min())
+    forecasts = scoring.score_raw_bars(spark, data_dir, models=f"{tmp_path}/tuned")
+    assert forecasts.dropna().count() == len(pairs_in_time(data_dir))
 
 
 @pytest.mark.parametrize(
@@ -296,6 +386,8 @@ def test_fine_tuning_equals_plain_full_batch_adam(spark, request, tables, tmp_pa
     [
         ("train_close_network", 4),
         ("resume_training", 4),
+        ("train_from_export", 24),
+        ("evaluate_trained_run", 0),
         ("train_synchronous_network", 0),
         ("train_network_per_symbol", 0),
         ("forecast_from_files", 1),
