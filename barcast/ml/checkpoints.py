@@ -42,4 +42,4 @@ def resume(folder: Location, fresh: Run) -> Run:
     )
     best = fresh.latest.with_parameters(stored["best"])
     history = tuple(record["history"])
-    return Run(fresh.settings, state, best, fresh.baseline, history[-1]["attempt"] + 1)
+    return Run(fresh.settings, state, best, fresh.baseline, history, history[-1]["attempt"] + 1)
