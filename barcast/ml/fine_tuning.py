@@ -32,7 +32,8 @@ def fine_tune(
     optimizers = {name: Adam.fresh(network) for name, network in networks.items()}
     best, lowest, losses = {}, {}, []
 
-    with Shards(own, n_rows, STANDARD.workers) as shards:
+    n_shards = {name: STANDARD.count_shards(count) for name, count in n_rows.items()}
+    with Shards(own, n_shards) as shards:
         for step in range(steps + 1):
             for name, sums in shards.reduce(networks, _sum_shard, _Sums.merge).items():
                 network, loss = networks[name], sums.train_error / sums.n_train
