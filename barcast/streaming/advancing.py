@@ -4,7 +4,8 @@ Their state is one stored row per symbol, which enters a batch as the first row
 Spark's per-key state functions would instead hand all of a busy symbol's rows to one task.
 """
 
-from functools import partial
+import hashlib
+from functools import partial, update_wrapper
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,8 +131,10 @@ def stream_next_close(
     models: str | None = None,
 ) -> DataFrame:
     """Issue the main network's forecast of the next close as each new bar arrives."""
-    follow = partial(follow_next_close, model=load_model(spark, models or data_dir))
-    return replay(spark, data_dir, [PRICE_FEED], follow, output, batches).read(FORECASTS)
+    model = load_model(spark, models or data_dir)
+    follow = update_wrapper(partial(follow_next_close, model=model), follow_next_close)
+    used = {"weights": hashlib.sha256(model.network.parameters).hexdigest(), "ranges": model.scaler}
+    return replay(spark, data_dir, [PRICE_FEED], follow, output, batches, **used).read(FORECASTS)
 
 
 def stream_exponential_averages(

@@ -85,15 +85,17 @@ def replay[S: Store](
     follow: Callable[[SparkSession, str, str], S],
     output: str | None,
     batches: int,
+    **settings: object,
 ) -> S:
     """Run stored tables through a streaming job, as if they were arriving now.
 
     The table of each feed is cut into `batches` slices along its order of arrival. The slices
     land one after another, and `follow(spark, landing, output)` is restarted from its checkpoint
-    for each. A replay that was stopped goes on with the slices that have not landed.
+    for each. A replay that was stopped goes on with the slices that have not landed, unless its
+    input, `batches` or the `settings` that `follow` depends on have changed.
     """
-    workspace = Workspace(spark, output)
-    workspace.claim(follow.__name__, data_dir, [feed.table for feed in feeds], batches=batches)
+    workspace, tables = Workspace(spark, output), [feed.table for feed in feeds]
+    workspace.claim(follow.__name__, data_dir, tables, batches=batches, **settings)
     waiting, landing = workspace.folder("waiting"), workspace.folder("landing")
 
     def cut_into_slices() -> None:

@@ -18,7 +18,7 @@ from barcast.plans.lagging_sql import LAGGED_TABLE
 from barcast.plans.shared_sql import CURRENT_BARS
 from barcast.sources.files import Location
 from barcast.sources.tables import read_table
-from barcast.streaming import accuracy, intake
+from barcast.streaming import accuracy, advancing, intake
 from barcast.streaming.feeds import replay
 from tests.support import assert_same_rows, minutes, run_sql
 from tests.test_jobs_match_sql import STATEMENTS
@@ -129,6 +129,14 @@ def test_a_stream_survives_stops_on_both_sides_of_a_commit(
     assert len(list((tmp_path / "_commits").glob("0*"))) >= 3
 
 
+def test_a_replay_goes_on_only_with_the_same_network(spark, small_dir, awkward_dir, tmp_path):
+    for _ in range(2):
+        issued = advancing.stream_next_close(spark, small_dir, str(tmp_path), batches=1)
+        assert_same_rows(issued, run_sql(small_dir, STATEMENTS["stream_next_close"]))
+    with pytest.raises(ValueError, match="other input or other settings"):
+        advancing.stream_next_close(spark, small_dir, str(tmp_path), batches=1, models=awkward_dir)
+
+
 def test_many_slices_land_in_their_order_of_arrival(spark, small_dir, tmp_path):
     landed = []
 
