@@ -124,7 +124,8 @@ def _hashed(seed: int, level: int, *columns: Column | str) -> Column:
 def _fly_block(units: pa.Table) -> pa.Table:
     units = units.sort_by([(name, "ascending") for name in KEY])
     random = np.random.default_rng(units["block"][0].as_py() % 2**64)
-    amounts = np.column_stack([units["size"], units["count"]]).astype(np.float64)
+    sizes, counts = units["size"].to_numpy(), units["count"].to_numpy()
+    amounts = np.column_stack([sizes * counts, counts]).astype(np.float64)
     chances = cube.fly(units["chance"].to_numpy(), amounts, random)
     if units["lands"][0].as_py():
         chances = cube.land(chances, amounts, random)

@@ -57,6 +57,14 @@ def test_each_source_meets_its_target_in_words_and_in_documents(spark, block_row
     assert collected(mix_sources(reordered, (5, 2, 1), block_rows=block_rows)) == mixed
 
 
+def test_a_repeated_row_weighs_as_much_as_all_its_repeats(spark):
+    rows = [row for row in sized_rows({"a": 600, "b": 600}) for _ in range(1 + row[0] % 7)]
+    # Rows come four times on average, so the landing is four times as coarse as for single rows.
+    for own in by_source(collected(mix_sources(documents(spark, rows), (3, 1)))).values():
+        taken = sum(row["size"] * row["copies"] for row in own)
+        assert taken == pytest.approx(own[0]["target"], abs=4 * 40)
+
+
 def test_a_large_source_flies_in_small_blocks(spark, monkeypatch):
     fly_block = mixing._fly_block
 
