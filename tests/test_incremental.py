@@ -41,7 +41,7 @@ def test_loads_may_be_replayed_and_reordered_and_are_folded(spark, awkward_dir,
     bars = read_table(spark, awkward_dir, "bars")
     for part in (6, 2, 0, 2, 8, 5, 3, 6, 1, 7, 4):
         store = current_bars.CurrentBars(spark, str(tmp_path))
-        store.commit(bars.where(F.pmod("bar_id", F.lit(9)) == part))
+        store.commit(bars.where(F.pmod(F.hash("bar_id"), F.lit(9)) == part))
     merged = store.read(current_bars.BARS)
     assert_same_rows(merged, run_sql(awkward_dir, CURRENT_BARS))
     assert_same_rows(store.read(current_bars.UNDATED), bars.where("date IS NULL"))
