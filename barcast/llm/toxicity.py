@@ -1,8 +1,9 @@
 """Scoring toxicity on texts from which obfuscation has been removed.
 
-The classifier sees which words and word stems a restored text contains. Those that are far more
-common in toxic examples are its *cues*, and a sparse logistic regression weighs them. Weights are
-never negative, so no amount of harmless text can hide an insult.
+The classifier sees which words and word stems a restored text contains, and which of them it dwells
+on: a stem that any long text has once or twice tells only when it is frequent. Features that are far
+more common in toxic examples are its *cues*. They combine as a noisy OR, in which each has its own
+chance of making a text toxic. So one plain insult is enough, and no harmless text can hide it.
 """
 
 from dataclasses import dataclass
@@ -16,15 +17,23 @@ from barcast.llm import frames, text
 from barcast.llm.deobfuscation import TEXT_BYTES, fit_letter_model, restore
 
 _STEM_BYTES = (4, 5, 6, 7)
+# A text dwells on a term that it repeats, and uses at least once in so many words.
+_DWELLING_WORDS = 128
+_DWELLING_BIT = 2**62
 _LEAST_LIFT = 3
-_PENALTY = 0.3
-_STEPS = 1500
+# Each cue counts as seen in so many more clean texts, which keeps rare cues weak.
+_IMAGINED_CLEAN = 2
+_LEAST_WEIGHT = 1e-3
+_STEPS = 300
 _FILTER_SIZE = 2**20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The `weights` of the ascending `cues`, and the model that restores texts for them."""
+    """The `weights` of the ascending `cues`, and the model that restores texts for them.
+
+    A text is clean with a chance of `exp(-total)`, for the total of `bias` and its cues' weights.
+    """
 
     letter_model: np.ndarray
     cues: np.ndarray
@@ -34,12 +43,12 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> pa.Array:
         may_be_cue = np.zeros(_FILTER_SIZE, bool)
         may_be_cue[self.cues & (_FILTER_SIZE - 1)] = True
-        rows, features = _features(restore(texts, self.letter_model))
-        likely = np.flatnonzero(may_be_cue[features & (_FILTER_SIZE - 1)])
-        found = likely[text.is_among(features[likely], self.cues)]
-        present = text.distinct(rows[found] << 32 | np.searchsorted(self.cues, features[found]))
-        evidence = np.bincount(present >> 32, self.weights[present & 0xFFFFFFFF], len(texts))
-        return pa.array(_sigmoid(self.bias + evidence))
+        rows, terms, n_words = _terms(restore(texts, self.letter_model))
+        likely = np.flatnonzero(may_be_cue[terms & (_FILTER_SIZE - 1)])
+        rows, features = _features(rows[likely], terms[likely], n_words)
+        is_cue = text.is_among(features, self.cues)
+        weights = self.weights[np.searchsorted(self.cues, features[is_cue])]
+        return pa.array(-np.expm1(-self.bias - np.bincount(rows[is_cue], weights, len(texts))))
 
 
 def fit_toxicity(
@@ -85,7 +94,8 @@ def fit_toxicity(
     rows = np.searchsorted(truth["doc_id"].to_numpy(), found["doc_id"].to_numpy())
     cues, columns = np.unique(found["feature"].to_numpy(), return_inverse=True)
     weights, bias = _fit_weights(rows, columns, toxic, len(cues))
-    return ToxicityModel(letter_model, cues[weights > 0], weights[weights > 0], bias)
+    telling = weights >= _LEAST_WEIGHT
+    return ToxicityModel(letter_model, cues[telling], weights[telling], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -99,8 +109,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", score)
 
 
-def _features(restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of every word and stem.
+def _terms(restored: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and hash of every word and stem, and the number of words in each row.
 
     Double letters count as single, since a stretched word does not show which it had.
     """
@@ -119,14 +129,27 @@ def _features(restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         owners, heads, sizes = owners[long_enough], heads[long_enough], sizes[long_enough]
         rows.append(owners)
         hashes.append(text.mix(heads & (256**n_bytes - 1)))
-    return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
+    return np.concatenate(rows), np.concatenate(hashes).view(np.int64), np.diff(words.offsets)
+
+
+def _features(
+    rows: np.ndarray, terms: np.ndarray, n_words: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and their distinct terms, and again with one bit flipped for those dwelt on."""
+    order = np.lexsort((terms, rows))
+    rows, terms = rows[order], terms[order]
+    is_first = np.ones(len(rows), bool)
+    is_first[1:] = (rows[1:] != rows[:-1]) | (terms[1:] != terms[:-1])
+    counts = np.diff(np.flatnonzero(is_first), append=len(rows))
+    rows, terms = rows[is_first], terms[is_first]
+    dwells = (counts > 1) & (counts * _DWELLING_WORDS >= n_words[rows])
+    return np.r_[rows, rows[dwells]], np.r_[terms, terms[dwells] ^ _DWELLING_BIT]
 
 
 def _feature_sets(restored: pa.Array) -> pa.Array:
-    rows, features = _features(restored)
+    rows, features = _features(*_terms(restored))
     sizes = np.bincount(rows, minlength=len(restored))
-    by_row = text.Ragged.of_sizes(features[np.argsort(rows, kind="stable")], sizes)
-    return pa.array([text.distinct(row) for row in by_row.rows()], pa.list_(pa.int64()))
+    return text.as_lists(*text.Ragged.of_sizes(features[np.argsort(rows, kind="stable")], sizes))
 
 
 def _choose_cues(uses: DataFrame, n_toxic: int, n_clean: int, max_cues: int) -> DataFrame:
@@ -145,7 +168,7 @@ def _choose_cues(uses: DataFrame, n_toxic: int, n_clean: int, max_cues: int) ->
 def _fit_weights(
     rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, n_cues: int
 ) -> tuple[np.ndarray, float]:
-    """L1-penalised logistic regression by accelerated projected gradient descent.
+    """The weights of a noisy OR, by expectation maximisation.
 
     The bias is the last coefficient. Three imagined texts without cues, one of them toxic, keep it
     finite when the examples are all of one kind.
@@ -153,16 +176,10 @@ def _fit_weights(
     rows = np.concatenate([rows, np.arange(len(toxic) + 3)])
     columns = np.concatenate([columns, np.full(len(toxic) + 3, n_cues)])
     toxic = np.concatenate([toxic, [1, 0, 0]])
-    curvature = np.bincount(columns, np.bincount(rows)[rows]) / 4
-    penalty, floor = np.r_[np.full(n_cues, _PENALTY), 0], np.r_[np.zeros(n_cues), -np.inf]
-    weights = ahead = np.zeros(n_cues + 1)
-    for step in range(_STEPS):
-        errors = _sigmoid(np.bincount(rows, ahead[columns])) - toxic
-        gradient = np.bincount(columns, errors[rows]) + penalty
-        before, weights = weights, np.maximum(ahead - gradient / curvature, floor)
-        ahead = weights + step / (step + 3) * (weights - before)
+    uses = np.bincount(columns) + np.r_[np.full(n_cues, _IMAGINED_CLEAN), 0]
+    chances = np.full(n_cues + 1, 0.1)
+    for _ in range(_STEPS):
+        expected = -np.expm1(np.bincount(rows, np.log1p(-chances)[columns]))
+        chances *= np.bincount(columns, (toxic / expected)[rows]) / uses
+    weights = -np.log1p(-chances)
     return weights[:-1], float(weights[-1])
-
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)

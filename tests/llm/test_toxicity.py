@@ -86,6 +86,11 @@ def test_unseen_texts_are_judged_rightly_however_insults_are_written(spark, mode
     assert [int(row["toxicity"] >= 0.5) for row in scored] == [toxic for *_, toxic in rows]
 
 
+def test_one_plain_insult_is_enough_however_long_the_text(model):
+    texts = [f"{prose(word, n_words)} {word}" for word in INSULTS for n_words in (3, 5000)]
+    assert min(model.score(pa.array(texts)).to_pylist()) > 0.5
+
+
 def test_odd_rows_are_scored_by_their_whole_text(spark, model):
     odd = [(1, None), (2, ""), (3, "a" * 200_000), (4, f"{prose(0, 150_000)} stupid idiot")]
     odd += [(5, "stupid idiot"), (5, "stupid idiot"), (None, "😀 中文")]
