@@ -35,7 +35,9 @@ def remove_repeated_lines(
     Args:
         docs: The documents. Null and empty texts lose nothing, and give an empty `kept_text`.
         unit: `line` or `paragraph`. Case, spacing and punctuation do not count in comparing them.
-        min_letters: Units with fewer bytes of letters and digits recur by chance, and always stay.
+            Every one that has a word is compared, however short; those without a word stay.
+        min_letters: The bytes of letters and digits that make a sentence a unit of its own. It has
+            no bearing on whole lines and paragraphs.
         sentences: Whether the sentences of a unit are units too. That catches a passage pasted
             into the middle of a line. A short sentence counts as part of the next.
         rank: Orders the documents, least first and nulls last. Ties go to the lower `doc_id`, nulls
@@ -102,7 +104,8 @@ def _find_units(texts: pa.Array, breaks: int, min_letters: int, sentences: bool)
     last = np.concatenate([each[1:] for each in levels])
     is_whole = np.arange(len(first)) < len(levels[0]) - 1
     is_new = is_whole | ~(is_outer[first] & is_outer[last])
-    wanted = np.flatnonzero(is_new & (letters[last] - letters[first] >= min_letters))
+    needed = np.where(is_whole, 1, min_letters)
+    wanted = np.flatnonzero(is_new & (letters[last] - letters[first] >= needed))
     wanted = wanted[np.argsort(first[wanted], kind="stable")]
 
     starts, stops = cuts[first[wanted]], cuts[last[wanted]]

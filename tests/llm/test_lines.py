@@ -33,7 +33,7 @@ def test_units_match_a_pass_through_the_corpus_in_order(spark, unit, ending):
         kept = ""
         for part in re.findall(rf"(?s).*?{ending}|.+", row["text"]):
             words = tuple(re.findall(r"\w+", part.lower()))
-            kept += "" if words in seen and len("".join(words).encode()) >= 30 else part
+            kept += "" if words and words in seen else part
             seen.add(words)
         assert row["kept_text"] == kept
         assert_spans_explain_the_text(row)
@@ -44,12 +44,33 @@ def test_a_passage_in_the_middle_of_a_line_goes_by_its_sentences(spark):
     frames = [(f"{prose(n, 12)}. ", f"{prose(-n, 12)}.\nİ ß end") for n in range(10, 400)]
     texts = [passage.join(frame) for frame in frames]
     rows = collected(remove_repeated_lines(documents(spark, enumerate([*texts, texts[1]]))))
-    expected = [texts[0], *map("".join, frames[1:]), "İ ß end"]
+    expected = [texts[0], *("".join(frame).removesuffix("İ ß end") for frame in frames[1:]), ""]
     assert [row["kept_text"] for row in rows] == expected
     for row in rows:
         assert_spans_explain_the_text(row)
 
 
+@pytest.mark.parametrize(("unit", "ending"), [("line", "\n"), ("paragraph", "\n\n")])
+def test_a_short_unit_stays_once_and_one_without_words_always(spark, unit, ending):
+    # The notice is made up for the test.
+    notice, first, second = "All rights reserved", prose(0, 9), prose(1, 9)
+    parts = [[first, "---", notice], [notice.upper(), "---", second], ["x"] * 181, [notice]]
+    docs = documents(spark, enumerate(map(ending.join, parts)))
+    rows = collected(remove_repeated_lines(docs, unit))
+    expected = [ending.join(parts[0]), f"---{ending}{second}", f"x{ending}", ""]
+    assert [row["kept_text"] for row in rows] == expected
+
+
+def test_a_passage_of_short_lines_goes_but_a_short_sentence_in_a_new_line_stays(spark):
+    passage = "".join(f"{prose(n, 2)}\n" for n in range(25))
+    frames = [(f"Yes. {prose(n, 12)}. No.\n", prose(-n, 12)) for n in (100, 101)]
+    texts = [passage.join(frame) for frame in frames]
+    rows = collected(remove_repeated_lines(documents(spark, enumerate(texts))))
+    assert [row["kept_text"] for row in rows] == [texts[0], "".join(frames[1])]
+    assert len(rows[1]["removed"]) == 1
+    assert_spans_explain_the_text(rows[1])
+
+
 def test_the_best_ranked_document_keeps_a_line_and_ties_go_to_the_lower_id(spark):
     rows = [(n, prose(0, 9), None, source) for n, source in enumerate([None, "b", "a", "a"])]
     for rank in ("source", F.upper("source")):
