@@ -45,8 +45,11 @@ def find_contamination(
     overlooked with a chance of `miss_rate` at most; a whole item far more rarely.
 
     `items` has `item_id` and `text`. It is measured and indexed in blocks of about `block_bytes`,
-    with one pass over the documents for each. Items that are null or shorter than one shingle prove
-    nothing and match nothing. Repeated items count once, and their ids may be null.
+    with one pass over the documents for each. Repeated items count once, and their ids may be null.
+    Items without words, null included, match nothing.
+
+    An item or text of fewer than `shingle_words` words is a single shingle. So a short item matches
+    the texts that consist of just its words, and a longer text that uses the phrase stays clean.
 
     A row's result depends on its text alone, so `doc_id` may be null or repeated. Null and empty
     texts are clean, as are all texts if there are no items.
@@ -95,7 +98,7 @@ class ItemIndex:
     def __init__(self, items: pa.Table, threshold: float, shingle_words: int, miss_rate: float):
         self._threshold, self._width = threshold, shingle_words
         words = text.plain_words(items["text"].combine_chunks()).hashes()
-        usable = np.flatnonzero(words.sizes >= shingle_words)
+        usable = np.flatnonzero(words.sizes)
         sets = list(map(text.distinct, text.shingles(words.take(usable), shingle_words).rows()))
         sizes = np.array([len(hashes) for hashes in sets], np.int64)
         self._ids = items["item_id"].combine_chunks().take(usable)

@@ -47,7 +47,22 @@ def test_odd_rows_and_odd_items(spark, block_bytes):
     odd += [(5, f"{prose(2, 150_000)} {item}"), (None, unnamed)]
     docs = with_extras(documents(spark, odd), "matches", "contaminated")
     rows = collected(find_contamination(docs, benchmark(spark, items), block_bytes=block_bytes))
-    assert list(map(matches, rows)) == [[], [], [], [(1, 1)], [(1, 1)], [(1, 1)], [(None, 1)]]
+    assert list(map(matches, rows)) == [[], [], [(4, 1)], [(1, 1)], [(1, 1)], [(1, 1)], [(None, 1)]]
+
+
+@pytest.mark.parametrize("block_bytes", [2**20, 800])
+def test_a_short_item_matches_the_texts_that_equal_it_and_no_others(spark, block_bytes):
+    items = [prose(f"item {n}", n) for n in (1, 2, 3, 4)]
+    cases = [("", []), ("?!", [])]
+    for n, item in enumerate(items):
+        words = item.split()
+        cases += [(item, [(n, 1)]), (",\n".join(words).upper() + "?", [(n, 1)])]
+        others = (" ".join(words[1:]), f"{item} more", f"{prose(n, 30)} {item} {prose(-n, 30)}")
+        cases += [(other, []) for other in others]
+    texts, expected = zip(*cases)
+    docs, stored = documents(spark, enumerate(texts)), benchmark(spark, enumerate([*items, "?!"]))
+    rows = collected(find_contamination(docs, stored, block_bytes=block_bytes))
+    assert tuple(map(matches, rows)) == expected
 
 
 def test_without_items_or_documents_nothing_is_found(spark):
