@@ -1,6 +1,7 @@
 """Grouping near duplicates: MinHash bands propose, odd sketches screen, full sets confirm.
 
-1. Documents with equal shingle sets form a class, and only its first member goes on.
+1. Documents with equal shingle sets form a class, and only its first member goes on. Classes are
+   linked by numbers of their own, as a `doc_id` may be shared or missing.
 2. In each band's bucket, every member is tested against the first. That connects a large group of
    near copies with work in proportion to its size.
 3. Where a bucket still holds several components, the members outside its largest are tested against
@@ -32,21 +33,22 @@ _MEETINGS = pa.schema({"meeting": pa.int64(), "ids": pa.list_(pa.int64())})
 def near_duplicates(
     docs: DataFrame, likeness: Likeness = Likeness(), tile_rows: int = 256
 ) -> DataFrame:
-    """Add `n_shingles`, `component_id` (the least id reachable by links) and `kept` (it is own).
+    """Add `n_shingles`, `component_id` (the least id reachable by links) and `kept`.
 
     Words are what stands between ASCII white space, with A to Z in lower case. Shingles are
     compared by 64-bit hashes. `tile_rows` sizes the tiles of a bucket and leaves the result alone.
 
-    A text without words, null included, has no shingles, is linked with nothing and is kept. A row
-    without an id is linked with nothing either, has a null component and is kept. Rows that share
-    an id are one document and share its verdict. If their texts differ, each brings in its exact
-    copies, and the one with the least hash its near copies.
+    Each group keeps one document: that with the least id, nulls last, and then the least hash of
+    its text. Rows with the same id and text are one document and share its verdict. Different
+    texts are linked and judged each by itself, even if they share an id or have none. The component
+    is null only if no member has an id. A text without words, null included, has no shingles, is
+    linked with nothing and is kept.
     """
     verdicts = _verdicts(docs, likeness, tile_rows)
     rows = frames.pack(docs, *frames.key_columns()).join(verdicts, KEY, "left")
     results = {
         "n_shingles": F.col("n_shingles"),
-        "component_id": F.coalesce("component", "row.doc_id"),
+        "component_id": F.coalesce(F.nullif("component", F.lit(NO_ID)), "row.doc_id"),
         "kept": F.col("component").isNull(),
     }
     return frames.unpack(rows, results)
@@ -67,8 +69,7 @@ def _verdicts(docs: DataFrame, likeness: Likeness, tile_rows: int) -> DataFrame:
     sketch = text.map_texts(docs, likeness.sketch, SKETCH).alias("sketch")
     with frames.staging(docs.sparkSession) as stage:
         sketches = stage(docs.select(*frames.key_columns(), sketch).select(*KEY, "sketch.*"))
-        linkable = sketches.where((F.col("n_shingles") > 0) & (F.col("id") != NO_ID))
-        classes = stage(_classes(linkable))
+        classes = stage(_classes(sketches.where("n_shingles > 0")))
         members = stage(_shared_buckets(classes, stage))
         nodes = stage(_nodes(members, classes, docs))
 
@@ -76,19 +77,35 @@ def _verdicts(docs: DataFrame, likeness: Likeness, tile_rows: int) -> DataFrame:
         stars = connect(_confirmed(_meet_first(members, nodes, likeness), alone, likeness), stage)
         tiles = _tiles(_labelled(members, stars), nodes, tile_rows, stage)
         others = _confirmed(_meet_in_tiles(tiles, likeness), _labelled(nodes, stars), likeness)
-        firsts = classes.select("digest", "n_rows", F.col("id").alias("low"))
-        copies = join_groups(linkable, firsts, ["digest"], ["id"]).where("id > low")
-        links = stars.union(others).union(copies.select("id", "low"))
-        components = connect(links, stage).toDF("id", "component")
-        sizes = sketches.select(*KEY, "n_shingles").distinct()
-        return frames.keep(sizes.join(components, "id", "left"))
+        leaders = stage(_leaders(classes, connect(stars.union(others), stage), stage))
+        keys = sketches.select(*KEY, "n_shingles", "digest").distinct()
+        led = join_groups(keys, leaders, ["digest"], KEY, "left")
+        component = F.when(F.struct(*KEY) != F.col("leader"), F.col("leader.id"))
+        return frames.keep(led.select(*KEY, "n_shingles", component.alias("component")))
 
 
 def _classes(sketches: DataFrame) -> DataFrame:
-    """One sketch per distinct shingle set, under the key of its first document."""
+    """One sketch per distinct shingle set, with the `key` of its first document.
+
+    Its `id` is a number that no other class has, and that rises with the key.
+    """
     first = F.min(F.struct(*KEY, "n_shingles", "bands", "odd")).alias("first")
     classes = sketches.groupBy("digest").agg(F.count("*").alias("n_rows"), first)
-    return classes.select("digest", "n_rows", "first.*")
+    ordered = classes.select("digest", "n_rows", "first.*").orderBy(*KEY)
+    number, key = F.monotonically_increasing_id().alias("id"), F.struct(*KEY).alias("key")
+    return ordered.select(number, key, "digest", "n_rows", "n_shingles", "bands", "odd")
+
+
+def _leaders(classes: DataFrame, stars: DataFrame, stage: Stage) -> DataFrame:
+    """For each class that loses a document, the key of the `leader` that its group keeps."""
+    sizes = stars.groupBy("low").agg(F.count("*").alias("n_rows"))
+    centres = stage(sizes.join(classes.selectExpr("id AS low", "key AS leader"), "low"))
+    leaves = join_groups(stars, centres, ["low"], ["high"]).selectExpr("high AS id", "leader")
+    return (
+        classes.join(leaves, "id", "left")
+        .where("n_rows > 1 OR leader IS NOT NULL")
+        .select("digest", "n_rows", F.coalesce("leader", "key").alias("leader"))
+    )
 
 
 def _shared_buckets(classes: DataFrame, stage: Stage) -> DataFrame:
@@ -112,11 +129,11 @@ def _nodes(members: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
     part = F.pmod(F.xxhash64("id"), n_blocks)
     # Blocks are numbered below 2**62, so that the sum of two can name their meeting.
     block = F.shiftrightunsigned(F.xxhash64("home.first", part), 2).alias("block")
-    sketches = classes.groupBy("id").agg(F.min(F.struct("tag", "n_shingles", "odd")).alias("least"))
-    nodes = homes.join(sketches.select("id", "least.*"), "id").select(
-        *KEY, "n_rows", F.struct("id", block, "n_shingles", "odd").alias("node")
+    nodes = homes.join(classes.drop("n_rows"), "id").select(
+        "key.*", "n_rows", F.struct("id", block, "n_shingles", "odd").alias("node")
     )
-    return docs.select(*frames.key_columns(), "text").join(nodes, KEY).dropDuplicates(["id"])
+    texts = docs.select(*frames.key_columns(), "text").join(nodes, KEY)
+    return texts.select("node.id", "n_rows", "node", "text").dropDuplicates(["id"])
 
 
 def _labelled(rows: DataFrame, stars: DataFrame) -> DataFrame:

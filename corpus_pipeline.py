@@ -35,8 +35,9 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that shares 80% of its five-word shingles.
 
-    Of rows with the same id and text, one stays. Texts without words or without an id are in no
-    group, and stay.
+    Of rows with the same id and text, one stays. Different texts that share or lack an id are
+    judged each by itself, and a missing id ranks last. Texts without words are in no group, and
+    stay.
     """
     return keep_one_per_group(docs)
 

@@ -63,15 +63,41 @@ def test_odd_rows_have_their_stated_verdicts(spark):
     odd += [(7, long), (8, edited(long, 5)), (9, prose(4, 50)), (9, prose(5, 50)), (None, short)]
     docs = with_extras(documents(spark, odd), "kept", "component_id")
     rows = collected(near_duplicates(docs))
-    assert [row["component_id"] for row in rows] == [1, 2, 3, 4, 5, 5, 5, 7, 7, 9, 9, None]
-    assert [row["doc_id"] for row in rows if not row["kept"]] == [6, 8]
+    assert [row["component_id"] for row in rows] == [1, 2, 3, 4, 5, 5, 5, 7, 7, 9, 9, 5]
+    assert [row["doc_id"] for row in rows if not row["kept"]] == [6, 8, None]
 
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert [row["doc_id"] for row in collected(kept)] == [1, 2, 3, 4, 5, 7, 9, 9, None]
+    assert [row["doc_id"] for row in collected(kept)] == [1, 2, 3, 4, 5, 7, 9, 9]
     assert near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_texts_that_share_or_lack_an_id_are_linked_and_judged_each_by_itself(spark):
+    a, b, c, d, e, f, g = (prose(n, 200) for n in range(7))
+    verdicts = {
+        (1, a): (1, True),
+        (1, b): (1, True),
+        (2, edited(a, 5)): (1, False),
+        (3, edited(b, 5)): (1, False),
+        (4, a): (1, False),
+        (4, c): (4, True),
+        (5, edited(d, 5)): (5, True),
+        (None, d): (5, False),
+        (None, e): (None, True),
+    }
+    ties = [(6, f), (6, edited(f, 5)), (None, g), (None, edited(g, 5)), (None, f" {g}")]
+    docs = documents(spark, [*verdicts, *ties])
+    rows = collected(near_duplicates(docs))
+    found = {(row["doc_id"], row["text"]): (row["component_id"], row["kept"]) for row in rows}
+    assert len(rows) == len(verdicts) + len(ties)
+    assert {key: found[key] for key in verdicts} == verdicts
+    assert [found[key][0] for key in ties] == [6, 6, None, None, None]
+    assert [key[0] for key in ties if found[key][1]] == [6, None]
+
+    kept = [(row["doc_id"], row["text"]) for row in collected(keep_one_per_group(docs))]
+    assert sorted(kept, key=str) == sorted((key for key in found if found[key][1]), key=str)
+
+
 def test_odd_sketches_estimate_high_similarities_closely(spark):
     texts = [edited(prose(6, 1000), *range(0, 20 * n, 20)) for n in (0, 0, 3, 10, 25)]
     first, *others = Likeness(3, 85).sketch(pa.array(texts)).field("odd").to_pylist()
