@@ -19,8 +19,8 @@ from barcast.operators.reduction import as_matrix, tree_reduce
 from barcast.operators.splits import TRAIN, VAL
 from barcast.runtime import ship_package
 
-# Beyond this many tasks, each takes several shards and sends back one merged result.
-_MANY_TASKS, _MAX_SHARDS_PER_TASK = 4096, 64
+# Beyond this many tasks for a core, each takes several shards and sends back one merged result.
+_TASKS_PER_CORE, _MAX_SHARDS_PER_TASK = 8, 64
 
 _BLOCKS = "model_name string, shard long, width long, train binary, val binary"
 
@@ -78,7 +78,8 @@ class Shards:
         ship_package(examples.sparkSession)
         counts = list(n_shards.values())
         total = sum(counts)
-        self.n_tasks = max(min(total, _MANY_TASKS), math.ceil(total / _MAX_SHARDS_PER_TASK))
+        many_tasks = _TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
+        self.n_tasks = max(min(total, many_tasks), math.ceil(total / _MAX_SHARDS_PER_TASK))
 
         def per_model(values: Sequence[int]) -> Column:
             return F.map_from_arrays(F.lit(list(n_shards)), F.lit(values))[F.col("model_name")]
@@ -110,10 +111,7 @@ class Shards:
                 if name in broadcast.value:
                     yield {name: work(broadcast.value[name], shard)}
 
-        def merge_models(left: dict[str, T], right: dict[str, T]) -> dict[str, T]:
-            both = {name: merge(left[name], right[name]) for name in left.keys() & right.keys()}
-            return left | right | both
-
+        merge_models = functools.partial(_merge_by_name, merge)
         broadcast = self._blocks.sparkSession.sparkContext.broadcast(dict(shared))
         try:
             return tree_reduce(self._blocks, summarize, merge_models, self.n_tasks) or {}
@@ -121,6 +119,30 @@ class Shards:
             broadcast.destroy()
 
 
+class CommonShards(NamedTuple):
+    """The shards of one model, from which several runs learn in the same pass."""
+
+    shards: Shards
+    model_name: str
+
+    def reduce[S, T](
+        self, shared: Mapping[str, S], work: Callable[[S, Shard], T], merge: Callable[[T, T], T]
+    ) -> dict[str, T]:
+        def work_for_all(runs: Mapping[str, S], shard: Shard) -> dict[str, T]:
+            return {name: work(own, shard) for name, own in runs.items()}
+
+        merge_runs = functools.partial(_merge_by_name, merge)
+        merged = self.shards.reduce({self.model_name: shared}, work_for_all, merge_runs)
+        return merged.get(self.model_name, {})
+
+
+def _merge_by_name[T](
+    merge: Callable[[T, T], T], left: dict[str, T], right: dict[str, T]
+) -> dict[str, T]:
+    both = {name: merge(left[name], right[name]) for name in left.keys() & right.keys()}
+    return left | right | both
+
+
 def _pack(key: tuple[pa.Scalar, ...], examples: pa.Table) -> pa.Table:
     _, model_name, number = (part.as_py() for part in key)
     shard = Shard.of(examples)

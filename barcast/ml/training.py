@@ -13,7 +13,7 @@ from barcast.functions.numeric import double_array, finite_or_null
 from barcast.ml.catalog import MAIN, Forecaster, save_model
 from barcast.ml.checkpoints import resume, save_checkpoint
 from barcast.ml.epochs import STANDARD, Run, Settings, train_epochs
-from barcast.ml.shards import Shards, as_examples
+from barcast.ml.shards import CommonShards, Shards, as_examples
 from barcast.operators.scaling import Scaler, minmax_scale
 from barcast.sources.tables import EPOCH_METRICS, arrow_table
 from barcast.sources.workspace import Workspace
@@ -70,7 +70,7 @@ def train_mlp(
     """
     with pack_rows(df, label, features, keys, settings) as shards:
         fresh = Run.start(len(features), settings, scaler)
-        return train_on_shards(shards, fresh, folder, stop_after)
+        return train_on_shards(shards, [fresh], [folder], stop_after)[0]
 
 
 def train_on_pairs(rows: DataFrame, settings: Settings, folder: RunFolder) -> Run:
@@ -89,20 +89,30 @@ def pack_rows(
 
 
 def train_on_shards(
-    shards: Shards, fresh: Run, folder: RunFolder | None = None, stop_after: int | None = None
-) -> Run:
-    """Take a run from its start, or from where its `folder` left off, to its last epoch."""
-    run = folder.restore(fresh) if folder else fresh
+    shards: Shards,
+    fresh: Sequence[Run],
+    folders: Sequence[RunFolder | None],
+    stop_after: int | None = None,
+) -> list[Run]:
+    """Take each run from its start, or from where its folder left off, to its last epoch.
+
+    One pass over the shards advances all runs by an epoch.
+    """
+    runs = {
+        str(number): folder.restore(run) if folder else run
+        for number, (run, folder) in enumerate(zip(fresh, folders, strict=True))
+    }
     # An epoch's files are written while the executors work on the next one.
     with ThreadPoolExecutor(1) as writer:
-        recording = writer.submit(lambda: None)
-        for _, progress in train_epochs(shards, {MAIN: run}, stop_after):
-            run = progress
-            if folder:
-                recording.result()
-                recording = writer.submit(folder.record_epoch, run)
-        recording.result()
-    return run
+        recordings = dict.fromkeys(runs, writer.submit(lambda: None))
+        for name, run in train_epochs(CommonShards(shards, MAIN), runs, stop_after):
+            runs[name] = run
+            if folder := folders[int(name)]:
+                recordings[name].result()
+                recordings[name] = writer.submit(folder.record_epoch, run)
+        for recording in recordings.values():
+            recording.result()
+    return list(runs.values())
 
 
 def training_history(spark: SparkSession, run: Run) -> DataFrame:

@@ -276,13 +276,10 @@ def _train_layouts(
     if len({(settings.workers, settings.shard_rows) for settings in layouts}) > 1:
         raise ValueError("layouts share their shards, and must agree in workers and shard_rows")
     label, *features = scaled(PAIR_VALUES)
+    fresh = [Run.start(len(features), settings, scaler) for settings in layouts]
+    folders = [RunFolder(workspace.folder(settings.layout), scaler) for settings in layouts]
     with pack_rows(minmax_scale(rows, scaler), label, features, BAR_KEY, layouts[0]) as shards:
-
-        def train(settings: Settings) -> Run:
-            folder = RunFolder(workspace.folder(settings.layout), scaler)
-            return train_on_shards(shards, Run.start(len(features), settings, scaler), folder)
-
-        return run_together(workspace.spark, *(partial(train, settings) for settings in layouts))
+        return train_on_shards(shards, fresh, folders)
 
 
 def train_network_per_symbol(

@@ -14,6 +14,7 @@ from barcast.columns import MEASURES, PRICE_LAGS, scaled
 from barcast.jobs import JOBS
 from barcast.ml.catalog import Catalog, load_model, save_folder
 from barcast.ml.epochs import Settings
+from barcast.ml.shards import Shards
 from barcast.ml.training import RunFolder
 from barcast.plans import evaluation, forecasting, scoring, training
 from barcast.plans.ingestion_sql import ACCEPTED_BARS
@@ -147,6 +148,20 @@ def test_the_layout_with_the_lower_validation_error_is_stored(spark, small_dir,
     assert chosen.test_r2 > r2(test, "lag_close") - 0.02
 
 
+def test_layouts_share_each_pass_and_learn_what_they_would_alone(spark, trend_dir, monkeypatch):
+    layouts, passes, reduce = [QUICK, replace(QUICK, hidden=(8, 8), epochs=2)], [], Shards.reduce
+
+    def counted(*arguments):
+        passes.append(1)
+        return reduce(*arguments)
+
+    monkeypatch.setattr(Shards, "reduce", counted)
+    _, together = training.compare_network_layouts(spark, trend_dir, layouts=layouts).collect()
+    assert len(passes) == QUICK.epochs + 1
+    (alone,) = training.compare_network_layouts(spark, trend_dir, layouts=layouts[1:]).collect()
+    assert (together.best_epoch, together.val_rmse) == (alone.best_epoch, alone.val_rmse)
+
+
 def test_most_symbols_own_networks_keep_up_with_the_last_close(spark, medium_dir, tmp_path):
     rows = frame(training.train_network_per_symbol(spark, medium_dir, str(tmp_path)))
     lengths = pairs_in_time(medium_dir).groupby("symbol").size()
