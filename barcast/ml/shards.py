@@ -104,17 +104,21 @@ class Shards:
     def reduce[S, T](
         self, shared: Mapping[str, S], work: Callable[[S, Shard], T], merge: Callable[[T, T], T]
     ) -> dict[str, T]:
-        """In one Spark job, do `work` on each shard of the models in `shared`, merged per model."""
+        """In one pass, do `work` on each shard of the models in `shared`, merged per model.
+
+        The executors do all merging, so what is collected does not grow with the number of shards.
+        """
 
         def summarize(batch: pa.RecordBatch) -> Iterator[dict[str, T]]:
             for name, shard in _unpack(batch):
                 if name in broadcast.value:
                     yield {name: work(broadcast.value[name], shard)}
 
-        merge_models = functools.partial(_merge_by_name, merge)
+        merge_all = functools.partial(_merge_by_name, merge)
         broadcast = self._blocks.sparkSession.sparkContext.broadcast(dict(shared))
         try:
-            return tree_reduce(self._blocks, summarize, merge_models, self.n_tasks) or {}
+            total = tree_reduce(self._blocks, summarize, merge_all, self.n_tasks, max_collected=1)
+            return total or {}
         finally:
             broadcast.destroy()
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.runtime import ship_package
+from barcast.runtime import freeing_shuffles, ship_package
 
 # How many summaries are merged in one place.
 FAN_IN = 64
@@ -37,12 +37,13 @@ def tree_reduce[T](
     summarize: Callable[[pa.RecordBatch], Iterable[T]],
     merge: Callable[[T, T], T],
     n_tasks: int | None = None,
+    max_collected: int = FAN_IN,
 ) -> T | None:
     """Summarize every Arrow batch and merge the summaries; `None` if there are none.
 
     `n_tasks`, the number of partitions of `df`, sets the depth of the merge tree. If it is unknown,
     at least one level is merged on the executors. Summaries merge in partition order, so the same
-    partitions always give the same result.
+    partitions always give the same result. At most `max_collected` of them leave the executors.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -67,8 +68,10 @@ def tree_reduce[T](
         return (pickle.loads(summary.as_buffer()) for summary in batch["summary"])
 
     level = df.mapInArrow(one_per_task(summarize), _SUMMARIES)
-    while n_tasks > FAN_IN:
+    while n_tasks > max_collected:
         n_tasks = math.ceil(n_tasks / FAN_IN)
         gathered = level.repartitionById(n_tasks, F.col("task")).sortWithinPartitions("task")
         level = gathered.mapInArrow(one_per_task(unpack), _SUMMARIES)
-    return merged(unpack(level.toArrow()))
+    with freeing_shuffles(spark):
+        last_level = level.select("summary")
+    return merged(unpack(last_level.toArrow()))

@@ -18,6 +18,9 @@ from barcast.sources.files import scratch
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_freeing = threading.RLock()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application."""
@@ -58,3 +61,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a query made in this block as soon as it has run.
+
+    The setting belongs to the whole session, so threads take turns in the block.
+    """
+    with _freeing:
+        before = spark.conf.get(_SHUFFLE_CLEANUP)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)

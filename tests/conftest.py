@@ -27,6 +27,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def collected_bytes(spark, monkeypatch):
+    """The size of each table that is collected through Arrow during a test."""
+    frame_type, sizes = type(spark.range(0)), []
+    to_arrow = frame_type.toArrow
+
+    def measured(df):
+        table = to_arrow(df)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame_type, "toArrow", measured)
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,5 +1,7 @@
 """The network's arithmetic, its storage and its use as a Spark ML stage."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -100,6 +102,15 @@ def test_losing_the_cached_shards_midway_changes_nothing(spark, examples, monkey
     assert train_mlp(examples, "y", ["a", "b"], ["id"], QUICK).history == unbroken.history
 
 
+def test_more_shards_do_not_make_an_epoch_collect_more(examples, collected_bytes):
+    def collected(workers):
+        collected_bytes.clear()
+        train_mlp(examples, "y", ["a", "b"], ["id"], replace(QUICK, epochs=1, workers=workers))
+        return sum(collected_bytes)
+
+    assert 0 < collected(12) < 1.1 * collected(2)
+
+
 def test_the_earliest_of_equally_good_epochs_is_kept(spark):
     history = spark.createDataFrame(enumerate([0.3, 0.2, 0.25, 0.2], 1), ["epoch", "val_rmse"])
     assert best_epoch(history).first() == (4, 2)
