@@ -7,14 +7,16 @@ The job that learns an epoch also scores the network of the epoch before, so row
 
 import math
 from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from barcast.ml.baseline import Baseline
 from barcast.ml.network import Adam, Network
-from barcast.ml.shards import LocalShards, Shard, Shards
+from barcast.ml.shards import LocalShards, ResidentShards, Shard, Shards
 from barcast.operators.scaling import Scaler
 
 
@@ -34,6 +36,9 @@ class Settings:
     workers: int = 8
     shard_rows: int = 65_536
 
+    def count_epochs(self, n_inputs: int) -> int:
+        return self.epochs or 2 * n_inputs
+
     def count_shards(self, n_examples: int) -> int:
         return self.workers * math.ceil(max(n_examples, 1) / (self.workers * self.shard_rows))
 
@@ -77,7 +82,7 @@ class Run:
             network = baseline.untrained(settings.hidden, settings.seed)
         else:
             network = Network.untrained(n_inputs, settings.hidden, settings.seed)
-        settings = replace(settings, epochs=settings.epochs or 2 * n_inputs)
+        settings = replace(settings, epochs=settings.count_epochs(n_inputs))
         return cls(settings, State(0, network, Adam.fresh(network)), network, baseline)
 
     @property
@@ -184,24 +189,52 @@ def train_epochs(
     shards: Shards | LocalShards, runs: Mapping[str, Run], stop_after: int | None = None
 ) -> Iterator[tuple[str, Run]]:
     """Advance all runs in step, and yield each one's name and progress after each of its epochs."""
-    runs, tasks = dict(runs), {}
-    for name, run in runs.items():
-        last_epoch = min(run.settings.epochs, stop_after or run.settings.epochs)
-        if run.state.epoch < last_epoch:
-            tasks[name] = _Task(run.state, replace(run.settings, epochs=last_epoch), run.baseline)
-
+    runs = dict(runs)
+    tasks = {name: task for name, run in runs.items() if (task := _first_task(run, stop_after))}
     while tasks:
         outcomes = shards.reduce(tasks, _score_and_learn, _Outcome.merge)
         for name in list(tasks):
-            state, settings, _ = task = tasks.pop(name)
-            outcome = outcomes.get(name) or _score_and_learn(task, _no_rows(state.network))
-            if state.epoch < settings.epochs:
-                tasks[name] = task._replace(state=outcome.following(state))
-            if state.epoch > runs[name].state.epoch:
-                runs[name] = runs[name].after(state, outcome.errors)
+            before, task = runs[name], tasks.pop(name)
+            outcome = outcomes.get(name) or _score_and_learn(task, _no_rows(task.state.network))
+            runs[name], task = _advance(before, task, outcome)
+            if task:
+                tasks[name] = task
+            if runs[name] is not before:
                 yield name, runs[name]
 
 
+def train_in_place(
+    shards: ResidentShards, start: Callable[[str], Run], n_epochs: int
+) -> AbstractContextManager[DataFrame]:
+    """Take each model's run from its `start` through its `n_epochs`, without collecting any.
+
+    Within the block, the table gives each `model_name` its pickled run as `state`.
+    """
+
+    def begin(name: str) -> tuple[Run, _Task | None]:
+        run = start(name)
+        return run, _first_task(run)
+
+    return shards.iterate(begin, _score_and_learn, _Outcome.merge, _advance, n_epochs + 1)
+
+
+def _first_task(run: Run, stop_after: int | None = None) -> _Task | None:
+    last_epoch = min(run.settings.epochs, stop_after or run.settings.epochs)
+    if run.state.epoch >= last_epoch:
+        return None
+    return _Task(run.state, replace(run.settings, epochs=last_epoch), run.baseline)
+
+
+def _advance(run: Run, task: _Task, outcome: _Outcome) -> tuple[Run, _Task | None]:
+    """The run with the epoch that `task` has scored, and the next task if there is one."""
+    state = task.state
+    if state.epoch > run.state.epoch:
+        run = run.after(state, outcome.errors)
+    if state.epoch >= task.settings.epochs:
+        return run, None
+    return run, task._replace(state=outcome.following(state))
+
+
 def _no_rows(network: Network) -> Shard:
     nothing = np.empty((0, network.widths[0] + 1))
     return Shard(0, nothing, nothing)

@@ -2,10 +2,11 @@
 
 A short series is trained from start to end by one task, with many series side by side, and the
 shards of a long one are spread over the cluster. Both ways use the same shards and the same
-averaging, so length decides only where the work runs.
+averaging, so length decides only where the work runs. No network is collected while it learns.
 """
 
-from collections.abc import Mapping, Sequence
+import pickle
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -16,16 +17,16 @@ from barcast import config
 from barcast.columns import scaled
 from barcast.functions.numeric import double_array
 from barcast.ml.catalog import LAYERS, RANGES, Catalog, layer_rows, new_save
-from barcast.ml.epochs import Run, Settings, train_epochs
-from barcast.ml.shards import LocalShards, Shards, as_examples
+from barcast.ml.epochs import Run, Settings, train_epochs, train_in_place
+from barcast.ml.shards import LocalShards, ResidentShards, as_examples
 from barcast.operators.joins import join_lookup
 from barcast.operators.scaling import as_scaler, group_ranges, scale_within
 from barcast.runtime import ship_package
 from barcast.sources.tables import SCHEMAS, arrow_table, table_path
 from barcast.sources.workspace import materialize, write_table
 
-# Long series that train in step. It bounds the networks that are broadcast in each epoch.
-_SERIES_AT_ONCE = 16
+# Long series that train in step. It bounds the names and ranges that one plan carries.
+_SERIES_AT_ONCE = 128
 
 # Series differ widely in length, so they are dealt out to more tasks than a shuffle normally has.
 _TASKS_PER_PARTITION = 4
@@ -51,15 +52,25 @@ def train_each_series(
     long_series = materialize(sizes.join(ranges, "model_name"))
     nothing = arrow_table([], _TRAINED)
 
-    def fresh_runs(described: Sequence[Mapping | Row]) -> dict[str, Run]:
-        scalers = {d["model_name"]: as_scaler(columns, d["lows"], d["highs"]) for d in described}
-        return {name: Run.start(len(columns) - 1, settings, own) for name, own in scalers.items()}
+    def fresh_run(described: Mapping | Row) -> Run:
+        scaler = as_scaler(columns, described["lows"], described["highs"])
+        return Run.start(len(columns) - 1, settings, scaler)
 
     def train_short(own: pa.Table, own_ranges: pa.Table) -> pa.Table:
         if not len(own):
             return nothing
-        shards = LocalShards(own, settings.count_shards(len(own)))
-        return _best_layers(shards, fresh_runs(own_ranges.to_pylist()))
+        (described,) = own_ranges.to_pylist()
+        name, shards = described["model_name"], LocalShards(own, settings.count_shards(len(own)))
+        return _best_layers(name, dict(train_epochs(shards, {name: fresh_run(described)}))[name])
+
+    def train_long(group: Mapping[str, Row], target: str) -> None:
+        counts = {name: settings.count_shards(each["count"]) for name, each in group.items()}
+        n_epochs = settings.count_epochs(len(columns) - 1)
+        with (
+            ResidentShards(examples, counts) as shards,
+            train_in_place(shards, lambda name: fresh_run(group[name]), n_epochs) as runs,
+        ):
+            runs.mapInArrow(_layers_of_runs, _TRAINED).write.mode("append").parquet(target)
 
     def by_series(table: DataFrame) -> GroupedData:
         n_tasks = _TASKS_PER_PARTITION * config.shuffle_partitions(spark)
@@ -72,10 +83,7 @@ def train_each_series(
         layers_path = table_path(folder, LAYERS)
         write_table(trained, layers_path)
         for group in batched(long_series.toLocalIterator(), _SERIES_AT_ONCE):
-            counts = {each["model_name"]: settings.count_shards(each["count"]) for each in group}
-            with Shards(examples, counts) as shards:
-                layers = _best_layers(shards, fresh_runs(group))
-            spark.createDataFrame(layers).write.mode("append").parquet(layers_path)
+            train_long({each["model_name"]: each for each in group}, layers_path)
         stored_ranges = write_table(_range_rows(ranges, columns), table_path(folder, RANGES))
 
     stored = spark.read.schema(_TRAINED).parquet(layers_path)
@@ -83,14 +91,16 @@ def train_each_series(
     return Catalog(stored.drop("best_epoch"), stored_ranges), best_epochs
 
 
-def _best_layers(shards: Shards | LocalShards, fresh: Mapping[str, Run]) -> pa.Table:
-    """Take the runs through all their epochs, and give the layers of each one's best."""
-    tables = []
-    for name, run in dict(train_epochs(shards, fresh)).items():
-        layers = layer_rows(name, run.best)
-        epoch = pa.scalar(run.best_scores["epoch"], pa.int32())
-        tables.append(layers.append_column("best_epoch", pa.repeat(epoch, len(layers))))
-    return pa.concat_tables(tables)
+def _best_layers(name: str, run: Run) -> pa.Table:
+    layers = layer_rows(name, run.best)
+    epoch = pa.scalar(run.best_scores["epoch"], pa.int32())
+    return layers.append_column("best_epoch", pa.repeat(epoch, len(layers)))
+
+
+def _layers_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, run in zip(batch["model_name"], batch["state"], strict=True):
+            yield from _best_layers(name.as_py(), pickle.loads(run.as_buffer())).to_batches()
 
 
 def _range_rows(ranges: DataFrame, columns: Sequence[str]) -> DataFrame:

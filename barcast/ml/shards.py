@@ -6,23 +6,30 @@ rows. Results therefore depend neither on the order of the input nor on the size
 
 import functools
 import math
+import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import accumulate
+from contextlib import ExitStack, contextmanager
+from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from barcast.operators.reduction import as_matrix, tree_reduce
+from barcast.operators.reduction import FAN_IN, as_matrix, tree_reduce
 from barcast.operators.splits import TRAIN, VAL
-from barcast.runtime import ship_package
+from barcast.runtime import freeing_shuffles, ship_package
+from barcast.sources.workspace import staged
 
 # Beyond this many tasks for a core, each takes several shards and sends back one merged result.
 _TASKS_PER_CORE, _MAX_SHARDS_PER_TASK = 8, 64
 
 _BLOCKS = "model_name string, shard long, width long, train binary, val binary"
+_STATES = "model_name string, state binary, shared binary"
+_RESULTS = "model_name string, part long, result binary"
 
 
 class Shard(NamedTuple):
@@ -80,20 +87,25 @@ class Shards:
         total = sum(counts)
         many_tasks = _TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
         self.n_tasks = max(min(total, many_tasks), math.ceil(total / _MAX_SHARDS_PER_TASK))
-
-        def per_model(values: Sequence[int]) -> Column:
-            return F.map_from_arrays(F.lit(list(n_shards)), F.lit(values))[F.col("model_name")]
-
-        shards_before = per_model([0, *accumulate(counts)][:-1])
+        self._n_shards = n_shards
         self._blocks = (
             examples.where(F.col("model_name").isin(*n_shards))
-            .withColumn("shard", F.pmod("example_id", per_model(counts)))
-            .withColumn("task", ((shards_before + F.col("shard")) % self.n_tasks).cast("int"))
+            .withColumn("shard", F.pmod("example_id", self._per_model(counts)))
+            .withColumn("task", self._task)
             .repartitionById(self.n_tasks, "task")
             .groupBy("task", "model_name", "shard")
             .applyInArrow(_pack, _BLOCKS)
         )
 
+    def _per_model(self, values: Sequence[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(self._n_shards)), F.lit(values))[F.col("model_name")]
+
+    @property
+    def _task(self) -> Column:
+        """The task that holds a `shard` of a `model_name`."""
+        shards_before = self._per_model([0, *accumulate(self._n_shards.values())][:-1])
+        return ((shards_before + F.col("shard")) % self.n_tasks).cast("int")
+
     def __enter__(self) -> "Shards":
         self._blocks.persist()
         return self
@@ -123,6 +135,108 @@ class Shards:
             broadcast.destroy()
 
 
+class ResidentShards(Shards):
+    """Shards of many models, whose states stay in a table rather than being broadcast.
+
+    A `slot` names the shards of one model in one task. States are shuffled to their slots, and the
+    cached blocks stay where they are.
+    """
+
+    def __init__(self, examples: DataFrame, n_shards: Mapping[str, int]):
+        super().__init__(examples, n_shards)
+        self._n_slots = [min(count, self.n_tasks) for count in n_shards.values()]
+        self._each_slot = F.explode(F.sequence(F.lit(0), self._per_model(self._n_slots) - 1))
+        self._slot = self._per_model(list(range(len(n_shards)))) * self.n_tasks + self._task
+        self._blocks = self._in_slots(self._blocks)
+
+    def _in_slots(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("slot", self._slot).repartitionById(self.n_tasks, "slot")
+
+    @contextmanager
+    def iterate[R, S, T](
+        self,
+        begin: Callable[[str], tuple[R, S]],
+        work: Callable[[S, Shard], T],
+        merge: Callable[[T, T], T],
+        advance: Callable[[R, S, T], tuple[R, S]],
+        n_passes: int,
+    ) -> Iterator[DataFrame]:
+        """Yield each `model_name` with its pickled `state` after `n_passes` over its shards.
+
+        `begin` gives a model's state, and what it shares with its shards. A pass is like `reduce`,
+        and `advance` then makes the next such pair. Only the latest pass's table is kept.
+        """
+        spark = self._blocks.sparkSession
+        n_groups = spark.sparkContext.defaultParallelism
+
+        def by_model(df: DataFrame) -> GroupedData:
+            return df.repartition(n_groups, "model_name").groupBy("model_name")
+
+        def first_state(model: pa.Table) -> pa.Table:
+            return _state_row(model, *begin(model["model_name"][0].as_py()))
+
+        def next_state(model: pa.Table, results: pa.Table) -> pa.Table:
+            state, shared = _load(model["state"][0]), _load(model["shared"][0])
+            return _state_row(model, *advance(state, shared, _merged(merge, results)))
+
+        # Spark knows how the blocks are partitioned only once they are cached.
+        self._blocks.count()
+        names = spark.createDataFrame(pa.table({"model_name": list(self._n_shards)}))
+        with ExitStack() as kept:
+            states = kept.enter_context(staged(by_model(names).applyInArrow(first_state, _STATES)))
+            for _ in range(n_passes):
+                groups = by_model(states).cogroup(by_model(self._results(states, work, merge)))
+                with kept.pop_all(), freeing_shuffles(spark):
+                    states = kept.enter_context(staged(groups.applyInArrow(next_state, _STATES)))
+            yield states.drop("shared")
+
+    def _results[S, T](
+        self, states: DataFrame, work: Callable[[S, Shard], T], merge: Callable[[T, T], T]
+    ) -> DataFrame:
+        """Do `work` on every shard, and merge down to at most `FAN_IN` results per model."""
+
+        def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, T]]:
+            for batch in batches:
+                blocks = _unpack(batch.drop_columns(["slot", "shared"]))
+                for (name, shard), shared in zip(blocks, batch["shared"], strict=True):
+                    yield name, work(_load(shared), shard)
+
+        def each_slot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for name, own in groupby(each_shard(batches), itemgetter(0)):
+                total = functools.reduce(merge, (result for _, result in own))
+                yield from _result_row(name, TaskContext.get().partitionId(), total).to_batches()
+
+        def merge_part(key: tuple[pa.Scalar, ...], results: pa.Table) -> pa.Table:
+            return _result_row(*(part.as_py() for part in key), _merged(merge, results))
+
+        dealt = self._in_slots(states.drop("state").withColumn("shard", self._each_slot))
+        joined = self._blocks.join(dealt.select("slot", "shared").hint("shuffle_hash"), "slot")
+        results, n_parts = joined.mapInArrow(each_slot, _RESULTS), self.n_tasks
+        while min(n_parts, max(self._n_slots)) > FAN_IN:
+            n_parts = math.ceil(n_parts / FAN_IN)
+            fewer = results.withColumn("part", F.col("part") % n_parts)
+            results = fewer.groupBy("model_name", "part").applyInArrow(merge_part, _RESULTS)
+        return results
+
+
+def _state_row(model: pa.Table, state: object, shared: object) -> pa.Table:
+    pickled = {"state": [pickle.dumps(state)], "shared": [pickle.dumps(shared)]}
+    return pa.table({"model_name": model["model_name"], **pickled})
+
+
+def _result_row(model_name: str, part: int, result: object) -> pa.Table:
+    return pa.table({"model_name": [model_name], "part": [part], "result": [pickle.dumps(result)]})
+
+
+def _merged[T](merge: Callable[[T, T], T], results: pa.Table) -> T:
+    order = np.argsort(results["part"], kind="stable").tolist()
+    return functools.reduce(merge, (_load(results["result"][row]) for row in order))
+
+
+def _load(pickled: pa.Scalar):
+    return pickle.loads(pickled.as_buffer())
+
+
 class CommonShards(NamedTuple):
     """The shards of one model, from which several runs learn in the same pass."""
 

@@ -192,6 +192,16 @@ def test_a_symbol_of_many_shards_learns_the_same_in_one_task_or_many(spark, tren
     assert json.loads((tmp_path / "settings.json").read_text())["shard_rows"] == 400
 
 
+def test_long_symbols_learn_without_being_collected(spark, trend_dir, collected_bytes, monkeypatch):
+    sharded = replace(QUICK, epochs=2, workers=40)
+    monkeypatch.setattr("barcast.ml.shards.FAN_IN", 3)
+    with as_if_large(spark, 300):
+        spread = training.train_network_per_symbol(spark, trend_dir, settings=sharded)
+    assert collected_bytes == []
+    in_one = training.train_network_per_symbol(spark, trend_dir, settings=sharded)
+    assert_same_rows(spread, in_one, tolerance=0)
+
+
 @pytest.mark.parametrize("series", ["index_dir", "trend_dir"])
 @pytest.mark.parametrize("job", ["forecast_in_time_order", "walk_forward_backtest"])
 def test_forecasts_of_a_single_series_keep_up_with_its_last_close(spark, request, series, job):
