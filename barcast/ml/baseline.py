@@ -53,7 +53,9 @@ class Baseline(NamedTuple):
 
     def moves(self, rows: np.ndarray) -> np.ndarray:
         """The rows as distances from their anchor."""
-        return rows - (rows[:, [self.anchor]] * self.slopes + self.offsets)
+        levels = rows[:, [self.anchor]] * self.slopes
+        levels += self.offsets
+        return np.subtract(rows, levels, out=levels)
 
     def fold(self, learned: Network) -> Network:
         """The network of full width that adds the move forecast by `learned` to the anchor."""

@@ -6,14 +6,16 @@ The job that learns an epoch also scores the network of the epoch before, so row
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from barcast.ml import idle
 from barcast.ml.baseline import Baseline
 from barcast.ml.network import Adam, Network
 from barcast.ml.shards import LocalShards, ResidentShards, Shard, Shards
@@ -116,23 +118,19 @@ def _mean_errors(n_rows: float, squared: float, absolute: float) -> dict[str, fl
     return {"loss": squared / n_rows, "rmse": math.sqrt(squared / n_rows), "mae": absolute / n_rows}
 
 
-def error_sums(network: Network, rows: np.ndarray) -> np.ndarray:
+def error_sums(predict: Callable[[np.ndarray], np.ndarray], rows: np.ndarray) -> np.ndarray:
     """The number of rows, and their summed squared and absolute errors."""
-    errors = network.predict(rows[:, 1:]) - rows[:, 0]
+    errors = predict(rows[:, 1:]) - rows[:, 0]
     return np.array([len(rows), errors @ errors, np.abs(errors).sum()])
 
 
 def learn_epoch(state: State, settings: Settings, shard: Shard) -> State:
     """One pass of mini-batch Adam over a shard's training rows, in a seeded random order."""
     network = state.network.with_parameters(state.network.parameters.copy())
-    slopes = network.with_parameters(np.empty_like(network.parameters))
     optimizer = Adam(state.optimizer.sums.copy(), state.optimizer.steps)
     random = np.random.default_rng([settings.seed, state.epoch, shard.number])
-    rows = shard.train.astype(np.float32)[random.permutation(len(shard.train))]
-    for start in range(0, len(rows), settings.batch_size):
-        batch = rows[start : start + settings.batch_size]
-        network.backpropagate(batch[:, 1:], batch[:, 0], slopes)
-        optimizer.step(network.parameters, slopes.parameters, settings.learning_rate)
+    rows = shard.train.astype(np.float32).take(random.permutation(len(shard.train)), axis=0)
+    idle.descend(network, optimizer, rows, settings.batch_size, settings.learning_rate)
     return State(state.epoch + 1, network, optimizer)
 
 
@@ -177,7 +175,8 @@ def _score_and_learn(task: _Task, shard: Shard) -> _Outcome:
     state, settings, baseline = task
     if baseline:
         shard = Shard(shard.number, baseline.moves(shard.train), baseline.moves(shard.val))
-    errors = np.stack([error_sums(state.network, rows) for rows in (shard.train, shard.val)])
+    predict = partial(idle.outputs, state.network)
+    errors = np.stack([error_sums(predict, rows) for rows in (shard.train, shard.val)])
     if state.epoch >= settings.epochs or not (n_rows := len(shard.train)):
         return _Outcome(errors)
     _, network, optimizer = learn_epoch(state, settings, shard)

@@ -66,5 +66,5 @@ def _sum_shard(network: Network, shard: Shard) -> _Sums:
         block = shard.train[start : start + BLOCK_ROWS]
         train_error += len(block) * network.backpropagate(block[:, 1:], block[:, 0], slopes)
         gradient += len(block) * slopes.parameters
-    _, val_error, _ = error_sums(network, shard.val).tolist()
+    _, val_error, _ = error_sums(network.predict, shard.val).tolist()
     return _Sums(len(shard.train), train_error, len(shard.val), val_error, gradient)

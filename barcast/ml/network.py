@@ -11,6 +11,10 @@ import numpy as np
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
+# The sums of idle units decay into subnormal numbers, on which processors are very slow. Every so
+# many steps, those that are negligible become zero.
+_FLUSH_STEPS, _NEGLIGIBLE = 64, 1e-28
+
 # Rows per matrix product; their activations then stay in the processor's cache.
 BLOCK_ROWS = 128
 
@@ -133,6 +137,17 @@ class Adam:
         move *= rate * to_mean / to_root
         parameters -= move
 
-        # The sums of idle units decay into subnormal numbers, on which processors are very slow.
-        if self.steps % 64 == 0:
-            self.sums *= np.abs(self.sums) > 1e-28
+        if self.steps % _FLUSH_STEPS == 0:
+            self.sums *= np.abs(self.sums) > _NEGLIGIBLE
+
+    def decay(self, n_steps: int) -> None:
+        """Leave the memory as `n_steps` steps with a gradient of zero would."""
+        for sums, factor in zip(self.sums, (_MEAN_DECAY, _SQUARE_DECAY), strict=True):
+            for step in range(self.steps + 1, self.steps + n_steps + 1):
+                sums *= factor
+                if step % _FLUSH_STEPS == 0:
+                    is_kept = np.abs(sums) > _NEGLIGIBLE
+                    sums *= is_kept
+                    if not is_kept.any():
+                        break
+        self.steps += n_steps

@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.ml import Pipeline, PipelineModel
 
+from barcast.ml import idle
 from barcast.ml.baseline import Baseline
 from barcast.ml.catalog import Catalog, Forecaster, load_model, save_folder, save_model
-from barcast.ml.epochs import Settings
+from barcast.ml.epochs import Settings, State, learn_epoch
 from barcast.ml.estimator import DenseRegressor
 from barcast.ml.network import Adam, Layer, Network
 from barcast.ml.scoring import predict
-from barcast.ml.shards import Shards
+from barcast.ml.shards import Shard, Shards
 from barcast.ml.training import best_epoch, train_mlp
 from barcast.operators.scaling import Range
 from barcast.plans import scoring
@@ -77,6 +78,46 @@ def test_adam_follows_the_published_update():
     assert np.allclose(parameters, expected, rtol=1e-9, atol=0)
 
 
+def mostly_idle(n_rows, outliers):
+    """A network whose last hidden layer fires only on the rows `outliers`, and all the rows."""
+    network = Network.untrained(4, (16, 16), seed=0)
+    network.layers[1].bias[:] = -0.5
+    rows = np.random.default_rng(0).normal(0, 0.01, (n_rows, 5))
+    rows[outliers] *= 1000
+    return network, rows
+
+
+@pytest.mark.parametrize("outliers", [[], [0, 9, 300, 1000, 9000], [40, 12_002]])
+def test_silent_batches_skip_backpropagation_and_end_where_plain_adam_does(outliers, monkeypatch):
+    network, rows = mostly_idle(12_003, outliers)
+    shuffled = np.empty_like(rows)
+    shuffled[np.random.default_rng([42, 0, 0]).permutation(len(rows))] = rows
+    optimizer, calls, backpropagate = Adam.fresh(network), [], Network.backpropagate
+
+    def counted(*arguments):
+        calls.append(1)
+        return backpropagate(*arguments)
+
+    monkeypatch.setattr(Network, "backpropagate", counted)
+    shard = Shard(0, shuffled, rows[:0])
+    learned = learn_epoch(State(0, network, optimizer), Settings(batch_size=8), shard)
+    assert len(outliers) <= len(calls) <= 2 * len(outliers) + 1
+
+    slopes = network.with_parameters(np.empty_like(network.parameters))
+    for batch in np.split(rows.astype(np.float32), range(8, len(rows), 8)):
+        network.backpropagate(batch[:, 1:], batch[:, 0], slopes)
+        optimizer.step(network.parameters, slopes.parameters, 0.001)
+    assert learned.optimizer.steps == optimizer.steps
+    assert np.array_equal(learned.network.parameters, network.parameters)
+    assert np.array_equal(learned.optimizer.sums, optimizer.sums)
+
+
+def test_leaving_out_idle_units_does_not_change_the_outputs():
+    network, rows = mostly_idle(1000, [3, 700, 999])
+    for each in (network, Network.untrained(4, (9, 7), seed=1), Network.untrained(4, (), seed=1)):
+        assert np.allclose(idle.outputs(each, rows[:, 1:]), each.predict(rows[:, 1:]), 1e-12, 1e-15)
+
+
 def test_shards_learn_together_whatever_the_partitioning_or_the_held_out_rows(examples):
     run = train_mlp(examples, "y", ["a", "b"], ["id"], QUICK)
     assert run.best_scores["val_rmse"] < 0.03 < run.history[0]["val_rmse"]
