@@ -80,18 +80,26 @@ def fit_languages(docs: DataFrame, max_examples: int = 3000, seed: int = 0) -> L
         chosen = known.join(F.broadcast(sample), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
         profiles = text.map_texts(docs, _training_profiles, "array<array<int>>", _TEXT_BYTES)
         examples = chosen.select("lang", "draw", profiles.alias("profiles")).toArrow()
+    return _learn(examples, seed)
 
-    examples = examples.sort_by([("lang", "ascending"), ("draw", "ascending")])
-    names = examples["lang"].combine_chunks().dictionary_encode()
+
+def _learn(examples: pa.Table, seed: int) -> LanguageModel:
+    """Fit the model to collected `profiles`, which are read where they lie and never copied."""
+    order = pc.sort_indices(examples, [("lang", "ascending"), ("draw", "ascending")])
+    names = examples["lang"].take(order).combine_chunks().dictionary_encode()
     labels = np.repeat(names.indices.to_numpy(), 1 + len(_EXCERPT_WORDS))
-    lists = examples["profiles"].combine_chunks().flatten()
-    profiles = text.Ragged(lists.values.to_numpy().view(np.uint32), lists.offsets.to_numpy())
+    lists = (examples["profiles"][row].values for row in order.to_pylist())
+    profiles = [
+        text.Ragged.of_sizes(own.flatten().to_numpy().view(np.uint32), np.diff(own.offsets))
+        for own in lists
+    ]
 
     random = np.random.default_rng(seed)
     code = codewords(len(names.dictionary), random)
-    weights = _fit_bits(profiles, code[labels], random)
+    weights = _fit_bits([row for own in profiles for row in own.rows()], code[labels], random)
     hits = np.ones(code.shape)
-    np.add.at(hits, labels, _margins(profiles, weights) * code[labels] > 0)
+    for label, own in zip(names.indices.to_pylist(), profiles, strict=True):
+        hits[label] += (_margins(own, weights) * code[label] > 0).sum(axis=0)
     trust = hits / hits.sum(axis=1, keepdims=True)
     return LanguageModel(tuple(names.dictionary.to_pylist()), code, trust, weights)
 
@@ -190,11 +198,10 @@ def _margins(profiles: text.Ragged, weights: np.ndarray) -> np.ndarray:
     return margins
 
 
-def _fit_bits(profiles: text.Ragged, signs: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def _fit_bits(rows: list[np.ndarray], signs: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """One logistic regression per column of `signs`, by AdaGrad. Returns a row of weights each."""
     weights = np.zeros((_FEATURES, signs.shape[1]), np.float32)
     squares = np.full(_FEATURES, 1e-4, np.float32)
-    rows = list(profiles.rows())
     for _ in range(_EPOCHS):
         for example in random.permutation(len(rows)):
             features, values = _entries(rows[example])

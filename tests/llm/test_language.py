@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import combinations
 from string import ascii_lowercase
 
@@ -36,6 +37,17 @@ def test_unseen_short_texts_get_their_language(spark, n_languages):
     assert np.mean([row["language"] == row["lang"] and not row["ambiguous"] for row in rows]) > 0.98
 
 
+def test_fitting_needs_little_memory_beyond_its_examples(spark, model, collected_bytes):
+    docs = documents(spark, corpus(2, range(1000), 800))
+    tracemalloc.start()
+    try:
+        fit_languages(docs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * sum(collected_bytes)
+
+
 def test_a_small_sample_still_holds_the_rare_language(spark):
     rows = [(n, in_language(int(n < 12), n, 50), "rare" if n < 12 else "main") for n in range(2000)]
     fitted = fit_languages(documents(spark, rows), max_examples=30)
