@@ -18,6 +18,7 @@ from barcast.llm import text
 
 _MAX_KNOWN_BYTES = 48 * 2**20
 _REQUEST_BYTES = 2**16
+_JOINED_PIECES = 32
 _PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[]{}"
 
 
@@ -28,8 +29,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._can_cut = _splits_by_byte_level_pattern(json.loads(definition))
-        largest = max(self._tokenizer.get_vocab().values())
+        parsed, vocabulary = json.loads(definition), self._tokenizer.get_vocab()
+        self._can_cut = _splits_by_byte_level_pattern(parsed)
+        self._token_bytes = _token_bytes(parsed["model"], vocabulary) if self._can_cut else None
+        largest = max(vocabulary.values())
         self.dtype = np.dtype("<u2" if largest < 2**16 else "<u4")
         self._known = pa.array([], pa.string())
         self._known_ids = self._ask(self._known)
@@ -62,10 +65,28 @@ class Encoder:
         new = pieces.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
         self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._ask(new)])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._ask_joined(new)])
         self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int32)])
         return self._known_ids.take(places)
 
+    def _ask_joined(self, pieces: pa.Array) -> pa.Array:
+        """Like `_ask`, but pieces go as one text wherever the pattern will split them again.
+
+        The library spends more on taking up a text than on encoding a word. The ids are divided
+        among the pieces by the bytes that they stand for, provided that they account for all.
+        """
+        if self._token_bytes is None or not len(pieces):
+            return self._ask(pieces)
+        raw = text.as_bytes(pieces)
+        splits = _safe_cuts(text.Ragged(raw.values, raw.offsets[[0, -1]]))
+        is_bound = ~text.is_among(raw.offsets, splits)
+        is_bound[::_JOINED_PIECES] = is_bound[-1] = True
+        ids = self._ask(text.as_strings(text.Ragged(raw.values, raw.offsets[is_bound]))).values
+        ends = np.cumsum(self._token_bytes[ids.to_numpy()])
+        if not len(ends) or ends[-1] != len(raw.values):
+            return self._ask(pieces)
+        return text.as_lists(ids, np.searchsorted(ends, raw.offsets, "right"))
+
     def _ask(self, texts: pa.Array) -> pa.Array:
         values, sizes = [np.empty(0, self.dtype)], []
         for rows in text.slices(texts, _REQUEST_BYTES):
@@ -99,6 +120,18 @@ def _splits_by_byte_level_pattern(definition: dict) -> bool:
     )
 
 
+def _token_bytes(model: dict, vocabulary: dict[str, int]) -> np.ndarray | None:
+    """The bytes of text behind each id of a byte-level tokenizer, if its tokens spell them out."""
+    marks = ("unk_token", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback")
+    if model.get("type") != "BPE" or any(map(model.get, marks)):
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    for token, number in vocabulary.items():
+        # The model's tokens have a character for each byte, whereas added ones are plain text.
+        sizes[number] = len(token if token in model["vocab"] else token.encode())
+    return sizes
+
+
 @cache
 def _endings() -> tuple[np.ndarray, np.ndarray]:
     """By the last two bytes of a string: whether it surely ends in a non-space, and in a letter."""

@@ -5,7 +5,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from barcast.llm import simple8b, tokenizing
 from barcast.llm.token_files import TokenFile, read_tokens, write_tokens
@@ -55,6 +55,28 @@ def test_remembering_words_never_changes_the_ids(name, monkeypatch):
         assert [row.tolist() for row in found.rows()] == plain_ids(texts, name)
 
 
+def test_new_words_reach_the_tokenizer_many_at_a_time(monkeypatch):
+    texts, asked, ask = [" ".join(f"wörd{n}" for n in range(2000))], [], tokenizing.Encoder._ask
+
+    def counted(encoder, request):
+        asked.append(len(request))
+        return ask(encoder, request)
+
+    monkeypatch.setattr(tokenizing.Encoder, "_ask", counted)
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        found = tokenizing.Encoder(file.read()).encode(pa.array(texts))
+    assert [row.tolist() for row in found.rows()] == plain_ids(texts)
+    assert sum(asked) < 100
+
+
+def test_bytes_without_a_token_do_not_shift_the_ids_of_other_words():
+    tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, "Ġ": 2, "ab": 3}, [("a", "b")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    texts = ["ab xxa b", "x", " b ab", " xxa"]
+    found = tokenizing.Encoder(tokenizer.to_str()).encode(pa.array(texts))
+    assert [row.tolist() for row in found.rows()] == [tokenizer.encode(own).ids for own in texts]
+
+
 def test_every_row_is_read_back_in_order_of_id(spark, tmp_path):
     rows = [(-5, None), (0, ""), *((n, prose(n, n)) for n in range(1, 200))]
     rows += [(200, "a"), (200, "a"), (200, "b"), (2**40, prose(0, 120_000)), (None, "no id")]
