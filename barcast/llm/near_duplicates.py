@@ -6,6 +6,7 @@
    near copies with work in proportion to its size.
 3. Where a bucket still holds several components, the members outside its largest are tested against
    the rest, in tiles. So no bucket is capped, and no link that could join two groups is skipped.
+   Parities rule out the near misses there, of which a large group of loose copies has very many.
 
 Pairs are never listed. Neighbours share a *block*, and the screen only says which documents of two
 blocks must meet. Each is sent once to that *meeting*, where a pair is confirmed only as long as it
@@ -71,7 +72,7 @@ def _verdicts(docs: DataFrame, likeness: Likeness, tile_rows: int) -> DataFrame:
         sketches = stage(docs.select(*frames.key_columns(), sketch).select(*KEY, "sketch.*"))
         classes = stage(_classes(sketches.where("n_shingles > 0")))
         members = stage(_shared_buckets(classes, stage))
-        nodes = stage(_nodes(members, classes, docs))
+        nodes = stage(_nodes(members, classes, docs, likeness))
 
         alone = nodes.withColumn("label", F.col("id"))
         stars = connect(_confirmed(_meet_first(members, nodes, likeness), alone, likeness), stage)
@@ -115,8 +116,10 @@ def _shared_buckets(classes: DataFrame, stage: Stage) -> DataFrame:
     return join_groups(banded, stage(buckets.where("n_rows > 1")), ["bucket"], ["id"])
 
 
-def _nodes(members: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each member's `node` and `text`. `n_rows` is the size of the largest bucket that it leads.
+def _nodes(
+    members: DataFrame, classes: DataFrame, docs: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """Each member's `node`, `text` and `parities`, and `n_rows` of the largest bucket it leads.
 
     Its block is one of those into which its largest bucket is divided by amount of text.
     """
@@ -133,7 +136,8 @@ def _nodes(members: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
         "key.*", "n_rows", F.struct("id", block, "n_shingles", "odd").alias("node")
     )
     texts = docs.select(*frames.key_columns(), "text").join(nodes, KEY)
-    return texts.select("node.id", "n_rows", "node", "text").dropDuplicates(["id"])
+    texts = texts.select("node.id", "n_rows", "node", "text").dropDuplicates(["id"])
+    return texts.withColumn("parities", text.map_texts(docs, likeness.parities, "binary"))
 
 
 def _labelled(rows: DataFrame, stars: DataFrame) -> DataFrame:
@@ -177,8 +181,8 @@ def _tiles(members: DataFrame, nodes: DataFrame, tile_rows: int, stage: Stage) -
     places = F.when(F.col("label") == F.col("main"), down).otherwise(F.concat(down, across))
     return (
         join_groups(followers, mixed, ["bucket"], ["id"])
-        .join(nodes.select("node.*"), "id")
-        .select("id", "block", "n_shingles", "odd", "label", "main", F.inline(places))
+        .join(nodes.select("node.*", "parities"), "id")
+        .select("id", "block", "n_shingles", "odd", "parities", "label", "main", F.inline(places))
     )
 
 
@@ -224,7 +228,7 @@ def _confirmed(guests: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataF
 
     return (
         guests.distinct()
-        .join(nodes.select("node.*", "label", "text"), "id")
+        .join(nodes.select("node.*", "parities", "label", "text"), "id")
         .repartition("meeting")
         .sortWithinPartitions("meeting")
         .mapInArrow(confirm, "high bigint, low bigint")

@@ -3,6 +3,10 @@
 Each MinHash sample flips one bit of a bitmap. Samples that two documents share cancel when their
 bitmaps are XORed, so the bits left count only the samples that differ. That makes the estimate
 sharpest for the very similar pairs that matter here, at two bits per sample.
+
+An estimate needs a margin, which lets pairs through that lie well below the threshold. So a second
+bitmap, the *parities*, is flipped by every shingle. Two of them never differ in more bits than the
+sets do in shingles (Sandes et al. 2020), which rules such pairs out and cannot lose a link.
 """
 
 import hashlib
@@ -20,6 +24,7 @@ from barcast.llm import text
 
 SAMPLES = 512
 BITS = 1024
+PARITY_BITS = 4096
 SKETCH = "struct<n_shingles bigint, digest binary, bands array<bigint>, odd array<bigint>>"
 
 _PERMUTATIONS = text.odd_constants(SAMPLES).astype(np.uint32)[:, None]
@@ -101,25 +106,36 @@ class Likeness:
             odd=text.as_lists(np.packbits(parities & 1).view(np.int64), numbers * (BITS // 64)),
         )
 
+    def parities(self, texts: pa.Array) -> pa.Array:
+        """Per text, a bitmap in which each of its distinct shingles has flipped one bit."""
+        places = ((hashes % PARITY_BITS).astype(np.intp) for hashes in self.shingle_sets(texts))
+        flips = (np.bincount(own, minlength=PARITY_BITS).astype(np.uint8) for own in places)
+        return pa.array([np.packbits(own & 1).tobytes() for own in flips], pa.binary())
+
 
 class Sketches(NamedTuple):
-    """The set sizes and odd sketches of some rows, inside a task."""
+    """The set sizes, odd sketches and parities of some rows, inside a task."""
 
     sizes: np.ndarray
     bitmaps: np.ndarray
+    parities: np.ndarray
 
     @classmethod
     def of(cls, rows: pa.RecordBatch) -> "Sketches":
-        words = rows["odd"].flatten().to_numpy().view(np.uint64)
-        return cls(rows["n_shingles"].to_numpy(), words.reshape(len(rows), -1))
+        flat = rows["odd"].flatten().to_numpy(), text.as_bytes(rows["parities"]).values
+        words = (own.view(np.uint64).reshape(len(rows), -1) for own in flat)
+        return cls(rows["n_shingles"].to_numpy(), *words)
 
     def nearest_first(self, one: int, others: np.ndarray, likeness: Likeness) -> np.ndarray:
-        """Those of the rows `others` for which `Likeness.may_hold` with row `one`."""
+        """Those rows of `others` that pass `Likeness.may_hold` and the parities with row `one`."""
         size, sizes = self.sizes[one], self.sizes[others]
         others = others[100 * np.minimum(size, sizes) >= likeness.percent * np.maximum(size, sizes)]
         n_bits = np.bitwise_count(self.bitmaps[others] ^ self.bitmaps[one]).sum(axis=1)
-        is_close = n_bits <= likeness.max_odd_bits
-        return others[is_close][np.argsort(n_bits[is_close])]
+        others = others[n_bits <= likeness.max_odd_bits]
+        apart = np.bitwise_count(self.parities[others] ^ self.parities[one]).sum(1, np.int64)
+        total = size + self.sizes[others]
+        is_close = 100 * (total - apart) >= likeness.percent * (total + apart)
+        return others[is_close][np.argsort(apart[is_close])]
 
 
 def odd_bits(left: Column, right: Column) -> Column:

@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -107,6 +108,22 @@ def test_odd_sketches_estimate_high_similarities_closely(spark):
     assert found == pytest.approx([len(base & own) / len(base | own) for own in sets], abs=0.04)
 
 
+def test_the_screen_passes_every_link_but_few_near_misses_of_a_crowd():
+    draw, crowd, likeness = random.Random(2), prose(7, 150), Likeness(3, 85)
+    texts = [edited(crowd, *draw.sample(range(150), draw.randint(2, 5))) for _ in range(300)]
+    column, sets = pa.array(texts), [shingles(text, 3) for text in texts]
+    rows = pa.RecordBatch.from_struct_array(likeness.sketch(column))
+    sketches = odd_sketch.Sketches.of(rows.append_column("parities", likeness.parities(column)))
+    passed = {(a, b) for b in range(300) for a in sketches.nearest_first(b, np.arange(b), likeness)}
+    links = {
+        (a, b)
+        for (a, left), (b, right) in combinations(enumerate(sets), 2)
+        if 100 * len(left & right) >= 85 * len(left | right)
+    }
+    assert links and links <= passed
+    assert len(passed - links) < len(texts)
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     draw = random.Random(1)
     chain = draw.sample(range(60), 60)
