@@ -4,6 +4,9 @@ A unit that fires on no row of a block adds only zeros to the next layer, so its
 out of the product. A batch on which the whole last hidden layer is idle is *silent*: the gradient
 of everything but the output's bias is zero, and Adam only lets earlier momentum run out. Every row
 is still read and every step taken. What is skipped is arithmetic whose result is known.
+
+Interval bounds on the units (Gowal et al., 2018) give an ellipsoid around zero in which every input
+is silent. Rows outside it, which are all rows if there is none, go through the layers.
 """
 
 from collections.abc import Iterator
@@ -18,15 +21,21 @@ _BLOCK_ROWS = 256
 # Steps after which the parameters that have come to rest are set aside.
 _STRETCH_STEPS = 32
 
+# The radii that are tried, in scaled units, and the rows that are measured against one at a time.
+_RADII, _SCAN_ROWS = np.geomspace(2.0**-14, 2, 46), 8192
+
+# An ellipsoid's shortest axis, as a share of its longest.
+_THINNEST = 0.125
+
 
 def outputs(network: Network, inputs: np.ndarray) -> np.ndarray:
     """What `Network.predict` gives, if all parameters are finite."""
     precise = network.with_parameters(network.parameters.astype(np.float64, copy=False))
     weights, bias, _ = precise.layers[-1]
-    sums = np.empty(len(inputs))
-    for start in range(0, len(inputs), _BLOCK_ROWS):
-        signals, units = _last_hidden(precise, inputs[start : start + _BLOCK_ROWS])
-        sums[start : start + _BLOCK_ROWS] = signals @ weights[units, 0]
+    sums = np.zeros(len(inputs))
+    for block in _doubtful_rows(precise, inputs):
+        signals, units = _last_hidden(precise, inputs[block])
+        sums[block] = signals @ weights[units, 0]
     return sums + bias
 
 
@@ -59,40 +68,98 @@ def _coast(
     while n_steps * size < len(rows):
         moved[-1] = True
         places, ahead = places[moved], rows[n_steps * size :]
-        at_rest = len(places) == 1
-        stretch = ahead if at_rest else ahead[: _STRETCH_STEPS * size]
-        values = network.parameters[places]
         own = Adam(optimizer.sums.take(places, axis=1), optimizer.steps)
-        for labels in _silent_labels(network, stretch, size, at_rest):
-            before, gradient = values.copy(), np.zeros(len(values), values.dtype)
-            gradient[-1] = ((values[-1] - labels) * (2 / len(labels))).sum()
-            own.step(values, gradient, rate)
-            network.parameters[places] = values
+        if len(places) == 1:
+            stretch = ahead
+            _move_bias(network, own, stretch, size, rate)
+        else:
+            stretch = ahead[: _STRETCH_STEPS * size]
+            moved = _run_out(network, own, places, stretch, size, rate)
         n_taken = own.steps - optimizer.steps
         optimizer.decay(n_taken)
         optimizer.sums[:, places] = own.sums
         n_steps += n_taken
         if n_taken * size < len(stretch):
             break
-        moved = values != before
     return n_steps
 
 
-def _silent_labels(
-    network: Network, rows: np.ndarray, size: int, at_rest: bool
-) -> Iterator[np.ndarray]:
-    """The labels of each batch up to the first that is not silent, by the weights of its turn.
+def _run_out(
+    network: Network, own: Adam, places: np.ndarray, rows: np.ndarray, size: int, rate: float
+) -> np.ndarray:
+    """Step the parameters at `places` while batches are silent. Tells which the last step moved."""
+    values = network.parameters[places]
+    before = values
+    for start in range(0, len(rows), size):
+        batch = rows[start : start + size]
+        if _last_hidden(network, batch[:, 1:])[0].size:
+            break
+        before, gradient = values.copy(), np.zeros(len(values), values.dtype)
+        gradient[-1] = _bias_slope(values[-1], batch[:, 0])
+        own.step(values, gradient, rate)
+        network.parameters[places] = values
+    return values != before
+
+
+def _move_bias(network: Network, own: Adam, rows: np.ndarray, size: int, rate: float) -> None:
+    """Step the output's bias while batches are silent and all other parameters are at rest."""
+    labels, bias = rows[:, 0], network.parameters[-1]
+    for block in _doubtful_rows(network, rows[:, 1:]):
+        signals, _ = _last_hidden(network, rows[block, 1:])
+        if len(firing := block[signals.any(axis=1)]):
+            labels = labels[: firing[0] // size * size]
+            break
+    for start in range(0, len(labels), size):
+        bias = own.step_one(bias, _bias_slope(bias, labels[start : start + size]), rate)
+    network.parameters[-1] = bias
+
+
+def _bias_slope(bias: np.floating, labels: np.ndarray) -> np.floating:
+    return np.add.reduce((bias - labels) * (2 / len(labels)))
+
+
+def _doubtful_rows(network: Network, inputs: np.ndarray) -> Iterator[np.ndarray]:
+    """The numbers of the rows that are not certain to be silent, in ascending blocks."""
+    if len(inputs) <= _BLOCK_ROWS:
+        yield np.arange(len(inputs))
+        return
+    axes, lengths = _ellipsoid(inputs[:_BLOCK_ROWS])
+    radius = _silent_radius(network, axes * lengths)
+    for start in range(0, len(inputs), _SCAN_ROWS):
+        part = inputs[start : start + _SCAN_ROWS] @ (axes / lengths)
+        outside = start + np.flatnonzero(~(np.einsum("ij,ij->i", part, part) < radius**2))
+        for first in range(0, len(outside), _BLOCK_ROWS):
+            yield outside[first : first + _BLOCK_ROWS]
+
+
+def _ellipsoid(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Axes, as columns, and their lengths up to 1, that follow the directions of the rows.
+
+    Any would give the same results. These leave fewer rows outside than those of a ball.
+    """
+    finite = inputs[np.isfinite(inputs).all(axis=1) & inputs.any(axis=1)].astype(np.float64)
+    directions = finite / np.abs(finite).max(axis=1, keepdims=True)
+    variances, axes = np.linalg.eigh(directions.T @ directions)
+    return axes, np.maximum(variances / variances.max(initial=1), _THINNEST**4) ** 0.25
+
+
+def _silent_radius(network: Network, axes: np.ndarray) -> float:
+    """How far the ellipsoid with these `axes` can be scaled and stay silent; 0 if not at all.
 
-    If the hidden layers are `at_rest`, several batches go through them at once.
+    Each unit's sum lies within `spread` of `middle`, even after rounding in single precision.
     """
-    n_rows = size * max(_BLOCK_ROWS // size, 1) if at_rest else size
-    for start in range(0, len(rows), n_rows):
-        block = rows[start : start + n_rows]
-        signals, _ = _last_hidden(network, block[:, 1:])
-        for first in range(0, len(block), size):
-            if signals.size and signals[first : first + size].any():
-                return
-            yield block[first : first + size, 0]
+    first, *later = network.layers
+    if not later:
+        return 0.0
+    rounding = 4 * (max(network.widths) + 2) * np.finfo(np.float32).eps
+    reach = np.linalg.norm(axes.T @ first.weights, axis=0)
+    reach += rounding * np.linalg.norm(first.weights, axis=0)
+    middle, spread = first.bias, np.outer(_RADII, reach) + rounding * np.abs(first.bias)
+    for weights, bias, _ in later[:-1]:
+        low, high = np.maximum(middle - spread, 0), np.maximum(middle + spread, 0)
+        middle = (high + low) / 2 @ weights + bias
+        spread = ((high - low) / 2 + rounding * high) @ np.abs(weights) + rounding * np.abs(bias)
+    return _RADII[(middle + spread <= 0).all(axis=1)].max(initial=0.0)
 
 
 def _last_hidden(network: Network, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray | slice]:
@@ -100,7 +167,7 @@ def _last_hidden(network: Network, inputs: np.ndarray) -> tuple[np.ndarray, np.n
     signals, units = inputs, slice(None)
     for weights, bias, _ in network.layers[:-1]:
         sums = signals @ weights[units]
-        (units,) = np.maximum(sums.max(axis=0) + bias, 0).nonzero()
+        (units,) = np.maximum(sums.max(axis=0, initial=-np.inf) + bias, 0).nonzero()
         signals = sums.take(units, axis=1)
         if len(units):
             signals += bias[units]

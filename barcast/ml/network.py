@@ -128,15 +128,30 @@ class Adam:
         squares *= _SQUARE_DECAY
         squares += np.square(gradient, out=gradient)
 
-        # These factors turn the sums into bias-corrected moments without another pass over them.
-        to_mean = (1 - _MEAN_DECAY) / (1 - _MEAN_DECAY**self.steps)
-        to_root = ((1 - _SQUARE_DECAY) / (1 - _SQUARE_DECAY**self.steps)) ** 0.5
+        guard, pace = self._corrections(rate)
         move = np.sqrt(squares, out=gradient)
-        move += _EPSILON / to_root
+        move += guard
         np.divide(total, move, out=move)
-        move *= rate * to_mean / to_root
+        move *= pace
         parameters -= move
+        self._flush()
+
+    def step_one(self, value: np.floating, gradient: np.floating, rate: float) -> np.floating:
+        """Where `step` takes the only parameter. Scalars are far quicker than arrays of one."""
+        self.steps += 1
+        total = self.sums[0, 0] = self.sums[0, 0] * _MEAN_DECAY + gradient
+        squares = self.sums[1, 0] = self.sums[1, 0] * _SQUARE_DECAY + gradient * gradient
+        guard, pace = self._corrections(rate)
+        self._flush()
+        return value - total / (np.sqrt(squares) + guard) * pace
+
+    def _corrections(self, rate: float) -> tuple[float, float]:
+        """The guard and rate with which the sums act as bias-corrected moments."""
+        to_mean = (1 - _MEAN_DECAY) / (1 - _MEAN_DECAY**self.steps)
+        to_root = ((1 - _SQUARE_DECAY) / (1 - _SQUARE_DECAY**self.steps)) ** 0.5
+        return _EPSILON / to_root, rate * to_mean / to_root
 
+    def _flush(self) -> None:
         if self.steps % _FLUSH_STEPS == 0:
             self.sums *= np.abs(self.sums) > _NEGLIGIBLE
 

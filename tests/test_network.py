@@ -118,6 +118,42 @@ def test_leaving_out_idle_units_does_not_change_the_outputs():
         assert np.allclose(idle.outputs(each, rows[:, 1:]), each.predict(rows[:, 1:]), 1e-12, 1e-15)
 
 
+def test_silent_rows_are_learned_and_scored_without_going_through_the_layers(monkeypatch):
+    network, rows = mostly_idle(40_000, [7])
+    n_rows, n_steps, last_hidden, step = [], [], idle._last_hidden, Adam.step
+
+    def counted_rows(network, inputs):
+        n_rows.append(len(inputs))
+        return last_hidden(network, inputs)
+
+    def counted_step(*arguments):
+        n_steps.append(1)
+        return step(*arguments)
+
+    monkeypatch.setattr(idle, "_last_hidden", counted_rows)
+    monkeypatch.setattr(Adam, "step", counted_step)
+    idle.outputs(network, rows[:, 1:])
+    assert sum(n_rows) == 1
+
+    optimizer = Adam.fresh(network)
+    idle.descend(network, optimizer, rows.astype(np.float32), 8, 0.001)
+    assert optimizer.steps == 5000
+    assert len(n_steps) < 500 and sum(n_rows) < 4000
+
+
+@pytest.mark.parametrize("hidden", [(6,), (16, 16), (8, 16, 8)])
+@pytest.mark.parametrize("n_inputs", [1, 5])
+def test_no_row_that_fires_is_taken_for_silent(n_inputs, hidden):
+    random, network = np.random.default_rng(0), Network.untrained(n_inputs, hidden, seed=0)
+    network.layers[-2].bias[:] = -0.01
+    inputs = random.normal(size=(20_000, n_inputs)) @ random.normal(size=(n_inputs, n_inputs))
+    inputs *= 10 ** random.uniform(-5, 0, (len(inputs), 1))
+    inputs[5], inputs[9] = np.nan, 0
+    expected = network.predict(inputs)
+    assert 0.1 < np.mean(expected == 0) < 0.9
+    assert np.allclose(idle.outputs(network, inputs), expected, 1e-12, 1e-15, equal_nan=True)
+
+
 def test_shards_learn_together_whatever_the_partitioning_or_the_held_out_rows(examples):
     run = train_mlp(examples, "y", ["a", "b"], ["id"], QUICK)
     assert run.best_scores["val_rmse"] < 0.03 < run.history[0]["val_rmse"]
