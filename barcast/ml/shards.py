@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 
 from barcast.operators.reduction import FAN_IN, as_matrix, tree_reduce
 from barcast.operators.splits import TRAIN, VAL
-from barcast.runtime import freeing_shuffles, ship_package
+from barcast.runtime import arrow_batches_of, freeing_shuffles, ship_package
 from barcast.sources.workspace import staged
 
-# Beyond this many tasks for a core, each takes several shards and sends back one merged result.
-_TASKS_PER_CORE, _MAX_SHARDS_PER_TASK = 8, 64
+# Starting a task and merging its result cost about as much as learning from a shard, so a task
+# takes several shards. Beyond `_TASKS_PER_CORE`, tasks grow in size rather than in number.
+_SHARDS_PER_TASK, _TASKS_PER_CORE, _MAX_SHARDS_PER_TASK = 5, 8, 64
+
+# Less than a full shard. Python then works on one shard while Spark prepares the next.
+_BATCH_BYTES = 2**20
 
 _BLOCKS = "model_name string, shard long, width long, train binary, val binary"
 _STATES = "model_name string, state binary, shared binary"
@@ -84,9 +88,8 @@ class Shards:
     def __init__(self, examples: DataFrame, n_shards: Mapping[str, int]):
         ship_package(examples.sparkSession)
         counts = list(n_shards.values())
-        total = sum(counts)
-        many_tasks = _TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
-        self.n_tasks = max(min(total, many_tasks), math.ceil(total / _MAX_SHARDS_PER_TASK))
+        n_cores = examples.sparkSession.sparkContext.defaultParallelism
+        self.n_tasks = _count_tasks(sum(counts), n_cores)
         self._n_shards = n_shards
         self._blocks = (
             examples.where(F.col("model_name").isin(*n_shards))
@@ -127,9 +130,11 @@ class Shards:
                     yield {name: work(broadcast.value[name], shard)}
 
         merge_all = functools.partial(_merge_by_name, merge)
-        broadcast = self._blocks.sparkSession.sparkContext.broadcast(dict(shared))
+        blocks, spark = self._blocks, self._blocks.sparkSession
+        broadcast = spark.sparkContext.broadcast(dict(shared))
         try:
-            total = tree_reduce(self._blocks, summarize, merge_all, self.n_tasks, max_collected=1)
+            with arrow_batches_of(spark, _BATCH_BYTES):
+                total = tree_reduce(blocks, summarize, merge_all, self.n_tasks, max_collected=1)
             return total or {}
         finally:
             broadcast.destroy()
@@ -219,6 +224,12 @@ class ResidentShards(Shards):
         return results
 
 
+def _count_tasks(n_shards: int, n_cores: int) -> int:
+    """Equally many tasks for each core, as far as there are shards for them."""
+    per_core = min(math.ceil(n_shards / (n_cores * _SHARDS_PER_TASK)), _TASKS_PER_CORE)
+    return max(min(n_shards, per_core * n_cores), math.ceil(n_shards / _MAX_SHARDS_PER_TASK))
+
+
 def _state_row(model: pa.Table, state: object, shared: object) -> pa.Table:
     pickled = {"state": [pickle.dumps(state)], "shared": [pickle.dumps(shared)]}
     return pa.table({"model_name": model["model_name"], **pickled})

@@ -21,6 +21,8 @@ _shipping = threading.Lock()
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _freeing = threading.RLock()
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application."""
@@ -76,3 +78,18 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def arrow_batches_of(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Have the jobs run in this block hand Python a batch as soon as it holds `n_bytes`.
+
+    Other threads are not affected, and a size that is set for the session takes precedence.
+    """
+    context = spark.sparkContext
+    before = context.getLocalProperty(_ARROW_BATCH_BYTES)
+    context.setLocalProperty(_ARROW_BATCH_BYTES, str(n_bytes))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_ARROW_BATCH_BYTES, before)

@@ -1,10 +1,12 @@
 """The network's arithmetic, its storage and its use as a Spark ML stage."""
 
 from dataclasses import replace
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.ml import Pipeline, PipelineModel
 
@@ -17,6 +19,7 @@ from barcast.ml.network import Adam, Layer, Network
 from barcast.ml.scoring import predict
 from barcast.ml.shards import Shard, Shards
 from barcast.ml.training import best_epoch, train_mlp
+from barcast.operators.reduction import tree_reduce
 from barcast.operators.scaling import Range
 from barcast.plans import scoring
 from barcast.sources.files import Location
@@ -188,6 +191,27 @@ def test_more_shards_do_not_make_an_epoch_collect_more(examples, collected_bytes
     assert 0 < collected(12) < 1.1 * collected(2)
 
 
+def test_a_task_takes_several_shards_and_receives_them_one_at_a_time(spark, monkeypatch):
+    n_cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1500 * 3 * n_cores).selectExpr(
+        "'main' AS model_name",
+        "id AS example_id",
+        "true AS is_training",
+        "array_repeat(double(id), 100) AS values",
+    )
+
+    def list_batches(blocks, _, *arguments, **options):
+        def describe(batch):
+            return [{"main": [(TaskContext.get().partitionId(), len(batch))]}]
+
+        return tree_reduce(blocks, describe, *arguments, **options)
+
+    monkeypatch.setattr("barcast.ml.shards.tree_reduce", list_batches)
+    with Shards(rows, {"main": 3 * n_cores}) as shards:
+        batches = shards.reduce({"main": None}, None, add)["main"]
+    assert sorted(batches) == [(task, 1) for task in range(n_cores) for _ in range(3)]
+
+
 def test_the_earliest_of_equally_good_epochs_is_kept(spark):
     history = spark.createDataFrame(enumerate([0.3, 0.2, 0.25, 0.2], 1), ["epoch", "val_rmse"])
     assert best_epoch(history).first() == (4, 2)
