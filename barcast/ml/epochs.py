@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from barcast.ml import idle
 from barcast.ml.baseline import Baseline
-from barcast.ml.network import Adam, Network
+from barcast.ml.network import Adam, Fading, Network
 from barcast.ml.shards import LocalShards, ResidentShards, Shard, Shards
 from barcast.operators.scaling import Scaler
 
@@ -124,13 +124,15 @@ def error_sums(predict: Callable[[np.ndarray], np.ndarray], rows: np.ndarray) ->
     return np.array([len(rows), errors @ errors, np.abs(errors).sum()])
 
 
-def learn_epoch(state: State, settings: Settings, shard: Shard) -> State:
+def learn_epoch(
+    state: State, settings: Settings, shard: Shard, fading: Fading | None = None
+) -> State:
     """One pass of mini-batch Adam over a shard's training rows, in a seeded random order."""
     network = state.network.with_parameters(state.network.parameters.copy())
     optimizer = Adam(state.optimizer.sums.copy(), state.optimizer.steps)
     random = np.random.default_rng([settings.seed, state.epoch, shard.number])
     rows = shard.train.astype(np.float32).take(random.permutation(len(shard.train)), axis=0)
-    idle.descend(network, optimizer, rows, settings.batch_size, settings.learning_rate)
+    idle.descend(network, optimizer, rows, settings.batch_size, settings.learning_rate, fading)
     return State(state.epoch + 1, network, optimizer)
 
 
@@ -165,21 +167,27 @@ class _Outcome(NamedTuple):
         return State(state.epoch + 1, state.network.with_parameters(mean[0]), optimizer)
 
 
-class _Task(NamedTuple):
+@dataclass(frozen=True)
+class _Task:
     state: State
     settings: Settings
     baseline: Baseline | None
 
+    @cached_property
+    def fading(self) -> Fading:
+        """Shared by all the shards that one worker learns in this epoch."""
+        return Fading(self.state.optimizer, self.settings.shard_rows // self.settings.batch_size)
+
 
 def _score_and_learn(task: _Task, shard: Shard) -> _Outcome:
-    state, settings, baseline = task
+    state, settings, baseline = task.state, task.settings, task.baseline
     if baseline:
         shard = Shard(shard.number, baseline.moves(shard.train), baseline.moves(shard.val))
     predict = partial(idle.outputs, state.network)
     errors = np.stack([error_sums(predict, rows) for rows in (shard.train, shard.val)])
     if state.epoch >= settings.epochs or not (n_rows := len(shard.train)):
         return _Outcome(errors)
-    _, network, optimizer = learn_epoch(state, settings, shard)
+    _, network, optimizer = learn_epoch(state, settings, shard, task.fading)
     learned = np.vstack([network.parameters, optimizer.sums])
     return _Outcome(errors, learned, n_rows, optimizer.steps * n_rows)
 
@@ -231,7 +239,7 @@ def _advance(run: Run, task: _Task, outcome: _Outcome) -> tuple[Run, _Task | Non
         run = run.after(state, outcome.errors)
     if state.epoch >= task.settings.epochs:
         return run, None
-    return run, task._replace(state=outcome.following(state))
+    return run, replace(task, state=outcome.following(state))
 
 
 def _no_rows(network: Network) -> Shard:

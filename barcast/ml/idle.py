@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from barcast.ml.network import Adam, Network
+from barcast.ml.network import Adam, Fading, Network
 
 # Rows per product. Few units fire on them as a rule, so it can be larger than for all units.
 _BLOCK_ROWS = 256
@@ -40,9 +40,17 @@ def outputs(network: Network, inputs: np.ndarray) -> np.ndarray:
 
 
 def descend(
-    network: Network, optimizer: Adam, rows: np.ndarray, batch_size: int, rate: float
+    network: Network,
+    optimizer: Adam,
+    rows: np.ndarray,
+    batch_size: int,
+    rate: float,
+    fading: Fading | None = None,
 ) -> None:
-    """Take one Adam step, in place, for each batch of `rows`, whose first column is the label."""
+    """Take one Adam step, in place, for each batch of `rows`, whose first column is the label.
+
+    Calls that start from the same sums save time by sharing the `fading` of those.
+    """
     slopes = network.with_parameters(np.empty_like(network.parameters))
     while len(rows):
         batch, rows = rows[:batch_size], rows[batch_size:]
@@ -52,18 +60,26 @@ def descend(
             continue
         before = network.parameters.copy()
         optimizer.step(network.parameters, slopes.parameters, rate)
-        n_steps = _coast(network, optimizer, network.parameters != before, rows, batch_size, rate)
+        moved = network.parameters != before
+        n_steps = _coast(network, optimizer, moved, rows, batch_size, rate, fading)
         rows = rows[n_steps * batch_size :]
 
 
 def _coast(
-    network: Network, optimizer: Adam, moved: np.ndarray, rows: np.ndarray, size: int, rate: float
+    network: Network,
+    optimizer: Adam,
+    moved: np.ndarray,
+    rows: np.ndarray,
+    size: int,
+    rate: float,
+    fading: Fading | None,
 ) -> int:
     """Step through the silent batches at the start of `rows`, and return their number.
 
     Without a gradient each move is smaller than the one before. So a parameter that the last silent
     step has not `moved` stays where it is, and only its sums decay.
     """
+    decay = fading.decay if fading else Adam.decay
     places, n_steps = np.arange(len(moved)), 0
     while n_steps * size < len(rows):
         moved[-1] = True
@@ -76,7 +92,7 @@ def _coast(
             stretch = ahead[: _STRETCH_STEPS * size]
             moved = _run_out(network, own, places, stretch, size, rate)
         n_taken = own.steps - optimizer.steps
-        optimizer.decay(n_taken)
+        decay(optimizer, n_taken)
         optimizer.sums[:, places] = own.sums
         n_steps += n_taken
         if n_taken * size < len(stretch):

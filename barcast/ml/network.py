@@ -1,5 +1,6 @@
 """The arithmetic of a dense regression network on one block of rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -18,6 +19,9 @@ _FLUSH_STEPS, _NEGLIGIBLE = 64, 1e-28
 # Rows per matrix product; their activations then stay in the processor's cache.
 BLOCK_ROWS = 128
 
+# The most copies of Adam's sums that a `Fading` keeps besides its start.
+_MAX_STAGES = 32
+
 
 class Layer(NamedTuple):
     """`weights[i][j]` leads from input i to output j. The activation is `relu` or `linear`."""
@@ -134,7 +138,8 @@ class Adam:
         np.divide(total, move, out=move)
         move *= pace
         parameters -= move
-        self._flush()
+        if self.steps % _FLUSH_STEPS == 0:
+            _flush(self.sums)
 
     def step_one(self, value: np.floating, gradient: np.floating, rate: float) -> np.floating:
         """Where `step` takes the only parameter. Scalars are far quicker than arrays of one."""
@@ -142,7 +147,8 @@ class Adam:
         total = self.sums[0, 0] = self.sums[0, 0] * _MEAN_DECAY + gradient
         squares = self.sums[1, 0] = self.sums[1, 0] * _SQUARE_DECAY + gradient * gradient
         guard, pace = self._corrections(rate)
-        self._flush()
+        if self.steps % _FLUSH_STEPS == 0:
+            _flush(self.sums)
         return value - total / (np.sqrt(squares) + guard) * pace
 
     def _corrections(self, rate: float) -> tuple[float, float]:
@@ -151,18 +157,55 @@ class Adam:
         to_root = ((1 - _SQUARE_DECAY) / (1 - _SQUARE_DECAY**self.steps)) ** 0.5
         return _EPSILON / to_root, rate * to_mean / to_root
 
-    def _flush(self) -> None:
-        if self.steps % _FLUSH_STEPS == 0:
-            self.sums *= np.abs(self.sums) > _NEGLIGIBLE
-
     def decay(self, n_steps: int) -> None:
         """Leave the memory as `n_steps` steps with a gradient of zero would."""
         for sums, factor in zip(self.sums, (_MEAN_DECAY, _SQUARE_DECAY), strict=True):
             for step in range(self.steps + 1, self.steps + n_steps + 1):
                 sums *= factor
-                if step % _FLUSH_STEPS == 0:
-                    is_kept = np.abs(sums) > _NEGLIGIBLE
-                    sums *= is_kept
-                    if not is_kept.any():
-                        break
+                if step % _FLUSH_STEPS == 0 and not _flush(sums).any():
+                    break
         self.steps += n_steps
+
+
+class Fading:
+    """What up to `n_steps` steps without a gradient make of the sums in `start`.
+
+    Optimizers that set out from `start` agree on every sum that no gradient has reached. Those sums
+    are decayed here once for all of them, in evenly spaced stages and only as far as needed. The
+    stages begin after one step, which is the earliest that a gradient can be found to be zero.
+    """
+
+    def __init__(self, start: Adam, n_steps: int):
+        self._spacing = _FLUSH_STEPS * (n_steps // (_FLUSH_STEPS * _MAX_STAGES + 1) + 1)
+        self._stages = [_decayed(start, 1)]
+
+    def decay(self, optimizer: Adam, n_steps: int) -> None:
+        """Do exactly what `optimizer.decay(n_steps)` does."""
+        n_done, end = optimizer.steps - self._stages[0].steps, optimizer.steps + n_steps
+        first = math.ceil(n_done / self._spacing)
+        last = min((n_done + n_steps) // self._spacing, _MAX_STAGES)
+        if first < last:
+            before, after = self._stage(first), self._stage(last)
+            optimizer.decay(before.steps - optimizer.steps)
+            (reached,) = (optimizer.sums != before.sums).any(axis=0).nonzero()
+            own = Adam(optimizer.sums.take(reached, axis=1), before.steps)
+            own.decay(after.steps - before.steps)
+            optimizer.sums[:], optimizer.steps = after.sums, after.steps
+            optimizer.sums[:, reached] = own.sums
+        optimizer.decay(end - optimizer.steps)
+
+    def _stage(self, number: int) -> Adam:
+        while len(self._stages) <= number:
+            self._stages.append(_decayed(self._stages[-1], self._spacing))
+        return self._stages[number]
+
+
+def _decayed(optimizer: Adam, n_steps: int) -> Adam:
+    copy = Adam(optimizer.sums.copy(), optimizer.steps)
+    copy.decay(n_steps)
+    return copy
+
+
+def _flush(sums: np.ndarray) -> np.ndarray:
+    sums *= np.abs(sums) > _NEGLIGIBLE
+    return sums

@@ -13,13 +13,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from barcast.ml import idle
 from barcast.ml.baseline import Baseline
 from barcast.ml.catalog import Catalog, Forecaster, load_model, save_folder, save_model
-from barcast.ml.epochs import Settings, State, learn_epoch
+from barcast.ml.epochs import Run, Settings, State, learn_epoch, train_epochs
 from barcast.ml.estimator import DenseRegressor
-from barcast.ml.network import Adam, Layer, Network
+from barcast.ml.network import Adam, Fading, Layer, Network
 from barcast.ml.scoring import predict
-from barcast.ml.shards import Shard, Shards
+from barcast.ml.shards import LocalShards, Shard, Shards
 from barcast.ml.training import best_epoch, train_mlp
-from barcast.operators.reduction import tree_reduce
+from barcast.operators.reduction import as_arrays, tree_reduce
 from barcast.operators.scaling import Range
 from barcast.plans import scoring
 from barcast.sources.files import Location
@@ -157,6 +157,40 @@ def test_no_row_that_fires_is_taken_for_silent(n_inputs, hidden):
     assert np.allclose(idle.outputs(network, inputs), expected, 1e-12, 1e-15, equal_nan=True)
 
 
+@pytest.mark.parametrize("planned", [0, 2048, 9000])
+def test_a_shared_fading_gives_the_sums_of_steps_without_a_gradient(planned):
+    random = np.random.default_rng(0)
+    start = Adam((10 ** random.uniform(-29, 0, (2, 500))).astype(np.float32), 37)
+    fading, parameters = Fading(start, planned), np.zeros(500, np.float32)
+    for pauses in ([700], [0, 3, 128, 64, 2500, 200], [130, 900]):
+        shared, plain = (Adam(start.sums.copy(), start.steps) for _ in range(2))
+        for n_steps in pauses:
+            fading.decay(shared, n_steps)
+            for _ in range(n_steps):
+                plain.step(parameters, np.zeros_like(parameters), 0.001)
+            assert shared.steps == plain.steps and np.array_equal(shared.sums, plain.sums)
+            gradient = random.normal(size=500) * (random.random(500) < 0.1)
+            for optimizer in (shared, plain):
+                optimizer.step(parameters, gradient.astype(np.float32), 0.001)
+
+
+def test_the_shards_of_an_epoch_decay_their_common_sums_once(monkeypatch):
+    network, rows = mostly_idle(64_000, [])
+    examples = {"example_id": np.arange(len(rows)), "is_training": np.full(len(rows), True)}
+    shards = LocalShards(pa.table(examples | {"values": as_arrays(rows)}), 8)
+    run = Run(Settings(epochs=1, batch_size=8), State(0, network, Adam.fresh(network)), network)
+    work, decay = [], Adam.decay
+
+    def counted(optimizer, n_steps):
+        work.append(optimizer.sums.size * n_steps)
+        decay(optimizer, n_steps)
+
+    monkeypatch.setattr(Adam, "decay", counted)
+    optimizer = dict(train_epochs(shards, {"main": run}))["main"].state.optimizer
+    assert optimizer.steps == 1000
+    assert sum(work) < 3 * optimizer.steps * optimizer.sums.size
+
+
 def test_shards_learn_together_whatever_the_partitioning_or_the_held_out_rows(examples):
     run = train_mlp(examples, "y", ["a", "b"], ["id"], QUICK)
     assert run.best_scores["val_rmse"] < 0.03 < run.history[0]["val_rmse"]
