@@ -5,11 +5,14 @@ out of the product. A batch on which the whole last hidden layer is idle is *sil
 of everything but the output's bias is zero, and Adam only lets earlier momentum run out. Every row
 is still read and every step taken. What is skipped is arithmetic whose result is known.
 
-Interval bounds on the units (Gowal et al., 2018) give an ellipsoid around zero in which every input
-is silent. Rows outside it, which are all rows if there is none, go through the layers.
+Linear bounds on the units (Singh et al., 2018) give an ellipsoid around zero in which every input
+is silent. Rows outside it, which are all rows if there is none, go through the layers. The bounds
+allow for the way that momentum has yet to go, so that one ellipsoid serves many steps.
 """
 
 from collections.abc import Iterator
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,19 +24,49 @@ _BLOCK_ROWS = 256
 # Steps after which the parameters that have come to rest are set aside.
 _STRETCH_STEPS = 32
 
-# The radii that are tried, in scaled units, and the rows that are measured against one at a time.
-_RADII, _SCAN_ROWS = np.geomspace(2.0**-14, 2, 46), 8192
+# Without a gradient each of Adam's moves is at most 0.912 of the one before, so all later ones add
+# up to at most 10.4 times the last. Rounding can halve the last move and double the later ones.
+_DRIFT_PER_MOVE = 42
+
+# While a parameter may drift further than this, an ellipsoid is too small to be worth finding.
+_SMALL_DRIFT = 2.0**-11
+
+# The radii that are tried, in scaled units, and the rows that are measured at a time.
+_RADII, _SCAN_ROWS = np.geomspace(2.0**-14, 2, 63), 1024
 
 # An ellipsoid's shortest axis, as a share of its longest.
 _THINNEST = 0.125
 
 
+class _Cloud(NamedTuple):
+    """Rows, each with the radius at which the ellipsoid with these `axes` reaches its inputs."""
+
+    rows: np.ndarray
+    axes: np.ndarray
+    radii: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray, inputs: np.ndarray) -> "_Cloud":
+        axes, lengths = _ellipsoid(inputs[:_BLOCK_ROWS])
+        squares, to_ball = np.empty(len(inputs)), axes / lengths
+        for start in range(0, len(inputs), _SCAN_ROWS):
+            part = inputs[start : start + _SCAN_ROWS] @ to_ball
+            squares[start : start + _SCAN_ROWS] = np.einsum("ij,ij->i", part, part)
+        return cls(rows, axes * lengths, np.sqrt(squares))
+
+    def part(self, start: int, stop: int | None = None) -> "_Cloud":
+        return _Cloud(self.rows[start:stop], self.axes, self.radii[start:stop])
+
+
 def outputs(network: Network, inputs: np.ndarray) -> np.ndarray:
     """What `Network.predict` gives, if all parameters are finite."""
     precise = network.with_parameters(network.parameters.astype(np.float64, copy=False))
     weights, bias, _ = precise.layers[-1]
-    sums = np.zeros(len(inputs))
-    for block in _doubtful_rows(precise, inputs):
+    sums, is_silent = np.zeros(len(inputs)), np.zeros(len(inputs), bool)
+    if len(inputs) > _BLOCK_ROWS:
+        cloud = _Cloud.of(inputs, inputs)
+        is_silent = cloud.radii < _silent_radius(precise, cloud.axes)
+    for block in _doubtful_rows(is_silent):
         signals, units = _last_hidden(precise, inputs[block])
         sums[block] = signals @ weights[units, 0]
     return sums + bias
@@ -51,76 +84,87 @@ def descend(
 
     Calls that start from the same sums save time by sharing the `fading` of those.
     """
+    decay = fading.decay if fading else Adam.decay
     slopes = network.with_parameters(np.empty_like(network.parameters))
-    while len(rows):
-        batch, rows = rows[:batch_size], rows[batch_size:]
+    cloud, start = cache(lambda: _Cloud.of(rows, rows[:, 1:])), 0
+    while start < len(rows):
+        batch, start = rows[start : start + batch_size], start + batch_size
         network.backpropagate(batch[:, 1:], batch[:, 0], slopes)
         if slopes.layers[-1].weights.any() or slopes.parameters[:-1].any():
             optimizer.step(network.parameters, slopes.parameters, rate)
             continue
         before = network.parameters.copy()
         optimizer.step(network.parameters, slopes.parameters, rate)
-        moved = network.parameters != before
-        n_steps = _coast(network, optimizer, moved, rows, batch_size, rate, fading)
-        rows = rows[n_steps * batch_size :]
+        moves = network.parameters - before
+        own = _coast(network, optimizer, moves, cloud().part(start), batch_size, rate)
+        n_steps = own.steps - optimizer.steps
+        decay(optimizer, n_steps)
+        optimizer.sums[:, -1] = own.sums[:, -1]
+        start += n_steps * batch_size
 
 
 def _coast(
-    network: Network,
-    optimizer: Adam,
-    moved: np.ndarray,
-    rows: np.ndarray,
-    size: int,
-    rate: float,
-    fading: Fading | None,
-) -> int:
-    """Step through the silent batches at the start of `rows`, and return their number.
+    network: Network, optimizer: Adam, moves: np.ndarray, ahead: _Cloud, size: int, rate: float
+) -> Adam:
+    """Step through the silent batches `ahead`, and return the optimizer of what moved last.
 
-    Without a gradient each move is smaller than the one before. So a parameter that the last silent
-    step has not `moved` stays where it is, and only its sums decay.
+    Without a gradient each move is smaller than the one before. So a parameter that has no part in
+    the `moves` of the last silent step stays where it is. The output's bias never comes to rest.
     """
-    decay = fading.decay if fading else Adam.decay
-    places, n_steps = np.arange(len(moved)), 0
-    while n_steps * size < len(rows):
-        moved[-1] = True
-        places, ahead = places[moved], rows[n_steps * size :]
-        own = Adam(optimizer.sums.take(places, axis=1), optimizer.steps)
+    places, own, radius = np.arange(len(moves)), optimizer, 0.0
+    while len(ahead.rows):
+        moved = np.append(moves[:-1] != 0, True)
+        places, own = places[moved], Adam(own.sums.compress(moved, axis=1), own.steps)
+        drifts = _DRIFT_PER_MOVE * np.abs(moves[moved][:-1])
+        if not radius and len(ahead.rows) > _BLOCK_ROWS and drifts.max(initial=0) < _SMALL_DRIFT:
+            drift = np.zeros_like(network.parameters)
+            drift[places[:-1]] = drifts
+            radius = _silent_radius(network, ahead.axes, drift)
         if len(places) == 1:
-            stretch = ahead
-            _move_bias(network, own, stretch, size, rate)
-        else:
-            stretch = ahead[: _STRETCH_STEPS * size]
-            moved = _run_out(network, own, places, stretch, size, rate)
-        n_taken = own.steps - optimizer.steps
-        decay(optimizer, n_taken)
-        optimizer.sums[:, places] = own.sums
-        n_steps += n_taken
-        if n_taken * size < len(stretch):
+            _move_bias(network, own, ahead.rows, ahead.radii < radius, size, rate)
             break
-    return n_steps
+        stretch, ahead = ahead.part(0, _STRETCH_STEPS * size), ahead.part(_STRETCH_STEPS * size)
+        n_before = own.steps
+        moves = _run_out(network, own, places, stretch.rows, stretch.radii < radius, size, rate)
+        if (own.steps - n_before) * size < len(stretch.rows):
+            break
+    return own
 
 
 def _run_out(
-    network: Network, own: Adam, places: np.ndarray, rows: np.ndarray, size: int, rate: float
+    network: Network,
+    own: Adam,
+    places: np.ndarray,
+    rows: np.ndarray,
+    is_silent: np.ndarray,
+    size: int,
+    rate: float,
 ) -> np.ndarray:
-    """Step the parameters at `places` while batches are silent. Tells which the last step moved."""
+    """Step the parameters at `places` while batches are silent, and return the last step's moves.
+
+    `is_silent` marks the rows that need not be tried.
+    """
     values = network.parameters[places]
     before = values
     for start in range(0, len(rows), size):
         batch = rows[start : start + size]
-        if _last_hidden(network, batch[:, 1:])[0].size:
-            break
+        if not is_silent[start : start + size].all():
+            network.parameters[places] = values
+            if _last_hidden(network, batch[:, 1:])[0].size:
+                break
         before, gradient = values.copy(), np.zeros(len(values), values.dtype)
         gradient[-1] = _bias_slope(values[-1], batch[:, 0])
         own.step(values, gradient, rate)
-        network.parameters[places] = values
-    return values != before
+    network.parameters[places] = values
+    return values - before
 
 
-def _move_bias(network: Network, own: Adam, rows: np.ndarray, size: int, rate: float) -> None:
+def _move_bias(
+    network: Network, own: Adam, rows: np.ndarray, is_silent: np.ndarray, size: int, rate: float
+) -> None:
     """Step the output's bias while batches are silent and all other parameters are at rest."""
     labels, bias = rows[:, 0], network.parameters[-1]
-    for block in _doubtful_rows(network, rows[:, 1:]):
+    for block in _doubtful_rows(is_silent):
         signals, _ = _last_hidden(network, rows[block, 1:])
         if len(firing := block[signals.any(axis=1)]):
             labels = labels[: firing[0] // size * size]
@@ -134,18 +178,11 @@ def _bias_slope(bias: np.floating, labels: np.ndarray) -> np.floating:
     return np.add.reduce((bias - labels) * (2 / len(labels)))
 
 
-def _doubtful_rows(network: Network, inputs: np.ndarray) -> Iterator[np.ndarray]:
+def _doubtful_rows(is_silent: np.ndarray) -> Iterator[np.ndarray]:
     """The numbers of the rows that are not certain to be silent, in ascending blocks."""
-    if len(inputs) <= _BLOCK_ROWS:
-        yield np.arange(len(inputs))
-        return
-    axes, lengths = _ellipsoid(inputs[:_BLOCK_ROWS])
-    radius = _silent_radius(network, axes * lengths)
-    for start in range(0, len(inputs), _SCAN_ROWS):
-        part = inputs[start : start + _SCAN_ROWS] @ (axes / lengths)
-        outside = start + np.flatnonzero(~(np.einsum("ij,ij->i", part, part) < radius**2))
-        for first in range(0, len(outside), _BLOCK_ROWS):
-            yield outside[first : first + _BLOCK_ROWS]
+    outside = np.flatnonzero(~is_silent)
+    for first in range(0, len(outside), _BLOCK_ROWS):
+        yield outside[first : first + _BLOCK_ROWS]
 
 
 def _ellipsoid(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,23 +196,44 @@ def _ellipsoid(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return axes, np.maximum(variances / variances.max(initial=1), _THINNEST**4) ** 0.25
 
 
-def _silent_radius(network: Network, axes: np.ndarray) -> float:
+def _silent_radius(network: Network, axes: np.ndarray, drift: np.ndarray | float = 0.0) -> float:
     """How far the ellipsoid with these `axes` can be scaled and stay silent; 0 if not at all.
 
-    Each unit's sum lies within `spread` of `middle`, even after rounding in single precision.
+    That holds after rounding in single precision, and with each parameter off by its `drift`.
     """
-    first, *later = network.layers
-    if not later:
-        return 0.0
     rounding = 4 * (max(network.widths) + 2) * np.finfo(np.float32).eps
-    reach = np.linalg.norm(axes.T @ first.weights, axis=0)
-    reach += rounding * np.linalg.norm(first.weights, axis=0)
-    middle, spread = first.bias, np.outer(_RADII, reach) + rounding * np.abs(first.bias)
-    for weights, bias, _ in later[:-1]:
-        low, high = np.maximum(middle - spread, 0), np.maximum(middle + spread, 0)
-        middle = (high + low) / 2 @ weights + bias
-        spread = ((high - low) / 2 + rounding * high) @ np.abs(weights) + rounding * np.abs(bias)
-    return _RADII[(middle + spread <= 0).all(axis=1)].max(initial=0.0)
+    slack = network.with_parameters(drift + rounding * (np.abs(network.parameters) + drift))
+    proved, untried = 0.0, _RADII
+    while len(untried):
+        half = len(untried) // 2
+        if _is_silent(network, slack, axes, untried[half]):
+            proved, untried = untried[half], untried[half + 1 :]
+        else:
+            untried = untried[:half]
+    return proved
+
+
+def _is_silent(network: Network, slack: Network, axes: np.ndarray, radius: float) -> bool:
+    """Whether the scaled ellipsoid is silent wherever the parameters lie within their `slack`.
+
+    For a `point` of the unit ball, the sums lie within `spread` of `middle + point @ tilt`. ReLU
+    keeps that form: it lies between its chord and the parallel to that chord through zero.
+    """
+    hidden = list(zip(network.layers[:-1], slack.layers[:-1], strict=True))
+    tilt, units = radius * axes.T, slice(None)
+    middle, spread, high = np.zeros(len(axes)), np.zeros(len(axes)), np.linalg.norm(tilt, axis=0)
+    for (weights, bias, _), play in hidden:
+        weights = weights[units].astype(np.float64, copy=False)
+        middle, tilt = middle @ weights + bias, tilt @ weights
+        spread = spread @ np.abs(weights) + high @ play.weights[units] + play.bias
+        reach = np.sqrt(np.einsum("ij,ij->j", tilt, tilt)) + spread
+        (units,) = np.maximum(middle + reach, 0).nonzero()
+        middle, reach = middle[units], reach[units]
+        low, high = np.minimum(middle - reach, 0), middle + reach
+        chord = high / (high - low)
+        middle, spread = chord * (middle - low / 2), chord * (spread[units] - low / 2)
+        tilt = chord * tilt.take(units, axis=1)
+    return not len(high)
 
 
 def _last_hidden(network: Network, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray | slice]:

@@ -191,6 +191,45 @@ def test_the_shards_of_an_epoch_decay_their_common_sums_once(monkeypatch):
     assert sum(work) < 3 * optimizer.steps * optimizer.sums.size
 
 
+def test_few_batches_go_through_the_layers_while_weak_momentum_runs_out(monkeypatch):
+    network, rows = mostly_idle(4000, [])
+    rows, calls, last_hidden = rows.astype(np.float32), [], idle._last_hidden
+    sums = np.repeat(np.float32([[0.003], [10]]), len(network.parameters), axis=1)
+    plain, optimizer = network.with_parameters(network.parameters.copy()), Adam(sums.copy(), 5000)
+
+    def counted(*arguments):
+        calls.append(1)
+        return last_hidden(*arguments)
+
+    monkeypatch.setattr(idle, "_last_hidden", counted)
+    idle.descend(network, Adam(sums, 5000), rows, 8, 0.001)
+    assert len(calls) < 10
+
+    slopes = plain.with_parameters(np.empty_like(plain.parameters))
+    for batch in np.split(rows, 500):
+        plain.backpropagate(batch[:, 1:], batch[:, 0], slopes)
+        optimizer.step(plain.parameters, slopes.parameters, 0.001)
+    assert np.array_equal(network.parameters, plain.parameters)
+
+
+@pytest.mark.parametrize("margin", [1e-5, 5e-5, 8e-5])
+def test_a_unit_that_weak_momentum_wakes_goes_on_learning(margin):
+    network, rows = mostly_idle(4000, [])
+    network.layers[1].weights[:, 0], network.layers[1].bias[0] = 0, -margin
+    rows, sums = rows.astype(np.float32), Adam.fresh(network).sums
+    for each, value in zip(sums, (-0.01, 10), strict=True):
+        network.with_parameters(each).layers[1].bias[0] = value
+    plain, optimizer = network.with_parameters(network.parameters.copy()), Adam(sums.copy(), 5000)
+    idle.descend(network, Adam(sums, 5000), rows, 8, 0.001)
+
+    slopes = plain.with_parameters(np.empty_like(plain.parameters))
+    for batch in np.split(rows, 500):
+        plain.backpropagate(batch[:, 1:], batch[:, 0], slopes)
+        optimizer.step(plain.parameters, slopes.parameters, 0.001)
+    assert plain.layers[1].weights[:, 0].any()
+    assert np.array_equal(network.parameters, plain.parameters)
+
+
 def test_shards_learn_together_whatever_the_partitioning_or_the_held_out_rows(examples):
     run = train_mlp(examples, "y", ["a", "b"], ["id"], QUICK)
     assert run.best_scores["val_rmse"] < 0.03 < run.history[0]["val_rmse"]
