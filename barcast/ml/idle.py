@@ -163,15 +163,15 @@ def _move_bias(
     network: Network, own: Adam, rows: np.ndarray, is_silent: np.ndarray, size: int, rate: float
 ) -> None:
     """Step the output's bias while batches are silent and all other parameters are at rest."""
-    labels, bias = rows[:, 0], network.parameters[-1]
+    labels = rows[:, 0]
     for block in _doubtful_rows(is_silent):
         signals, _ = _last_hidden(network, rows[block, 1:])
         if len(firing := block[signals.any(axis=1)]):
             labels = labels[: firing[0] // size * size]
             break
-    for start in range(0, len(labels), size):
-        bias = own.step_one(bias, _bias_slope(bias, labels[start : start + size]), rate)
-    network.parameters[-1] = bias
+    labels = np.ascontiguousarray(labels)
+    batches = (labels[start : start + size] for start in range(0, len(labels), size))
+    network.parameters[-1] = own.steps_of_one(network.parameters[-1], _bias_slope, batches, rate)
 
 
 def _bias_slope(bias: np.floating, labels: np.ndarray) -> np.floating:

@@ -1,7 +1,7 @@
 """The arithmetic of a dense regression network on one block of rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
@@ -141,15 +141,26 @@ class Adam:
         if self.steps % _FLUSH_STEPS == 0:
             _flush(self.sums)
 
-    def step_one(self, value: np.floating, gradient: np.floating, rate: float) -> np.floating:
-        """Where `step` takes the only parameter. Scalars are far quicker than arrays of one."""
-        self.steps += 1
-        total = self.sums[0, 0] = self.sums[0, 0] * _MEAN_DECAY + gradient
-        squares = self.sums[1, 0] = self.sums[1, 0] * _SQUARE_DECAY + gradient * gradient
-        guard, pace = self._corrections(rate)
-        if self.steps % _FLUSH_STEPS == 0:
-            _flush(self.sums)
-        return value - total / (np.sqrt(squares) + guard) * pace
+    def steps_of_one[B](
+        self,
+        value: np.floating,
+        slope: Callable[[np.floating, B], np.floating],
+        batches: Iterable[B],
+        rate: float,
+    ) -> np.floating:
+        """Where a `step` per batch takes the only parameter. Scalars are quicker than arrays."""
+        total, squares = self.sums[:, 0]
+        for batch in batches:
+            self.steps += 1
+            gradient = slope(value, batch)
+            total = total * _MEAN_DECAY + gradient
+            squares = squares * _SQUARE_DECAY + gradient * gradient
+            guard, pace = self._corrections(rate)
+            value -= total / (type(squares)(math.sqrt(squares)) + guard) * pace
+            if self.steps % _FLUSH_STEPS == 0:
+                total, squares = _flush(np.array([total, squares]))
+        self.sums[:, 0] = total, squares
+        return value
 
     def _corrections(self, rate: float) -> tuple[float, float]:
         """The guard and rate with which the sums act as bias-corrected moments."""

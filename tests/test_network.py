@@ -230,6 +230,22 @@ def test_a_unit_that_weak_momentum_wakes_goes_on_learning(margin):
     assert np.array_equal(network.parameters, plain.parameters)
 
 
+@pytest.mark.parametrize("scale", [1, 1e-13, 0])
+def test_a_run_of_scalar_steps_ends_where_steps_on_an_array_do(scale):
+    targets = np.random.default_rng(0).normal(size=1000).astype(np.float32)
+    scalar, plain = (Adam(np.float32([[1e-3], [2e-28]]), 5) for _ in range(2))
+    parameters = np.float32([0.5])
+
+    def slope(value, target):
+        return (value - target) * scale
+
+    value = scalar.steps_of_one(parameters[0], slope, targets, 0.001)
+    for target in targets:
+        plain.step(parameters, slope(parameters, target), 0.001)
+    assert (value, scalar.steps) == (parameters[0], plain.steps)
+    assert np.array_equal(scalar.sums, plain.sums)
+
+
 def test_shards_learn_together_whatever_the_partitioning_or_the_held_out_rows(examples):
     run = train_mlp(examples, "y", ["a", "b"], ["id"], QUICK)
     assert run.best_scores["val_rmse"] < 0.03 < run.history[0]["val_rmse"]
