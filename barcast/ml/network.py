@@ -19,6 +19,9 @@ _FLUSH_STEPS, _NEGLIGIBLE = 64, 1e-28
 # Rows per matrix product; their activations then stay in the processor's cache.
 BLOCK_ROWS = 128
 
+# The fewest weights of a layer for which it pays to look for idle inputs.
+_LARGE_LAYER = 8192
+
 # The most copies of Adam's sums that a `Fading` keeps besides its start.
 _MAX_STAGES = 32
 
@@ -83,9 +86,11 @@ class Network:
         """The output for each row, in double precision."""
         precise = self.with_parameters(self.parameters.astype(np.float64, copy=False))
         outputs = np.empty(len(inputs))
+        may_skip = len(inputs) >= BLOCK_ROWS and np.isfinite(self.parameters).all()
+        product = _product_of_firing if may_skip else np.matmul
         for start in range(0, len(inputs), BLOCK_ROWS):
             block = slice(start, start + BLOCK_ROWS)
-            outputs[block] = precise._forward(inputs[block])[-1][:, 0]
+            outputs[block] = precise._forward(inputs[block], product)[-1][:, 0]
         return outputs
 
     def backpropagate(self, inputs: np.ndarray, labels: np.ndarray, slopes: "Network") -> float:
@@ -103,15 +108,24 @@ class Network:
                 blame = blame @ layer.weights.T
         return float(np.vdot(errors, errors)) / len(inputs)
 
-    def _forward(self, inputs: np.ndarray) -> list[np.ndarray]:
+    def _forward(self, inputs: np.ndarray, product: Callable = np.matmul) -> list[np.ndarray]:
         signals = [inputs]
         for weights, bias, activation in self.layers:
-            output = signals[-1] @ weights
+            output = product(signals[-1], weights)
             output += bias
             signals.append(np.maximum(output, 0, out=output) if activation == "relu" else output)
         return signals
 
 
+def _product_of_firing(signals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """`signals @ weights`. Units that are zero on all rows are left out, where that saves time."""
+    if len(signals) == BLOCK_ROWS and weights.size >= _LARGE_LAYER:
+        (units,) = signals.any(axis=0).nonzero()
+        if 2 * len(units) < len(weights):
+            signals, weights = signals.take(units, axis=1), weights[units]
+    return np.matmul(signals, weights)
+
+
 @dataclass
 class Adam:
     """The optimizer's memory: decayed sums of past gradients and of their squares."""

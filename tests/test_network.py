@@ -246,6 +246,27 @@ def test_a_run_of_scalar_steps_ends_where_steps_on_an_array_do(scale):
     assert np.array_equal(scalar.sums, plain.sums)
 
 
+def test_forecasts_leave_out_the_weights_of_idle_units(monkeypatch):
+    network, n_weights, matmul = Network.untrained(4, (128, 128), seed=0), [], np.matmul
+    first, second, last = network.layers
+    first.bias[10:] = -5
+    inputs = np.random.default_rng(0).normal(size=(1280, 4))
+    inputs[3], inputs[700] = 1000, np.nan
+    hidden = np.maximum(np.maximum(inputs @ first.weights + first.bias, 0) @ second.weights, 0)
+
+    def counted(signals, weights):
+        n_weights.append(weights.size * len(signals))
+        return matmul(signals, weights)
+
+    monkeypatch.setattr(np, "matmul", counted)
+    expected = hidden @ last.weights[:, 0]
+    assert np.allclose(network.predict(inputs), expected, 1e-12, 1e-15, equal_nan=True)
+    assert 0 < sum(n_weights) < len(inputs) * len(network.parameters) / 3
+
+    second.weights[-1] = np.nan
+    assert np.isnan(network.predict(inputs)).all()
+
+
 def test_shards_learn_together_whatever_the_partitioning_or_the_held_out_rows(examples):
     run = train_mlp(examples, "y", ["a", "b"], ["id"], QUICK)
     assert run.best_scores["val_rmse"] < 0.03 < run.history[0]["val_rmse"]
